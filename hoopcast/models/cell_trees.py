@@ -1,0 +1,111 @@
+"""The throwaway trees of cross-validation, grown on a bounded table of cells inside a task.
+
+They follow the rules of MLlib's learners, which fit the models that are kept. No tree is stored:
+held-out cells go down the tree with weight 0 while it grows, and pick up their predictions.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from hoopcast.models.specs import MAX_BINS, Boosting, Forest
+
+SMALLEST_GAIN = 1e-9
+
+
+class Cells(NamedTuple):
+    """`bins` has a row per feature and a column per cell; held-out cells have no wins or losses."""
+
+    bins: np.ndarray
+    wins: np.ndarray
+    losses: np.ndarray
+
+
+def forest_shares(cells: Cells, specs: Sequence[Forest], trees: range) -> list[np.ndarray]:
+    """What the given trees add to each forest's predictions.
+
+    A tree with a lower `max_depth` or a higher `min_split` is a larger tree cut short, so one tree
+    serves all settings.
+    """
+    shares = [np.zeros(len(cells.wins)) for _ in specs]
+    tried = Forest.features_per_split(len(cells.bins))
+    for tree_no in trees:
+        random = np.random.default_rng([specs[0].seed, tree_no])
+        wins, losses = random.poisson(cells.wins), random.poisson(cells.losses)
+        limits = {(spec.max_depth, spec.min_split) for spec in specs}
+        predictions = _predict(cells.bins, wins + losses, wins, limits, tried, random)
+        for share, spec in zip(shares, specs):
+            share += predictions[spec.max_depth, spec.min_split] / spec.trees
+    return shares
+
+
+def boosting_predictions(cells: Cells, specs: Sequence[Boosting]) -> list[np.ndarray]:
+    """The predictions of models that differ only in their number of rounds."""
+    limit = (specs[0].max_depth, 0)
+    weight = cells.wins + cells.losses
+    random = np.random.default_rng(specs[0].seed)
+
+    def tree(target: np.ndarray) -> np.ndarray:
+        return _predict(cells.bins, weight, target, {limit}, len(cells.bins), random)[limit]
+
+    kept = dict.fromkeys(spec.rounds for spec in specs)
+    half_log_odds = tree(cells.wins - cells.losses)
+    for done in range(1, max(kept) + 1):
+        chance = 1 / (1 + np.exp(-2 * half_log_odds))
+        if done in kept:
+            kept[done] = chance
+        half_log_odds += specs[0].learning_rate * tree(4 * (cells.wins - weight * chance))
+    return [kept[spec.rounds] for spec in specs]
+
+
+def _predict(bins, weight, target, limits, tried, random) -> dict[tuple[int, int], np.ndarray]:
+    """Grow one tree, and give each cell's mean target under every (depth, rows to split) limit."""
+    predictions = {limit: np.zeros(len(weight)) for limit in limits}
+    levels = _levels(bins, weight.astype(float), target.astype(float), tried, random)
+    for depth, (cell, mean, parent_weight) in zip(range(max(limits)[0] + 1), levels):
+        for (max_depth, min_split), prediction in predictions.items():
+            if depth <= max_depth:
+                reached = parent_weight >= min_split
+                prediction[cell[reached]] = mean[reached]
+    return predictions
+
+
+def _levels(bins, weight, target, tried, random) -> Iterator[tuple[np.ndarray, ...]]:
+    """Level by level: the cells that get this deep, their node's mean, and its parent's weight."""
+    cell = np.arange(len(weight))
+    node = np.zeros_like(cell)
+    parent_weight = np.array([np.inf])
+    while len(cell):
+        node_weight = np.bincount(node, weight)
+        mean = np.bincount(node, target) / np.maximum(node_weight, 1)
+        yield cell, mean[node], parent_weight[node]
+
+        candidates = random.random((len(bins), len(mean))).argsort(axis=0)[:tried]
+        excess = target - weight * mean[node]
+        feature, cut, gain = _best_splits(bins, cell, node, weight, excess, np.sort(candidates, 0))
+        splits = gain > SMALLEST_GAIN
+        going_on = splits[node]
+        cell, node, weight, target = (values[going_on] for values in (cell, node, weight, target))
+        goes_right = bins[feature[node], cell] > cut[node]
+        node = 2 * (np.cumsum(splits) - 1)[node] + goes_right
+        parent_weight = np.repeat(node_weight[splits], 2)
+
+
+def _best_splits(bins, cell, node, weight, excess, candidates) -> tuple[np.ndarray, ...]:
+    """Each node's feature, last bin to go left, and the squared error that this split removes."""
+    nodes = np.arange(candidates.shape[1])
+    cuts, gains = [], []
+    for feature in candidates:
+        slot = node * MAX_BINS + bins.take((feature * bins.shape[1])[node] + cell)
+        left_weight, left_excess = (
+            np.bincount(slot, values, len(nodes) * MAX_BINS).reshape(-1, MAX_BINS).cumsum(axis=1)
+            for values in (weight, excess)
+        )
+        whole = left_weight[:, -1:]
+        balance = left_weight * (whole - left_weight)
+        gain = left_excess**2 * whole / np.where(balance > 0, balance, np.inf)
+        cuts.append(gain.argmax(axis=1))
+        gains.append(gain[nodes, cuts[-1]])
+    best = np.argmax(gains, axis=0)
+    return tuple(np.asarray(values)[best, nodes] for values in (candidates, cuts, gains))

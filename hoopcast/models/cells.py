@@ -1,0 +1,74 @@
+"""Training rows reduced to the cells of a grid.
+
+A tree learner first sorts each feature into a few dozen bins, and from then on can't tell rows with
+equal bins apart. Counting the wins and losses per combination of bins thus loses nothing that it
+could use. The hundreds of passes of training then read a table bounded by the grid, not the data.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopcast.functions.common import magnitude_bucket
+from hoopcast.models.specs import MAX_BINS
+from hoopcast.operators.labels import class_counts
+from hoopcast.operators.rows import one_row_each
+
+# MLlib may set one of its bins aside for zero.
+MAX_KNOTS = MAX_BINS - 1
+HISTOGRAM_RESOLUTION = 64
+
+# For each feature, the ascending values that stand for its bins.
+Knots = dict[str, list[float]]
+
+
+def find_knots(rows: DataFrame, features: Sequence[str], count: int = MAX_KNOTS) -> Knots:
+    """Up to `count` values near each feature's quantiles.
+
+    They come from a histogram of bounded size, which unlike a sample or a sketch is the same in
+    every run, so that training is too.
+    """
+    values = {feature: {"value": F.col(feature).cast("double")} for feature in features}
+    histogram = (
+        rows.select(one_row_each("feature", values))
+        .where(F.col("value").isNotNull())
+        .groupBy("feature", magnitude_bucket(F.col("value"), HISTOGRAM_RESOLUTION).alias("bucket"))
+        .agg(F.min("value").alias("value"), F.count("*").alias("weight"))
+        .toArrow()
+        .to_pandas()
+        .sort_values("value")
+    )
+
+    def knots_of(feature: str) -> list[float]:
+        buckets = histogram[histogram.feature == feature]
+        if len(buckets) <= count:
+            return buckets.value.tolist() or [0.0]
+        # A very frequent value, such as a fill value, needs no more than one knot.
+        reach = buckets.weight.clip(upper=math.ceil(buckets.weight.sum() / count)).cumsum()
+        places = reach.searchsorted((np.arange(count) + 0.5) / count * reach.iloc[-1])
+        return buckets.value.iloc[np.unique(places)].tolist()
+
+    return {feature: knots_of(feature) for feature in features}
+
+
+def bin_edges(knots: Sequence[float]) -> list[float]:
+    """The midpoints between knots. Trees fitted to knots split there, so they fit raw values too."""
+    return [(lower + upper) / 2 for lower, upper in zip(knots, knots[1:])]
+
+
+def count_cells(rows: DataFrame, knots: Knots, *keys: str) -> DataFrame:
+    """`wins` and `losses` per cell and `keys`. Features become the number of their nearest knot."""
+    bins = {feature: f"{feature}_bin" for feature in knots}
+    # Bucketizer insists on an inner edge, so a constant feature gets one above its value.
+    edges = [bin_edges(values) or [values[0] + 1 + abs(values[0])] for values in knots.values()]
+    binned = Bucketizer(
+        splitsArray=[[-math.inf, *inner, math.inf] for inner in edges],
+        inputCols=list(bins),
+        outputCols=list(bins.values()),
+    ).transform(rows)
+    cell = [F.col(column).cast("int").alias(feature) for feature, column in bins.items()]
+    return binned.groupBy(*keys, *cell).agg(*class_counts())

@@ -1,0 +1,43 @@
+"""Choosing, season by season, between the two forms of an iterative computation.
+
+Ratings and components take dozens of dependent steps. As Spark joins these work at any size, but
+every step is a job. So each season's games are counted first, and a season that provably fits a
+task takes all its steps there, on arrays, side by side with the other such seasons.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopcast.limits import TASK_ROWS
+from hoopcast.schemas import SEASON, TEAM_IDS
+
+# From a season's games, and their winners' and losers' positions among its ascending team ids, to
+# named arrays with a value per team.
+SeasonSolver = Callable[[pd.DataFrame, np.ndarray, np.ndarray], dict[str, np.ndarray]]
+
+
+def split_by_size(games: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The games of the seasons that fit a task, and those of the others, if there are any."""
+    spark = games.sparkSession
+    sizes = games.groupBy(SEASON).count()
+    oversized = sizes.where(F.col("count") > TASK_ROWS.of(spark)).select(SEASON).toArrow()
+    if not oversized.num_rows:
+        return games, None
+    seasons = F.broadcast(spark.createDataFrame(oversized))
+    return games.join(seasons, SEASON, "left_anti"), games.join(seasons, SEASON, "left_semi")
+
+
+def solve_in_tasks(games: DataFrame, solver: SeasonSolver, columns: str) -> DataFrame:
+    """One row per team season with the solver's `columns`, for seasons known to fit a task."""
+
+    def solve(key: tuple, season: pd.DataFrame) -> pd.DataFrame:
+        teams, positions = np.unique(season[TEAM_IDS].to_numpy().ravel(), return_inverse=True)
+        values = solver(season, positions[0::2], positions[1::2])
+        return pd.DataFrame({**dict(zip(SEASON, key)), "team_id": teams, **values})
+
+    schema = f"league string, season int, team_id bigint, {columns}"
+    return games.groupBy(SEASON).applyInPandas(solve, schema)
