@@ -1,18 +1,18 @@
 -- uses: all_results
 WITH results AS (
-    SELECT phase || '_results' AS table_name, count(*) AS checked_rows,
-        count(*) FILTER (list_count([season, day_num, w_team_id, l_team_id, w_score, l_score]) < 6)
+    SELECT phase || '_results' AS table_name, count(row_no) AS checked_rows,
+        count(row_no) FILTER (list_count([season, day_num, w_team_id, l_team_id, w_score, l_score]) < 6)
             AS missing_value,
         count(*) FILTER (w_team_id = l_team_id) AS same_team,
         count(*) FILTER (w_score <= l_score) AS score_order,
-        count(*) FILTER (coalesce(w_loc, '') NOT IN ('H', 'A', 'N')) AS bad_location,
+        count(row_no) FILTER (coalesce(w_loc, '') NOT IN ('H', 'A', 'N')) AS bad_location,
         count(*) FILTER (w_team_id IS DISTINCT FROM w.team_id OR l_team_id IS DISTINCT FROM l.team_id)
             AS unknown_team,
         count(game) - count(DISTINCT game) AS repeated_key
     FROM (
         SELECT *, if(list_count([season, day_num, w_team_id, l_team_id]) = 4,
             (league, season, day_num, list_sort([w_team_id, l_team_id])), NULL) AS game
-        FROM all_results
+        FROM (VALUES ('regular'), ('tourney')) phases(phase) LEFT JOIN all_results USING (phase)
     ) r
     LEFT JOIN teams w ON w.league = r.league AND w.team_id = w_team_id
     LEFT JOIN teams l ON l.league = r.league AND l.team_id = l_team_id

@@ -1,9 +1,13 @@
 """Helpers that the tests share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -68,3 +72,65 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         pd.testing.assert_frame_equal(
             actual[inexact], expected[inexact], check_dtype=False, rtol=1e-12, atol=tolerance
         )
+
+
+def game(row_no: int, winner: int, loser: int, **columns) -> dict:
+    """A plausible result row; `columns` override its defaults."""
+    return {
+        "row_no": row_no,
+        "league": "M",
+        "season": 2020,
+        "day_num": row_no,
+        "w_team_id": winner,
+        "w_score": 70,
+        "l_team_id": loser,
+        "l_score": 60,
+        "w_loc": "H",
+        "num_ot": 0,
+        "loaded_at": datetime(2020, 1, 1, tzinfo=UTC),
+        **columns,
+    }
+
+
+def pairwise_auc(result, pred) -> float:
+    """ROC AUC by comparing every win with every loss."""
+    result, pred = np.asarray(result), np.asarray(pred)
+    lead = pred[result == 1][:, None] - pred[result == 0]
+    return ((np.sign(lead) + 1) / 2).mean()
+
+
+def log_loss(result, pred) -> float:
+    return -np.log(np.maximum(np.where(np.asarray(result) == 1, pred, 1 - pred), 1e-15)).mean()
+
+
+def logistic_optimum(inputs, result, c_value: float = 1.0) -> np.ndarray:
+    """The intercept and weights of the penalised logistic regression, to machine precision."""
+    design = np.column_stack([np.ones(len(inputs)), inputs])
+    penalty = np.diag([0.0] + [1 / c_value] * (design.shape[1] - 1))
+    weights = np.zeros(design.shape[1])
+    for _ in range(40):
+        pred = logistic_pred(inputs, weights)
+        curvature = design.T * (pred * (1 - pred)) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (pred - np.asarray(result)) + penalty @ weights)
+    return weights
+
+
+def logistic_pred(inputs, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-weights[0] - np.asarray(inputs, float) @ weights[1:]))
+
+
+def standardized(rows: pd.DataFrame, fitted_on: pd.DataFrame) -> pd.DataFrame:
+    """Mean-filled and scaled by the means and population deviations of `fitted_on`."""
+    means = fitted_on.mean()
+    deviations = fitted_on.fillna(means).std(ddof=0)
+    return ((rows - means) / deviations.where(deviations >= 1e-9, 1)).fillna(0)
+
+
+@contextmanager
+def started(jobs: Mapping[str, Callable[[], object]]) -> Iterator[dict[str, Future]]:
+    """Run jobs a few at a time, since on small tables each leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {name: pool.submit(job) for name, job in jobs.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
