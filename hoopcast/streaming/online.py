@@ -1,8 +1,4 @@
-"""A win model that keeps learning from the result feed.
-
-It is a linear discriminant, so all that it knows of past games is a few sums per league. Learning
-is adding to them, which is exact and doesn't depend on how the days are grouped into batches.
-"""
+"""A win model that keeps learning from the result feed."""
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopcast.functions.common import or_zero, sums, utc_date
+from hoopcast.models import discriminant
 from hoopcast.models.grouped_logistic import apply_weights
 from hoopcast.operators.games import between_two_teams, scored_games, team_games, venue
 from hoopcast.operators.momentum import GAME_ORDER, before_game_day, running_totals
@@ -29,8 +26,6 @@ PREDICTION_SCHEMA = (
 
 # Every team starts a season with this many drawn games, which tames its first few results.
 PRIOR_GAMES = 5
-# The model starts with this many games that show no link between features and results.
-PRIOR_EXAMPLES = 50
 
 
 def stream_online_model(
@@ -98,26 +93,15 @@ def _described_games(sides: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
 
 def _learn_day_by_day(games: DataFrame, known: dict[str, list]) -> tuple[DataFrame, dict]:
-    """The weights in force on each league's day of arrival, and the sums after the last day.
-
-    A league's sums are those of v·vᵀ over its games, v being 1 and the winner's leads.
-    """
-    for_winner = 2.0 * F.col("result") - 1
-    v = [F.lit(1.0), *(for_winner * F.col(feature) for feature in FEATURES)]
-    products = F.array(*(F.array(*(F.sum(left * right) for right in v)) for left in v))
+    """The weights in force on each league's day of arrival, and its sums after the last day."""
+    daily = games.groupBy("league", "day_num").agg(discriminant.moment_sums(FEATURES))
+    nothing_known = np.zeros((1 + len(FEATURES), 1 + len(FEATURES)))
 
     known, lines = dict(known), []
-    for league, day, added in sorted(games.groupBy("league", "day_num").agg(products).collect()):
-        moments = np.array(known.get(league, np.zeros((len(v), len(v)))))
-        lines.append((league, day, int(moments[0, 0]), [0.0, *discriminant(moments).tolist()]))
+    for league, day, added in sorted(daily.collect()):
+        moments = np.array(known.get(league, nothing_known))
+        weights = [0.0, *discriminant.weights(moments).tolist()]
+        lines.append((league, day, int(moments[0, 0]), weights))
         known[league] = (moments + added).tolist()
     schema = "league string, day_num int, games_learned bigint, weights array<double>"
     return F.broadcast(small_table(games.sparkSession, lines, schema)), known
-
-
-def discriminant(moments: np.ndarray) -> np.ndarray:
-    """The log odds per unit of each feature, if winners' and losers' leads are mirrored normals."""
-    count = moments[0, 0] + PRIOR_EXAMPLES
-    mean = moments[0, 1:] / count
-    second_moments = (moments[1:, 1:] + PRIOR_EXAMPLES * np.eye(len(mean))) / count
-    return 2 * np.linalg.solve(second_moments - np.outer(mean, mean), mean)

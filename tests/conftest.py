@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from hoopcast import limits
-from hoopcast.session import build_session, local_settings
+from hoopcast.session import LOCAL_JVM_OPTIONS, build_session, local_settings
 from hoopcast.sources.storage import Folder
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -12,7 +12,10 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_settings(cores=4) | {"spark.master": "local[*]"})
+    # On tables this small, the JVM's optimising compiler costs more time than it saves.
+    quick_start = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
+    overrides = {"spark.master": "local[*]", "spark.driver.extraJavaOptions": quick_start}
+    session = build_session(local_settings(cores=4) | overrides)
     session.sparkContext.setLogLevel("OFF")
     return session
 
