@@ -1,0 +1,209 @@
+"""The boosted trees of all folds and settings, trained in step over partitioned cells.
+
+In a pass, every task sums the residuals of its own cells into histograms. Their totals add a level
+to every unfinished tree of every model, and each model starts its next tree. A model thus needs
+about one pass per tree instead of one per level. The price is that a tree's upper splits are chosen
+on residuals a few trees old; its last splits and its leaf values always use the current ones.
+
+Loss, step sizes and the first tree are those of MLlib's `GBTClassifier`.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hoopcast.models.cells import FoldedCells, fixed_layout, partitions_for
+from hoopcast.models.node_splits import best_splits, goes_right, histograms
+from hoopcast.models.specs import MAX_BINS, Boosting
+
+FEWEST_PARTITIONS = 4
+PASSES_PER_CHECKPOINT = 12
+# The histograms of more tasks than this are added up in two stages.
+MAX_FAN_IN = 32
+
+PREDICTION_SCHEMA = "spec_no int, held_out int, fold int, wins bigint, losses bigint, pred double"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def boosting_predictions(
+    cells: FoldedCells, specs: Mapping[int, Boosting], with_training: bool
+) -> DataFrame:
+    """Each held-out cell's `pred` by `spec_no` and `held_out` fold.
+
+    Settings that differ only in their number of trees share one model, cut short.
+    """
+    by_length = sorted(specs.values(), key=lambda spec: spec.rounds)
+    longest = {_family(spec): spec for spec in by_length}
+    models = [
+        _Model(spec, fold, dict(zip(cells.features, fill_bins)))
+        for spec in longest.values()
+        for fold, fill_bins in cells.fill_bins.items()
+    ]
+    partitions = max(partitions_for(cells.count), FEWEST_PARTITIONS)
+    rows = fixed_layout(cells.rows.drop("cell_no"), partitions, ["fold", *cells.features])
+    models = _train(rows, partitions, models)
+
+    def predict(batches: Batches) -> Batches:
+        for batch in batches:
+            for model in models:
+                scored = batch.filter(with_training | (batch["fold"].to_numpy() == model.held_out))
+                for spec_no, spec in specs.items():
+                    if _family(spec) == _family(model.spec):
+                        shortened = replace(model, trees=model.trees[: spec.rounds])
+                        yield _predictions(shortened, spec_no, scored)
+
+    return rows.mapInArrow(predict, PREDICTION_SCHEMA)
+
+
+class _Tree(NamedTuple):
+    """A complete tree: the tests of its inner nodes, level by level, and its leaves' `values`."""
+
+    feature: np.ndarray = np.zeros(0, int)
+    cut: np.ndarray = np.zeros(0, int)
+    values: np.ndarray = np.zeros(1)
+
+    @property
+    def depth(self) -> int:
+        return len(self.feature).bit_length()
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        node = np.zeros(bins.shape[1], int)
+        for _ in range(self.depth):
+            node = 2 * node + 1 + goes_right(bins, self.feature[node], self.cut[node])
+        return node - len(self.feature)
+
+    def deepened(self, sums: np.ndarray) -> _Tree:
+        feature, cut, _, _, values = best_splits(sums)
+        return _Tree(np.append(self.feature, feature), np.append(self.cut, cut), values)
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The model of one setting and held-out fold: its finished `trees`, and the `growing` ones."""
+
+    spec: Boosting
+    held_out: int
+    fill_bins: dict[str, int]
+    trees: tuple[_Tree, ...] = ()
+    growing: tuple[_Tree, ...] = (_Tree(),)
+    on_first_tree: bool = True
+
+    def bins(self, cells: pa.RecordBatch) -> np.ndarray:
+        return np.array([cells[name].fill_null(fill) for name, fill in self.fill_bins.items()])
+
+    def score(self, cells: pa.RecordBatch) -> np.ndarray:
+        """What `trees` add to each cell's score, which is half its log odds."""
+        bins = self.bins(cells)
+        return sum((tree.values[tree.leaves(bins)] for tree in self.trees), np.zeros(len(cells)))
+
+    def residual_histograms(self, cells: pa.RecordBatch, stored_score: np.ndarray) -> np.ndarray:
+        """The histograms of the training cells in the leaves of all growing trees."""
+        trains = cells["fold"].to_numpy() != self.held_out
+        cells = cells.filter(trains)
+        wins, losses = (cells[name].to_numpy().astype(float) for name in ("wins", "losses"))
+        weight = wins + losses
+        chance = _chance(stored_score[trains] + self.score(cells))
+        target = wins - losses if self.on_first_tree else 4 * (wins - weight * chance)
+
+        bins = self.bins(cells)
+        per_tree = [
+            histograms(bins, tree.leaves(bins), len(tree.values), weight, target)
+            for tree in self.growing
+        ]
+        return np.concatenate(per_tree, axis=2)
+
+    def advanced(self, sums: Iterator[np.ndarray]) -> _Model:
+        """The model after a pass. Each growing tree takes its histograms from `sums`."""
+        model = replace(self, growing=tuple(tree.deepened(next(sums)) for tree in self.growing))
+        if model.growing and model.growing[0].depth == self.spec.max_depth:
+            done, growing = model.growing[0], model.growing[1:]
+            step = 1.0 if self.on_first_tree else self.spec.learning_rate
+            trees = (*self.trees, done._replace(values=step * done.values))
+            model = replace(self, trees=trees, growing=growing, on_first_tree=False)
+        if model.on_first_tree or len(model.trees) + len(model.growing) == self.spec.rounds:
+            return model
+        return replace(model, growing=(*model.growing, _Tree()))
+
+
+def _train(rows: DataFrame, partitions: int, models: Sequence[_Model]) -> Sequence[_Model]:
+    """Finish the models. Cells store their scores now and then; tasks get only the newer trees."""
+    rows = rows.withColumn("scores", F.array_repeat(F.lit(0.0), len(models))).checkpoint()
+    stored = [0] * len(models)
+    while any(model.growing for model in models):
+        newer = [replace(model, trees=model.trees[count:]) for model, count in zip(models, stored)]
+        if max(len(model.trees) for model in newer) >= PASSES_PER_CHECKPOINT:
+            rows = rows.mapInArrow(partial(_add_scores, newer), rows.schema).checkpoint()
+            stored = [len(model.trees) for model in models]
+            continue
+
+        leaves = [len(tree.values) for model in models for tree in model.growing]
+        totals = _total_histograms(rows, partitions, newer).reshape(2, -1, sum(leaves), MAX_BINS)
+        per_tree = iter(np.split(totals, np.cumsum(leaves), axis=2))
+        models = [model.advanced(per_tree) for model in models]
+    return models
+
+
+def _total_histograms(rows: DataFrame, partitions: int, models: Sequence[_Model]) -> np.ndarray:
+    def of_batch(cells: pa.RecordBatch) -> np.ndarray:
+        scored = zip(models, _stored_scores(cells))
+        sums = [model.residual_histograms(cells, score) for model, score in scored if model.growing]
+        return np.concatenate(sums, axis=2)
+
+    partial_sums = rows.mapInArrow(partial(_add_up, of_batch), "sums binary")
+    if partitions > MAX_FAN_IN:
+        gathered = partial_sums.repartition(math.ceil(partitions / MAX_FAN_IN), "sums")
+        partial_sums = gathered.mapInArrow(partial(_add_up, _unpacked_total), "sums binary")
+    return _unpacked_total(partial_sums.toArrow())
+
+
+def _add_up(measure, batches: Batches) -> Batches:
+    """One row with the packed sum of `measure` over the batches, if there are any."""
+    total = sum(measure(batch) for batch in batches)
+    if np.ndim(total):
+        yield pa.record_batch({"sums": [total.tobytes()]})
+
+
+def _unpacked_total(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(packed.as_buffer()) for packed in rows["sums"])
+
+
+def _add_scores(models: Sequence[_Model], batches: Batches) -> Batches:
+    for cells in batches:
+        scores = _stored_scores(cells) + [model.score(cells) for model in models]
+        per_cell = pa.FixedSizeListArray.from_arrays(scores.T.ravel(), len(models))
+        column = per_cell.cast(cells["scores"].type)
+        yield cells.drop_columns("scores").append_column("scores", column)
+
+
+def _stored_scores(cells: pa.RecordBatch) -> np.ndarray:
+    """A row per model and a column per cell."""
+    return cells["scores"].flatten().to_numpy().reshape(len(cells), -1).T
+
+
+def _predictions(model: _Model, spec_no: int, cells: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "spec_no": np.full(len(cells), spec_no, np.int32),
+            "held_out": np.full(len(cells), model.held_out, np.int32),
+            **{name: cells[name] for name in ("fold", "wins", "losses")},
+            "pred": _chance(model.score(cells)),
+        }
+    )
+
+
+def _family(spec: Boosting) -> tuple[float, int]:
+    return spec.learning_rate, spec.max_depth
+
+
+def _chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-2 * score))

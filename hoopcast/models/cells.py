@@ -5,8 +5,12 @@ equal bins apart. Counting the wins and losses per combination of bins thus lose
 could use. The hundreds of passes of training then read a table bounded by the grid, not the data.
 """
 
+from __future__ import annotations
+
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -17,11 +21,15 @@ from hoopcast.functions.common import magnitude_bucket
 from hoopcast.models.specs import MAX_BINS
 from hoopcast.operators.labels import class_counts
 from hoopcast.operators.rows import one_row_each
+from hoopcast.sources.storage import materialize
 
 # MLlib may set one of its bins aside for zero.
 MAX_KNOTS = MAX_BINS - 1
 HISTOGRAM_RESOLUTION = 64
 
+CELLS_PER_PARTITION = 40_000
+MAX_PARTITIONS = 1024
+
 # For each feature, the ascending values that stand for its bins.
 Knots = dict[str, list[float]]
 
@@ -70,5 +78,51 @@ def count_cells(rows: DataFrame, knots: Knots, *keys: str) -> DataFrame:
         inputCols=list(bins),
         outputCols=list(bins.values()),
     ).transform(rows)
-    cell = [F.col(column).cast("int").alias(feature) for feature, column in bins.items()]
+    cell = [F.col(column).cast("tinyint").alias(feature) for feature, column in bins.items()]
     return binned.groupBy(*keys, *cell).agg(*class_counts())
+
+
+def partitions_for(cell_count: int) -> int:
+    return min(math.ceil(cell_count / CELLS_PER_PARTITION), MAX_PARTITIONS)
+
+
+def fixed_layout(cells: DataFrame, partitions: int, key: Sequence[str]) -> DataFrame:
+    """The cells in the same partitions and order in every run, since draws and sums follow it."""
+    return cells.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
+@dataclass(frozen=True)
+class FoldedCells:
+    """Stored cells with a `fold` and a unique `cell_no`, for fits that each hold one fold out.
+
+    A missing value has a null bin. `fill_bins` gives, per held-out fold, the bins that stand in.
+    """
+
+    rows: DataFrame
+    count: int
+    features: Sequence[str]
+    fill_bins: dict[int, list[int]]
+
+    @classmethod
+    def of(
+        cls, examples: DataFrame, features: Sequence[str], fill_values: Mapping[int, list[float]]
+    ) -> FoldedCells:
+        knots = find_knots(examples, features)
+        cells = count_cells(examples, knots, "fold")
+        rows = materialize(cells.withColumn("cell_no", F.monotonically_increasing_id()))
+        edges = [bin_edges(knots[feature]) for feature in features]
+        fill_bins = {
+            fold: list(map(bisect_right, edges, values))
+            for fold, values in sorted(fill_values.items())
+        }
+        return cls(rows, rows.count(), features, fill_bins)
+
+    def per_fit(self) -> DataFrame:
+        """Every cell once per `held_out` fold, with missing values filled as in that fit."""
+        fits = {fold: {"fill_bins": F.lit(bins)} for fold, bins in self.fill_bins.items()}
+        filled = {
+            feature: F.coalesce(feature, F.col("fill_bins")[index]).cast("tinyint")
+            for index, feature in enumerate(self.features)
+        }
+        rows = self.rows.select("*", one_row_each("held_out", fits))
+        return rows.withColumns(filled).drop("fill_bins")

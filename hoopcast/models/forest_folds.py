@@ -1,0 +1,214 @@
+"""The random forests of all folds and settings, grown together and never held in one place.
+
+A forest of unlimited depth is larger than its data, so it can't be gathered into a model just to be
+scored. As in PLANET (Panda et al., 2009), aggregations split the upper nodes, the crown, until every
+node fits a task. The cells are then shuffled by node, and each task finishes its subtrees and keeps
+only their predictions. Ten trees share a crown (Gieseke and Igel, 2018), and with it the shuffle.
+
+Settings share trees too: a smaller forest is the start of a larger one, and a tree with a lower
+`max_depth` or a higher `min_split` is a larger tree cut short.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from hoopcast.functions.common import sums
+from hoopcast.limits import TASK_CELLS
+from hoopcast.models.cells import FoldedCells
+from hoopcast.models.node_splits import best_splits, goes_right, histograms
+from hoopcast.models.specs import Forest
+from hoopcast.operators.rows import last_per_key, one_row_each
+from hoopcast.sources.tables import small_table
+
+TREES_PER_CROWN = 10
+
+# The children of node n are 2n and 2n + 1.
+ROOT = 1
+NODE = ["held_out", "crown", "node"]
+NODE_SCHEMA = "held_out int, crown int, node bigint"
+SCORED_CELL = ["held_out", "cell_no", "fold", "wins", "losses"]
+
+Node = tuple[int, int, int]
+
+
+def forest_predictions(
+    cells: FoldedCells, specs: Mapping[int, Forest], with_training: bool
+) -> DataFrame:
+    """Each held-out cell's `pred` by `spec_no` and `held_out` fold, for forests of one seed."""
+    limit = TASK_CELLS.of(cells.rows.sparkSession)
+    largest = Forest(
+        trees=max(spec.trees for spec in specs.values()),
+        max_depth=max(spec.max_depth for spec in specs.values()),
+        seed=next(iter(specs.values())).seed,
+    )
+    rows, win_shares = _grow_crowns(cells, largest, limit)
+
+    # A node at full depth grows no further, so its cells may be divided at will.
+    part = F.when(F.col("node") >= 2**largest.max_depth, F.floor(F.col("cell_no") / limit))
+    columns = {spec_no: f"pred_{spec_no}" for spec_no in specs}
+    subtrees = _Subtrees(cells.features, specs, largest, win_shares)
+
+    def finish(node: pd.DataFrame) -> pd.DataFrame:
+        scored = node if with_training else node[node.fold == node.held_out]
+        shares = subtrees.shares(node, scored)
+        return scored[SCORED_CELL].assign(**{columns[no]: shares[no] for no in shares})
+
+    schema = rows.select(*SCORED_CELL, *(F.lit(0.0).alias(name) for name in columns.values())).schema
+    shares = rows.withColumn("part", part).groupBy(*NODE, "part").applyInPandas(finish, schema)
+    by_spec = one_row_each("spec_no", {no: {"pred": F.col(name)} for no, name in columns.items()})
+    return shares.groupBy(SCORED_CELL).agg(*sums(*columns.values())).select(*SCORED_CELL, by_spec)
+
+
+def _grow_crowns(
+    cells: FoldedCells, forest: Forest, limit: int
+) -> tuple[DataFrame, dict[Node, float]]:
+    """Every cell with the `node` that it reaches in each crown, and all nodes' shares of wins."""
+    crowns = list(range(math.ceil(forest.trees / TREES_PER_CROWN)))
+    rows = cells.per_fit().withColumn("crown", F.explode(F.lit(crowns)))
+    rows = rows.withColumn("node", F.lit(ROOT).cast("bigint"))
+    child = 2 * F.col("node") + (_tested_bin(cells.features) > F.col("cut")).cast("int")
+
+    win_shares = {}
+    too_large = [(fold, crown, ROOT) for fold in cells.fill_bins for crown in crowns]
+    for _ in range(forest.max_depth):
+        splits = _split_nodes(rows, too_large, cells.features, forest.seed)
+        too_large = []
+        for held_out, crown, node, _feature, _cut, children in splits:
+            for side, (cell_count, win_share) in enumerate(children):
+                win_shares[held_out, crown, 2 * node + side] = win_share
+                if cell_count > limit:
+                    too_large.append((held_out, crown, 2 * node + side))
+
+        schema = f"{NODE_SCHEMA}, feature int, cut int"
+        tests = small_table(rows.sparkSession, (split[:-1] for split in splits), schema)
+        tested = rows.join(F.broadcast(tests), NODE, "left")
+        rows = tested.withColumn("node", F.coalesce(child, "node")).select(rows.columns)
+        if not too_large:
+            break
+    return rows, win_shares
+
+
+def _split_nodes(
+    rows: DataFrame, nodes: Sequence[Node], features: Sequence[str], seed: int
+) -> list[Row]:
+    """Each node's best `feature` of those drawn for it, its `cut`, and what its children hold."""
+    draws = [
+        (*node, feature)
+        for node in nodes
+        for (feature,) in _draw_features(np.random.default_rng([seed, *node]), len(features), 1)
+    ]
+    drawn = F.broadcast(small_table(rows.sparkSession, draws, f"{NODE_SCHEMA}, feature int"))
+    trains = (F.col("fold") != F.col("held_out")).cast("int")
+    histogram = (
+        rows.join(drawn, NODE)
+        .groupBy(*NODE, "feature", _tested_bin(features).alias("cut"))
+        .agg(
+            F.count("*").alias("cells"),
+            F.sum(trains * F.col("wins")).cast("double").alias("wins"),
+            F.sum(trains * (F.col("wins") + F.col("losses"))).cast("double").alias("weight"),
+        )
+    )
+
+    feature = Window.partitionBy(*NODE, "feature")
+    whole = {name: F.sum(name).over(feature) for name in ("cells", "wins", "weight")}
+    left = {name: F.sum(name).over(feature.orderBy("cut")) for name in whole}
+    right = {name: whole[name] - left[name] for name in whole}
+
+    def win_share(side: Mapping[str, Column]) -> Column:
+        shares = (F.try_divide(part["wins"], part["weight"]) for part in (side, whole))
+        return F.coalesce(*shares, F.lit(0.5))
+
+    children = (F.struct(side["cells"], win_share(side)) for side in (left, right))
+    gain = left["weight"] * right["weight"] * (win_share(left) - win_share(right)) ** 2
+    options = histogram.select(
+        *NODE, "feature", "cut", F.array(*children).alias("children"), gain.alias("gain")
+    )
+    return last_per_key(options, NODE, ["gain", "feature", "cut"]).drop("gain").collect()
+
+
+def _tested_bin(features: Sequence[str]) -> Column:
+    return F.array(*features)[F.col("feature")]
+
+
+def _draw_features(dice: np.random.Generator, features: int, nodes: int) -> np.ndarray:
+    """The features that each node may be split on, a column per node."""
+    return dice.random((features, nodes)).argsort(axis=0)[: Forest.features_per_split(features)]
+
+
+@dataclass(frozen=True)
+class _Subtrees:
+    """What a task needs to finish the trees below a node of a crown."""
+
+    features: Sequence[str]
+    specs: Mapping[int, Forest]
+    largest: Forest
+    win_shares: Mapping[Node, float]
+
+    def shares(self, cells: pd.DataFrame, scored: pd.DataFrame) -> dict[int, np.ndarray]:
+        """Per setting, what the trees of the crown add to the predictions of the scored cells."""
+        held_out, crown, node = cells[NODE].iloc[0].tolist()
+        depth = node.bit_length() - 1
+        training = cells[cells.fold != held_out].sort_values([*self.features, "wins", "losses"])
+        bins, scored_bins = (part[list(self.features)].to_numpy().T for part in (training, scored))
+
+        def crown_prediction(max_depth: int) -> np.ndarray:
+            ancestor = node >> max(depth - max_depth, 0)
+            return np.full(len(scored), self.win_shares[held_out, crown, ancestor])
+
+        limits = {(spec.max_depth, spec.min_split) for spec in self.specs.values()}
+        shares = {spec_no: np.zeros(len(scored)) for spec_no in self.specs}
+        for tree_no in range(self.largest.trees)[crown * TREES_PER_CROWN :][:TREES_PER_CROWN]:
+            dice = np.random.default_rng([self.largest.seed, held_out, crown, node, tree_no + 1])
+            wins, losses = dice.poisson(training.wins), dice.poisson(training.losses)
+            levels = _grow(bins, (wins + losses).astype(float), wins.astype(float), scored_bins, dice)
+
+            preds = {limit: crown_prediction(limit[0]) for limit in limits}
+            for level, (cell, weight, share) in zip(range(depth, self.largest.max_depth), levels):
+                for (max_depth, min_split), pred in preds.items():
+                    if level < max_depth:
+                        pred[cell] = np.where(weight >= min_split, share, pred[cell])
+            for spec_no, spec in self.specs.items():
+                if tree_no < spec.trees:
+                    shares[spec_no] += preds[spec.max_depth, spec.min_split] / spec.trees
+        return shares
+
+
+def _grow(
+    bins: np.ndarray,
+    weight: np.ndarray,
+    wins: np.ndarray,
+    scored_bins: np.ndarray,
+    dice: np.random.Generator,
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Grow a subtree level by level, taking the scored cells down with it.
+
+    Yields those that are still under way, their nodes' weights, and their children's win shares.
+    """
+    nodes, under_way, node = 1, weight > 0, np.zeros(len(weight), int)
+    scored = np.arange(scored_bins.shape[1])
+    scored_node = np.zeros_like(scored)
+    while len(scored):
+        bins, weight, wins, node = (
+            values.compress(under_way, axis=-1) for values in (bins, weight, wins, node)
+        )
+        drawn = _draw_features(dice, len(bins), nodes)
+        drawn_bins = np.take_along_axis(bins, drawn.take(node, axis=1), axis=0)
+        splits = best_splits(histograms(drawn_bins, node, nodes, weight, wins))
+        feature = drawn[splits.feature, np.arange(nodes)]
+        child, scored_child = (
+            2 * parent + goes_right(values, feature[parent], splits.cut[parent])
+            for values, parent in ((bins, node), (scored_bins[:, scored], scored_node))
+        )
+        yield scored, splits.weight[scored_node], splits.child_mean[scored_child]
+
+        is_open = np.repeat(splits.gain > 0, 2) & (splits.child_mean > 0) & (splits.child_mean < 1)
+        number = np.cumsum(is_open) - 1
+        nodes, under_way, node = is_open.sum(), is_open[child], number[child]
+        going_on = is_open[scored_child]
+        scored, scored_node = scored[going_on], number[scored_child[going_on]]

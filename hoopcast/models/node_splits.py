@@ -1,0 +1,54 @@
+"""Splitting many tree nodes at once, from histograms of their cells.
+
+Throughout, `bins` has a row per feature and a column per cell.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from hoopcast.models.specs import MAX_BINS
+
+
+class Splits(NamedTuple):
+    """Per node: the `feature` tested, the last bin that goes left, and the squared error removed.
+
+    `child_mean` holds the mean target of node i's children at 2i and 2i + 1.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    weight: np.ndarray
+    child_mean: np.ndarray
+
+
+def histograms(
+    bins: np.ndarray, node: np.ndarray, nodes: int, weight: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """The cells' summed weight, and their summed target, by feature, node and bin."""
+    slots = node * MAX_BINS + bins
+    sums = [np.bincount(slot, part, nodes * MAX_BINS) for part in (weight, target) for slot in slots]
+    return np.array(sums, float).reshape(2, len(bins), nodes, MAX_BINS)
+
+
+def best_splits(sums: np.ndarray) -> Splits:
+    """The split of each node of `histograms` that removes the most squared error."""
+    left = sums.cumsum(axis=-1)
+    (left_weight, left_target), (weight, target) = left, left[..., -1:]
+    excess = left_target * weight - left_weight * target
+    gain = excess**2 / np.maximum(left_weight * (weight - left_weight) * weight, 1)
+
+    node = np.arange(sums.shape[2])
+    feature, cut = np.divmod(np.hstack(gain).argmax(axis=1), MAX_BINS)
+    whole, going_left = left[:, feature, node, -1], left[:, feature, node, cut]
+    children = np.stack([going_left, whole - going_left], axis=-1)
+    # A child without cells predicts what its parent does.
+    child_weight, child_target = np.where(children[0] > 0, children, whole[..., None])
+    child_mean = child_target / np.maximum(child_weight, 1)
+    return Splits(feature, cut, gain[feature, node, cut], whole[0], child_mean.ravel())
+
+
+def goes_right(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """For each cell, whether its bin of the given feature lies beyond the given cut."""
+    return bins[feature, np.arange(len(feature))] > cut

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import map_together
-from hoopcast.models.cells import count_cells, find_knots
+from hoopcast.models.cells import count_cells, find_knots, fixed_layout, partitions_for
 from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Logistic, Spec
 from hoopcast.models.win_model import WinModel
@@ -16,7 +16,6 @@ from hoopcast.operators.labels import class_counts
 from hoopcast.sources.storage import Folder
 
 ROWS_PER_PARTITION = 40_000
-MAX_CELL_PARTITIONS = 1024
 
 
 def fit_model(examples: DataFrame, spec: Spec, preparation: Preparation) -> WinModel:
@@ -53,17 +52,15 @@ def _vectors(rows: DataFrame, features: Sequence[str], row_count: int) -> DataFr
 
 
 def _weighted_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One weighted row per cell and class, in a fixed layout, since a forest's draws follow it."""
+    """One weighted row per cell and class."""
     knots = find_knots(rows, features)
     Folder.shared(rows.sparkSession)
     cells = count_cells(rows, knots).checkpoint()
-    partitions = min(math.ceil(cells.count() / ROWS_PER_PARTITION), MAX_CELL_PARTITIONS)
 
     values = F.array(*(F.lit(knots[feature])[F.col(feature)] for feature in features))
     by_class = F.posexplode(F.array("losses", "wins")).alias("label", "weight")
     return (
-        cells.repartition(partitions, *features)
-        .sortWithinPartitions(*features)
+        fixed_layout(cells, partitions_for(cells.count()), features)
         .select(array_to_vector(values).alias("features"), by_class)
         .where(F.col("weight") > 0)
         .checkpoint()

@@ -22,7 +22,7 @@ def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def one_row_each(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+def one_row_each(label: str, rows: Mapping[str | int, Mapping[str, Column]]) -> Column:
     """A generator of one row per entry: the entry's name under `label`, and its columns."""
     structs = [
         F.struct(F.lit(name).alias(label), *(value.alias(key) for key, value in columns.items()))

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.limits import TASK_ROWS
+from hoopcast.limits import TASK_GAMES
 from hoopcast.schemas import SEASON, TEAM_IDS
 
 # From a season's games, and their winners' and losers' positions among its ascending team ids, to
@@ -24,7 +24,7 @@ def split_by_size(games: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The games of the seasons that fit a task, and those of the others, if there are any."""
     spark = games.sparkSession
     sizes = games.groupBy(SEASON).count()
-    oversized = sizes.where(F.col("count") > TASK_ROWS.of(spark)).select(SEASON).toArrow()
+    oversized = sizes.where(F.col("count") > TASK_GAMES.of(spark)).select(SEASON).toArrow()
     if not oversized.num_rows:
         return games, None
     seasons = F.broadcast(spark.createDataFrame(oversized))

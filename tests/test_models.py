@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopcast import limits
-from hoopcast.models import leagues
+from hoopcast.models import boosting_folds, forest_folds, leagues
 from hoopcast.models.cells import MAX_KNOTS, count_cells, find_knots
 from hoopcast.models.cross_validation import CrossValidation
 from hoopcast.models.grouped_logistic import fit_groups
@@ -193,11 +193,32 @@ class TestCrossValidation:
         before = tallies.query("fold == 1 and split == 'test'")
         assert_same_rows(after[["spec_no", "pred"]], before[["spec_no", "pred"]])
 
-    def test_coarsens_the_grid_rather_than_dropping_rows(self, spark, table):
+    @pytest.mark.parametrize("max_depth", [2, 5])
+    def test_large_nodes_are_split_until_they_fit_a_task(
+        self, spark, table, tallies, max_depth, monkeypatch
+    ):
+        finish = forest_folds._Subtrees.shares
+
+        def finish_if_small(subtrees, cells, scored):
+            if len(cells) > 150:
+                raise MemoryError(f"a task got {len(cells)} cells")
+            return finish(subtrees, cells, scored)
+
+        monkeypatch.setattr(forest_folds._Subtrees, "shares", finish_if_small)
         session = spark.newSession()
-        session.conf.set(limits.TASK_ROWS.setting, 400)
+        session.conf.set(limits.TASK_CELLS.setting, 150)
         validation = CrossValidation(session.createDataFrame(pa.table(table)), FEATURES, folds=3)
-        tallies = frame(validation.predictions([SPECS[1]]))
-        assert len(tallies) <= 400
-        assert tallies.wins.sum() + tallies.losses.sum() == len(table)
-        assert self.mean_loss(tallies) < 0.35
+        divided = frame(validation.predictions([replace(SPECS[0], max_depth=max_depth)]))
+
+        cell = ["fold", "wins", "losses"]
+        assert_same_rows(divided[cell], tallies.query("spec_no == 0 and split == 'test'")[cell])
+        assert self.mean_loss(divided) < 0.35
+
+    def test_boosting_gives_the_same_however_cells_are_partitioned(
+        self, examples, tallies, monkeypatch
+    ):
+        monkeypatch.setattr(boosting_folds, "FEWEST_PARTITIONS", 7)
+        monkeypatch.setattr(boosting_folds, "MAX_FAN_IN", 3)
+        divided = frame(CrossValidation(examples, FEATURES, folds=3).predictions([SPECS[1]]))
+        expected = self.mean_loss(tallies.query("spec_no == 1 and split == 'test'"))
+        assert self.mean_loss(divided) == pytest.approx(expected, abs=1e-9)
