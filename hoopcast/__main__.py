@@ -25,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+    summaries = (f"  {name}\n      {purpose}" for name, purpose in purposes.items())
     parser = argparse.ArgumentParser(
         prog="hoopcast",
         description="Run one job on a folder of input tables.",

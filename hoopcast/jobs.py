@@ -12,6 +12,7 @@ from hoopcast.plans import (
     loading,
     matchups,
     preparation,
+    profiles,
     quality,
     ratings,
     stages,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     preparation,
     training,
     tuning,
+    profiles,
     submissions,
     stages,
     forecasts,

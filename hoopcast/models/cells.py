@@ -64,7 +64,7 @@ def find_knots(rows: DataFrame, features: Sequence[str], count: int = MAX_KNOTS)
 
 
 def bin_edges(knots: Sequence[float]) -> list[float]:
-    """The midpoints between knots. Trees fitted to knots split there, so they fit raw values too."""
+    """The midpoints between knots. Trees fitted to knots split there, so they suit raw values."""
     return [(lower + upper) / 2 for lower, upper in zip(knots, knots[1:])]
 
 

@@ -1,7 +1,7 @@
 """The random forests of all folds and settings, grown together and never held in one place.
 
 A forest of unlimited depth is larger than its data, so it can't be gathered into a model just to be
-scored. As in PLANET (Panda et al., 2009), aggregations split the upper nodes, the crown, until every
+scored. As in PLANET (Panda et al., 2009), aggregations split the upper nodes, the crown, until each
 node fits a task. The cells are then shuffled by node, and each task finishes its subtrees and keeps
 only their predictions. Ten trees share a crown (Gieseke and Igel, 2018), and with it the shuffle.
 
@@ -59,7 +59,7 @@ def forest_predictions(
         shares = subtrees.shares(node, scored)
         return scored[SCORED_CELL].assign(**{columns[no]: shares[no] for no in shares})
 
-    schema = rows.select(*SCORED_CELL, *(F.lit(0.0).alias(name) for name in columns.values())).schema
+    schema = rows[SCORED_CELL].withColumns(dict.fromkeys(columns.values(), F.lit(0.0))).schema
     shares = rows.withColumn("part", part).groupBy(*NODE, "part").applyInPandas(finish, schema)
     by_spec = one_row_each("spec_no", {no: {"pred": F.col(name)} for no, name in columns.items()})
     return shares.groupBy(SCORED_CELL).agg(*sums(*columns.values())).select(*SCORED_CELL, by_spec)
@@ -165,8 +165,8 @@ class _Subtrees:
         shares = {spec_no: np.zeros(len(scored)) for spec_no in self.specs}
         for tree_no in range(self.largest.trees)[crown * TREES_PER_CROWN :][:TREES_PER_CROWN]:
             dice = np.random.default_rng([self.largest.seed, held_out, crown, node, tree_no + 1])
-            wins, losses = dice.poisson(training.wins), dice.poisson(training.losses)
-            levels = _grow(bins, (wins + losses).astype(float), wins.astype(float), scored_bins, dice)
+            wins, losses = dice.poisson([training.wins, training.losses]).astype(float)
+            levels = _grow(bins, wins + losses, wins, scored_bins, dice)
 
             preds = {limit: crown_prediction(limit[0]) for limit in limits}
             for level, (cell, weight, share) in zip(range(depth, self.largest.max_depth), levels):

@@ -27,8 +27,8 @@ def histograms(
     bins: np.ndarray, node: np.ndarray, nodes: int, weight: np.ndarray, target: np.ndarray
 ) -> np.ndarray:
     """The cells' summed weight, and their summed target, by feature, node and bin."""
-    slots = node * MAX_BINS + bins
-    sums = [np.bincount(slot, part, nodes * MAX_BINS) for part in (weight, target) for slot in slots]
+    slots, size = node * MAX_BINS + bins, nodes * MAX_BINS
+    sums = [np.bincount(slot, values, size) for values in (weight, target) for slot in slots]
     return np.array(sums, float).reshape(2, len(bins), nodes, MAX_BINS)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.scaling import fit_medians, fit_scaling
 
+ESTIMATE_ACCURACY = 1000
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -27,8 +29,23 @@ class Preparation:
 
     @classmethod
     def medians(cls, league_rows: DataFrame, features: Sequence[str]) -> Preparation:
-        fitted = fit_medians(league_rows, features).first()
-        return cls({name: fitted[f"{name}_median"] for name in features})
+        """Fill with the exact medians.
+
+        A feature without nulls here needs its median only for rows to come, and gets an estimate.
+        """
+
+        def summary(name: str) -> Column:
+            estimate = F.percentile_approx(F.col(name).cast("double"), 0.5, ESTIMATE_ACCURACY)
+            nulls = F.count_if(F.col(name).isNull())
+            return F.struct(estimate.alias("estimate"), nulls.alias("nulls")).alias(name)
+
+        found = league_rows.agg(*map(summary, features)).first()
+        medians = {name: found[name].estimate for name in features}
+        to_fill = [name for name in features if found[name].nulls and medians[name] is not None]
+        if to_fill:
+            exact = fit_medians(league_rows, to_fill).first()
+            medians |= {name: exact[f"{name}_median"] for name in to_fill}
+        return cls(medians)
 
     @classmethod
     def means(cls, league_rows: DataFrame, features: Sequence[str]) -> Preparation:

@@ -13,7 +13,7 @@ from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Logistic, Spec
 from hoopcast.models.win_model import WinModel
 from hoopcast.operators.labels import class_counts
-from hoopcast.sources.storage import Folder
+from hoopcast.sources.storage import materialize
 
 ROWS_PER_PARTITION = 40_000
 
@@ -33,12 +33,13 @@ def fit_models(
         raise ValueError(f"training needs both classes, but has {wins} wins and {losses} losses")
     row_count = wins + losses
 
+    features = preparation.features
     with_trees = not all(isinstance(spec, Logistic) for spec in specs)
-    cells = _weighted_cells(rows, preparation.features) if with_trees else None
+    cells = _weighted_cells(rows, features) if with_trees else None
 
     def fit(spec: Spec) -> WinModel:
-        data = _vectors(rows, preparation.features, row_count) if isinstance(spec, Logistic) else cells
-        classifier = spec.estimator(row_count, len(preparation.features)).fit(data)
+        data = _vectors(rows, features, row_count) if isinstance(spec, Logistic) else cells
+        classifier = spec.estimator(row_count, len(features)).fit(data)
         return WinModel(spec, preparation, classifier)
 
     return map_together(examples.sparkSession, fit, specs)
@@ -54,8 +55,7 @@ def _vectors(rows: DataFrame, features: Sequence[str], row_count: int) -> DataFr
 def _weighted_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """One weighted row per cell and class."""
     knots = find_knots(rows, features)
-    Folder.shared(rows.sparkSession)
-    cells = count_cells(rows, knots).checkpoint()
+    cells = materialize(count_cells(rows, knots))
 
     values = F.array(*(F.lit(knots[feature])[F.col(feature)] for feature in features))
     by_class = F.posexplode(F.array("losses", "wins")).alias("label", "weight")

@@ -48,7 +48,7 @@ def _seeded_contenders(feeds: DataFrame, seeds: DataFrame, team_seasons: DataFra
     codes = seeds.where(present("season", "seed_code")).withColumnRenamed("seed_code", "source")
     holders = first_per_key(codes, SOURCE, ["row_no"]).where(present("team_id"))
     margins = Lookup(team_seasons.select(*TEAM_SEASON, "point_diff"), TEAM_SEASON)
-    holders = margins.join(holders, ["row_no"], how="left")
+    holders = margins.join(holders, spread_by=["row_no"], how="left")
 
     slot_names = feeds.select(*TOURNAMENT, F.col("slot").alias("source"))
     seeded = feeds.join(slot_names, SOURCE, "left_anti").join(holders, SOURCE)
@@ -58,9 +58,9 @@ def _seeded_contenders(feeds: DataFrame, seeds: DataFrame, team_seasons: DataFra
 
 def _play_ready_slots(waiting: DataFrame) -> DataFrame:
     """Replace the contenders of slots with both sides by possible winners, and keep the others."""
+    contender = F.struct(*CONTENDER, "chance")
     strong, weak = (
-        waiting.where(F.col("side") == side).select(*SLOT, F.struct(*CONTENDER, "chance").alias(side))
-        for side in SIDES
+        waiting.where(F.col("side") == side).select(*SLOT, contender.alias(side)) for side in SIDES
     )
 
     def after_meeting(team: Column, rival: Column) -> Column:

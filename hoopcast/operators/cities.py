@@ -13,7 +13,7 @@ def games_by_city(results: DataFrame, game_cities: DataFrame, cities: DataFrame)
     hosts = game_cities.groupBy(REPORTED_GAME).agg(F.max_by("city_id", "line_id").alias("city_id"))
     totals = (
         Lookup(hosts, REPORTED_GAME)
-        .join(results, ["row_no"])
+        .join(results, spread_by=["row_no"])
         .groupBy("city_id")
         .agg(
             F.count("*").alias("games"),
@@ -21,7 +21,8 @@ def games_by_city(results: DataFrame, game_cities: DataFrame, cities: DataFrame)
             F.avg(F.col("w_score").cast("bigint") + F.col("l_score")).alias("avg_total_points"),
         )
     )
-    names = last_per_key(cities.select("city_id", "city", "state", "line_id"), ["city_id"], ["line_id"])
+    listings = cities.select("city_id", "city", "state", "line_id")
+    names = last_per_key(listings, ["city_id"], ["line_id"])
     return totals.join(names, "city_id", "left").select(
         "city_id", "city", "state", "games", "neutral_games", "avg_total_points"
     )

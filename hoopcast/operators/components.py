@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.draws import draw
-from hoopcast.operators.games import between_two_teams, known_games, team_games
+from hoopcast.functions.ids import ordered_pair
+from hoopcast.operators.games import between_two_teams, both_sides, known_games
 from hoopcast.operators.seasonal import solve_in_tasks, split_by_size
 from hoopcast.operators.skew import Lookup
 from hoopcast.schemas import SEASON, TEAM_IDS, TEAM_SEASON
@@ -35,24 +36,26 @@ def _label_by_contraction(links: DataFrame, level: int) -> DataFrame:
         return F.struct(draw("leader", level, team).alias("number"), F.col(team).alias("team"))
 
     leader = F.min(F.least(ticket("team_id"), ticket("opponent_id")))["team"]
-    leaders = Lookup(team_games(links).groupBy(TEAM_SEASON).agg(leader.alias("leader")), TEAM_SEASON)
+    choices = both_sides(links).groupBy(TEAM_SEASON).agg(leader.alias("leader_id"))
+    leaders = Lookup(choices, TEAM_SEASON)
 
-    merged = leaders.join(links.distinct(), TEAM_IDS, "w_", team_id="w_team_id")
-    merged = leaders.join(merged, TEAM_IDS, "l_", team_id="l_team_id")
-    ends = [F.least("w_leader", "l_leader"), F.greatest("w_leader", "l_leader")]
+    merged = leaders.join_teams(links.distinct(), *TEAM_IDS, spread_by=TEAM_IDS)
+    ends = ordered_pair("w_leader_id", "l_leader_id").values()
     between_leaders = between_two_teams(merged.select(*SEASON, *ends).toDF(*SEASON, *TEAM_IDS))
-    upper = _components(materialize(between_leaders.distinct()), level + 1)
+    upper = Lookup(_components(materialize(between_leaders.distinct()), level + 1), TEAM_SEASON)
 
     # A leader that is left without links stands for a whole component.
-    labelled = Lookup(upper, TEAM_SEASON).join(leaders.rows, ["team_id"], "", "left", team_id="leader")
-    members = labelled.select(*TEAM_SEASON, F.coalesce("component_id", "leader").alias("label"))
+    labelled = upper.join_teams(leaders.rows, "leader_id", spread_by=["team_id"], how="left")
+    label = F.coalesce("leader_component_id", "leader_id")
+    members = materialize(labelled.select(*TEAM_SEASON, label.alias("label")))
     groups = members.groupBy(*SEASON, "label").agg(
         F.min("team_id").alias("component_id"), F.count("*").alias("component_size")
     )
-    return Lookup(groups, [*SEASON, "label"]).join(members, ["team_id"]).drop("label")
+    return Lookup(groups, [*SEASON, "label"]).join(members, spread_by=["team_id"]).drop("label")
 
 
 def _label_with_arrays(links: pd.DataFrame, winner: np.ndarray, loser: np.ndarray) -> dict:
+    """Hang the larger root of every link under the smaller, until no link joins two roots."""
     team_ids = np.unique(links[TEAM_IDS])
     root = np.arange(len(team_ids))
     while (root[winner] != root[loser]).any():

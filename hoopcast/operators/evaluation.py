@@ -41,7 +41,7 @@ def row_count() -> Column:
 
 
 def quality(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: `row_count`, `accuracy`, `log_loss` and the exact `roc_auc`, ties counting half."""
+    """Per group: `row_count`, `accuracy`, `log_loss` and exact `roc_auc`, ties counting half."""
     called_win = predicted_class(F.col("pred")) == 1
     buckets = (
         _with_losses_below(_by_pred(counts, keys), [*keys, "bucket"], "pred")
@@ -106,14 +106,14 @@ def roc_curve(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     measures = ["points", "wins", "losses"]
 
     group = Window.partitionBy(*keys)
-    higher_buckets = group.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    higher = group.orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         points.groupBy(*keys, "bucket")
         .agg(*sums(*measures))
         .select(
             *keys,
             "bucket",
-            *(or_zero(F.sum(name).over(higher_buckets)).alias(f"start_{name}") for name in measures),
+            *(or_zero(F.sum(name).over(higher)).alias(f"start_{name}") for name in measures),
             *(F.sum(name).over(group).alias(f"all_{name}") for name in ("wins", "losses")),
         )
         .where((F.col("all_wins") > 0) & (F.col("all_losses") > 0))
@@ -159,7 +159,8 @@ def class_report(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     total = class_0["support"] + class_1["support"]
 
     def average(weight_1: Column) -> dict[str, Column]:
-        scores = {name: (1 - weight_1) * class_0[name] + weight_1 * class_1[name] for name in class_0}
+        weight_0 = 1 - weight_1
+        scores = {name: weight_0 * class_0[name] + weight_1 * class_1[name] for name in class_0}
         return scores | {"support": total}
 
     lines = {

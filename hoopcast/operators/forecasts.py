@@ -16,7 +16,8 @@ def grade(forecasts: DataFrame, outcomes: DataFrame, threshold: float = 0.5) ->
     """Set every usable forecast of a played pair against the `result` for its first team."""
     usable = by_league(forecasts.where(is_probability(F.col("pred"))))
     winners = Lookup(outcomes.select(*SEASON_PAIR, "low_won"), SEASON_PAIR)
-    played = winners.join(usable.withColumns(ordered_pair("team1_id", "team2_id")), ["row_no"])
+    keyed = usable.withColumns(ordered_pair("team1_id", "team2_id"))
+    played = winners.join(keyed, spread_by=["row_no"])
 
     pred_class = predicted_class(F.col("pred"), threshold)
     result = complement_if(higher_id_first(), F.col("low_won"))
@@ -74,12 +75,15 @@ def audit(forecasts: DataFrame, template: DataFrame) -> DataFrame:
         (rows_where(F.col("id").isNotNull()) - F.count("id")).alias("repeated_rows"),
         F.count("requested").alias("covered_ids"),
     )
-    requested_ids = template.select(F.count("*")).scalar()
-    return counts.withColumn("missing_ids", requested_ids - F.col("covered_ids")).drop("covered_ids")
+    missing_ids = template.select(F.count("*")).scalar() - F.col("covered_ids")
+    return counts.withColumn("missing_ids", missing_ids).drop("covered_ids")
 
 
 def prediction_counts(predictions: DataFrame) -> DataFrame:
     """The number of predictions per league, and under the league `all` in total."""
     league = F.when(F.grouping("league") == 1, "all").otherwise(F.col("league"))
-    counts = predictions.rollup("league").agg(league.alias("name"), F.count("*").alias("predictions"))
-    return counts.select(F.col("name").alias("league"), "predictions")
+    return (
+        predictions.rollup("league")
+        .agg(league.alias("name"), F.count("*").alias("predictions"))
+        .select(F.col("name").alias("league"), "predictions")
+    )

@@ -64,30 +64,31 @@ def game_date() -> Column:
 
 
 def own(column: str) -> Column:
-    """In `team_games`, the team's value of a column that comes with the prefixes `w_` and `l_`."""
+    """In `both_sides`, the team's value of a column that comes with the prefixes `w_` and `l_`."""
     return F.when(F.col("win_flag") == 1, F.col(f"w_{column}")).otherwise(F.col(f"l_{column}"))
 
 
 def opposing(column: str) -> Column:
-    """In `team_games`, the opponent's value of such a column."""
+    """In `both_sides`, the opponent's value of such a column."""
     return F.when(F.col("win_flag") == 1, F.col(f"l_{column}")).otherwise(F.col(f"w_{column}"))
 
 
+def both_sides(results: DataFrame) -> DataFrame:
+    """Two rows per game from a single scan, the winner's with `win_flag` 1 and the loser's."""
+    sides = results.withColumn("win_flag", F.explode(F.lit([1, 0])))
+    return sides.withColumns({"team_id": own("team_id"), "opponent_id": opposing("team_id")})
+
+
 def team_games(results: DataFrame) -> DataFrame:
-    """Two rows per game, the winner's and the loser's, from a single scan."""
-    return results.withColumn("win_flag", F.explode(F.lit([1, 0]))).withColumns(
-        {
-            "team_id": own("team_id"),
-            "opponent_id": opposing("team_id"),
-            "points_scored": own("score"),
-            "points_allowed": opposing("score"),
-            "margin": own("score").cast("bigint") - opposing("score"),
-        }
-    )
+    """`both_sides`, each with the points that its team scored and allowed."""
+    scored, allowed = own("score"), opposing("score")
+    margin = scored.cast("bigint") - allowed
+    points = {"points_scored": scored, "points_allowed": allowed, "margin": margin}
+    return both_sides(results).withColumns(points)
 
 
 def venue() -> Column:
-    """In `team_games`, where the team played: `H`, `A`, `N`, or null if that is unclear."""
+    """In `both_sides`, where the team played: `H`, `A`, `N`, or null if that is unclear."""
     location = F.when(F.col("w_loc").isin(LOCATIONS), F.col("w_loc"))
     return F.when(F.col("win_flag") == 1, location).otherwise(F.translate(location, "HA", "AH"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.ids import LEAGUE_MARKERS, canonical_id, id_fields, in_league
-from hoopcast.operators.games import known_games, team_games
+from hoopcast.operators.games import both_sides, known_games
 from hoopcast.operators.rows import one_row_each, with_columns_once
 from hoopcast.operators.skew import Lookup
 from hoopcast.operators.team_stats import RATES
@@ -56,8 +56,7 @@ def parsed_ids(template: DataFrame) -> DataFrame:
 
 def with_differences(pairs: DataFrame, stats: Lookup, spread_by: Sequence[str]) -> DataFrame:
     """Add `<statistic>_diff`, team 1's value minus team 2's, to pairs whose teams both have one."""
-    rows = stats.join(pairs, spread_by, "team1_", team_id="team1_id")
-    rows = stats.join(rows, spread_by, "team2_", team_id="team2_id")
+    rows = stats.join_teams(pairs, "team1_id", "team2_id", spread_by=spread_by)
     differences = [
         (F.col(f"team1_{name}") - F.col(f"team2_{name}")).alias(f"{name}_diff")
         for name in stats.rows.columns
@@ -88,8 +87,8 @@ def played_leagues_lookup(team_seasons: DataFrame) -> Lookup:
 
 def matchup_rejects(template: DataFrame, played: Lookup) -> DataFrame:
     """The requested ids that get no features in any league, each with the first reason."""
-    rows = played.join(with_id_parts(template), ["id"], "team1_", "left", team_id="team1_id")
-    rows = played.join(rows, ["id"], "team2_", "left", team_id="team2_id")
+    requests = with_id_parts(template)
+    rows = played.join_teams(requests, "team1_id", "team2_id", spread_by=["id"], how="left")
 
     def leagues_with(*teams: str) -> Column:
         """The number of the id's leagues in which all of `teams` have statistics."""
@@ -122,7 +121,7 @@ def overall_differences(template: DataFrame, overall_stats: DataFrame) -> DataFr
 
 def tourney_examples(tourney: DataFrame, stats: Lookup) -> DataFrame:
     """Every tournament game from both sides, with regular-season features and its `result`."""
-    sides = team_games(known_games(tourney)).select(
+    sides = both_sides(known_games(tourney)).select(
         "row_no",
         F.col("win_flag").alias("result"),
         "league",

@@ -38,7 +38,8 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
     """Per group and column: count, mean, sample deviation, extremes and exact quartiles."""
     column = [*keys, "column_name"]
     counts = materialize(value_counts(rows, keys, columns, "column_name"))
-    summary = _moments(counts, column).join(exact_quantiles(counts, column, QUARTILES), column, "left")
+    quartiles = exact_quantiles(counts, column, QUARTILES)
+    summary = _moments(counts, column).join(quartiles, column, "left")
     return summary.select(
         *column, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
@@ -151,7 +152,7 @@ def season_coverage(results: DataFrame) -> DataFrame:
 
 
 def approximate_season_coverage(results: DataFrame) -> DataFrame:
-    """Per season: estimated distinct teams, pairs, and pairs to date. Only sketches are shuffled."""
+    """Per season: estimated distinct teams, pairs and pairs to date. Shuffles only sketches."""
     team_sketches = (F.hll_sketch_agg(team, SKETCH_BITS) for team in PAIR)
     sketches = (
         with_pair(known_games(results))

@@ -91,19 +91,17 @@ def approximate_quantiles(
     """Per league and feature, percentiles from one pass, off by 1/`SKETCH_ACCURACY` in rank."""
     shares = [point / 100 for point in percent_points]
     sketches = rows.groupBy("league").agg(
-        *(F.count(feature).alias(f"{feature}_count") for feature in features),
-        *(
-            F.percentile_approx(F.col(feature).cast("double"), shares, SKETCH_ACCURACY).alias(feature)
-            for feature in features
-        ),
+        *(F.count(name).alias(f"{name}_count") for name in features),
+        *(F.percentile_approx(name, shares, SKETCH_ACCURACY).alias(name) for name in features),
     )
     per_feature = {
-        feature: {"value_count": F.col(f"{feature}_count"), "estimates": F.col(feature)}
-        for feature in features
+        name: {"value_count": F.col(f"{name}_count"), "estimates": F.col(name)}
+        for name in features
     }
     points = F.explode(F.map_from_arrays(F.lit(list(percent_points)), "estimates"))
     return (
         sketches.select("league", one_row_each("feature_name", per_feature))
         .select("*", points.alias("percent_point", "estimate"))
         .select("league", "feature_name", "percent_point", "value_count", "estimate")
+        .withColumn("estimate", F.col("estimate").cast("double"))
     )

@@ -8,7 +8,7 @@ from hoopcast.functions.seeds import first_number, seed_number
 from hoopcast.operators.games import win_margin
 from hoopcast.operators.rows import first_per_key
 from hoopcast.operators.skew import Lookup
-from hoopcast.schemas import TEAM_SEASON
+from hoopcast.schemas import TEAM_IDS, TEAM_SEASON
 
 
 def encoded_seeds(seeds: DataFrame) -> DataFrame:
@@ -32,8 +32,7 @@ def team_seeds(seeds: DataFrame) -> DataFrame:
 def upset_rates(tourney: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per pairing of seed numbers: how often the worse seed won, and the better seed's margin."""
     numbers = Lookup(team_seeds(seeds).drop("seed_code"), TEAM_SEASON)
-    games = numbers.join(tourney, ["row_no"], "w_", team_id="w_team_id")
-    games = numbers.join(games, ["row_no"], "l_", team_id="l_team_id")
+    games = numbers.join_teams(tourney, *TEAM_IDS, spread_by=["row_no"])
 
     winner, loser = F.col("w_seed_number"), F.col("l_seed_number")
     upset = winner > loser

@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key, such as the catch-all team, holds much of a table."""
 
+from __future__ import annotations
+
 import copy
 from collections.abc import Sequence
 
@@ -7,22 +9,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.common import present
+from hoopcast.functions.draws import DEFAULT_SEED
 from hoopcast.limits import BROADCAST_ROWS, HOT_KEY_ROWS
 from hoopcast.sources.storage import materialize
 
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 10_000
 
+# A key that is just hot is seen this often while sizes are estimated, which gets them to about 5%.
+SIGHTINGS_PER_HOT_KEY = 500
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, with `key_rows`; `None` if there are none.
+    """The keys with too many rows for one task, with about how many `key_rows`; else `None`.
 
-    Only the largest `MAX_HOT_KEYS` are listed, so the result is safe to broadcast. Any key left
-    out holds under 1/`MAX_HOT_KEYS` of the rows, and is handled in full like an ordinary key.
+    This only decides where rows are processed: a key that isn't listed is handled in full like any
+    other. Only the largest `MAX_HOT_KEYS` are listed, so the result is safe to broadcast.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("key_rows"))
-    hot = sizes.where(F.col("key_rows") > HOT_KEY_ROWS.of(spark))
+    limit = HOT_KEY_ROWS.of(spark)
+    share_seen = min(SIGHTINGS_PER_HOT_KEY / limit, 1.0)
+    hot = (
+        rows.select(*keys)
+        .sample(share_seen, DEFAULT_SEED)
+        .groupBy(*keys)
+        .agg((F.count("*") / share_seen).alias("key_rows"))
+        .where(F.col("key_rows") > limit)
+    )
     largest = hot.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS).toArrow()
     return F.broadcast(spark.createDataFrame(largest, hot.schema)) if largest.num_rows else None
 
@@ -32,6 +45,9 @@ class Lookup:
 
     It is computed once and counted. If small, it is broadcast. Otherwise the join is a shuffle in
     which each hot key's rows are dealt over several salts, and its lookup rows copied to each.
+
+    In the joins, `spread_by` names columns of `facts` that vary within a key, and `how` is `inner`,
+    `left` or `left_semi`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -39,34 +55,39 @@ class Lookup:
         self.keys = list(keys)
         self.small = self.rows.count() <= BROADCAST_ROWS.of(rows.sparkSession)
 
-    def keyed_by(self, keys: Sequence[str]) -> "Lookup":
+    def keyed_by(self, keys: Sequence[str]) -> Lookup:
         """The same stored rows, to be joined on other columns."""
         other = copy.copy(self)
         other.keys = list(keys)
         return other
 
-    def join(
-        self,
-        facts: DataFrame,
-        spread_by: Sequence[str],
-        prefix: str = "",
-        how: str = "inner",
-        **renamed_keys: str,
-    ) -> DataFrame:
-        """Add the lookup's other columns, their names prefixed, to the matching rows of `facts`.
-
-        `spread_by` are columns that vary within a key. `renamed_keys` says what a key is called in
-        `facts`, as in `team_id="w_team_id"`. `how` is `inner`, `left` or `left_semi`.
-        """
-        names = [
-            renamed_keys.get(column, column) if column in self.keys else prefix + column
-            for column in self.rows.columns
-        ]
-        keys = [renamed_keys.get(key, key) for key in self.keys]
-        lookup = self.rows.toDF(*names)
+    def join(self, facts: DataFrame, *, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        """Add the lookup's other columns to the matching rows of `facts`."""
         if self.small:
-            return facts.join(F.broadcast(lookup), keys, how)
-        return salted_join(facts, lookup, keys, hot_keys(facts, keys), spread_by, how)
+            return facts.join(F.broadcast(self.rows), self.keys, how)
+        return salted_join(facts, self.rows, self.keys, hot_keys(facts, self.keys), spread_by, how)
+
+    def join_teams(
+        self, facts: DataFrame, *team_columns: str, spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Look up each of the given columns as the `team_id`, adding columns named by `of_team`."""
+        any_team = facts.withColumn("team_id", F.explode(F.array(*team_columns)))
+        hot = None if self.small else hot_keys(any_team, self.keys)
+        for team in team_columns:
+            keys = [team if key == "team_id" else key for key in self.keys]
+            names = {name: of_team(team, name) for name in self.rows.columns}
+            lookup = self.rows.toDF(*(names | dict(zip(self.keys, keys))).values())
+            if self.small:
+                facts = facts.join(F.broadcast(lookup), keys, how)
+            else:
+                hot_here = None if hot is None else hot.withColumnRenamed("team_id", team)
+                facts = salted_join(facts, lookup, keys, hot_here, spread_by, how)
+        return facts
+
+
+def of_team(team_column: str, name: str) -> str:
+    """What a team's column is called: `w_rating` for `w_team_id`, `team1_rating` for `team1_id`."""
+    return f"{team_column.partition('_')[0]}_{name}"
 
 
 def salted_join(

@@ -10,7 +10,7 @@ from hoopcast.functions.common import present
 from hoopcast.functions.ids import ordered_pair
 from hoopcast.functions.seeds import SEED_CODE_PATTERN
 from hoopcast.operators.games import LOCATIONS
-from hoopcast.operators.skew import Lookup
+from hoopcast.operators.skew import Lookup, of_team
 from hoopcast.schemas import GAME, SCORES, TEAM_IDS, TEAM_SEASON
 
 
@@ -50,7 +50,8 @@ def _seed_checks() -> dict[str, Column]:
 
 
 def _pair_if_complete() -> dict[str, Column]:
-    return {name: F.when(present(*TEAM_IDS), team) for name, team in ordered_pair(*TEAM_IDS).items()}
+    complete = present(*TEAM_IDS)
+    return {name: F.when(complete, team) for name, team in ordered_pair(*TEAM_IDS).items()}
 
 
 RESULT_RULES = Rules(
@@ -82,12 +83,12 @@ def failing_rows(table: DataFrame, rules: Rules, teams: Lookup) -> DataFrame:
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    rows = Lookup(repeats, rules.key).join(rows, ["row_no"], how="left")
+    rows = Lookup(repeats, rules.key).join(rows, spread_by=["row_no"], how="left")
+    rows = teams.join_teams(rows, *rules.team_columns, spread_by=["row_no"], how="left")
 
     unknown_team = F.lit(False)
-    for column in rules.team_columns:
-        rows = teams.join(rows, ["row_no"], f"{column}_", "left", team_id=column)
-        unknown_team |= F.col(column).isNotNull() & F.col(f"{column}_listed").isNull()
+    for team in rules.team_columns:
+        unknown_team |= F.col(team).isNotNull() & F.col(of_team(team, "listed")).isNull()
 
     checks = rules.row_checks() | {
         "unknown_team": unknown_team,

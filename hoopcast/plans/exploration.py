@@ -1,13 +1,17 @@
 """Jobs that show what the data looks like."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.concurrency import map_together
+from hoopcast.concurrency import run_together
 from hoopcast.operators import profiling, quantiles
 from hoopcast.operators.rows import union_all
 from hoopcast.plans import inputs
 from hoopcast.schemas import FEATURES
+from hoopcast.sources.reports import report
 from hoopcast.sources.storage import Folder
 from hoopcast.sources.tables import Tables
 
@@ -20,21 +24,31 @@ PERCENT_POINTS = [1, 25, 50, 75, 99]
 def explore_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summarise the numbers in both result tables, and store the whole exploration report.
 
-    Beside the `summary/`, the report holds each core table's first rows, their null counts, and
-    the data for charts of winning scores, win margins and win locations.
+    Beside the `summary/` lie the data for charts of winning scores, win margins and win locations.
+    Each core table's first rows and null counts are logged, and kept in `reports/`.
     """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     results = union_all(_named(name, tables[name]) for name in RESULT_TABLES)
-    sections = {
-        "summary": profiling.describe(results, ["table_name", "league"], RESULT_NUMBERS),
-        "null_counts": null_counts(spark, data_dir),
-        "score_histograms": score_histograms(spark, data_dir),
-        "score_densities": score_densities(spark, data_dir),
-        "location_counts": location_counts(spark, data_dir),
-        **{f"previews/{name}": profiling.preview(tables[name]) for name in CORE_TABLES},
-    }
-    stored = map_together(spark, lambda name: (out / name).write_table(sections[name]), sections)
-    return stored["summary"]
+
+    def summarise() -> DataFrame:
+        summary = profiling.describe(results, ["table_name", "league"], RESULT_NUMBERS)
+        return (out / "summary").write_table(summary)
+
+    def store_chart(job: Callable[[SparkSession, str], DataFrame]) -> None:
+        (out / job.__name__).write_table(job(spark, data_dir))
+
+    def show_first_rows(name: str) -> None:
+        report(out, f"first_rows_{name}", profiling.preview(tables[name]))
+
+    charts = score_histograms, score_densities, location_counts
+    stored_summary, *_ = run_together(
+        spark,
+        summarise,
+        lambda: report(out, "null_counts", null_counts(spark, data_dir)),
+        *(partial(store_chart, job) for job in charts),
+        *(partial(show_first_rows, name) for name in CORE_TABLES),
+    )
+    return stored_summary
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

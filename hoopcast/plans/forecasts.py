@@ -48,7 +48,7 @@ def publish_submissions(
 ) -> DataFrame:
     """Write each forecaster's probabilities, lower team id first, per league and combined.
 
-    Rows with a malformed id or no valid probability go to `quarantine/`. A rerun replaces all files.
+    Rows with a malformed id or no valid probability go to `quarantine/`. A rerun replaces it all.
     """
     out = Folder.output(spark, out_dir)
     handed_in = use_all_cores(Tables(spark, data_dir)["forecasts"], "row_no")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from hoopcast.operators import forecasts, games, labels, matchups, team_stats
 from hoopcast.operators.skew import Lookup
+from hoopcast.sources.storage import materialize
 from hoopcast.sources.tables import Tables, use_all_cores
 
 
@@ -38,5 +39,10 @@ def labelled(tables: Tables) -> DataFrame:
     return labels.with_results(features(tables).drop("stage"), outcomes(tables))
 
 
+def stored_labelled(tables: Tables) -> DataFrame:
+    """`labelled`, stored by league for the many passes of training."""
+    return materialize(labelled(tables), "league")
+
+
 def graded(tables: Tables) -> DataFrame:
     return forecasts.grade(use_all_cores(tables["forecasts"], "row_no"), outcomes(tables))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import map_together, run_together
+from hoopcast.functions.common import sums
 from hoopcast.operators.rows import union_all
 from hoopcast.schemas import LEAGUES
-from hoopcast.sources import bundles, deliveries
+from hoopcast.sources import bundles, deliveries, season_files
 from hoopcast.sources.catalog import DATASETS, DatasetCatalog
 from hoopcast.sources.snapshots import Snapshot
 from hoopcast.sources.storage import Folder, materialize
@@ -28,6 +29,31 @@ REQUEST_TIMES = (
 )
 
 
+def import_season_files(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Turn a folder of season CSV files into the input tables that all other jobs read.
+
+    `out_dir` then serves as their data folder; tables for which there is no file are empty. Gives
+    each file's rows, and how many of its values didn't fit their column's type and became null.
+    """
+    source, out = Folder(spark, str(csv_dir)), Folder.output(spark, out_dir)
+    found = season_files.files_in(source)
+    if not found:
+        raise FileNotFoundError(f"no season files at {source.path}")
+    if missing := [name for name in season_files.FILES if name not in found]:
+        log.warning("going on without %s", ", ".join(missing))
+
+    def convert(table: str) -> DataFrame:
+        rows = (out / f"{table}.parquet").write_table(season_files.read_table(source, table))
+        return rows.select(F.lit(table).alias("table_name"), "source_file", "unreadable_values")
+
+    imported = union_all(map_together(spark, convert, season_files.SCHEMAS).values())
+    return imported.groupBy("table_name", "source_file").agg(
+        F.count("*").alias("row_count"), *sums("unreadable_values")
+    )
+
+
 def ingest_result_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -17,7 +17,8 @@ COMING_STAGE = 2
 def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fill missing features with their league's exact median, and report which had nulls."""
     doubles = [F.col(feature).cast("double") for feature in FEATURES]
-    features = materialize(inputs.features(Tables(spark, data_dir)).select("league", "id", *doubles))
+    features = inputs.features(Tables(spark, data_dir))
+    features = materialize(features.select("league", "id", *doubles))
 
     with_nulls = scaling.feature_profile(features, FEATURES).where(F.col("null_count") > 0)
     without_values = F.col("min_value").isNull().alias("without_values")

@@ -26,18 +26,25 @@ TABLE_RULES = {
 def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count missing values, impossible games, unknown teams and repeated keys in results and seeds.
 
-    Failing rows go to `quarantine/<table>/`. A missing column is an error; an empty table a warning.
+    Failing rows go to `quarantine/<table>/`, once for each check that they fail. A missing column
+    is an error, and an empty table a warning.
     """
     tables = Tables(spark, data_dir)
     quarantine = Folder.output(spark, out_dir) / "quarantine"
-    teams = validation.listed_teams(tables["teams"])
 
-    def check(name: str) -> list[tuple]:
-        rules, table = TABLE_RULES[name], tables.as_stored(name)
-        require_columns(table.columns, rules.required, name)
-        checked_rows = table.count()
-        if not checked_rows:
+    def counted(name: str, required: list[str]) -> tuple[DataFrame, int]:
+        table = tables.as_stored(name)
+        require_columns(table.columns, required, name)
+        row_count = table.count()
+        if not row_count:
             log.warning("%s has no rows", name)
+        return table, row_count
+
+    teams = validation.listed_teams(counted("teams", ["league", "team_id"])[0])
+
+    def check(name: str) -> list[tuple]:
+        rules = TABLE_RULES[name]
+        table, checked_rows = counted(name, rules.required)
         failing = (quarantine / name).write_table(validation.failing_rows(table, rules, teams))
         bad_rows = dict(failing.groupBy("check_name").count().collect())
         return [(name, check, checked_rows, bad_rows.get(check, 0)) for check in rules.check_names]

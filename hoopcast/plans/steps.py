@@ -41,7 +41,8 @@ def store_features(tables: Tables, out: Folder) -> DataFrame:
 
 def complete_labels(labelled: DataFrame, out: Folder) -> DataFrame:
     """Give every matchup a `result`, with both classes in each league, and report their origins."""
-    completed = labels.guard_single_class(labels.with_coin_fallback(materialize(labelled)))
+    with_coins = materialize(labels.with_coin_fallback(labelled), "league")
+    completed = labels.guard_single_class(with_coins)
     report(out, "labels", labels.label_origins(completed))
     return completed
 
@@ -79,7 +80,7 @@ def fit_logistic_models(labelled: DataFrame) -> dict[str, WinModel]:
 
 def train_and_publish(completed: DataFrame, out: Folder) -> DataFrame:
     """From completely labelled matchups to saved forests, reports and the submission files."""
-    rows = materialize(splits.stratified_split(completed))
+    rows = splits.stratified_split(completed)
     models = _submission_forests(rows, out)
 
     scored = leagues.score_leagues(rows, models).drop(*FEATURES)

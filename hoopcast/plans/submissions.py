@@ -40,7 +40,7 @@ def predict_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Impute, scale and train a forest per league on played matchups, and score all matchups."""
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     labelled = labels.with_results(steps.store_features(tables, out), inputs.outcomes(tables))
-    rows = materialize(splits.random_split(labelled))
+    rows = materialize(splits.random_split(labelled), "league")
 
     def train(league: str) -> WinModel:
         training = steps.in_split(of_league(rows, league), "train")
@@ -65,7 +65,7 @@ def predict_tournament_pairs(
     teams = tournaments.entrants(tables["tourney_seeds"])
     if teams.isEmpty():
         raise ValueError("no tournament has any teams")
-    labelled = materialize(inputs.labelled(tables))
+    labelled = inputs.stored_labelled(tables)
 
     def train(league: str) -> WinModel:
         examples = of_league(labelled, league).where(F.col("result").isNotNull())
@@ -95,7 +95,7 @@ def submit_from_saved_models(
     before saving. Without it, only what `out_dir` already holds is used, and `first_pred` is null.
     """
     out = Folder.output(spark, out_dir)
-    labelled = materialize(inputs.labelled(Tables(spark, data_dir)))
+    labelled = inputs.stored_labelled(Tables(spark, data_dir))
 
     def fit(league: str) -> WinModel:
         rows = of_league(labelled, league)
@@ -117,21 +117,22 @@ def submit_from_saved_models(
 def ensemble_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average a forest's, boosted trees' and a logistic model's probabilities per league."""
     out = Folder.output(spark, out_dir)
-    labelled = materialize(inputs.labelled(Tables(spark, data_dir)))
-    rows = materialize(splits.stratified_split(labelled))
+    rows = splits.stratified_split(inputs.stored_labelled(Tables(spark, data_dir)))
 
     def train_and_score(league: str) -> DataFrame:
         league_rows = of_league(rows, league)
         training = steps.in_split(league_rows, "train")
-        models = fit_models(training, list(ENSEMBLE.values()), Preparation.means(training, FEATURES))
+        preparation = Preparation.means(training, FEATURES)
+        models = fit_models(training, list(ENSEMBLE.values()), preparation)
         for column, spec in ENSEMBLE.items():
             league_rows = models[spec].score(league_rows, column)
         return league_rows
 
     by_league = map_together(spark, train_and_score, leagues.trainable_leagues(rows))
     members = union_all([leagues.no_scores(rows, *ENSEMBLE), *by_league.values()])
-    members = (out / "scores").write_table(members.select("league", "id", "result", "split", *ENSEMBLE))
-    scored = members.withColumn("pred", sum(map(F.col, ENSEMBLE)) / len(ENSEMBLE))
+    mean = sum(map(F.col, ENSEMBLE)) / len(ENSEMBLE)
+    scored = members.select("league", "id", "result", "split", *ENSEMBLE, mean.alias("pred"))
+    scored = (out / "scores").write_table(scored)
 
     held_out = steps.in_split(scored.withColumnRenamed("pred", "mean"), "test")
     held_out = held_out.unpivot(["league", "result"], [*ENSEMBLE, "mean"], "model", "pred")

@@ -1,28 +1,26 @@
 """Jobs that fit and save one kind of model, or look into models."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import map_together
 from hoopcast.models import leagues
-from hoopcast.models.grouped_logistic import fit_groups, predict_groups
+from hoopcast.models.backtest import backtest
 from hoopcast.models.leagues import of_league
 from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import MODEL_TYPES, Boosting, Logistic
 from hoopcast.models.training import fit_model, fit_models
 from hoopcast.models.win_model import WinModel
-from hoopcast.operators import evaluation, matchups, momentum, scaling, splits
+from hoopcast.operators import matchups, momentum, splits
 from hoopcast.plans import inputs, steps
 from hoopcast.schemas import FEATURES, SEASON
 from hoopcast.sources.storage import Folder, materialize
 from hoopcast.sources.tables import Tables, small_table
 
-FEWEST_BACKTEST_ROWS = 20
-
 
 def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit each league's logistic model on all played matchups, save it and score every matchup."""
-    labelled = materialize(inputs.labelled(Tables(spark, data_dir)))
+    labelled = inputs.stored_labelled(Tables(spark, data_dir))
     models = steps.fit_logistic_models(labelled)
     leagues.save_models(models, Folder.output(spark, out_dir))
     return leagues.score_leagues(labelled, models).select("league", "id", "result", "pred")
@@ -33,8 +31,7 @@ def fit_boosting(
 ) -> DataFrame:
     """Train boosted trees per league on a stratified split, save them and score every matchup."""
     out = Folder.output(spark, out_dir)
-    labelled = materialize(inputs.labelled(Tables(spark, data_dir)))
-    rows = materialize(splits.stratified_split(labelled))
+    rows = splits.stratified_split(inputs.stored_labelled(Tables(spark, data_dir)))
 
     def train(league: str) -> WinModel:
         training = steps.in_split(of_league(rows, league), "train")
@@ -51,7 +48,8 @@ def pregame_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: Boosting = Boosting()
 ) -> DataFrame:
     """Learn from earlier seasons' games what was known beforehand; predict the newest season."""
-    games = materialize(momentum.pregame_features(Tables(spark, data_dir)["regular_results"]))
+    regular = Tables(spark, data_dir)["regular_results"]
+    games = materialize(momentum.pregame_features(regular), "league")
     in_newest_season = F.lit(False)
     for league, season in games.groupBy("league").agg(F.max("season")).collect():
         in_newest_season |= (F.col("league") == league) & (F.col("season") == season)
@@ -69,7 +67,7 @@ def pregame_model(
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much each league's three kinds of model rely on them."""
-    labelled = materialize(inputs.labelled(Tables(spark, data_dir)))
+    labelled = inputs.stored_labelled(Tables(spark, data_dir))
     specs = [kind() for kind in MODEL_TYPES.values()]
 
     def rank(league: str) -> list[dict]:
@@ -79,31 +77,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ranked = map_together(spark, rank, leagues.trainable_leagues(labelled))
     schema = "league string, model_type string, feature_name string, importance double, place int"
-    return small_table(spark, (line.values() for lines in ranked.values() for line in lines), schema)
+    rows = (line.values() for lines in ranked.values() for line in lines)
+    return small_table(spark, rows, schema)
 
 
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each season's tournament with a logistic model that has seen only earlier ones."""
     tables = Tables(spark, data_dir)
     games = matchups.tourney_examples(tables["tourney_results"], inputs.season_stats(tables))
-    games = materialize(games.select(*SEASON, "result", *FEATURES).fillna(0, FEATURES))
-
-    earlier = Window.partitionBy("league").orderBy("tested")
-    trials = materialize(
-        games.groupBy("league", F.col("season").alias("tested"))
-        .agg(F.count("*").alias("test_rows"))
-        .withColumn("train_rows", F.sum("test_rows").over(earlier) - F.col("test_rows"))
-        .where(F.col("train_rows") >= FEWEST_BACKTEST_ROWS)
-    )
-    trial = ["league", "tested"]
-    for_training, for_testing = F.col("season") < F.col("tested"), F.col("season") == F.col("tested")
-    rows = games.join(F.broadcast(trials), "league")
-    fitted = materialize(scaling.fit_scaling(rows.where(for_training), FEATURES, trial))
-    rows = scaling.standardize(rows, fitted, FEATURES, trial)
-
-    weights = fit_groups(rows.where(for_training), trial, FEATURES, F.lit(Logistic.c_value))
-    scored = evaluation.tallies(predict_groups(rows.where(for_testing), weights, FEATURES))
-    return scored.groupBy(*SEASON, "train_rows", "test_rows").agg(
-        (evaluation.summed_squared_error() / evaluation.row_count()).alias("brier"),
-        (evaluation.summed_log_loss() / evaluation.row_count()).alias("log_loss"),
-    )
+    return backtest(games, FEATURES)

@@ -36,4 +36,6 @@ def local_settings(cores: int, memory: str = "8g") -> dict[str, str]:
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
+        # Local files open quickly, so even small ones are worth spreading over the cores.
+        "spark.sql.files.openCostInBytes": "256k",
     }

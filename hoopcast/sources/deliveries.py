@@ -103,7 +103,7 @@ def field_texts(kind: FileKind) -> dict[str, Column]:
 
 
 def parse_lines(lines: DataFrame, kind: FileKind) -> DataFrame:
-    """The data lines of one kind of file with typed columns; `reason` names a line's first fault."""
+    """One kind of file's data lines with typed columns; `reason` names a line's first fault."""
     wanted = (
         F.col("file_name").contains("/")
         & F.substring_index("file_name", "/", -1).isin(*kind.leagues)

@@ -6,7 +6,9 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,9 +114,15 @@ class Folder:
         return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once and cut their lineage, safe from the loss of any executor.
 
     As a Parquet table they keep column pruning and filter pushdown, and have a known size.
     """
-    return Folder.scratch(rows.sparkSession).write_table(rows)
+    return Folder.scratch(rows.sparkSession).write_table(rows, *partition_by)
+
+
+def step_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
+    """`materialize` for the state of a loop. Only the last two steps take up space."""
+    folders = cycle([Folder.scratch(spark), Folder.scratch(spark)])
+    return lambda rows: next(folders).write_table(rows)

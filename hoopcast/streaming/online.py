@@ -79,11 +79,13 @@ def _described_games(sides: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Each game with team 1's lead in every feature, over what had arrived before its day."""
     sides = running_totals(sides, _history_measures(), before_game_day)
     if earlier is not None:
-        sides = Lookup(earlier, TEAM_SEASON).join(sides, ["row_no"], "earlier_", "left")
-        sides = sides.withColumns({name: F.col(name) + or_zero(f"earlier_{name}") for name in HISTORY})
+        stored = earlier.select(*TEAM_SEASON, F.struct(*HISTORY).alias("earlier"))
+        sides = Lookup(stored, TEAM_SEASON).join(sides, spread_by=["row_no"], how="left")
+        totals = {name: F.col(name) + or_zero(f"earlier.{name}") for name in HISTORY}
+        sides = sides.withColumns(totals)
 
-    games = F.col("games") + PRIOR_GAMES
-    values = [F.col("margins") / games, (2 * F.col("wins") - F.col("games")) / games, F.col("at_home")]
+    games, balance = F.col("games") + PRIOR_GAMES, 2 * F.col("wins") - F.col("games")
+    values = [F.col("margins") / games, balance / games, F.col("at_home")]
     return sides.groupBy("row_no", *SEASON, "day_num").agg(
         F.min("team_id").alias("team1_id"),
         F.max("team_id").alias("team2_id"),

@@ -26,8 +26,8 @@ def stream_forecast_scoreboard(
 ) -> DataFrame:
     """Keep the forecasters' Brier score and log loss current as tournament results come in."""
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
-    forecasts = use_all_cores(tables["forecasts"], "row_no")
-    published = materialize(final_forecasts(forecasts).select("forecaster", "season", *PAIR, "pred"))
+    forecasts = final_forecasts(use_all_cores(tables["forecasts"], "row_no"))
+    published = materialize(forecasts.select("forecaster", "season", *PAIR, "pred"))
 
     def added_up(lines: DataFrame) -> DataFrame:
         return lines.groupBy(BOARD_LINE).agg(*sums("games", "squared_error", "loss"))

@@ -7,7 +7,15 @@ from hoopcast.functions.common import or_zero, present, sums, utc_date
 from hoopcast.operators.games import both_phases, dated_games, game_date, win_margin, with_pair
 from hoopcast.operators.labels import pair_outcomes
 from hoopcast.operators.rows import last_per_key, union_all
-from hoopcast.schemas import GAME, GAME_DETAILS, REPORTED_GAME, SCORES, SEASON, SEASON_PAIR, TEAM_IDS
+from hoopcast.schemas import (
+    GAME,
+    GAME_DETAILS,
+    REPORTED_GAME,
+    SCORES,
+    SEASON,
+    SEASON_PAIR,
+    TEAM_IDS,
+)
 from hoopcast.sources import deliveries
 from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder, materialize
@@ -126,8 +134,9 @@ def stream_match_box_scores(
         "result": tables.stream("regular_results"),
         "box": tables.stream("box_scores").where(F.col("phase") == "regular"),
     }
+    columns = ["row_no", *REPORTED_GAME, *SCORES, "loaded_at"]
     reports = union_all(
-        dated_games(feed).select(F.lit(name).alias("feed"), "row_no", *REPORTED_GAME, *SCORES, "loaded_at")
+        dated_games(feed).select(F.lit(name).alias("feed"), *columns)
         for name, feed in feeds.items()
     )
 

@@ -24,7 +24,8 @@ def stream_team_standings(
 
     results = Tables(spark, data_dir).stream("regular_results")
     totals = team_stats.season_totals(results, F.max("loaded_at").alias("updated_at"))
-    drain(team_stats.with_rates(totals), standings.upsert, out, "update")
+    # Spark's state advances only if a batch is read, so a repeated batch is stored again too.
+    drain(team_stats.with_rates(totals), lambda rows, _: standings.upsert(rows), out, "update")
     return standings.read().select(*TEAM_SEASON, "wins", "losses", *team_stats.RATES, "updated_at")
 
 
@@ -45,7 +46,8 @@ def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = No
         changes = momentum_range(games)
         if table.exists():
             touched = in_seasons_of(games)
-            changes = _revised(changes, table.read().where(touched), seen.read(games.schema).where(touched))
+            all_games = seen.read(games.schema).where(touched)
+            changes = _revised(changes, table.read().where(touched), all_games)
         table.upsert(changes, batch)
 
     drain(game_sequence(Tables(spark, data_dir).stream("regular_results")), update, out)
@@ -54,7 +56,8 @@ def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _revised(fresh: DataFrame, stored: DataFrame, all_games: DataFrame) -> DataFrame:
     """The whole season's row of every team in `fresh`, which covers the new games alone."""
-    before = stored.select(*TEAM_SEASON, F.struct(stored.drop(*TEAM_SEASON).columns).alias("before"))
+    figures = F.struct(stored.drop(*TEAM_SEASON).columns)
+    before = stored.select(*TEAM_SEASON, figures.alias("before"))
     joined = materialize(fresh.join(before, TEAM_SEASON, "left"))
     is_late = (F.col("first_game") < F.col("before.last_game")).eqNullSafe(True)
 
@@ -71,7 +74,7 @@ def _revised(fresh: DataFrame, stored: DataFrame, all_games: DataFrame) -> DataF
         }
     )
     late_teams = Lookup(joined.where(is_late).select(TEAM_SEASON), TEAM_SEASON)
-    replayed = momentum_range(late_teams.join(all_games, ["row_no"], how="left_semi"))
+    replayed = momentum_range(late_teams.join(all_games, spread_by=["row_no"], how="left_semi"))
     return replayed.unionByName(extended.drop("before"))
 
 

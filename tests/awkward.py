@@ -135,13 +135,15 @@ def _results(dice: random.Random, count: int, days: range) -> list[dict]:
 
 
 def _box_scores(dice: random.Random, results: list[dict]) -> list[dict]:
+    counts = [f"{side}_{count}" for side in "wl" for count in BOX_COUNTS]
+    hours_apart = [-169, -168, 1, 168, 169]
     rows = [
         game
-        | {f"{side}_{count}": _rarely(dice, dice.randint(0, 9)) for side in "wl" for count in BOX_COUNTS}
+        | {count: _rarely(dice, dice.randint(0, 9)) for count in counts}
         | {
             "phase": dice.choice(["regular", "regular", "tourney", "Regular"]),
             "w_score": _rarely(dice, game["w_score"], 1),
-            "loaded_at": game["loaded_at"] + timedelta(hours=dice.choice([-169, -168, 1, 168, 169])),
+            "loaded_at": game["loaded_at"] + timedelta(hours=dice.choice(hours_apart)),
         }
         for game in dice.choices(results, k=400)
     ]
@@ -159,7 +161,8 @@ def _tournaments() -> list[dict]:
 
 def _seeds(dice: random.Random) -> list[dict]:
     rows = [
-        tournament | {"seed_code": _rarely(dice, code), "team_id": _team(dice, tournament["league"])}
+        tournament
+        | {"seed_code": _rarely(dice, code), "team_id": _team(dice, tournament["league"])}
         for tournament in _tournaments()
         for code in dice.sample(SEED_CODES, 3) + SEED_CODES[:5]
     ]
@@ -182,7 +185,8 @@ def _slots(dice: random.Random) -> list[dict]:
         ("NoTeam", "Z09", "W01"),
     ]
     rows = [
-        tournament | dict(zip(["slot", "strong_seed", "weak_seed"], (_rarely(dice, x) for x in game)))
+        tournament
+        | dict(zip(["slot", "strong_seed", "weak_seed"], (_rarely(dice, x) for x in game)))
         for tournament in _tournaments()
         for game in games
     ]

@@ -43,12 +43,19 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
 
 def by_sql(data_dir: str, name: str) -> pa.Table:
     """The result of a SQL definition over a data folder."""
+    return run_sql(data_dir, definition(name))
+
+
+def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as database:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
-            files = path / "*.parquet" if path.is_dir() else path
-            database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return database.sql(definition(name)).to_arrow_table()
+            files = list(map(str, path.glob("*.parquet") if path.is_dir() else [path]))
+            if files:
+                database.read_parquet(files).create_view(table)
+            else:
+                database.register(table, arrow_table(table, []))
+        return database.sql(statement).to_arrow_table()
 
 
 def frame(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
@@ -67,7 +74,8 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
     if len(expected):
         order = sorted(expected.columns, key=lambda column: expected[column].dtype.kind == "f")
-        actual, expected = (rows.sort_values(order, ignore_index=True) for rows in (actual, expected))
+        actual = actual.sort_values(order, ignore_index=True)
+        expected = expected.sort_values(order, ignore_index=True)
         inexact = [column for column in order if not actual[column].equals(expected[column])]
         pd.testing.assert_frame_equal(
             actual[inexact], expected[inexact], check_dtype=False, rtol=1e-12, atol=tolerance
@@ -111,7 +119,8 @@ def logistic_optimum(inputs, result, c_value: float = 1.0) -> np.ndarray:
     for _ in range(40):
         pred = logistic_pred(inputs, weights)
         curvature = design.T * (pred * (1 - pred)) @ design + penalty
-        weights -= np.linalg.solve(curvature, design.T @ (pred - np.asarray(result)) + penalty @ weights)
+        gradient = design.T @ (pred - np.asarray(result)) + penalty @ weights
+        weights -= np.linalg.solve(curvature, gradient)
     return weights
 
 
@@ -126,10 +135,24 @@ def standardized(rows: pd.DataFrame, fitted_on: pd.DataFrame) -> pd.DataFrame:
     return ((rows - means) / deviations.where(deviations >= 1e-9, 1)).fillna(0)
 
 
+def direct_backtest(games: pd.DataFrame, features: list[str]) -> pd.DataFrame:
+    """Each season but a league's first, scored by a logistic model of the seasons before it."""
+    games, lines = games.fillna(0), []
+    for (league, season), test in games.groupby(["league", "season"]):
+        past = games[(games.league == league) & (games.season < season)]
+        if len(past):
+            weights = logistic_optimum(standardized(past[features], past[features]), past.result)
+            pred = logistic_pred(standardized(test[features], past[features]), weights)
+            scores = ((pred - test.result) ** 2).mean(), log_loss(test.result, pred)
+            lines.append((league, season, len(past), len(test), *scores))
+    columns = ["league", "season", "train_rows", "test_rows", "brier", "log_loss"]
+    return pd.DataFrame(lines, columns=columns)
+
+
 @contextmanager
 def started(jobs: Mapping[str, Callable[[], object]]) -> Iterator[dict[str, Future]]:
     """Run jobs a few at a time, since on small tables each leaves most cores idle."""
-    pool = ThreadPoolExecutor(5)
+    pool = ThreadPoolExecutor(8)
     try:
         yield {name: pool.submit(job) for name, job in jobs.items()}
     finally:

@@ -62,7 +62,10 @@ def test_only_numbers_from_zero_to_one_are_probabilities(spark):
 @pytest.mark.parametrize(
     ("bucket", "values"),
     [
-        (common.magnitude_bucket, [-1e300, -7.0, -1e-3, -1e-12, 0.0, 1e-12, 0.5, 0.51, 9e18, 1e300]),
+        (
+            common.magnitude_bucket,
+            [-1e300, -7.0, -1e-3, -1e-12, 0.0, 1e-12, 0.5, 0.51, 9e18, 1e300],
+        ),
         (probability.odds_bucket, [0.0, 5e-324, 1e-12, 1e-9, 0.4, 0.5, 0.51, 1 - 1e-12, 1.0]),
     ],
 )

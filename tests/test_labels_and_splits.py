@@ -56,7 +56,9 @@ def test_splits_depend_on_the_seed_but_not_on_the_layout(examples, split):
         ("assign_folds", "fold", [1, 2, 3, 4, 5]),
     ],
 )
-def test_every_season_gives_each_part_about_a_fifth(spark, medium_dir, matchups, job, column, parts):
+def test_every_season_gives_each_part_about_a_fifth(
+    spark, medium_dir, matchups, job, column, parts
+):
     dealt = frame(JOBS[job](spark, medium_dir))
     played = matchups.dropna(subset="result").astype({"result": int})
     assert_same_rows(dealt.drop(columns=column), played[["league", "id", "result"]])

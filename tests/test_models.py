@@ -141,12 +141,13 @@ def test_groups_are_fitted_apart_even_if_separable_or_badly_scaled(spark, table)
         assert weights == pytest.approx(expected, abs=1e-8)
 
 
-class TestCrossValidation:
-    @pytest.fixture(scope="class")
-    def tallies(self, examples):
-        validation = CrossValidation(examples, FEATURES, folds=3)
-        return frame(validation.predictions(SPECS, with_training=True))
+@pytest.fixture(scope="module")
+def tallies(examples):
+    validation = CrossValidation(examples, FEATURES, folds=3)
+    return frame(validation.predictions(SPECS, with_training=True))
 
+
+class TestCrossValidation:
     @staticmethod
     def mean_loss(tallies):
         counts = np.concatenate([tallies.wins, tallies.losses])
@@ -154,7 +155,8 @@ class TestCrossValidation:
         return log_loss(result, np.repeat(np.tile(tallies.pred, 2), counts))
 
     def test_scores_every_row_in_every_fit(self, tallies):
-        rows = (tallies.wins + tallies.losses).groupby([tallies.split, tallies.spec_no, tallies.fold])
+        fits = [tallies.split, tallies.spec_no, tallies.fold]
+        rows = (tallies.wins + tallies.losses).groupby(fits)
         assert rows.sum().tolist() == [1000] * 9 + [2000] * 9
 
     @pytest.mark.parametrize(("spec_no", "tolerance"), [(0, 0.01), (1, 1e-3), (2, 1e-7)])
@@ -171,7 +173,8 @@ class TestCrossValidation:
             training, test = table[table.fold != fold], table[table.fold == fold]
             fitted_on = training[FEATURES]
             weights = logistic_optimum(standardized(fitted_on, fitted_on), training.result, c_value)
-            return log_loss(test.result, logistic_pred(standardized(test[FEATURES], fitted_on), weights))
+            pred = logistic_pred(standardized(test[FEATURES], fitted_on), weights)
+            return log_loss(test.result, pred)
 
         grid = [Logistic(0.01), Logistic(10.0)]
         expected = {spec: np.mean([fold_loss(k, spec.c_value) for k in (1, 2, 3)]) for spec in grid}

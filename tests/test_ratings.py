@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from hoopcast.jobs import JOBS
+from hoopcast.schemas import TEAM_IDS
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, by_sql, game, started, write_tables
 
@@ -18,7 +19,7 @@ KEY = ["league", "season", "team_id"]
 def seasons_of(results, *needed):
     seasons = defaultdict(list)
     for row in results:
-        complete = all(row[name] is not None for name in ("season", "w_team_id", "l_team_id", *needed))
+        complete = all(row[name] is not None for name in ("season", *TEAM_IDS, *needed))
         if complete and row["w_team_id"] != row["l_team_id"]:
             seasons[row["league"], row["season"]].append(row)
     return seasons.items()
@@ -37,7 +38,8 @@ def margin_ratings(results):
             signs[index, [teams.index(row["w_team_id"]), teams.index(row["l_team_id"])]] = 1, -1
         margins = [row["w_score"] - row["l_score"] for row in games]
         values = np.linalg.solve(signs.T @ signs + 5 * np.eye(len(teams)), signs.T @ margins)
-        lines += [(*season, *line) for line in zip(teams, abs(signs).sum(0).astype(int), 100 + values)]
+        played = abs(signs).sum(0).astype(int)
+        lines += [(*season, *line) for line in zip(teams, played, 100 + values)]
     return pd.DataFrame(lines, columns=[*KEY, "games", "rating"])
 
 

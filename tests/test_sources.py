@@ -164,7 +164,10 @@ def test_a_fresh_bundle_is_used_without_the_source(spark, awkward_dir, empty_dir
 class TestKeyedTable:
     @pytest.fixture
     def table(self, out):
-        return KeyedTable(out, lambda rows: rows.groupBy("part", "key").agg(*sums("n")), ["part"], 1)
+        def added_up(rows):
+            return rows.groupBy("part", "key").agg(*sums("n"))
+
+        return KeyedTable(out, added_up, ["part"], max_pending=1)
 
     @pytest.fixture
     def add(self, spark, table):

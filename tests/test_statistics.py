@@ -23,7 +23,8 @@ def test_metrics_of_four_predictions(spark):
     curve = evaluation.roc_curve(counts, ["name"]).orderBy("point_no").select("fpr", "tpr")
     assert curve.collect() == [(0, 0), (0, 0.5), (0.5, 0.5), (0.5, 1), (1, 1)]
 
-    report = {row.report_line: row[2:] for row in evaluation.class_report(counts, ["name"]).collect()}
+    lines = evaluation.class_report(counts, ["name"]).collect()
+    report = {row.report_line: row[2:] for row in lines}
     assert report["class_0"] == pytest.approx((2 / 3, 1, 0.8, 2))
     assert report["class_1"] == pytest.approx((1, 0.5, 2 / 3, 2))
 
@@ -60,10 +61,10 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     shares = {"low": 0.0, "quartile": 0.25, "median": 0.5, "high": 1.0}
 
     counts = quantiles.value_counts(rows, ["name"], ["x"], "column_name")
-    found = {row.name: row[1:] for row in quantiles.exact_quantiles(counts, ["name"], shares).collect()}
-    assert found == {
-        name: pytest.approx(tuple(np.quantile(groups[name], list(shares.values()))), rel=1e-12, abs=0)
-        for name in groups
+    found = quantiles.exact_quantiles(counts, ["name"], shares).collect()
+    expected = {name: tuple(np.quantile(groups[name], list(shares.values()))) for name in groups}
+    assert {row.name: row[1:] for row in found} == {
+        name: pytest.approx(expected[name], rel=1e-12, abs=0) for name in groups
     }
 
 

@@ -77,7 +77,9 @@ def in_three_deliveries(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", WITH_DEFINITION)
-def test_shuffled_and_repeated_batches_give_the_whole_result(in_three_deliveries, awkward_dir, name):
+def test_shuffled_and_repeated_batches_give_the_whole_result(
+    in_three_deliveries, awkward_dir, name
+):
     assert_same_rows(in_three_deliveries[name].result(), by_sql(awkward_dir, name))
 
 
@@ -120,11 +122,12 @@ def test_requests_are_scored_by_the_model_of_the_first_start(spark, tmp_path, ou
     assert_same_rows(quarantine, by_sql(arrivals.path, "matchup_rejects"))
 
 
-class TestOnlineModel:
-    @pytest.fixture(scope="class")
-    def at_once(self, spark, sample_dir):
-        return frame(JOBS["stream_online_model"](spark, sample_dir))
+@pytest.fixture(scope="module")
+def at_once(spark, sample_dir):
+    return frame(JOBS["stream_online_model"](spark, sample_dir))
 
+
+class TestOnlineModel:
     def test_learns_only_from_earlier_days(self, at_once):
         for _, games in at_once.groupby("league"):
             earlier_games = games.arrived_on.rank(method="min") - 1
