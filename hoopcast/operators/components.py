@@ -1,14 +1,15 @@
 """Groups of teams that are linked by chains of games within a season."""
 
+from functools import partial
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.draws import draw
 from hoopcast.functions.ids import ordered_pair
 from hoopcast.operators.games import between_two_teams, both_sides, known_games
-from hoopcast.operators.seasonal import solve_in_tasks, split_by_size
+from hoopcast.operators.seasonal import Season, solve_by_season
 from hoopcast.operators.skew import Lookup
 from hoopcast.schemas import SEASON, TEAM_IDS, TEAM_SEASON
 from hoopcast.sources.storage import materialize
@@ -16,13 +17,15 @@ from hoopcast.sources.storage import materialize
 
 def schedule_components(regular: DataFrame) -> DataFrame:
     """Each team season's `component_id`, the smallest team id it reaches, and `component_size`."""
-    return _components(between_two_teams(known_games(regular)).select(*SEASON, *TEAM_IDS), level=0)
+    return _components(known_games(regular), *TEAM_IDS, level=0)
 
 
-def _components(links: DataFrame, level: int) -> DataFrame:
-    small, large = split_by_size(links)
-    labels = solve_in_tasks(small, _label_with_arrays, "component_id bigint, component_size bigint")
-    return labels if large is None else labels.unionByName(_label_by_contraction(large, level))
+def _components(rows: DataFrame, one_end: str, other_end: str, level: int) -> DataFrame:
+    ends = rows.select(*SEASON, *ordered_pair(one_end, other_end).values())
+    links = between_two_teams(ends.toDF(*SEASON, *TEAM_IDS)).distinct()
+    columns = "component_id bigint, component_size bigint"
+    with_joins = partial(_label_by_contraction, level=level)
+    return solve_by_season(links, columns, _label_with_arrays, with_joins)
 
 
 def _label_by_contraction(links: DataFrame, level: int) -> DataFrame:
@@ -39,10 +42,8 @@ def _label_by_contraction(links: DataFrame, level: int) -> DataFrame:
     choices = both_sides(links).groupBy(TEAM_SEASON).agg(leader.alias("leader_id"))
     leaders = Lookup(choices, TEAM_SEASON)
 
-    merged = leaders.join_teams(links.distinct(), *TEAM_IDS, spread_by=TEAM_IDS)
-    ends = ordered_pair("w_leader_id", "l_leader_id").values()
-    between_leaders = between_two_teams(merged.select(*SEASON, *ends).toDF(*SEASON, *TEAM_IDS))
-    upper = Lookup(_components(materialize(between_leaders.distinct()), level + 1), TEAM_SEASON)
+    merged = leaders.join_teams(links, *TEAM_IDS, spread_by=TEAM_IDS)
+    upper = Lookup(_components(merged, "w_leader_id", "l_leader_id", level + 1), TEAM_SEASON)
 
     # A leader that is left without links stands for a whole component.
     labelled = upper.join_teams(leaders.rows, "leader_id", spread_by=["team_id"], how="left")
@@ -54,9 +55,9 @@ def _label_by_contraction(links: DataFrame, level: int) -> DataFrame:
     return Lookup(groups, [*SEASON, "label"]).join(members, spread_by=["team_id"]).drop("label")
 
 
-def _label_with_arrays(links: pd.DataFrame, winner: np.ndarray, loser: np.ndarray) -> dict:
+def _label_with_arrays(season: Season) -> dict[str, np.ndarray]:
     """Hang the larger root of every link under the smaller, until no link joins two roots."""
-    team_ids = np.unique(links[TEAM_IDS])
+    team_ids, winner, loser, _ = season
     root = np.arange(len(team_ids))
     while (root[winner] != root[loser]).any():
         ends = root[winner], root[loser]

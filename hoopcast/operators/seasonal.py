@@ -1,43 +1,57 @@
 """Choosing, season by season, between the two forms of an iterative computation.
 
 Ratings and components take dozens of dependent steps. As Spark joins these work at any size, but
-every step is a job. So each season's games are counted first, and a season that provably fits a
-task takes all its steps there, on arrays, side by side with the other such seasons.
+every step is a job. So games are first reduced to meetings, one row for all repeats, and counted. A
+season that provably fits a task takes all its steps there, on arrays, beside others like it.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.limits import TASK_GAMES
+from hoopcast.limits import TASK_MEETINGS
 from hoopcast.schemas import SEASON, TEAM_IDS
+from hoopcast.sources.storage import materialize
 
-# From a season's games, and their winners' and losers' positions among its ascending team ids, to
-# named arrays with a value per team.
-SeasonSolver = Callable[[pd.DataFrame, np.ndarray, np.ndarray], dict[str, np.ndarray]]
 
+class Season(NamedTuple):
+    """One season's meetings. `winner` and `loser` are positions in the ascending `team_ids`."""
 
-def split_by_size(games: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The games of the seasons that fit a task, and those of the others, if there are any."""
-    spark = games.sparkSession
-    sizes = games.groupBy(SEASON).count()
-    oversized = sizes.where(F.col("count") > TASK_GAMES.of(spark)).select(SEASON).toArrow()
+    team_ids: np.ndarray
+    winner: np.ndarray
+    loser: np.ndarray
+    meetings: pa.Table
+
+
+def solve_by_season(
+    meetings: DataFrame,
+    columns: str,
+    with_arrays: Callable[[Season], dict[str, np.ndarray]],
+    with_joins: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """One row per team season with the given `columns`, from whichever form suits its season."""
+    spark, meetings = meetings.sparkSession, materialize(meetings)
+    sizes = meetings.groupBy(SEASON).count()
+    oversized = sizes.where(F.col("count") > TASK_MEETINGS.of(spark)).select(SEASON).toArrow()
     if not oversized.num_rows:
-        return games, None
-    seasons = F.broadcast(spark.createDataFrame(oversized))
-    return games.join(seasons, SEASON, "left_anti"), games.join(seasons, SEASON, "left_semi")
+        return _solve_in_tasks(meetings, columns, with_arrays)
 
+    large = F.broadcast(spark.createDataFrame(oversized))
+    of_small = _solve_in_tasks(meetings.join(large, SEASON, "left_anti"), columns, with_arrays)
+    return of_small.unionByName(with_joins(meetings.join(large, SEASON, "left_semi")))
 
-def solve_in_tasks(games: DataFrame, solver: SeasonSolver, columns: str) -> DataFrame:
-    """One row per team season with the solver's `columns`, for seasons known to fit a task."""
 
-    def solve(key: tuple, season: pd.DataFrame) -> pd.DataFrame:
-        teams, positions = np.unique(season[TEAM_IDS].to_numpy().ravel(), return_inverse=True)
-        values = solver(season, positions[0::2], positions[1::2])
-        return pd.DataFrame({**dict(zip(SEASON, key)), "team_id": teams, **values})
+def _solve_in_tasks(meetings: DataFrame, columns: str, solver: Callable) -> DataFrame:
+    def solve(rows: pa.Table) -> pa.Table:
+        ends = np.concatenate([rows[column].to_numpy() for column in TEAM_IDS])
+        team_ids, positions = np.unique(ends, return_inverse=True)
+        values = solver(Season(team_ids, *np.split(positions, 2), rows))
+        season = {name: pa.repeat(rows[name][0], len(team_ids)) for name in SEASON}
+        return pa.table({**season, "team_id": team_ids, **values})
 
     schema = f"league string, season int, team_id bigint, {columns}"
-    return games.groupBy(SEASON).applyInPandas(solve, schema)
+    return meetings.groupBy(SEASON).applyInArrow(solve, schema)

@@ -101,13 +101,41 @@ def salted_join(
     """An equi-join in which no task gets all rows of one of the `hot_keys` of `facts`."""
     if hot is None:
         return facts.join(lookup, keys, how)
+    dealt, copied = _salted(facts, lookup, keys, hot, spread_by, "salt")
+    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner equi-join in which either side, or both, may have hot keys.
+
+    The rows of a key must differ in some other column.
+    """
+    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
+    salts = []
+    if hot_left is not None:
+        left, right = _salted(left, right, keys, hot_left, left.columns, "left_salt")
+        salts.append("left_salt")
+    if hot_right is not None:
+        right, left = _salted(right, left, keys, hot_right, right.columns, "right_salt")
+        salts.append("right_salt")
+    return left.join(right, [*keys, *salts]).drop("left_salt", "right_salt")
+
+
+def _salted(
+    facts: DataFrame,
+    partners: DataFrame,
+    keys: list[str],
+    hot: DataFrame,
+    spread_by: Sequence[str],
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of `facts` one of its key's salts, and copy its `partners` to all of them."""
     needed = F.ceil(F.coalesce("key_rows", F.lit(1)) / HOT_KEY_ROWS.of(facts.sparkSession))
     salts = F.least(needed, F.lit(MAX_SALTS))
     spread = F.xxhash64(*spread_by)
     # Rows with a null key match nothing, so any salt will do to keep them apart.
     salt = F.when(present(*keys), F.pmod(spread, salts)).otherwise(spread)
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    dealt = facts.join(hot, keys, "left").withColumn("salt", salt).drop("key_rows")
-    copied = lookup.join(hot, keys, "left").withColumn("salt", every_salt).drop("key_rows")
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    dealt = facts.join(hot, keys, "left").withColumn(name, salt).drop("key_rows")
+    copied = partners.join(hot, keys, "left").withColumn(name, every_salt).drop("key_rows")
+    return dealt, copied

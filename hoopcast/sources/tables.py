@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hoopcast.schemas import TABLES
+from hoopcast.sources.storage import Folder
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -28,6 +29,8 @@ class Tables:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, with a backlog cut into batches of bounded size."""
+        if not Folder(self.spark, f"{self.data_dir}/{name}.parquet").exists():
+            raise FileNotFoundError(f"no table {name} in {self.data_dir}")
         reader = self.spark.readStream.schema(TABLES[name])
         # A file stream refuses a single file as its path, but accepts a pattern that matches one.
         pattern = f"{self.data_dir}/{{{name}}}.parquet"

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopcast.functions.common import or_zero, present, sums, utc_date
 from hoopcast.operators.games import both_phases, dated_games, game_date, win_margin, with_pair
 from hoopcast.operators.labels import pair_outcomes
 from hoopcast.operators.rows import last_per_key, union_all
+from hoopcast.operators.skew import many_to_many_join
 from hoopcast.schemas import (
     GAME,
     GAME_DETAILS,
@@ -26,6 +28,10 @@ WEEK = ["league", "week_start"]
 WEEK_TOTALS = ["games", "w_points", "margins", "late_games"]
 DAYS_UNTIL_LATE = 3
 MATCH_WITHIN_MICROS = 168 * 3600 * 10**6
+MATCH_SCHEMA = (
+    "result_row_no bigint, box_row_no bigint, league string, season int, scores_agree boolean, "
+    "matched_at timestamp"
+)
 
 
 def stream_result_files(
@@ -134,7 +140,8 @@ def stream_match_box_scores(
         "result": tables.stream("regular_results"),
         "box": tables.stream("box_scores").where(F.col("phase") == "regular"),
     }
-    columns = ["row_no", *REPORTED_GAME, *SCORES, "loaded_at"]
+    # Parquet keeps the range of a file's numbers, but by default not that of its timestamps.
+    columns = ["row_no", *REPORTED_GAME, *SCORES, F.unix_micros("loaded_at").alias("arrival")]
     reports = union_all(
         dated_games(feed).select(F.lit(name).alias("feed"), *columns)
         for name, feed in feeds.items()
@@ -142,36 +149,41 @@ def stream_match_box_scores(
 
     def match(rows: DataFrame, batch: int) -> None:
         new = seen.put(rows, batch)
-        arrival = F.unix_micros("loaded_at")
-        first, last = new.agg(F.min(arrival), F.max(arrival)).first()
-        in_reach = F.col("loaded_at").between(
-            F.timestamp_micros(F.lit(first).cast("bigint") - MATCH_WITHIN_MICROS),
-            F.timestamp_micros(F.lit(last).cast("bigint") + MATCH_WITHIN_MICROS),
-        )
-        old = seen.read(new.schema, before=batch).where(in_reach)
-        found = [_matches(new, new.unionByName(old)), _matches(old, new)]
-        matches.put(union_all(found), batch)
+        if batch > 0:
+            old = _within_reach(seen.read(new.schema, before=batch), new)
+            found = _matches(new, new.unionByName(old)).unionByName(_matches(old, new))
+        else:
+            found = _matches(new, new)
+        matches.put(found, batch)
 
     drain(reports, match, out)
-    stored = seen.read(reports.schema)
-    return matches.read(_matches(stored, stored).schema)
+    return matches.read(StructType.fromDDL(MATCH_SCHEMA))
+
+
+def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The old reports that arrived near enough to the new ones. The scan skips all other files."""
+    first, last = new.agg(F.min("arrival"), F.max("arrival")).first()
+    if first is None:
+        return old.limit(0)
+    earliest, latest = first - MATCH_WITHIN_MICROS, last + MATCH_WITHIN_MICROS
+    return old.where(F.col("arrival").between(earliest, latest))
 
 
 def _matches(with_results: DataFrame, with_boxes: DataFrame) -> DataFrame:
     """The results among the first rows, paired with the box scores among the second."""
 
     def side(rows: DataFrame, feed: str) -> DataFrame:
-        details = F.struct("row_no", *SCORES, "loaded_at").alias(feed)
+        details = F.struct("row_no", *SCORES, "arrival").alias(feed)
         return rows.where(F.col("feed") == feed).select(*REPORTED_GAME, details)
 
     result, box = F.col("result"), F.col("box")
-    apart = F.abs(F.unix_micros(result["loaded_at"]) - F.unix_micros(box["loaded_at"]))
+    apart = F.abs(result["arrival"] - box["arrival"])
     agree = (result["w_score"] == box["w_score"]) & (result["l_score"] == box["l_score"])
-    pairs = side(with_results, "result").join(side(with_boxes, "box"), REPORTED_GAME)
+    pairs = many_to_many_join(side(with_results, "result"), side(with_boxes, "box"), REPORTED_GAME)
     return pairs.where(apart <= MATCH_WITHIN_MICROS).select(
         result["row_no"].alias("result_row_no"),
         box["row_no"].alias("box_row_no"),
         *SEASON,
         agree.eqNullSafe(True).alias("scores_agree"),
-        F.greatest(result["loaded_at"], box["loaded_at"]).alias("matched_at"),
+        F.timestamp_micros(F.greatest(result["arrival"], box["arrival"])).alias("matched_at"),
     )

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hoopcast import limits
 from hoopcast.operators import momentum, team_stats
-from hoopcast.operators.skew import Lookup, hot_keys
+from hoopcast.operators.skew import Lookup, hot_keys, many_to_many_join
 from hoopcast.schemas import TEAM_IDS, TEAM_SEASON
 from hoopcast.sources.storage import step_store
 from hoopcast.sources.tables import Tables
+from tests.support import assert_same_rows
 
 GAMES = 60_000
 TEAMS = 2_000
@@ -87,6 +88,17 @@ def test_no_task_of_a_join_gets_a_whole_large_key(cluster, games, order):
     assert rated.where("w_rating <=> -w_team_id AND l_rating = -l_team_id").count() == GAMES
 
 
+def test_both_sides_of_a_join_may_have_hot_keys(cluster):
+    def side(name, hot_key):
+        key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
+        return cluster.range(GAMES).select(key.alias("key"), F.col("id").alias(name))
+
+    left, right = side("left", hot_key=1), side("right", hot_key=2)
+    joined = many_to_many_join(left, right, ["key"])
+    assert_same_rows(joined, left.join(right, "key"))
+    assert task_sizes(joined).max() < GAMES / 6
+
+
 def test_no_task_of_a_running_total_gets_a_whole_hot_season(games):
     sequence = momentum.game_sequence(games)
     sizes = task_sizes(momentum.momentum(sequence))

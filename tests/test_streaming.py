@@ -83,6 +83,11 @@ def test_shuffled_and_repeated_batches_give_the_whole_result(
     assert_same_rows(in_three_deliveries[name].result(), by_sql(awkward_dir, name))
 
 
+def test_a_feed_that_does_not_exist_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table regular_results"):
+        JOBS["stream_momentum"](spark, str(tmp_path))
+
+
 def test_momentum_extends_stored_rows_and_survives_a_failed_batch(spark, tmp_path, monkeypatch):
     dated = [row for row in awkward_tables()["regular_results"] if row["day_num"] is not None]
     first, *later = thirds(sorted(dated, key=lambda row: (row["day_num"], row["row_no"])))
