@@ -11,6 +11,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -27,7 +28,7 @@ from hoopcast.sources.storage import materialize
 MAX_KNOTS = MAX_BINS - 1
 HISTOGRAM_RESOLUTION = 64
 
-CELLS_PER_PARTITION = 40_000
+CELLS_PER_PARTITION = 20_000
 MAX_PARTITIONS = 1024
 
 # For each feature, the ascending values that stand for its bins.
@@ -64,8 +65,11 @@ def find_knots(rows: DataFrame, features: Sequence[str], count: int = MAX_KNOTS)
 
 
 def bin_edges(knots: Sequence[float]) -> list[float]:
-    """The midpoints between knots. Trees fitted to knots split there, so they suit raw values."""
-    return [(lower + upper) / 2 for lower, upper in zip(knots, knots[1:])]
+    """Where each bin after the first starts: just above the midpoint between two knots.
+
+    Trees fitted to the knots split at these midpoints, so they send raw values the same way.
+    """
+    return [math.nextafter((lower + upper) / 2, math.inf) for lower, upper in pairwise(knots)]
 
 
 def count_cells(rows: DataFrame, knots: Knots, *keys: str) -> DataFrame:

@@ -12,6 +12,9 @@ from hoopcast.operators.scaling import fit_medians, fit_scaling
 
 ESTIMATE_ACCURACY = 1000
 
+# The last digits of a sum depend on the order of the rows, and must not change a rerun's trees.
+DECIMALS = 10
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -54,7 +57,8 @@ class Preparation:
     @classmethod
     def standardized(cls, league_rows: DataFrame, features: Sequence[str]) -> Preparation:
         """Fill with the means, then scale to mean 0 and population deviation 1."""
-        fitted = fit_scaling(league_rows, features, keys=()).first()
+        exact = fit_scaling(league_rows, features, keys=()).first().asDict()
+        fitted = {name: value and round(value, DECIMALS) for name, value in exact.items()}
         means = {name: fitted[f"{name}_mean"] for name in features}
         return cls(means, {name: [means[name], fitted[f"{name}_deviation"]] for name in features})
 

@@ -8,16 +8,16 @@ from hoopcast.functions.ids import first_league, in_league, matchup_id, ordered_
 from hoopcast.functions.probability import complement_if, is_probability, predicted_class
 from hoopcast.operators.labels import higher_id_first
 from hoopcast.operators.matchups import by_league, with_id_parts
-from hoopcast.operators.skew import Lookup
+from hoopcast.operators.skew import hot_keys, salted_join
 from hoopcast.schemas import LEAGUES, PAIR, SEASON_PAIR
 
 
 def grade(forecasts: DataFrame, outcomes: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Set every usable forecast of a played pair against the `result` for its first team."""
     usable = by_league(forecasts.where(is_probability(F.col("pred"))))
-    winners = Lookup(outcomes.select(*SEASON_PAIR, "low_won"), SEASON_PAIR)
+    winners = outcomes.select(*SEASON_PAIR, "low_won")
     keyed = usable.withColumns(ordered_pair("team1_id", "team2_id"))
-    played = winners.join(keyed, spread_by=["row_no"])
+    played = salted_join(keyed, winners, SEASON_PAIR, hot_keys(keyed, SEASON_PAIR), ["row_no"])
 
     pred_class = predicted_class(F.col("pred"), threshold)
     result = complement_if(higher_id_first(), F.col("low_won"))

@@ -52,38 +52,61 @@ def explore_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column of the four core tables, per league."""
+    """Count the nulls in every column of the four core tables, per league.
+
+    Only true nulls count; empty text and words such as `NA` are values.
+    """
     tables = Tables(spark, data_dir)
     return union_all(_named(name, profiling.null_counts(tables[name])) for name in CORE_TABLES)
 
 
 def location_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count regular-season wins by where they happened, exactly as the source spells it."""
+    """Count regular-season wins by where they happened, exactly as the source spells it.
+
+    One row per league and spelling, with its `share` and `place`, so odd spellings show up.
+    """
     return profiling.frequencies(Tables(spark, data_dir)["regular_results"], "w_loc")
 
 
 def score_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute 30-bin histograms of tournament winning scores and win margins."""
+    """Compute 30-bin histograms of tournament winning scores and win margins.
+
+    Bins have equal width and cover each league's range. Empty ones are included, for charting.
+    """
     return profiling.histograms(profiling.score_counts(Tables(spark, data_dir)["tourney_results"]))
 
 
 def score_densities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the smooth density curves that go over the tournament score histograms."""
+    """Compute the smooth density curves that go over the tournament score histograms.
+
+    Each league and metric with at least two different values gets a Gaussian kernel estimate at 200
+    points across its range.
+    """
     return profiling.densities(profiling.score_counts(Tables(spark, data_dir)["tourney_results"]))
 
 
 def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the seasons on record with their games, distinct teams and distinct pairings."""
+    """List the seasons on record with their games, distinct teams and distinct pairings.
+
+    One row per league and season, over the rows that name both teams. The counts are exact.
+    """
     return profiling.season_coverage(Tables(spark, data_dir)["regular_results"])
 
 
 def approx_season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct teams and pairings per season and to date, to size tables in advance."""
+    """Estimate distinct teams and pairings per season and to date, to size tables in advance.
+
+    Only sketches are shuffled, so this is far cheaper than `season_coverage`; the standard error is
+    0.8%. A pair that met in several seasons counts once in the figure to date.
+    """
     return profiling.approximate_season_coverage(Tables(spark, data_dir)["regular_results"])
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and outer percentiles of the matchup features in a single pass."""
+    """Estimate the quartiles and outer percentiles of the matchup features in a single pass.
+
+    One row per league, feature and percentile, skipping nulls. Estimates are within 0.1% in rank.
+    """
     features = inputs.features(Tables(spark, data_dir))
     return quantiles.approximate_quantiles(features, FEATURES, PERCENT_POINTS)
 

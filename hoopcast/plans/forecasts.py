@@ -13,33 +13,53 @@ FORECASTER = ["league", "forecaster"]
 
 
 def grade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each handed-in probability into a predicted class, and set it against what happened."""
+    """Turn each handed-in probability into a predicted class, and set it against what happened.
+
+    Only valid probabilities on well-formed ids of pairs that met are graded, each time they were
+    sent. `result` is seen from the id's first team.
+    """
     return inputs.graded(Tables(spark, data_dir))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate each forecaster by accuracy, log loss and exact ROC AUC."""
+    """Evaluate each forecaster by accuracy, log loss and exact ROC AUC.
+
+    One row per league and forecaster. `roc_auc` is null if only one class occurred.
+    """
     quality = evaluation.quality(_tallies(spark, data_dir), FORECASTER)
     return quality.withColumnRenamed("row_count", "graded")
 
 
 def forecast_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each forecaster's full ROC curve."""
+    """Trace each forecaster's full ROC curve.
+
+    After the origin, there is a point for each distinct probability, from the highest down.
+    """
     return evaluation.roc_curve(_tallies(spark, data_dir), FORECASTER)
 
 
 def forecast_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each forecaster's precision, recall, F1 and support per class, with averages."""
+    """Report each forecaster's precision, recall, F1 and support per class, with averages.
+
+    Four lines per league and forecaster: both classes, their plain mean and their weighted mean.
+    """
     return evaluation.class_report(_tallies(spark, data_dir), FORECASTER)
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether each forecaster's probabilities come true as often as they claim."""
+    """Show whether each forecaster's probabilities come true as often as they claim.
+
+    One row per league, forecaster and tenth of the scale. Ideally `win_rate` equals `mean_pred`.
+    """
     return evaluation.calibration(_tallies(spark, data_dir), FORECASTER)
 
 
 def approx_forecast_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate ROC AUC per forecaster and season from a histogram, to within 0.005."""
+    """Estimate ROC AUC per forecaster and season from a histogram, to within 0.005.
+
+    The error is bounded from the histogram itself, and a group that might exceed it is ranked
+    exactly.
+    """
     return evaluation.approximate_auc(_tallies(spark, data_dir), [*FORECASTER, "season"])
 
 
@@ -63,7 +83,11 @@ def publish_submissions(
 
 
 def audit_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each submission's predictions per league, and check it against the template."""
+    """Count each submission's predictions per league, and check it against the template.
+
+    One row per forecaster: invalid probabilities, unknown and repeated ids, and requested ids that
+    are missing. Ids are compared as exact text.
+    """
     tables = Tables(spark, data_dir)
     return forecasts.audit(tables["forecasts"], tables["submission_template"])
 

@@ -104,7 +104,11 @@ def load_file_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
 def load_dataset_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Lay the source datasets out as CSV per league or stage, load them back, and count them."""
+    """Lay the source datasets out as CSV per league or stage, load them back, and count them.
+
+    One row per dataset and variant, with its rows and null values as loaded from `datasets/`.
+    Quotes, outer spaces and the difference between empty text and null all survive the trip.
+    """
     tables = Tables(spark, data_dir)
     catalog = DatasetCatalog(Folder.output(spark, out_dir) / "datasets")
 

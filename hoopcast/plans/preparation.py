@@ -15,7 +15,11 @@ COMING_STAGE = 2
 
 
 def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing features with their league's exact median, and report which had nulls."""
+    """Fill missing features with their league's exact median, and report which had nulls.
+
+    `filled_count` is the number of values replaced in a row. A feature without any value stays
+    null.
+    """
     doubles = [F.col(feature).cast("double") for feature in FEATURES]
     features = inputs.features(Tables(spark, data_dir))
     features = materialize(features.select("league", "id", *doubles))
@@ -33,7 +37,10 @@ def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def standardize_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Fill features with means and standardise them per league; keep the values in `scaling/`."""
+    """Fill features with means and standardise them per league; keep the values in `scaling/`.
+
+    Every varying feature ends with mean 0 and population deviation 1, and filled values become 0.
+    """
     features = inputs.features(Tables(spark, data_dir))
     return _standardized(features, features, Folder.output(spark, out_dir))
 
@@ -41,24 +48,37 @@ def standardize_features(
 def standardize_new_matchups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Standardise the coming tournament's matchups with the values saved from past matchups."""
+    """Standardise the coming tournament's matchups with the values saved from past matchups.
+
+    Means and deviations come from stage 1 alone, are stored in `scaling/`, and are read back to
+    transform stage 2.
+    """
     features = inputs.features(Tables(spark, data_dir))
     past, coming = (features.where(F.col("stage") == stage) for stage in (PAST_STAGE, COMING_STAGE))
     return _standardized(coming, past, Folder.output(spark, out_dir))
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a reproducible random fifth of the labelled matchups, regardless of class."""
+    """Hold out a reproducible random fifth of the labelled matchups, regardless of class.
+
+    A hash of the id decides, so the split is the same however the rows are ordered or divided.
+    """
     return splits.random_split(_examples(Tables(spark, data_dir)))
 
 
 def split_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold out a reproducible fifth of each class, so both parts have the same class shares."""
+    """Hold out a reproducible fifth of each class, so both parts have the same class shares.
+
+    The share is exact to the row, per league and result.
+    """
     return splits.stratified_split(materialize(_examples(Tables(spark, data_dir))))
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the labelled matchups into five shuffled, stratified folds."""
+    """Deal the labelled matchups into five shuffled, stratified folds.
+
+    Within each league and result, the folds' sizes differ by at most one, in every run alike.
+    """
     return splits.stratified_folds(materialize(_examples(Tables(spark, data_dir))))
 
 

@@ -57,7 +57,11 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def validate_feature_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write labelled feature files, read them back with their checks, and profile each feature."""
+    """Write labelled feature files, read them back with their checks, and profile each feature.
+
+    One row per league and feature, with its nulls and range. Every column that doesn't name or
+    label a matchup counts as a feature. `too_small` marks a league with under 100 rows.
+    """
     files = feature_files.FeatureFiles(Folder.output(spark, out_dir) / "labelled_features")
     files.write(inputs.labelled(Tables(spark, data_dir)))
     rows = files.read_all(feature_files.LABELLED_COLUMNS)
@@ -72,7 +76,11 @@ def validate_feature_files(
 
 
 def matchup_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the requested matchups that get no features, with the reason, in `rejects/`."""
+    """List the requested matchups that get no features, with the reason, in `rejects/`.
+
+    The reason is the first that applies: the id is malformed, belongs to no league or to both, or
+    one or both teams have no statistics that season. All other ids have features.
+    """
     tables = Tables(spark, data_dir)
     played = matchups.played_leagues_lookup(inputs.team_seasons(tables))
     rejects = matchups.matchup_rejects(inputs.template(tables), played)

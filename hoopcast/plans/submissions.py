@@ -29,7 +29,9 @@ CLASS_DECIMALS = 6
 def train_and_submit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label, impute, split, train and evaluate a forest per league, and write the submission.
 
-    Unplayed matchups are labelled by a coin. `pred` is the chance that the lower team id wins.
+    Unplayed matchups are labelled by a coin. `pred` is the chance that the lower team id wins. If a
+    league's training fails, its saved model stands in, and the other league goes on either way.
+    Writes `features/`, `models/`, `reports/`, `submission/` and `submission_by_league/`.
     """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     labelled = labels.with_results(steps.store_features(tables, out), inputs.outcomes(tables))
@@ -37,7 +39,11 @@ def train_and_submit(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def predict_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Impute, scale and train a forest per league on played matchups, and score all matchups."""
+    """Impute, scale and train a forest per league on played matchups, and score all matchups.
+
+    Reads the feature files that it first writes, and holds out a random fifth. `pred` is the chance
+    of team 1. Writes `features/`, `models/`, `scores/`, `reports/` and `submission/`.
+    """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     labelled = labels.with_results(steps.store_features(tables, out), inputs.outcomes(tables))
     rows = materialize(splits.random_split(labelled), "league")
@@ -60,7 +66,11 @@ def predict_submission(spark: SparkSession, data_dir: str, out_dir: str | None =
 def predict_tournament_pairs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict every possible game of each tournament, as the chance that the lower id wins."""
+    """Predict every possible game of each tournament, as the chance that the lower id wins.
+
+    A forest per league learns from all played matchups. Pairings without features are reported and
+    skipped. Raises `ValueError` if no tournament has teams.
+    """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     teams = tournaments.entrants(tables["tourney_seeds"])
     if teams.isEmpty():
@@ -115,7 +125,11 @@ def submit_from_saved_models(
 
 
 def ensemble_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Average a forest's, boosted trees' and a logistic model's probabilities per league."""
+    """Average a forest's, boosted trees' and a logistic model's probabilities per league.
+
+    All three learn from the same rows. Their quality on the held-out fifth, and that of their mean,
+    is reported. Writes `scores/`, `reports/` and `submission/`.
+    """
     out = Folder.output(spark, out_dir)
     rows = splits.stratified_split(inputs.stored_labelled(Tables(spark, data_dir)))
 
@@ -146,7 +160,11 @@ def ensemble_models(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def score_by_formula(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write a baseline submission that needs no training: a fixed curve of the scoring margins."""
+    """Write a baseline submission that needs no training: a fixed curve of the scoring margins.
+
+    Ten points of lead in mean margin give a chance of 73%. A model should beat this to be worth
+    using. Writes `scores/` and `submission/`.
+    """
     pred = margin_win_chance(F.col("point_diff_diff"))
     scored = inputs.features(Tables(spark, data_dir)).select(
         "league",

@@ -34,7 +34,11 @@ def build_team_seasons(spark: SparkSession, data_dir: str, out_dir: str | None =
 def build_season_summary(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write games, win share, mean points and overtime rate per team season, as CSV."""
+    """Write games, win share, mean points and overtime rate per team season, as CSV.
+
+    Every team with a complete game is included, listed or not. `ot_rate` counts overtime periods
+    per game, so it may exceed 1. Writes `season_summary/`; a rerun replaces it.
+    """
     summary = team_stats.season_summary(Tables(spark, data_dir)["regular_results"])
     folder = Folder.output(spark, out_dir) / "season_summary"
     write_csv(summary, folder)
@@ -42,56 +46,90 @@ def build_season_summary(
 
 
 def team_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine regular and tournament results into one row per team and game."""
+    """Combine regular and tournament results into one row per team and game.
+
+    Each row has the points, margin and venue from that team's side, and the game's date. Games that
+    lack a team are skipped; repeats and other nulls pass through.
+    """
     tables = Tables(spark, data_dir)
     return games.game_log(tables["regular_results"], tables["tourney_results"], tables["seasons"])
 
 
 def team_overall_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every listed team over all its games, keeping teams that never played."""
+    """Summarise every listed team over all its games, keeping teams that never played.
+
+    Regular and tournament games of all seasons count. Each mean skips its own null scores.
+    """
     tables = Tables(spark, data_dir)
     return team_stats.overall_stats(inputs.all_results(tables), tables["teams"])
 
 
 def win_loss_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each team scored in its wins and in its losses, per season."""
+    """Show how each team scored in its wins and in its losses, per season.
+
+    One row per team season with a complete game. A side that never came holds zeros.
+    """
     return team_stats.win_loss_splits(Tables(spark, data_dir)["regular_results"])
 
 
 def home_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each team's home-court advantage over all seasons."""
+    """Measure each team's home-court advantage over all seasons.
+
+    `margin_gain` is its mean margin at home less that away. Neutral and unclear venues are skipped.
+    """
     return team_stats.home_advantage(Tables(spark, data_dir)["regular_results"])
 
 
 def shooting_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each team's season shooting efficiency, and its opponents', from box scores."""
+    """Compute each team's season shooting efficiency, and its opponents', from box scores.
+
+    Efficiency is field goals made per attempt over the whole regular season, a three counting 1.5.
+    """
     return team_stats.shooting_efficiency(Tables(spark, data_dir)["box_scores"])
 
 
 def build_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every team's game its running wins, games and momentum, in calendar order."""
+    """Give every team's game its running wins, games and momentum, in calendar order.
+
+    Momentum is the season's wins minus losses so far. `prior_momentum` leaves the game itself out,
+    so only that one is safe to predict the game with. Late rows take their day's place.
+    """
     sequence = momentum.game_sequence(Tables(spark, data_dir)["regular_results"])
     return momentum.momentum(sequence).orderBy("season", "day_num", "team_id", "row_no", "win_flag")
 
 
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the form in which each team ends its season: last ten games and streaks."""
+    """Measure the form in which each team ends its season: last ten games and streaks.
+
+    One row per team season. `closing_streak` is positive for wins and negative for losses.
+    """
     return momentum.recent_form(momentum.game_sequence(Tables(spark, data_dir)["regular_results"]))
 
 
 def strength_of_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each team's schedule by how its opponents did against everyone else."""
+    """Rate each team's schedule by how its opponents did against everyone else.
+
+    `sos_rating` is the mean, over the team's games, of the opponent's win share in its games
+    against other teams. Opponents that met nobody else are left out.
+    """
     return schedule.strength_of_schedule(Tables(spark, data_dir)["regular_results"])
 
 
 def conference_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare conferences by their members' results against other conferences."""
+    """Compare conferences by their members' results against other conferences.
+
+    One row per league, season and conference. Names are trimmed and put in lower case, and a team
+    listed in several conferences belongs to the first by name.
+    """
     tables = Tables(spark, data_dir)
     return schedule.conference_strength(tables["team_conferences"], tables["regular_results"])
 
 
 def scale_continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise win margin, shooting and schedule strength per league, leaving the seed as is."""
+    """Standardise win margin, shooting and schedule strength per league, leaving the seed as is.
+
+    One row per listed team season. Means and deviations span all seasons, and nulls stay null.
+    """
     features = materialize(
         inputs.team_seasons(Tables(spark, data_dir))
         .withColumnRenamed("point_diff", "win_margin")
@@ -104,7 +142,10 @@ def scale_continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count games and scoring per city, from the delivered city and game-city files."""
+    """Count games and scoring per city, from the delivered city and game-city files.
+
+    Of several lines on a game or a city, the last counts. An unlisted city has no name or state.
+    """
     tables = Tables(spark, data_dir)
     hosts, names = (
         deliveries.accepted(deliveries.parse_lines(tables["csv_lines"], kind))

@@ -1,4 +1,7 @@
-"""Jobs that fit and save one kind of model, or look into models."""
+"""Jobs that fit and save one kind of model, or look into models.
+
+A league with fewer than ten examples of either class is skipped with a warning, and gives no rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,11 @@ from hoopcast.sources.tables import Tables, small_table
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit each league's logistic model on all played matchups, save it and score every matchup."""
+    """Fit each league's logistic model on all played matchups, save it and score every matchup.
+
+    Features are filled with means and standardised over all the league's matchups. `pred` is the
+    chance of team 1. Writes `models/`.
+    """
     labelled = inputs.stored_labelled(Tables(spark, data_dir))
     models = steps.fit_logistic_models(labelled)
     leagues.save_models(models, Folder.output(spark, out_dir))
@@ -29,7 +36,11 @@ def fit_logistic(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def fit_boosting(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: Boosting = Boosting()
 ) -> DataFrame:
-    """Train boosted trees per league on a stratified split, save them and score every matchup."""
+    """Train boosted trees per league on a stratified split, save them and score every matchup.
+
+    A fifth of each class is held out, and the quality on it is reported and saved with the model.
+    `pred` is the chance of team 1. Writes `models/`, `scores/` and `reports/`.
+    """
     out = Folder.output(spark, out_dir)
     rows = splits.stratified_split(inputs.stored_labelled(Tables(spark, data_dir)))
 
@@ -47,7 +58,11 @@ def fit_boosting(
 def pregame_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: Boosting = Boosting()
 ) -> DataFrame:
-    """Learn from earlier seasons' games what was known beforehand; predict the newest season."""
+    """Learn from earlier seasons' games what was known beforehand; predict the newest season.
+
+    Boosted trees learn from the differences in win share, margin and momentum. `pred` is the chance
+    of the lower team id. Writes `models/`.
+    """
     regular = Tables(spark, data_dir)["regular_results"]
     games = materialize(momentum.pregame_features(regular), "league")
     in_newest_season = F.lit(False)
@@ -66,7 +81,11 @@ def pregame_model(
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the features by how much each league's three kinds of model rely on them."""
+    """Rank the features by how much each league's three kinds of model rely on them.
+
+    For trees, importance is the share of impurity removed; for the logistic model, the absolute
+    weight of the standardised feature.
+    """
     labelled = inputs.stored_labelled(Tables(spark, data_dir))
     specs = [kind() for kind in MODEL_TYPES.values()]
 
@@ -82,7 +101,11 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each season's tournament with a logistic model that has seen only earlier ones."""
+    """Score each season's tournament with a logistic model that has seen only earlier ones.
+
+    One row per league and season with at least 20 earlier rows. Unlike a random hold-out, this
+    shows how the model would have done at the time.
+    """
     tables = Tables(spark, data_dir)
     games = matchups.tourney_examples(tables["tourney_results"], inputs.season_stats(tables))
     return backtest(games, FEATURES)

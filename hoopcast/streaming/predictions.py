@@ -24,7 +24,11 @@ PREPARED = "prepared.json"
 def stream_forecast_scoreboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the forecasters' Brier score and log loss current as tournament results come in."""
+    """Keep the forecasters' Brier score and log loss current as tournament results come in.
+
+    Every result scores each forecaster's last valid word on that pair. The totals per league,
+    season and forecaster are kept in `scoreboard/`.
+    """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     forecasts = final_forecasts(use_all_cores(tables["forecasts"], "row_no"))
     published = materialize(forecasts.select("forecaster", "season", *PAIR, "pred"))
@@ -94,7 +98,7 @@ def _prepare_scoring(tables: Tables, out: Folder) -> None:
     team_seasons = (out / "team_seasons").write_table(inputs.team_seasons(tables))
     stats = matchups.season_stats_lookup(team_seasons)
     features = matchups.matchup_features(inputs.template(tables), stats)
-    labelled = materialize(labels.with_results(features, inputs.outcomes(tables)))
+    labelled = materialize(labels.with_results(features, inputs.outcomes(tables)), "league")
     models = steps.fit_logistic_models(labelled)
     leagues.save_models(models, out)
     out.commit_json(PREPARED, {"leagues": sorted(models)})

@@ -61,7 +61,11 @@ def stream_result_files(
 def stream_pair_outcomes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the label lookup in `outcomes/` current from the regular and tournament feeds."""
+    """Keep the label lookup in `outcomes/` current from the regular and tournament feeds.
+
+    The outcome is that of `pair_outcomes`: a regular row never replaces a tournament row, whenever
+    it arrives.
+    """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
 
     def deciding(rows: DataFrame) -> DataFrame:

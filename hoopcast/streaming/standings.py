@@ -18,7 +18,11 @@ from hoopcast.streaming.batches import BatchLog, drain, in_seasons_of
 def stream_team_standings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every team's season statistics in `standings/` current as results come in."""
+    """Keep every team's season statistics in `standings/` current as results come in.
+
+    Spark's state holds one row of totals per team season, and each batch stores only those it
+    changed.
+    """
     out = Folder.output(spark, out_dir)
     standings = KeyedTable(out / "standings", _with_most_games, SEASON)
 

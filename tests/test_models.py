@@ -71,7 +71,8 @@ class TestEveryKind:
         assert pairwise_auc(held_out.result, held_out.pred) > 0.95
 
         ranked = models[spec].importances()
-        assert ranked[0][0] == "signal"
+        assert {name for name, _ in ranked[:3]} == {"signal", "echo", "sparse"}
+        assert dict(ranked)["signal"] > 0.4 * sum(dict(ranked).values())
         assert ranked[-1] == ("constant", 0.0)
 
     def test_scores_the_same_after_saving_and_loading(self, models, examples, spec, out):
@@ -82,6 +83,13 @@ class TestEveryKind:
         assert_same_rows(loaded.score(examples), saved.score(examples), tolerance=0)
 
 
+def test_the_signal_outranks_its_noisy_echo(models, examples):
+    # A forest credits whichever of the two is drawn for a root, which takes many trees to even out.
+    forest = fit_model(examples.where("fold > 1"), Forest(600, 5), models[SPECS[0]].preparation)
+    for model in (forest, models[SPECS[1]], models[SPECS[2]]):
+        assert model.importances()[0][0] == "signal"
+
+
 def test_the_logistic_model_is_the_optimum(models, table):
     training = table[table.fold > 1]
     inputs = standardized(training[FEATURES], training[FEATURES])
@@ -92,7 +100,8 @@ def test_the_logistic_model_is_the_optimum(models, table):
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_examples(models, examples):
     first = models[SPECS[0]]
-    second = fit_model(examples.where("fold > 1").repartition(7), first.spec, first.preparation)
+    training = examples.where("fold > 1").repartition(7)
+    second = fit_model(training, first.spec, Preparation.standardized(training, FEATURES))
     assert_same_rows(second.score(examples), first.score(examples), tolerance=0)
 
 
@@ -131,6 +140,11 @@ def test_cells_count_every_row_on_a_bounded_grid(spark):
     assert cells.wins.sum() == cells.losses.sum() == 25_000
 
 
+def test_a_value_midway_between_knots_goes_left_as_in_a_tree(spark):
+    rows = spark.createDataFrame([(3.0, 1), (3.1, 0)], "x double, result int")
+    assert sorted(count_cells(rows, {"x": [2.0, 4.0]}).collect()) == [(0, 1, 0), (1, 0, 1)]
+
+
 def test_groups_are_fitted_apart_even_if_separable_or_badly_scaled(spark, table):
     rows = table.fillna(0).assign(signal=table.signal * 1000.0 ** (table.fold - 2))
     rows.loc[rows.fold == 2, "result"] = (rows.signal > 0).astype("int32")
