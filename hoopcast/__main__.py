@@ -9,16 +9,25 @@ from hoopcast.jobs import JOBS
 from hoopcast.session import build_session, local_settings
 from hoopcast.sources.storage import Folder
 
+# The options that only some jobs have, by the name of the job's parameter.
+JOB_OPTIONS = {"features_dir": "--features", "train": "--no-training", "stop_after": "--stop-after"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    job = JOBS[options.job]
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
+    for name in given.keys() - parameters.keys():
+        parser.error(f"{options.job} has no option {JOB_OPTIONS[name]}")
+    if "out_dir" in parameters:
+        given["out_dir"] = options.out
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hoopcast").setLevel(logging.INFO)
     spark = build_session(local_settings(options.local) if options.local else None)
-
-    job = JOBS[options.job]
-    writes_files = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, options.out) if writes_files else job(spark, options.data)
+    result = job(spark, options.data, **given)
     if options.out:
         result = (Folder(spark, options.out) / "results" / options.job).write_table(result)
     result.show(options.show, truncate=False)
@@ -38,6 +47,15 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--out", help="folder for the job's files, and for its result as Parquet")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+
+    group = parser.add_argument_group("options of some jobs", argument_default=argparse.SUPPRESS)
+
+    def job_option(parameter: str, **settings) -> None:
+        group.add_argument(JOB_OPTIONS[parameter], dest=parameter, **settings)
+
+    job_option("features_dir", metavar="DIR", help="train on these feature files")
+    job_option("train", action="store_false", help="use only the models saved in --out")
+    job_option("stop_after", metavar="STAGE", help="stop once this stage is finished")
     return parser
 
 

@@ -11,7 +11,7 @@ Loss, step sizes and the first tree are those of MLlib's `GBTClassifier`.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -26,7 +26,7 @@ from hoopcast.models.node_splits import best_splits, goes_right, histograms
 from hoopcast.models.specs import MAX_BINS, Boosting
 
 FEWEST_PARTITIONS = 4
-PASSES_PER_CHECKPOINT = 12
+TREES_PER_CHECKPOINT = 12
 # The histograms of more tasks than this are added up in two stages.
 MAX_FAN_IN = 32
 
@@ -124,15 +124,14 @@ class _Model:
 
     def advanced(self, sums: Iterator[np.ndarray]) -> _Model:
         """The model after a pass. Each growing tree takes its histograms from `sums`."""
-        model = replace(self, growing=tuple(tree.deepened(next(sums)) for tree in self.growing))
-        if model.growing and model.growing[0].depth == self.spec.max_depth:
-            done, growing = model.growing[0], model.growing[1:]
-            step = 1.0 if self.on_first_tree else self.spec.learning_rate
-            trees = (*self.trees, done._replace(values=step * done.values))
-            model = replace(self, trees=trees, growing=growing, on_first_tree=False)
-        if model.on_first_tree or len(model.trees) + len(model.growing) == self.spec.rounds:
-            return model
-        return replace(model, growing=(*model.growing, _Tree()))
+        trees, growing = list(self.trees), [tree.deepened(next(sums)) for tree in self.growing]
+        if growing and growing[0].depth == self.spec.max_depth:
+            done, step = growing.pop(0), self.spec.learning_rate if trees else 1.0
+            trees.append(done._replace(values=step * done.values))
+        # The first tree takes a full step, so the second has to wait for it.
+        if trees and len(trees) + len(growing) < self.spec.rounds:
+            growing.append(_Tree())
+        return replace(self, trees=tuple(trees), growing=tuple(growing), on_first_tree=not trees)
 
 
 def _train(rows: DataFrame, partitions: int, models: Sequence[_Model]) -> Sequence[_Model]:
@@ -141,7 +140,7 @@ def _train(rows: DataFrame, partitions: int, models: Sequence[_Model]) -> Sequen
     stored = [0] * len(models)
     while any(model.growing for model in models):
         newer = [replace(model, trees=model.trees[count:]) for model, count in zip(models, stored)]
-        if max(len(model.trees) for model in newer) >= PASSES_PER_CHECKPOINT:
+        if max(len(model.trees) for model in newer) >= TREES_PER_CHECKPOINT:
             rows = rows.mapInArrow(partial(_add_scores, newer), rows.schema).checkpoint()
             stored = [len(model.trees) for model in models]
             continue
@@ -154,6 +153,8 @@ def _train(rows: DataFrame, partitions: int, models: Sequence[_Model]) -> Sequen
 
 
 def _total_histograms(rows: DataFrame, partitions: int, models: Sequence[_Model]) -> np.ndarray:
+    """One pass. What a task returns depends in size on the models alone, not on the data."""
+
     def of_batch(cells: pa.RecordBatch) -> np.ndarray:
         scored = zip(models, _stored_scores(cells))
         sums = [model.residual_histograms(cells, score) for model, score in scored if model.growing]
@@ -166,7 +167,7 @@ def _total_histograms(rows: DataFrame, partitions: int, models: Sequence[_Model]
     return _unpacked_total(partial_sums.toArrow())
 
 
-def _add_up(measure, batches: Batches) -> Batches:
+def _add_up(measure: Callable[[pa.RecordBatch], np.ndarray], batches: Batches) -> Batches:
     """One row with the packed sum of `measure` over the batches, if there are any."""
     total = sum(measure(batch) for batch in batches)
     if np.ndim(total):

@@ -1,7 +1,7 @@
 """One model per league: which leagues can be trained, and scoring, saving and loading them."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
@@ -73,9 +73,11 @@ def load_model(out: Folder, league: str, model_type: str) -> WinModel | None:
         return None
 
 
-def load_models(out: Folder, model_type: str) -> dict[str, WinModel]:
-    """The saved models of all leagues that have a usable one."""
-    models = map_together(out.spark, lambda league: load_model(out, league, model_type), LEAGUES)
+def load_models(
+    out: Folder, model_type: str, wanted: Iterable[str] = LEAGUES
+) -> dict[str, WinModel]:
+    """The saved models of all wanted leagues that have a usable one."""
+    models = map_together(out.spark, lambda league: load_model(out, league, model_type), wanted)
     return {league: model for league, model in models.items() if model}
 
 

@@ -46,13 +46,16 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
 
 
 def _moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Summarise `value_counts`. Deviations are taken from the mean, since ids are large numbers."""
+    """Summarise `value_counts` in one row per league and column.
+
+    Deviations are taken from the mean, since sums of squares of large ids would lose them.
+    """
     value = F.col("value")
     size = F.sum(F.when(value.isNotNull(), F.col("weight")))
     means = counts.groupBy(*keys).agg((F.sum(value * F.col("weight")) / size).alias("mean_value"))
     squares = F.sum(F.col("weight") * F.pow(value - F.col("mean_value"), 2))
     return (
-        counts.join(means, list(keys))
+        counts.join(F.broadcast(means), list(keys))
         .groupBy(*keys, "mean_value")
         .agg(
             or_zero(size).alias("value_count"),

@@ -1,4 +1,4 @@
-"""Order statistics of groups of any size, without sorting a group or holding it in one task."""
+"""Order statistics of a few huge groups, such as leagues, without sorting any in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -45,7 +45,8 @@ def values_at(
         .withColumn("offset", F.col("position") - F.col("before"))
         .select(target)
     )
-    candidates = rows.join(targets, [*keys, "bucket"]).groupBy(*target, "value")
+    # There is one target per group and position, so the rows needn't be shuffled to meet them.
+    candidates = rows.join(F.broadcast(targets), [*keys, "bucket"]).groupBy(*target, "value")
     ranked = candidates.agg(*sums("weight")).withColumn("before", weight_before(target, "value"))
     return ranked.where(holds("offset")).select(*keys, "size", "position_no", "value")
 

@@ -41,7 +41,10 @@ def standardize(
     keys: Sequence[str] = ("league",),
     fill: bool = True,
 ) -> DataFrame:
-    """Centre and scale the features. With `fill`, a null becomes 0 where a mean was fitted."""
+    """Centre and scale the features. With `fill`, a null becomes 0 where a mean was fitted.
+
+    `scaling` is broadcast: it has one row per league, fold or season, however large the data.
+    """
 
     def scaled(feature: str) -> Column:
         mean = F.col(f"{feature}_mean")

@@ -1,7 +1,7 @@
 """Steps that several jobs share. Each stores or reports something in the job's output folder."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from hoopcast.models.win_model import WinModel
 from hoopcast.operators import evaluation, forecasts, labels, splits, tournaments
 from hoopcast.operators.matchups import ID_PARTS
 from hoopcast.plans import inputs
-from hoopcast.schemas import FEATURES
+from hoopcast.schemas import FEATURES, feature_columns
 from hoopcast.sources.feature_files import FeatureFiles
 from hoopcast.sources.reports import report
 from hoopcast.sources.storage import Folder, materialize
@@ -39,6 +39,15 @@ def store_features(tables: Tables, out: Folder) -> DataFrame:
     return files.read_all()
 
 
+def label_feature_files(tables: Tables, out: Folder, features_dir: str | None) -> DataFrame:
+    """The rows of the feature files with their `result`. Without a folder, the files are built."""
+    if features_dir is None:
+        features = store_features(tables, out)
+    else:
+        features = FeatureFiles(Folder(tables.spark, str(features_dir))).read_all()
+    return labels.with_results(features.drop("result"), inputs.outcomes(tables))
+
+
 def complete_labels(labelled: DataFrame, out: Folder) -> DataFrame:
     """Give every matchup a `result`, with both classes in each league, and report their origins."""
     with_coins = materialize(labels.with_coin_fallback(labelled), "league")
@@ -80,10 +89,11 @@ def fit_logistic_models(labelled: DataFrame) -> dict[str, WinModel]:
 
 def train_and_publish(completed: DataFrame, out: Folder) -> DataFrame:
     """From completely labelled matchups to saved forests, reports and the submission files."""
-    rows = splits.stratified_split(completed)
-    models = _submission_forests(rows, out)
+    rows, features = splits.stratified_split(completed), feature_columns(completed.columns)
+    trained, stand_ins = _submission_forests(rows, features, out)
+    models = trained | stand_ins
 
-    scored = leagues.score_leagues(rows, models).drop(*FEATURES)
+    scored = leagues.score_leagues(rows, models).drop(*features)
     scored = (out / "scores").write_table(scored)
     submission = scored.select(
         "league",
@@ -93,8 +103,6 @@ def train_and_publish(completed: DataFrame, out: Folder) -> DataFrame:
         "split",
         complement_if(labels.higher_id_first(), F.col("pred")).alias("pred"),
     )
-    # A model that was loaded in place of a new one keeps the metrics that it was saved with.
-    trained = {league: model for league, model in models.items() if not model.metrics}
     run_together(
         out.spark,
         lambda: leagues.save_models(trained, out, report_holdout(scored, out)),
@@ -105,22 +113,26 @@ def train_and_publish(completed: DataFrame, out: Folder) -> DataFrame:
     return submission
 
 
-def _submission_forests(rows: DataFrame, out: Folder) -> Mapping[str, WinModel]:
-    """Train each league's forest. Where that fails, the league's saved model stands in, if any."""
-    errors = []
+def _submission_forests(
+    rows: DataFrame, features: Sequence[str], out: Folder
+) -> tuple[dict[str, WinModel], dict[str, WinModel]]:
+    """Each league's new forest, and the saved ones of the leagues whose training failed."""
+    errors = {}
 
     def train(league: str) -> WinModel | None:
         try:
             league_rows = of_league(rows, league)
-            preparation = Preparation.medians(league_rows, FEATURES)
+            preparation = Preparation.medians(league_rows, features)
             return fit_model(in_split(league_rows, "train"), SUBMISSION_FOREST, preparation)
         except leagues.FAILURES as error:
             log.exception("training failed for league %s", league)
-            errors.append(error)
-            return leagues.load_model(out, league, Forest.model_type)
+            errors[league] = error
+            return None
 
     sizes = rows.groupBy("league").count().where(F.col("count") >= FEWEST_SUBMISSION_ROWS)
-    models = map_together(out.spark, train, sorted(row.league for row in sizes.collect()))
-    if errors and not any(models.values()):
-        raise ExceptionGroup("no league has a model", errors)
-    return {league: model for league, model in models.items() if model}
+    attempts = map_together(out.spark, train, sorted(row.league for row in sizes.collect()))
+    trained = {league: model for league, model in attempts.items() if model}
+    stand_ins = leagues.load_models(out, Forest.model_type, errors)
+    if errors and not (trained or stand_ins):
+        raise ExceptionGroup("no league has a model", list(errors.values()))
+    return trained, stand_ins

@@ -12,11 +12,11 @@ from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Boosting, Forest, Logistic
 from hoopcast.models.training import fit_model, fit_models
 from hoopcast.models.win_model import WinModel
-from hoopcast.operators import evaluation, labels, splits, tournaments
+from hoopcast.operators import evaluation, splits, tournaments
 from hoopcast.operators.matchups import ID_PARTS
 from hoopcast.operators.rows import union_all
 from hoopcast.plans import inputs, steps
-from hoopcast.schemas import FEATURES
+from hoopcast.schemas import FEATURES, feature_columns
 from hoopcast.sources.reports import report
 from hoopcast.sources.storage import Folder, materialize
 from hoopcast.sources.submissions import write_league_submissions, write_submission
@@ -26,31 +26,38 @@ ENSEMBLE = {"forest_pred": Forest(), "boosting_pred": Boosting(), "logistic_pred
 CLASS_DECIMALS = 6
 
 
-def train_and_submit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def train_and_submit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Label, impute, split, train and evaluate a forest per league, and write the submission.
 
+    Learns from every feature in the files of `features_dir`, or else builds `features/` first.
     Unplayed matchups are labelled by a coin. `pred` is the chance that the lower team id wins. If a
     league's training fails, its saved model stands in, and the other league goes on either way.
-    Writes `features/`, `models/`, `reports/`, `submission/` and `submission_by_league/`.
+    Writes `models/`, `scores/`, `reports/`, `submission/` and `submission_by_league/`.
     """
-    tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
-    labelled = labels.with_results(steps.store_features(tables, out), inputs.outcomes(tables))
+    out = Folder.output(spark, out_dir)
+    labelled = steps.label_feature_files(Tables(spark, data_dir), out, features_dir)
     return steps.train_and_publish(steps.complete_labels(labelled, out), out)
 
 
-def predict_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_submission(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+) -> DataFrame:
     """Impute, scale and train a forest per league on played matchups, and score all matchups.
 
-    Reads the feature files that it first writes, and holds out a random fifth. `pred` is the chance
-    of team 1. Writes `features/`, `models/`, `scores/`, `reports/` and `submission/`.
+    Learns from every feature in the files of `features_dir`, or else builds `features/` first. A
+    random fifth is held out. `pred` is the chance of team 1. Writes `models/`, `scores/`,
+    `reports/` and `submission/`.
     """
-    tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
-    labelled = labels.with_results(steps.store_features(tables, out), inputs.outcomes(tables))
+    out = Folder.output(spark, out_dir)
+    labelled = steps.label_feature_files(Tables(spark, data_dir), out, features_dir)
     rows = materialize(splits.random_split(labelled), "league")
 
     def train(league: str) -> WinModel:
         training = steps.in_split(of_league(rows, league), "train")
-        return fit_model(training, Forest(), Preparation.standardized(training, FEATURES))
+        preparation = Preparation.standardized(training, feature_columns(labelled.columns))
+        return fit_model(training, Forest(), preparation)
 
     models = map_together(spark, train, leagues.trainable_leagues(rows))
     scored = leagues.score_leagues(rows, models).select("league", "id", "result", "split", "pred")

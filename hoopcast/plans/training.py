@@ -11,7 +11,7 @@ from hoopcast.models import leagues
 from hoopcast.models.backtest import backtest
 from hoopcast.models.leagues import of_league
 from hoopcast.models.preparation import Preparation
-from hoopcast.models.specs import MODEL_TYPES, Boosting, Logistic
+from hoopcast.models.specs import MODEL_TYPES, Boosting
 from hoopcast.models.training import fit_model, fit_models
 from hoopcast.models.win_model import WinModel
 from hoopcast.operators import matchups, momentum, splits

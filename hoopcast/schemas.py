@@ -75,6 +75,8 @@ NON_FEATURE_TYPES = {
     "team1_id": "bigint",
     "team2_id": "bigint",
     "result": "int",
+    "played": "boolean",
+    "known_result": "int",
 }
 
 

@@ -49,6 +49,8 @@ class FeatureFiles:
 
     def read_all(self, required: Sequence[str] = MATCHUP_COLUMNS) -> DataFrame:
         """The rows of every league that has any; other leagues are skipped with a warning."""
+        if not self.folder.exists():
+            raise FileNotFoundError(f"no feature files at {self.folder.path}")
         leagues = []
         for league in LEAGUES:
             try:

@@ -25,6 +25,9 @@ class Folder:
     path: str
 
     def __truediv__(self, name: str) -> Folder:
+        # Some names, such as a league's, come from the data.
+        if ".." in name.split("/"):
+            raise ValueError(f"{name!r} would lead out of {self.path}")
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:

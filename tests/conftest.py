@@ -12,9 +12,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # On tables this small, the JVM's optimising compiler costs more time than it saves.
-    quick_start = f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1"
-    overrides = {"spark.master": "local[*]", "spark.driver.extraJavaOptions": quick_start}
+    # Tests run many small jobs side by side. On tables this small, few partitions are enough, and
+    # the JVM's optimising compiler costs more time than it saves.
+    overrides = {
+        "spark.master": "local[*]",
+        "spark.default.parallelism": "2",
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
+    }
     session = build_session(local_settings(cores=4) | overrides)
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -1,6 +1,7 @@
 """Training, cross-validation and storage of models, on examples with a planted signal."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from hoopcast import limits
 from hoopcast.models import boosting_folds, forest_folds, leagues
 from hoopcast.models.cells import MAX_KNOTS, count_cells, find_knots
 from hoopcast.models.cross_validation import CrossValidation
-from hoopcast.models.grouped_logistic import fit_groups
+from hoopcast.models.grouped_logistic import _Search, fit_groups
 from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Boosting, Forest, Logistic, spec_for
 from hoopcast.models.training import fit_model, fit_models
@@ -155,6 +156,20 @@ def test_groups_are_fitted_apart_even_if_separable_or_badly_scaled(spark, table)
         assert weights == pytest.approx(expected, abs=1e-8)
 
 
+def test_huge_and_dependent_features_still_take_few_passes(spark, table):
+    rows = table.assign(signal=table.signal * 1e8, echo=table.echo * 1e8)
+    rows = rows.assign(gap=rows.signal - rows.echo)
+    features = ["signal", "echo", "gap"]
+    with patch.object(_Search, "after", autospec=True, side_effect=_Search.after) as passes:
+        fitted = fit_groups(spark.createDataFrame(rows), ["league"], features, F.lit(1.0), 30)
+    assert passes.call_count < 15
+
+    plain = table[["signal", "echo"]]
+    expected = logistic_pred(plain, logistic_optimum(plain, table.result, c_value=1e16))
+    pred = logistic_pred(rows[features], np.array(fitted.first().weights))
+    assert pred == pytest.approx(expected, abs=1e-9)
+
+
 @pytest.fixture(scope="module")
 def tallies(examples):
     validation = CrossValidation(examples, FEATURES, folds=3)

@@ -30,6 +30,11 @@ def test_a_cluster_must_name_its_shared_folder():
         Folder.shared(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_child_folder_cannot_lie_outside_its_parent(out):
+    with pytest.raises(ValueError, match="would lead out of"):
+        out / "M/../.."
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     assert Folder.scratch(spark).path.startswith(Folder.shared(spark).path)
 

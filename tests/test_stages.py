@@ -6,7 +6,9 @@ import pytest
 
 from hoopcast.__main__ import main
 from hoopcast.jobs import JOBS
+from hoopcast.models import leagues
 from hoopcast.plans import stages
+from hoopcast.sources.feature_files import FeatureFiles
 from hoopcast.sources.submissions import read_submission
 from tests.support import assert_same_rows, by_sql, frame
 
@@ -42,6 +44,23 @@ def test_the_command_line_stores_a_jobs_result(spark, sample_dir, out):
     assert (out / "quarantine").exists()
 
 
+def test_training_uses_every_feature_of_given_files(spark, awkward_dir, out):
+    labelled = JOBS["label_matchups"](spark, awkward_dir)
+    FeatureFiles(out / "own").write(labelled.withColumnRenamed("result", "giveaway"))
+    folders = ["--data", awkward_dir, "--out", out.path, "--features", (out / "own").path]
+    main(["predict_submission", *folders])
+
+    model = leagues.load_model(out, "M", "random_forest")
+    assert model.importances()[0][0] == "giveaway" and model.metrics["roc_auc"] == 1
+    assert not (out / "features").exists()
+
+
+def test_an_option_of_another_job_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["encode_seeds", "--data", "anywhere", "--no-training"])
+    assert "encode_seeds has no option --no-training" in capsys.readouterr().err
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
