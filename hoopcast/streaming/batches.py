@@ -42,8 +42,6 @@ class BatchLog:
 
     def put(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return the stored rows."""
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
         return (self.folder / f"batch={batch}").write_table(rows, *self.partition_by)
 
     def read(self, schema: StructType, before: int | None = None) -> DataFrame:

@@ -125,7 +125,8 @@ def logistic_optimum(inputs, result, c_value: float = 1.0) -> np.ndarray:
 
 
 def logistic_pred(inputs, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-weights[0] - np.asarray(inputs, float) @ weights[1:]))
+    log_odds = weights[0] + np.asarray(inputs, float) @ weights[1:]
+    return np.exp(-np.logaddexp(0, -log_odds))
 
 
 def standardized(rows: pd.DataFrame, fitted_on: pd.DataFrame) -> pd.DataFrame:
