@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.common import present
@@ -99,10 +101,9 @@ def salted_join(
     how: str = "inner",
 ) -> DataFrame:
     """An equi-join in which no task gets all rows of one of the `hot_keys` of `facts`."""
-    if hot is None:
-        return facts.join(lookup, keys, how)
-    dealt, copied = _salted(facts, lookup, keys, hot, spread_by, "salt")
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    salt = _Salt("salt", keys, hot)
+    joined = salt.deal(facts, spread_by).join(salt.copy(lookup), keys + salt.columns, how)
+    return joined.drop(salt.name)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -110,32 +111,57 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Dat
 
     The rows of a key must differ in some other column.
     """
-    hot_left, hot_right = hot_keys(left, keys), hot_keys(right, keys)
-    salts = []
-    if hot_left is not None:
-        left, right = _salted(left, right, keys, hot_left, left.columns, "left_salt")
-        salts.append("left_salt")
-    if hot_right is not None:
-        right, left = _salted(right, left, keys, hot_right, right.columns, "right_salt")
-        salts.append("right_salt")
-    return left.join(right, [*keys, *salts]).drop("left_salt", "right_salt")
-
-
-def _salted(
-    facts: DataFrame,
-    partners: DataFrame,
-    keys: list[str],
-    hot: DataFrame,
-    spread_by: Sequence[str],
-    name: str,
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row of `facts` one of its key's salts, and copy its `partners` to all of them."""
-    needed = F.ceil(F.coalesce("key_rows", F.lit(1)) / HOT_KEY_ROWS.of(facts.sparkSession))
-    salts = F.least(needed, F.lit(MAX_SALTS))
-    spread = F.xxhash64(*spread_by)
-    # Rows with a null key match nothing, so any salt will do to keep them apart.
-    salt = F.when(present(*keys), F.pmod(spread, salts)).otherwise(spread)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    dealt = facts.join(hot, keys, "left").withColumn(name, salt).drop("key_rows")
-    copied = partners.join(hot, keys, "left").withColumn(name, every_salt).drop("key_rows")
-    return dealt, copied
+    of_left = _Salt("left_salt", keys, hot_keys(left, keys))
+    of_right = _Salt("right_salt", keys, hot_keys(right, keys))
+    left = of_right.copy(of_left.deal(left, left.columns))
+    right = of_left.copy(of_right.deal(right, right.columns))
+    joined = left.join(right, keys + of_left.columns + of_right.columns)
+    return joined.drop(of_left.name, of_right.name)
+
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, keys: list[str], spread_by: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `salted_join` of the same facts with one lookup after another. They are shuffled once."""
+    salt = _Salt("salt", keys, hot_keys(facts, keys))
+    on = keys + salt.columns
+    placed = spread_out(salt.deal(facts, spread_by), on).sortWithinPartitions(on).persist()
+    try:
+        yield lambda lookup: placed.join(salt.copy(lookup), on).drop(salt.name)
+    finally:
+        placed.unpersist()
+
+
+def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by the keys into partitions that adaptive execution won't merge."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+@dataclass(frozen=True)
+class _Salt:
+    """An extra join column with several values for each `hot` key; absent if no key is hot."""
+
+    name: str
+    keys: list[str]
+    hot: DataFrame | None
+
+    @property
+    def columns(self) -> list[str]:
+        return [] if self.hot is None else [self.name]
+
+    def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts. A null key matches nothing, so any will do."""
+        spread, complete = F.xxhash64(*spread_by), present(*self.keys)
+        return self._add(rows, lambda n: F.when(complete, F.pmod(spread, n)).otherwise(spread))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._add(rows, lambda n: F.explode(F.sequence(F.lit(0), n - 1)))
+
+    def _add(self, rows: DataFrame, from_count: Callable[[Column], Column]) -> DataFrame:
+        if self.hot is None:
+            return rows
+        needed = F.ceil(F.coalesce("key_rows", F.lit(1)) / HOT_KEY_ROWS.of(rows.sparkSession))
+        salt = from_count(F.least(needed, F.lit(MAX_SALTS)))
+        return rows.join(self.hot, self.keys, "left").withColumn(self.name, salt).drop("key_rows")

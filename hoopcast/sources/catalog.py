@@ -1,14 +1,16 @@
 """Source datasets as headered CSV, addressed by name and by league or stage."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.operators.rows import union_all
 from hoopcast.schemas import RANKED_LEAGUE, TABLES
 from hoopcast.sources.csv_folders import read_csv, write_csv
 from hoopcast.sources.storage import Folder
-from hoopcast.sources.tables import Tables
+from hoopcast.sources.tables import Tables, small_table
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,20 @@ class DatasetCatalog:
             raise ValueError(f"{name} exist for league {RANKED_LEAGUE} only")
         return read_csv(self.folder / name / f"variant_name={variant}", TABLES[dataset.table])
 
+    def variants(self, name: str) -> list[str]:
+        """The leagues or stages of a dataset that have rows."""
+        return [found.partition("=")[2] for found in (self.folder / name).glob("variant_name=*")]
+
     def load_all(self, name: str) -> DataFrame:
         """All variants of a dataset, told apart by `variant_name`."""
-        return read_csv(self.folder / name, f"{TABLES[_dataset(name).table]}, variant_name string")
+        schema = f"{TABLES[_dataset(name).table]}, variant_name string"
+        if not (self.folder / name).exists():
+            raise FileNotFoundError(f"no dataset {name} in {self.folder.path}")
+        loaded = [
+            self.load(name, variant).withColumn("variant_name", F.lit(unquote(variant)))
+            for variant in self.variants(name)
+        ]
+        return union_all(loaded or [small_table(self.folder.spark, [], schema)])
 
 
 def _dataset(name: str) -> Dataset:

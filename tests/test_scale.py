@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hoopcast import limits
 from hoopcast.operators import momentum, team_stats
-from hoopcast.operators.skew import Lookup, hot_keys, many_to_many_join
+from hoopcast.operators.skew import Lookup, hot_keys, many_to_many_join, repeated_join
 from hoopcast.schemas import TEAM_IDS
 from hoopcast.sources.storage import step_store
 from hoopcast.sources.tables import Tables
@@ -99,6 +99,17 @@ def test_both_sides_of_a_join_may_have_hot_keys(cluster):
     assert task_sizes(joined).max() < GAMES / 6
 
 
+def test_a_repeated_join_shuffles_only_its_lookup(cluster, games, capsys):
+    losers = cluster.range(TEAMS + 1).toDF("l_team_id")
+    with repeated_join(games, ["l_team_id"], ["row_no"]) as games_with:
+        joined = games_with(losers)
+        joined.explain()
+        above_the_games = capsys.readouterr().out.partition("InMemoryTableScan")[0]
+        sizes = task_sizes(joined)
+    assert "Join" in above_the_games and "Exchange" not in above_the_games
+    assert sizes.sum() == GAMES and sizes.max() < GAMES / 8
+
+
 def test_no_task_of_a_running_total_gets_a_whole_hot_season(games):
     sequence = momentum.game_sequence(games)
     sizes = task_sizes(momentum.momentum(sequence))
