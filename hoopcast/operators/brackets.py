@@ -1,23 +1,31 @@
 """Exact chances of advancing through knockout brackets."""
 
-from pyspark.sql import Column, DataFrame
+from itertools import permutations
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.functions.common import or_zero, present, sums
 from hoopcast.functions.probability import margin_win_chance
 from hoopcast.operators.rows import first_per_key, one_row_each, union_all
-from hoopcast.operators.skew import Lookup
+from hoopcast.operators.skew import Lookup, tiled_join
+from hoopcast.operators.tournaments import TEAMS_PER_BLOCK
 from hoopcast.schemas import TEAM_SEASON, TOURNAMENT
 from hoopcast.sources.storage import materialize
 
 SLOT = [*TOURNAMENT, "slot"]
 SOURCE = [*TOURNAMENT, "source"]
-CONTENDER = ["side", "team_id", "strength"]
+# A team that may fill one side of a slot, its mean scoring margin, and its chance of getting there.
+CONTENDER = ["team_id", "strength", "chance"]
 SIDES = ("strong", "weak")
-WINNER = "winner"
 
 
-def advancement(slots: DataFrame, seeds: DataFrame, team_seasons: DataFrame) -> DataFrame:
+def advancement(
+    slots: DataFrame,
+    seeds: DataFrame,
+    team_seasons: DataFrame,
+    teams_per_block: int = TEAMS_PER_BLOCK,
+) -> DataFrame:
     """Each team's `win_prob` for every slot that it can reach.
 
     All tournaments are played together, one level per step. A slot is played once both its sides
@@ -25,15 +33,21 @@ def advancement(slots: DataFrame, seeds: DataFrame, team_seasons: DataFrame) ->
     """
     feeds = materialize(_feeds(slots))
     waiting = _seeded_contenders(feeds, seeds, team_seasons)
+    smaller_side = F.least(*(F.count_if(F.col("side") == side) for side in SIDES))
+    blocks = F.ceil(smaller_side / teams_per_block).alias("blocks")
+    both_sides_known = F.col("blocks") > 0
+
     levels = []
     while True:
-        played = materialize(_play_ready_slots(waiting))
-        winners = played.where(F.col("side") == WINNER)
-        levels.append(winners)
-        if winners.isEmpty():
-            return union_all(levels).select(*SLOT, "team_id", F.col("chance").alias("win_prob"))
-        advancing = winners.drop("side").withColumnRenamed("slot", "source").join(feeds, SOURCE)
-        waiting = played.where(F.col("side") != WINNER).unionByName(advancing.drop("source"))
+        sized = materialize(waiting.join(waiting.groupBy(SLOT).agg(blocks), SLOT))
+        ready = sized.where(both_sides_known)
+        levels.append(ready)
+        if ready.isEmpty():
+            winners = _winners(union_all(levels))
+            return winners.select(*SLOT, "team_id", F.col("chance").alias("win_prob"))
+        advancing = _winners(ready).withColumnRenamed("slot", "source").join(feeds, SOURCE)
+        still_waiting = sized.where(~both_sides_known).drop("blocks")
+        waiting = still_waiting.unionByName(advancing.drop("source"))
 
 
 def _feeds(slots: DataFrame) -> DataFrame:
@@ -53,24 +67,23 @@ def _seeded_contenders(feeds: DataFrame, seeds: DataFrame, team_seasons: DataFra
     slot_names = feeds.select(*TOURNAMENT, F.col("slot").alias("source"))
     seeded = feeds.join(slot_names, SOURCE, "left_anti").join(holders, SOURCE)
     start = {"strength": or_zero("point_diff"), "chance": F.lit(1.0)}
-    return materialize(seeded.withColumns(start).select(*SLOT, *CONTENDER, "chance"))
+    return materialize(seeded.withColumns(start).select(*SLOT, "side", *CONTENDER))
 
 
-def _play_ready_slots(waiting: DataFrame) -> DataFrame:
-    """Replace the contenders of slots with both sides by possible winners, and keep the others."""
-    contender = F.struct(*CONTENDER, "chance")
+def _winners(contenders: DataFrame) -> DataFrame:
+    """Each contender of a slot with its chance of arriving, meeting some rival and winning."""
+    as_one = F.struct(*CONTENDER)
     strong, weak = (
-        waiting.where(F.col("side") == side).select(*SLOT, contender.alias(side)) for side in SIDES
+        contenders.where(F.col("side") == side).select(*SLOT, "blocks", as_one.alias(side))
+        for side in SIDES
     )
-
-    def after_meeting(team: Column, rival: Column) -> Column:
+    outcomes = []
+    for team, rival in permutations(map(F.col, SIDES)):
         wins = margin_win_chance(team["strength"] - rival["strength"])
-        as_winner = team.withField("side", F.lit(WINNER))
-        as_winner = as_winner.withField("chance", team["chance"] * rival["chance"] * wins)
-        return F.when(rival.isNotNull(), as_winner).otherwise(team)
-
-    both = F.array(
-        after_meeting(F.col("strong"), F.col("weak")), after_meeting(F.col("weak"), F.col("strong"))
+        outcomes.append(team.withField("chance", team["chance"] * rival["chance"] * wins))
+    return (
+        tiled_join(strong, weak, SLOT)
+        .select(*SLOT, F.inline(F.array(*outcomes)))
+        .groupBy(*SLOT, "team_id", "strength")
+        .agg(*sums("chance"))
     )
-    outcomes = strong.join(weak, SLOT, "full").select(*SLOT, F.inline(both))
-    return outcomes.where(present("team_id")).groupBy(*SLOT, *CONTENDER).agg(*sums("chance"))

@@ -119,6 +119,24 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: list[str]) -> Dat
     return joined.drop(of_left.name, of_right.name)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair all rows of a key on one side with all on the other, where the pairs are what is wanted.
+
+    Both sides carry their key's number of `blocks`, into which its rows are dealt. The join is on
+    a pair of blocks, so even a huge key has no large join group.
+    """
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), "blocks"))
+        return dealt.withColumn(other, every_block).drop("blocks")
+
+    tile = ["left_block", "right_block"]
+    # A broadcast would leave all pairs to the few tasks that read the other side.
+    left, right = tiled(left, *tile), tiled(right, *reversed(tile)).hint("merge")
+    return left.join(right, keys + tile).drop(*tile)
+
+
 @contextmanager
 def repeated_join(
     facts: DataFrame, keys: list[str], spread_by: Sequence[str]

@@ -15,5 +15,6 @@ SELECT m.league, m.season, conf_abbrev, count(DISTINCT m.team_id) AS member_coun
     avg(scored - allowed) AS avg_margin
 FROM members m
 LEFT JOIN games g
-    ON g.league = m.league AND g.season = m.season AND g.team_id = m.team_id AND other <> conf_abbrev
+    ON g.league = m.league AND g.season = m.season AND g.team_id = m.team_id
+    AND other <> conf_abbrev
 GROUP BY ALL

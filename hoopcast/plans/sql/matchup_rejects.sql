@@ -12,5 +12,7 @@ SELECT id, stage,
         WHEN a.team_id IS NULL THEN 'no_stats_team1'
         ELSE 'no_stats_team2' END AS reason
 FROM missing m
-LEFT JOIN build_team_seasons a ON a.league = m.league AND a.season = m.season AND a.team_id = team1_id
-LEFT JOIN build_team_seasons b ON b.league = m.league AND b.season = m.season AND b.team_id = team2_id
+LEFT JOIN build_team_seasons a
+    ON a.league = m.league AND a.season = m.season AND a.team_id = team1_id
+LEFT JOIN build_team_seasons b
+    ON b.league = m.league AND b.season = m.season AND b.team_id = team2_id

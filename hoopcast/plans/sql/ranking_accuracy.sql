@@ -1,6 +1,7 @@
 -- uses: daily_ranks, all_results
 WITH asked AS (
-    SELECT * FROM all_results JOIN (SELECT DISTINCT season, system_name FROM daily_ranks) USING (season)
+    SELECT * FROM all_results
+    JOIN (SELECT DISTINCT season, system_name FROM daily_ranks) USING (season)
     WHERE league = 'M' AND day_num IS NOT NULL
 )
 SELECT g.season, g.system_name, count(*) AS called_games,

@@ -1,12 +1,14 @@
 -- uses: all_results
 WITH results AS (
     SELECT phase || '_results' AS table_name, count(row_no) AS checked_rows,
-        count(row_no) FILTER (list_count([season, day_num, w_team_id, l_team_id, w_score, l_score]) < 6)
+        count(row_no) FILTER (
+            list_count([season, day_num, w_team_id, l_team_id, w_score, l_score]) < 6)
             AS missing_value,
         count(*) FILTER (w_team_id = l_team_id) AS same_team,
         count(*) FILTER (w_score <= l_score) AS score_order,
         count(row_no) FILTER (coalesce(w_loc, '') NOT IN ('H', 'A', 'N')) AS bad_location,
-        count(*) FILTER (w_team_id IS DISTINCT FROM w.team_id OR l_team_id IS DISTINCT FROM l.team_id)
+        count(*) FILTER (w_team_id IS DISTINCT FROM w.team_id
+            OR l_team_id IS DISTINCT FROM l.team_id)
             AS unknown_team,
         count(game) - count(DISTINCT game) AS repeated_key
     FROM (
@@ -33,4 +35,5 @@ FROM results UNPIVOT (bad_rows FOR check_name IN
     (missing_value, same_team, score_order, bad_location, unknown_team, repeated_key))
 UNION ALL
 SELECT table_name, check_name, checked_rows, bad_rows
-FROM seeds UNPIVOT (bad_rows FOR check_name IN (missing_value, bad_code, unknown_team, repeated_key))
+FROM seeds
+UNPIVOT (bad_rows FOR check_name IN (missing_value, bad_code, unknown_team, repeated_key))

@@ -9,7 +9,10 @@ import pandas as pd
 import pytest
 
 from hoopcast.jobs import JOBS
+from hoopcast.operators import brackets
+from hoopcast.plans import inputs
 from hoopcast.schemas import TEAM_IDS
+from hoopcast.sources.tables import Tables
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, by_sql, game, started, write_tables
 
@@ -142,12 +145,22 @@ def bracket_advancement(tables, margins):
     return pd.DataFrame(lines, columns=[*KEY[:2], "tourney_id", "slot", "team_id", "win_prob"])
 
 
-@pytest.mark.parametrize("session", ["spark", "strained_spark"])
-def test_brackets_equal_a_recursion_over_their_slots(request, session, awkward_dir):
+@pytest.fixture(scope="module")
+def by_recursion(awkward_dir):
     team_seasons = by_sql(awkward_dir, "build_team_seasons").to_pylist()
     margins = {tuple(row[name] for name in KEY): row["point_diff"] for row in team_seasons}
     expected = bracket_advancement(awkward_tables(), margins)
     assert set(expected.slot) == {"X16", "R1", "R2", "Final", "Rematch", "Mirror"}
+    return expected
+
 
+@pytest.mark.parametrize("session", ["spark", "strained_spark"])
+def test_brackets_equal_a_recursion_over_their_slots(request, session, awkward_dir, by_recursion):
     actual = JOBS["bracket_advancement"](request.getfixturevalue(session), awkward_dir)
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, by_recursion)
+
+
+def test_slots_of_many_blocks_give_the_same_chances(spark, awkward_dir, by_recursion):
+    tables = Tables(spark, awkward_dir)
+    given = tables["tourney_slots"], tables["tourney_seeds"], inputs.team_seasons(tables)
+    assert_same_rows(brackets.advancement(*given, teams_per_block=1), by_recursion)
