@@ -49,7 +49,7 @@ class Lookup:
     which each hot key's rows are dealt over several salts, and its lookup rows copied to each.
 
     In the joins, `spread_by` names columns of `facts` that vary within a key, and `how` is `inner`,
-    `left` or `left_semi`.
+    `left`, `left_semi` or `left_anti`.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -67,7 +67,7 @@ class Lookup:
         """Add the lookup's other columns to the matching rows of `facts`."""
         if self.small:
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, hot_keys(facts, self.keys), spread_by, how)
+        return balanced_join(facts, self.rows, self.keys, spread_by, how)
 
     def join_teams(
         self, facts: DataFrame, *team_columns: str, spread_by: Sequence[str], how: str = "inner"
@@ -106,6 +106,17 @@ def salted_join(
     return joined.drop(salt.name)
 
 
+def balanced_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """A `salted_join` that first reads the facts to find their hot keys."""
+    return salted_join(facts, lookup, keys, hot_keys(facts, keys), spread_by, how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner equi-join in which either side, or both, may have hot keys.
 

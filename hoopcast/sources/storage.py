@@ -63,6 +63,10 @@ class Folder:
         """Add a new document such that readers see either all of it or nothing."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self.write_json(draft, document)
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its final name, which must not be taken."""
         file_system, source = (self / draft)._locate()
         _, target = (self / name)._locate()
         if file_system.exists(target) or not file_system.rename(source, target):
