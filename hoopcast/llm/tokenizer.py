@@ -1,8 +1,9 @@
 """Public tokenizers inside tasks, and cutting texts where that can't change their tokens.
 
 A safe boundary lies before a lone space, one with neither white space nor the end of the text on
-either side. Tokenizers that split at spaces encode both sides of it independently. Each tokenizer
-is checked for this when it is read, and one that fails the check gets its texts whole.
+either side. Tokenizers that split at spaces encode both sides of it independently. Some also do so
+around a lone line break, and between a letter and a comma or full stop. Each tokenizer is checked
+for this when it is read, and one that fails all checks gets its texts whole.
 """
 
 import os
@@ -10,7 +11,7 @@ import re
 from array import array
 from dataclasses import dataclass, replace
 from enum import Enum
-from itertools import chain
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -23,20 +24,25 @@ from hoopcast.llm.blocks import as_binaries, bytes_of, first_of_equals, split_by
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 BATCH_BYTES = 1 << 17
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 64
+JOINED_BYTES = 1 << 12
+REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 64
+SPACE, LINE_BREAK, COMMA, FULL_STOP = b" \n,."
 
-PROBE = " It's 12 345 words, (in all)!\n\n Two  spaces,\ttabs   and é ß 東 京 . 'll end "
-# A vocabulary entry that reaches over a space, in any of the usual spellings of a space.
-SPANS_A_SPACE = re.compile("[!-~][ Ġ▁]")
+PROBE = " It's 12 345 words, (in all)!\n\n Two  spaces,\ttabs.\nA\n'll x.'s y...,   and é ß 東 京 . 'll end "
+# How vocabularies spell a space and a line break, and entries that reach over a boundary.
+SPACES, LINE_BREAKS = " Ġ▁", "\nĊ"
+SPANS_A_SPACE = re.compile(f"[!-~][{SPACES}]")
+SPANS_PUNCTUATION = re.compile(f"[a-z][,.]|[!-~][{LINE_BREAKS}]|[{LINE_BREAKS}][!-~]")
 
 
 class Cutting(Enum):
-    """What becomes of the space at a safe boundary."""
+    """Where a tokenizer's texts can be cut, from the finest way to none."""
 
-    KEEP_SPACE = "it starts the next piece"
-    DROP_SPACE = "the tokenizer puts one before every piece by itself"
-    NEVER = "texts can't be cut"
+    PUNCTUATION = "before spaces, around line breaks, and before commas and full stops"
+    KEEP_SPACE = "before spaces"
+    DROP_SPACE = "at spaces, which the tokenizer puts before every piece by itself"
+    NEVER = "nowhere"
 
 
 @dataclass(frozen=True)
@@ -55,11 +61,13 @@ class TokenizerFile:
             raise ValueError(f"{path.name} is not a {' or '.join(LIBRARIES)} tokenizer file")
         whole = cls(path.suffix, path.read_bytes())
         library = whole.load()
-        if any(map(SPANS_A_SPACE.search, library.vocabulary())):
+        vocabulary = library.vocabulary()
+        if any(map(SPANS_A_SPACE.search, vocabulary)):
             return whole
+        finest = [] if any(map(SPANS_PUNCTUATION.search, vocabulary)) else [Cutting.PUNCTUATION]
 
         probe = PROBE + "".join(f"a {special} b{special} " for special in library.specials())
-        for cutting in (Cutting.KEEP_SPACE, Cutting.DROP_SPACE):
+        for cutting in (*finest, Cutting.KEEP_SPACE, Cutting.DROP_SPACE):
             pieces, _ = replace(whole, cutting=cutting).cut(pa.array([probe]))
             if [list(chain(*library.ids(pieces.to_pylist())))] == library.ids([probe]):
                 return replace(whole, cutting=cutting)
@@ -74,7 +82,7 @@ class TokenizerFile:
         Gives the pieces, and the bounds of those of each text.
         """
         data, bounds = bytes_of(texts.fill_null(""))
-        cuts = bounds[:0] if self.cutting is Cutting.NEVER else _safe_boundaries(data, bounds)
+        cuts = _safe_boundaries(data, bounds, self.cutting)
         if piece_bytes > 1:
             start = bounds[np.searchsorted(bounds, cuts, "right") - 1]
             due = cuts - (cuts - start) % piece_bytes
@@ -90,20 +98,29 @@ class TokenizerFile:
         return pieces, piece_bounds
 
 
-def _safe_boundaries(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    before = np.concatenate([np.zeros(3, np.uint8), data])
-    lone = (data == 0x20) & (before[2:-1] > 0x20) & (np.roll(data, -1) > 0x20)
+def _safe_boundaries(data: np.ndarray, bounds: np.ndarray, cutting: Cutting) -> np.ndarray:
+    if cutting is Cutting.NEVER:
+        return bounds[:0]
+    padded = np.concatenate([np.zeros(3, np.uint8), data])
+    previous, filled = padded[2:-1], np.diff(bounds) > 0
+    lone = (previous > SPACE) & (np.roll(data, -1) > SPACE)
     # All white space beyond ASCII begins with C2 if it has two bytes, and with E1 to E3 if three.
-    lone &= (before[1:-2] != 0xC2) & ((before[:-3] < 0xE1) | (before[:-3] > 0xE3))
-    filled = np.diff(bounds) > 0
+    lone &= (padded[1:-2] != 0xC2) & ((padded[:-3] < 0xE1) | (padded[:-3] > 0xE3))
     lone[bounds[:-1][filled]] = lone[bounds[1:][filled] - 1] = False
-    return np.flatnonzero(lone)
+
+    safe = lone & (data == SPACE)
+    if cutting is Cutting.PUNCTUATION:
+        breaks = lone & (data == LINE_BREAK) & (np.roll(data, -1) < 0x80)
+        after_letter = (previous >= ord("a")) & (previous <= ord("z"))
+        safe |= breaks | np.roll(breaks, 1) | after_letter & ((data == COMMA) | (data == FULL_STOP))
+        safe[bounds[:-1][filled]] = False
+    return np.flatnonzero(safe)
 
 
 def balanced_batches(pieces: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[list[str]]:
     """The pieces as lists of about equal size in bytes, which bounds a tokenizer's memory."""
-    strings = pieces.to_numpy(zero_copy_only=False)
-    return [strings[rows].tolist() for rows in split_by_bytes(pieces, batch_bytes)]
+    strings = _as_list(pieces)
+    return [strings[rows] for rows in split_by_bytes(pieces, batch_bytes)]
 
 
 class WordwiseEncoder:
@@ -112,28 +129,50 @@ class WordwiseEncoder:
     def __init__(self, tokenizer: TokenizerFile):
         self._tokenizer, self._library = tokenizer, tokenizer.load()
         self._known: dict[str, bytes] = {}
+        vocabulary = self._library.vocabulary()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens_word[[vocabulary[token] for token in vocabulary if token[0] in SPACES]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's."""
         pieces, piece_bounds = self._tokenizer.cut(texts)
         coded = pieces.dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        data, bounds = bytes_of(self._ids_of(words).take(coded.indices))
+        data, bounds = bytes_of(self._ids_of(_as_list(coded.dictionary)).take(coded.indices))
         return data.view(np.uint32), bounds[piece_bounds] // 4
 
     def _ids_of(self, words: list[str]) -> pa.Array:
         known = self._known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = [word for word in words if word not in known]
-        for batch in balanced_batches(pa.array(new, pa.large_string())):
-            known.update(zip(batch, (array("I", ids).tobytes() for ids in self._library.ids(batch))))
-        ids = pa.array([known[word] for word in words], pa.large_binary())
-        for word in new:
-            if len(word) > LONGEST_REMEMBERED_WORD:
-                del known[word]
+        new = pa.array(list(filterfalse(known.__contains__, words)), pa.large_string())
+        plain = pc.match_substring_regex(new, r"\A \p{L}+\z")
+        for batch in balanced_batches(new.filter(plain), JOINED_BYTES):
+            known.update(zip(batch, self._encode_joined(batch) or self._encode_each(batch)))
+        for batch in balanced_batches(new.filter(pc.invert(plain))):
+            known.update(zip(batch, self._encode_each(batch)))
+
+        ids = pa.array(list(map(known.get, words)), pa.large_binary())
+        for word in _as_list(new.filter(pc.greater(pc.binary_length(new), LONGEST_REMEMBERED))):
+            del known[word]
         return ids
 
+    def _encode_each(self, words: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self._library.ids(words)]
+
+    def _encode_joined(self, words: list[str]) -> list[bytes] | None:
+        """Encode plain words as one text, which is twice as fast, if its ids can be told apart."""
+        if self._tokenizer.cutting not in (Cutting.PUNCTUATION, Cutting.KEEP_SPACE):
+            return None
+        ids = np.array(self._library.ids(["".join(words)])[0], np.uint32)
+        starts = np.flatnonzero(self._opens_word[ids])
+        if len(starts) != len(words):
+            return None
+        return _as_list(as_binaries(ids, ids.itemsize * np.append(starts, len(ids))))
+
+
+def _as_list(values: pa.Array) -> list:
+    return values.to_numpy(zero_copy_only=False).tolist()
+
 
 class _Tokenizers:
     def __init__(self, content: bytes):
@@ -143,25 +182,28 @@ class _Tokenizers:
         self._model.no_truncation()
         self._model.no_padding()
 
-    def vocabulary(self) -> list[str]:
-        return list(self._model.get_vocab())
+    def vocabulary(self) -> dict[str, int]:
+        return self._model.get_vocab()
 
     def specials(self) -> list[str]:
         return [token.content for token in self._model.get_added_tokens_decoder().values()]
 
     def ids(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._model.encode_batch_fast(texts, add_special_tokens=False)]
+        return [encoding.ids for encoding in self._encode(texts)]
 
     def lengths(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._model.encode_batch_fast(texts, add_special_tokens=False)))
+        return list(map(len, self._encode(texts)))
+
+    def _encode(self, texts: list[str]) -> list[tokenizers.Encoding]:
+        return self._model.encode_batch_fast(texts, add_special_tokens=False)
 
 
 class _SentencePiece:
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
 
-    def vocabulary(self) -> list[str]:
-        return self._model.id_to_piece(list(range(len(self._model))))
+    def vocabulary(self) -> dict[str, int]:
+        return {self._model.id_to_piece(number): number for number in range(len(self._model))}
 
     def specials(self) -> list[str]:
         return []

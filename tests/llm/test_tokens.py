@@ -20,7 +20,7 @@ from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, stored, with
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 TEXTS = [*ODD_TEXTS, "a <|endoftext|> b<|endoftext|>", " ".join(prose(1, 20_000))]
-PARTS = [*"    \n\t\x85  　\x1c'sé́1.▁東🏀", "the", "'ll", "<|endoftext|>", "<s>"]
+PARTS = [*"    \n\t\x85  　\x1c'sé́1.,▁東🏀", "the", " Word", ".\n", "'ll", "<|endoftext|>", "<s>"]
 
 
 @cache
