@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 10_000
 CELLS_PER_SHARD = 4096
+SHARDS_PER_BATCH = 32
 
 
 def split_by_bytes(
@@ -32,12 +33,15 @@ def text_blocks(batches: Iterator[pa.RecordBatch], **limits: int) -> Iterator[pa
     for batch in batches:
         for rows in split_by_bytes(batch["text"], **limits):
             yield batch[rows]
+        # Workers outlive their tasks, and Arrow would keep the memory of the largest one.
+        pa.default_memory_pool().release_unused()
 
 
 def over_texts(compute: Callable[[pa.Array], dict], fields: str, **limits: int) -> Column:
     """A struct of `fields` for each row's `text`, from a function of a block of texts."""
 
     def run(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         results = (compute(texts[rows]) for rows in split_by_bytes(texts, **limits))
         return pa.concat_arrays([pa.record_batch(result).to_struct_array() for result in results])
 
@@ -57,16 +61,17 @@ def merge_over_tasks(
     They are merged shard by shard in a shuffle, so only the one final array is collected.
     """
 
-    def as_batch(shards: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = pa.array([shard.tobytes() for shard in shards.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(shards), pa.int64()), "cells": cells})
+    def as_batches(shards: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        starts = [start for start, shard in shards.items() if shard.any()]
+        for first in range(0, len(starts), SHARDS_PER_BATCH):
+            some = starts[first : first + SHARDS_PER_BATCH]
+            yield pa.record_batch({"start": some, "cells": [shards[at].tobytes() for at in some]})
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(shape, dtype)
         tally(batches, own)
         starts = range(0, own.size, CELLS_PER_SHARD)
-        shards = ((start, own.ravel()[start : start + CELLS_PER_SHARD]) for start in starts)
-        yield as_batch({start: shard for start, shard in shards if shard.any()})
+        yield from as_batches({at: own.ravel()[at : at + CELLS_PER_SHARD] for at in starts})
 
     def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = {}
@@ -74,7 +79,7 @@ def merge_over_tasks(
             for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
                 shard = np.frombuffer(cells.as_py(), dtype)
                 shards[start] = merge(shards[start], shard) if start in shards else shard
-        yield as_batch(shards)
+        yield from as_batches(shards)
 
     schema = "start long, cells binary"
     shards = rows.mapInArrow(of_task, schema).repartition("start").mapInArrow(of_shards, schema)

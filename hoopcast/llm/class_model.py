@@ -33,7 +33,9 @@ from hoopcast.sources.storage import materialize
 END = ""
 ENDING_CHARS = 3
 # The larger a block, the fewer times a word is looked up.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
+# The word counts of this much text are added up before they leave Python.
+COUNTED_BYTES = 1 << 23
 SUMS = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
 
 
@@ -193,7 +195,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_blocks(batches, max_bytes=COUNTED_BYTES):
         found = (_tokens(block["text"]) for block in text_blocks([batch], max_bytes=BLOCK_BYTES))
         counts = [pa.table({"word": words, "n": np.bincount(codes)}) for words, codes, _ in found]
         merged = pa.concat_tables(counts).group_by("word", use_threads=False)
