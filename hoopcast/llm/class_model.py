@@ -97,7 +97,8 @@ class ClassModel:
         common = self.vocabulary.where(is_common).toArrow()
         sum_up = partial(_sums, self.classes, common, self.smoothing)
         rows = docs.select("doc_id", over_texts(sum_up, SUMS, max_bytes=BLOCK_BYTES).alias("sums"))
-        rows = materialize(rows.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("row")))
+        rows = rows.select("doc_id", "sums.*")
+        rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
         # So far the rare words count as unseen. Those in the vocabulary make up the difference.
         words = rows.select("row", F.explode("rare").alias("word"))

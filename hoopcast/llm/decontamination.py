@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.llm.blocks import as_lists, merge_over_tasks, over_texts, owners
@@ -156,7 +156,7 @@ class Decontaminator:
         return leaks.groupBy("excerpt").agg(F.count("*").alias("n_items"), best)
 
 
-def _row_key():
+def _row_key() -> Column:
     """Tells rows with different texts apart even where their ids are null or equal."""
     text_hash = F.xxhash64(F.col("text").cast("string")).alias("text_hash")
     return F.struct("doc_id", text_hash).alias("row")

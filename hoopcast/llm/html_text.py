@@ -25,8 +25,8 @@ SURROUNDING_ROLES = frozenset(
 )
 SURROUNDING_WORDS = frozenset(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sidebar social sponsor sponsored subscribe""".split()
+    cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
+    promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -98,7 +98,7 @@ class Densities:
         """For every element, whether its own text belongs to the main text."""
         best = self._best_of_subtrees()
         declared = self._declared("article") or self._declared("main")
-        core = max((best[number] for number in declared or [0]), key=self.density_sum.__getitem__)
+        core = self._densest([best[number] for number in declared or [0]])
         path = [core]
         while path[-1]:
             path.append(self.elements[path[-1]].parent)
@@ -129,9 +129,12 @@ class Densities:
         best = list(range(len(self.elements)))
         for number in range(len(best) - 1, 0, -1):
             parent = self.elements[number].parent
-            best[parent] = max(sorted([best[parent], best[number]]), key=self.density_sum.__getitem__)
+            best[parent] = self._densest([best[parent], best[number]])
         return best
 
+    def _densest(self, numbers: list[int]) -> int:
+        return max(sorted(numbers), key=self.density_sum.__getitem__)
+
     def _declared(self, kind: str) -> list[int]:
         return [
             number
@@ -141,10 +144,10 @@ class Densities:
 
     def _with_rivals(self, core: int, best: list[int], threshold: float) -> set[int]:
         """The best subtree of every element that is reached from the body over dense ones."""
-        reached, roots = [True], {core}
+        reached, roots, least_sum = [True], {core}, RIVAL_SHARE * self.density_sum[core]
         for number, element in enumerate(self.elements[1:], start=1):
             reached.append(reached[element.parent] and self.density[number] >= threshold)
-            if reached[-1] and self.density_sum[best[number]] >= RIVAL_SHARE * self.density_sum[core]:
+            if reached[-1] and self.density_sum[best[number]] >= least_sum:
                 roots.add(best[number])
         return roots
 
@@ -173,7 +176,8 @@ def _surroundings(elements: list[dom.Element], texts: list[dom.Text]) -> list[bo
     chars = [0] * len(elements)
     for text in texts:
         chars[text.element] += len(text.characters.strip())
-    has_main, has_headline = ([element.tag == tag for element in elements] for tag in ("main", "h1"))
+    has_main = [element.tag == "main" for element in elements]
+    has_headline = [element.tag == "h1" for element in elements]
     for number in range(len(elements) - 1, 0, -1):
         parent = elements[number].parent
         chars[parent] += chars[number]

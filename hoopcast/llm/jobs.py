@@ -24,7 +24,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, held_out = _documents(spark, data_dir), _held_out(one_in=4)
     found = fit_language_model(docs.where(~held_out)).prediction()
-    return docs.select("doc_id", held_out, found.alias("found")).select("*", "found.*").drop("found")
+    predicted = docs.select("doc_id", held_out, found.alias("found"))
+    return predicted.select("doc_id", "held_out", "found.*")
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def count_tokens(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None
 ) -> DataFrame:
     """Count every document's bytes and tokens, and flag those with more than 512 tokens."""
-    return token_counts.count_tokens(_documents(spark, data_dir), TokenizerFile.read(tokenizer_path))
+    tokenizer = TokenizerFile.read(tokenizer_path)
+    return token_counts.count_tokens(_documents(spark, data_dir), tokenizer)
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

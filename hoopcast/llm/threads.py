@@ -29,7 +29,7 @@ PASSAGES = "array<struct<depth int, digest long, chars int>>"
 
 
 def thread_conversations(messages: DataFrame, turns_per_block: int = 2048) -> DataFrame:
-    """Each row (`conv_id`, `turn`, `role`, `text`) with its quotes removed and its place in a thread.
+    """Each row (`conv_id`, `turn`, `role`, `text`) without its quotes, and its place in a thread.
 
     `thread_id` is the thread's first turn and `position` counts from 0. `reply_to` is the turn that
     it answers, `quoted_turns` are all that it quotes, and `quote_depth` is its deepest level.

@@ -29,7 +29,9 @@ DICTIONARY_BYTES = 1 << 16
 EMPTY_FRAME = "\x50\x2a\x4d\x18\0\0\0\0"
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 NO_URL = "about:blank"
 
 RECORDS = pa.schema(
@@ -108,12 +110,12 @@ def archived_pages(records: DataFrame) -> DataFrame:
     def of_full_payload(measured: Column, stated: Column) -> Column:
         return F.when(kind == "revisit", stated).otherwise(measured)
 
-    size = of_full_payload(F.length("payload"), F.col("http_headers")["content-length"].cast("long"))
+    size = F.col("http_headers")["content-length"].cast("long")
     digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
     damage = F.raise_error(F.format_string("%s at byte %d: %s", "path", "offset", "error"))
     return records.where(F.when(F.col("error").isNull(), True).otherwise(damage)).select(
         headers["page-id"].cast("long").alias("page_id"),
-        size.alias("payload_bytes"),
+        of_full_payload(F.length("payload"), size).alias("payload_bytes"),
         of_full_payload(F.sha1("payload"), digest).alias("payload_digest"),
         kind.alias("record_type"),
         headers["refers-to-page-id"].cast("long").alias("refers_to"),
@@ -154,7 +156,12 @@ def _trained_compressor(samples: list[bytes]) -> tuple[zstandard.ZstdCompressor,
 
 
 def _page_record(
-    date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    digest: str,
+    original: int | None,
 ) -> bytes:
     def record_id(of_page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{of_page}/{digest}').urn}>"

@@ -37,7 +37,7 @@ def test_after_exchanging_no_single_move_makes_the_text_likelier():
         return (pairs[pairs > 0] * np.log(pairs[pairs > 0] / totals[pairs > 0])).sum()
 
     found = exchange_classes(bigrams, classes=3, max_sweeps=50)
-    moves = (np.where(np.arange(12) == unit, to, found) for unit in range(1, 12) for to in (1, 2, 3))
+    moves = (np.where(one_unit, to, found) for one_unit in np.eye(12)[1:] for to in (1, 2, 3))
     assert max(map(likelihood, moves)) == pytest.approx(likelihood(found))
 
 
@@ -53,7 +53,7 @@ def test_words_that_play_the_same_part_share_a_class(spark):
 
 
 @pytest.mark.parametrize("shipped_words", [0, 5, 1000])
-def test_scores_follow_from_the_classes_however_many_words_are_joined(strained_spark, shipped_words):
+def test_scores_follow_from_the_classes_whatever_is_joined(strained_spark, shipped_words):
     training = [*map(sentences, range(20)), *ODD_TEXTS]
     docs = with_clashing_columns(documents(strained_spark, training))
     model = fit_class_model(docs, 4, frequent_words=8, endings=3, shipped_words=shipped_words)
@@ -71,7 +71,8 @@ def test_scores_follow_from_the_classes_however_many_words_are_joined(strained_s
 
     def chance(before, word):
         one, other = class_of[before], class_of[word]
-        weight, overall = np.count_nonzero(pairs[one]) or 1, (totals[other] + 1) / (totals.sum() + 5)
+        weight = np.count_nonzero(pairs[one]) or 1
+        overall = (totals[other] + 1) / (totals.sum() + 5)
         transition = (pairs[one, other] + weight * overall) / (totals[one] + weight)
         return transition * (counts[word] + 1) / (totals[other] + sizes[other] + 1)
 

@@ -23,7 +23,7 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tmp_path):
     clean += [(60, text(60, 30_000), None, None), (None, text(61), "en", "web")]
     dropped = {
         "language_id": [(70, None, None, None), (71, "", "en", "web"), (72, "1 2 " * 50, "en", "")],
-        "quality_rules": [(73, text(73, 5), "en", "web"), (74, text(74).replace(" ", "# "), "", "")],
+        "quality_rules": [(73, text(73, 5), "en", ""), (74, text(74).replace(" ", "# "), "", "")],
         "near_duplicates": [clean[0], (75, text(1), "en", "web"), (76, text(2, 118), "en", "web")],
         "decontamination": [(77, f"{text(77)}\n{ITEM}", "en", "web")],
     }

@@ -13,13 +13,14 @@ from hoopcast.llm.html_text import Densities, extract_main_text, main_text
 from hoopcast.sources.tables import small_table
 from tests.llm.texts import prose, stored, with_clashing_columns
 
+MARKUP = [" ", *"< > </ <![ <!-- &# p li h1 main article <a href= x ' =".split()]
 PAGES = "page_id long, url string, html string"
 ONE, TWO, THREE, FOUR = (" ".join(prose(seed, 50)) for seed in range(4))
 LINKS = "<ul>" + "".join(f"<li><a href=/{word}>{word} news</a>" for word in prose(9, 40)) + "</ul>"
 
 
 def test_density_and_its_sum_follow_the_formula():
-    elements, texts = dom.parse("<div><p>aaaaaaaa<a href=x>bb</a></p><p>cccccc</p></div><p>dddd</p>")
+    elements, texts = dom.parse("<div><p>aaaaaaaa<a href=x>bb</a></p><p>cccccc</div><p>dddd")
     page = Densities(elements, texts, [False] * len(elements))
     base = math.log(16 / 14 * 2 + 2 / 20 * 16 + math.e)
     assert page.density[1] == pytest.approx(16 / 3 * math.log(16 / 2 * 3 / 1, base))
@@ -54,20 +55,21 @@ def test_declared_surroundings_go_however_long_they_are():
     ("page", "text"),
     [
         ("just text", "just text"),
-        ("<article><p> a\n\t<b>b</b>c<br>d <p>&lt;e&gt;&nbsp;&amp;amp; &#x1F3C0;", "a bc d\n\n<e> &amp; 🏀"),
-        ("<main>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table></i>", "a\n\nb\n\nc\n\nd\n\ne\n\nf"),
+        ("<article><p> a\n\t<b>b</b>c<br>d <p>e", "a bc d\n\ne"),
+        ("<p>&lt;e&gt;&nbsp;&amp;amp; &#x1F3C0;", "<e> &amp; 🏀"),
+        ("<main>a<ul><li>b<li>c</ul>d<table><tr><td>e<td>f</table></i>", "\n\n".join("abcdef")),
         ("<article>first</article><article>other</article>", "first"),
         ("<nav>menu</nav><script>unclosed", ""),
         ("<![odd]><p>&#" + "9" * 5000 + ";", "�"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_blocks_references_ties_and_broken_markup(page, text):
     assert main_text(page) == text
 
 
-@given(st.lists(st.sampled_from("< > </ <![ <!-- &# p li h1 main article <a href= x ' =".split() + [" "])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert text == "\n\n".join(" ".join(block.split()) for block in text.split("\n\n"))

@@ -66,7 +66,8 @@ def test_the_tree_finds_exactly_the_pairs_whose_own_bound_is_high_enough(count):
     draw = np.random.default_rng(count)
     counts = draw.poisson(6, (count, 8)).astype(np.uint8)
     size = counts.sum(axis=1, dtype=np.int64)
-    points = Points(counts, size, size + draw.integers(-3, 9, count), *draw.integers(0, 4, (3, count)))
+    reach = size + draw.integers(-3, 9, count)
+    points = Points(counts, size, reach, *draw.integers(0, 4, (3, count)))
 
     def survives(one, other):
         bound = int(np.minimum(counts[one], counts[other]).sum())
@@ -79,14 +80,18 @@ def test_the_tree_finds_exactly_the_pairs_whose_own_bound_is_high_enough(count):
             and 100 * bound >= 70 * (size[one] + size[other] - bound)
         )
 
-    found = [sorted(pair) for one, other, _ in candidate_pairs(points, 70) for pair in zip(one, other)]
-    assert sorted(found) == [list(pair) for pair in combinations(range(count), 2) if survives(*pair)]
+    found = [sorted(pair) for *ends, _ in candidate_pairs(points, 70) for pair in zip(*ends)]
+    expected = [list(pair) for pair in combinations(range(count), 2) if survives(*pair)]
+    assert sorted(found) == expected
 
 
 @pytest.mark.parametrize(
-    ("session", "width", "percent", "block_size"), [("spark", 3, 90, 1024), ("strained_spark", 5, 80, 3)]
+    ("session", "width", "percent", "block_size"),
+    [("spark", 3, 90, 1024), ("strained_spark", 5, 80, 3)],
 )
-def test_links_and_classes_equal_comparing_all_pairs(request, texts, session, width, percent, block_size):
+def test_links_and_classes_equal_comparing_all_pairs(
+    request, texts, session, width, percent, block_size
+):
     sets = [shingles(text, width) for text in texts]
     component, links = list(range(len(sets))), set()
     for one, other in combinations(range(len(sets)), 2):
@@ -99,7 +104,8 @@ def test_links_and_classes_equal_comparing_all_pairs(request, texts, session, wi
 
     docs = with_clashing_columns(documents(request.getfixturevalue(session), texts))
     join = JaccardJoin(docs, width, percent, block_size, frequency_cells=1000)
-    assert sorted(join.classes().collect()) == list(zip(range(len(sets)), map(len, sets), component))
+    expected = list(zip(range(len(sets)), map(len, sets), component))
+    assert sorted(join.classes().collect()) == expected
     assert sorted(join.links().collect()) == sorted(links)
 
 
@@ -121,7 +127,8 @@ def test_one_row_of_each_class_stays(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     staying = [(1, text, None, None), (4, other, "en", "web"), (None, text, "en", "web")]
     staying += [(6, None, "en", "web"), (7, None, "en", "web")]
-    going = [staying[0], (2, text.upper(), "en", ""), (3, text + " more", "", ""), (4, "less", "", "")]
+    going = [staying[0], (2, text.upper(), "en", ""), (3, text + " more", "", "")]
+    going += [(4, "a shorter version", "en", "web")]
     docs = with_clashing_columns(small_table(spark, going + staying, DOCUMENTS))
     expected = with_clashing_columns(small_table(spark, staying, DOCUMENTS))
     assert_same_rows(JaccardJoin(docs).keep_one_per_class(), expected)

@@ -85,7 +85,7 @@ def test_filtering_sets_the_language_and_keeps_repeats_and_other_columns(spark,
     rows = small_table(spark, [clear, clear, (1, "?!", "aa", "web")], DOCUMENTS)
     kept = model.keep_identified(with_clashing_columns(rows))
     assert kept.columns == with_clashing_columns(rows).columns
-    assert [(row.text, row.lang, row.score) for row in kept.collect()] == [(clear[1], "cc", "score")] * 2
+    assert kept.select("text", "lang", "score").collect() == [(clear[1], "cc", "score")] * 2
 
 
 @pytest.mark.parametrize("texts", [[], ["123", None]])

@@ -61,7 +61,8 @@ def test_a_long_conversation_is_threaded_across_tasks(strained_spark):
     for turn in range(1, 400):
         parent = draw.choice([turn - 1] * 30 + [0, draw.randrange(turn)])
         rows.append((1, turn, "user", f"> Point {parent}.\nPoint {turn}."))
-        places.append((turn, 0) if parent in answered else (places[parent][0], places[parent][1] + 1))
+        thread, position = places[parent]
+        places.append((turn, 0) if parent in answered else (thread, position + 1))
         answered.add(parent)
     strained_spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     try:

@@ -53,7 +53,7 @@ def ids_of(stored_ids: bytes) -> list[int]:
 def test_cutting_at_every_safe_boundary_changes_no_token(name, texts):
     assert tokenizer(name).cutting is not Cutting.NEVER
     ids, bounds = encoder(name).encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(library(name), texts))
+    assert list(map(list, np.split(ids, bounds[1:-1]))) == list(map(library(name), texts))
 
 
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(tmp_path):
@@ -78,7 +78,7 @@ def test_counts_are_those_of_the_library(spark, name):
     rows = [*enumerate(TEXTS), (None, "twice"), (None, "twice")]
     docs = with_clashing_columns(small_table(spark, rows, "doc_id long, text string"))
     found = token_counts.count_tokens(docs, tokenizer(name), limit=2).collect()
-    counts = [(doc_id, len((text or "").encode()), len(library(name)(text))) for doc_id, text in rows]
+    counts = [(n, len((text or "").encode()), len(library(name)(text))) for n, text in rows]
     assert list(map(tuple, found)) == [(*row, row[2] > 2) for row in counts]
 
 
@@ -91,7 +91,8 @@ def test_sequences_hold_all_tokens_in_order_whatever_the_partitions(spark):
 
     stream = list(chain(*(library()(row[1]) + [7] for row in rows)))
     assert [row.sequence_id for row in sequences] == list(range(len(sequences)))
-    assert ids_of(b"".join(row.token_ids for row in sequences)) == stream + [9] * (-len(stream) % 300)
+    padding = [9] * (-len(stream) % 300)
+    assert ids_of(b"".join(row.token_ids for row in sequences)) == stream + padding
     whole = {row[0]: library()(row[1]) + [7] for row in rows}
     for sequence in sequences:
         for offset, doc_id, start, length in sequence.boundaries:

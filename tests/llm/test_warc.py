@@ -118,6 +118,7 @@ def test_the_job_matches_its_definition_and_writes_standard_frames(spark, medium
     for archive in filter(None, (path.read_bytes() for path in tmp_path.glob("*/*.warc.zst"))):
         assert archive.startswith(DICTIONARY_FRAME_MAGIC)
         dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8:]))
-        stream = zstandard.ZstdDecompressor(dictionary).stream_reader(archive, read_across_frames=True)
+        decompressor = zstandard.ZstdDecompressor(dictionary)
+        stream = decompressor.stream_reader(archive, read_across_frames=True)
         records += stream.read().count(b"WARC/1.1\r\n")
     assert records == len(expected)
