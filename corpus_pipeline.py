@@ -39,7 +39,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
 
-    Of rows with the same id, one stays. Rows without an id or without words are linked with nothing.
+    Of rows with the same id, one stays. Rows without an id or words are linked with nothing.
     """
     return JaccardJoin(docs, width=5, percent=80).keep_one_per_class()
 
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Filter, deduplicate and pack the `documents` table, storing each stage's result as Parquet."""
+    """Filter, deduplicate and pack the `documents` table, storing each stage as Parquet."""
     out, docs = Folder.output(spark, out_dir), Tables(spark, sf_dir).as_stored("documents")
     for name, stage in STAGES:
         docs = (out / name).write_table(stage(spark, docs, sf_dir))
