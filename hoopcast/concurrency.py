@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -15,9 +16,10 @@ MAX_THREADS = 8
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions in threads that keep the caller's job group; results come in order."""
+    """Run the actions in threads that keep the caller's job group and context, in order."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

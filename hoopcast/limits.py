@@ -19,9 +19,3 @@ BROADCAST_ROWS = Limit("spark.hoopcast.broadcastRows", 1_000_000)
 
 # A key with more rows than this is hot: joins and windows split it over several tasks.
 HOT_KEY_ROWS = Limit("spark.hoopcast.hotKeyRows", 50_000)
-
-# The most meetings of one season that a task rates by itself. Larger seasons are rated with joins.
-TASK_MEETINGS = Limit("spark.hoopcast.taskMeetings", 5_000_000)
-
-# The most cells of one tree node that a task finishes. Larger nodes are split by aggregations.
-TASK_CELLS = Limit("spark.hoopcast.taskCells", 1_000_000)

@@ -1,67 +1,19 @@
 """Groups of teams that are linked by chains of games within a season."""
 
-from functools import partial
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.functions.draws import draw
-from hoopcast.functions.ids import ordered_pair
-from hoopcast.operators.games import between_two_teams, both_sides, known_games
-from hoopcast.operators.seasonal import Season, solve_by_season
+from hoopcast.operators.games import between_two_teams, known_games
+from hoopcast.operators.graph import connected_components
 from hoopcast.operators.skew import Lookup
 from hoopcast.schemas import SEASON, TEAM_IDS, TEAM_SEASON
-from hoopcast.sources.storage import materialize
+
+COMPONENT = [*SEASON, "component_id"]
 
 
 def schedule_components(regular: DataFrame) -> DataFrame:
     """Each team season's `component_id`, the smallest team id it reaches, and `component_size`."""
-    return _components(known_games(regular), *TEAM_IDS, level=0)
-
-
-def _components(rows: DataFrame, one_end: str, other_end: str, level: int) -> DataFrame:
-    ends = rows.select(*SEASON, *ordered_pair(one_end, other_end).values())
-    links = between_two_teams(ends.toDF(*SEASON, *TEAM_IDS)).distinct()
-    columns = "component_id bigint, component_size bigint"
-    with_joins = partial(_label_by_contraction, level=level)
-    return solve_by_season(links, columns, _label_with_arrays, with_joins)
-
-
-def _label_by_contraction(links: DataFrame, level: int) -> DataFrame:
-    """Merge every team into a leader, label the smaller graph of leaders, and hand labels back.
-
-    The leader is the team itself or a neighbour, whichever draws the smallest number. That removes
-    a constant share of the teams whatever the graph's shape, so long chains take few levels.
-    """
-
-    def ticket(team: str) -> Column:
-        return F.struct(draw("leader", level, team).alias("number"), F.col(team).alias("team"))
-
-    leader = F.min(F.least(ticket("team_id"), ticket("opponent_id")))["team"]
-    choices = both_sides(links).groupBy(TEAM_SEASON).agg(leader.alias("leader_id"))
-    leaders = Lookup(choices, TEAM_SEASON)
-
-    merged = leaders.join_teams(links, *TEAM_IDS, spread_by=TEAM_IDS)
-    upper = Lookup(_components(merged, "w_leader_id", "l_leader_id", level + 1), TEAM_SEASON)
-
-    # A leader that is left without links stands for a whole component.
-    labelled = upper.join_teams(leaders.rows, "leader_id", spread_by=["team_id"], how="left")
-    label = F.coalesce("leader_component_id", "leader_id")
-    members = materialize(labelled.select(*TEAM_SEASON, label.alias("label")))
-    groups = members.groupBy(*SEASON, "label").agg(
-        F.min("team_id").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return Lookup(groups, [*SEASON, "label"]).join(members, spread_by=["team_id"]).drop("label")
-
-
-def _label_with_arrays(season: Season) -> dict[str, np.ndarray]:
-    """Hang the larger root of every link under the smaller, until no link joins two roots."""
-    team_ids, winner, loser, _ = season
-    root = np.arange(len(team_ids))
-    while (root[winner] != root[loser]).any():
-        ends = root[winner], root[loser]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root[root] != root).any():
-            root = root[root]
-    return {"component_id": team_ids[root], "component_size": np.bincount(root)[root]}
+    links = between_two_teams(known_games(regular)).select(*SEASON, *TEAM_IDS)
+    teams = connected_components(links, SEASON).toDF(*TEAM_SEASON, "component_id")
+    sizes = Lookup(teams.groupBy(COMPONENT).agg(F.count("*").alias("component_size")), COMPONENT)
+    return sizes.join(teams, spread_by=["team_id"]).select(*teams.columns, "component_size")

@@ -6,9 +6,11 @@ import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import count, cycle
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,10 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+STEPS_PER_WRITE = 6
+
+_scratch_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_in_scope")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -82,6 +88,12 @@ class Folder:
         )
         return self.read_table(rows.schema)
 
+    def discard(self) -> None:
+        """Remove a folder that this run has made under a unique name of its own."""
+        file_system, path = self._locate()
+        file_system.cancelDeleteOnExit(path)
+        file_system.delete(path, True)
+
     def _locate(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -104,11 +116,12 @@ class Folder:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Folder:
-        """A new shared folder that is removed when the application ends."""
+        """A new shared folder that is removed when the application or a `scratch_scope` ends."""
         folder = cls.shared(spark) / f"hoopcast-scratch-{uuid.uuid4().hex}"
         file_system, path = folder._locate()
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+        _scratch_in_scope.get([]).append(folder)
         return folder
 
     @classmethod
@@ -129,7 +142,40 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return Folder.scratch(rows.sparkSession).write_table(rows, *partition_by)
 
 
-def step_store(spark: SparkSession) -> Callable[[DataFrame], DataFrame]:
-    """`materialize` for the state of a loop. Only the last two steps take up space."""
-    folders = cycle([Folder.scratch(spark), Folder.scratch(spark)])
-    return lambda rows: next(folders).write_table(rows)
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that are made within the block as soon as it ends."""
+    made: list[Folder] = []
+    token = _scratch_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
+@contextmanager
+def loop_state(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that keeps each step of a loop. Compute what it returns before the next step.
+
+    The last two steps are cached. Every few steps one is written to the shared folder instead, so
+    that no more than those are repeated when an executor is lost.
+    """
+    folders, steps, cached = cycle([Folder.scratch(spark), Folder.scratch(spark)]), count(1), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        while len(cached) > 1:
+            cached.pop(0).unpersist()
+        if next(steps) % STEPS_PER_WRITE == 0:
+            return next(folders).write_table(rows)
+        # This keeps the lineage, but spares the next step the plans of all earlier ones.
+        unplanned = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+        cached.append(DataFrame(unplanned, spark).persist())
+        return cached[-1]
+
+    try:
+        yield keep
+    finally:
+        for state in cached:
+            state.unpersist()

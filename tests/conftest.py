@@ -30,7 +30,6 @@ def strained_spark(spark):
     session = spark.newSession()
     session.conf.set(limits.BROADCAST_ROWS.setting, 0)
     session.conf.set(limits.HOT_KEY_ROWS.setting, 12)
-    session.conf.set(limits.TASK_MEETINGS.setting, 12)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session

@@ -1,4 +1,4 @@
-"""The iterative jobs against direct computations, in a task and as joins."""
+"""The iterative jobs against direct computations, with and without hot keys being split."""
 
 import math
 from collections import defaultdict
@@ -95,7 +95,7 @@ def results():
 @pytest.fixture(scope="module")
 def runs(spark, strained_spark, results, tmp_path_factory):
     data_dir = write_tables(tmp_path_factory.mktemp("ratings"), {"regular_results": results})
-    sessions = {"in a task": spark, "as joins": strained_spark}
+    sessions = {"plain": spark, "as if huge": strained_spark}
 
     def run(name, way):
         return JOBS[name](sessions[way], data_dir).toArrow()
@@ -104,7 +104,7 @@ def runs(spark, strained_spark, results, tmp_path_factory):
         yield running
 
 
-@pytest.mark.parametrize("way", ["in a task", "as joins"])
+@pytest.mark.parametrize("way", ["plain", "as if huge"])
 @pytest.mark.parametrize("name", DIRECT)
 def test_job_equals_the_direct_computation(runs, results, name, way):
     assert_same_rows(runs[name, way].result(), DIRECT[name](results))

@@ -9,7 +9,7 @@ from hoopcast import limits
 from hoopcast.operators import momentum, team_stats
 from hoopcast.operators.skew import Lookup, hot_keys, many_to_many_join, repeated_join
 from hoopcast.schemas import TEAM_IDS
-from hoopcast.sources.storage import step_store
+from hoopcast.sources.storage import STEPS_PER_WRITE, loop_state
 from hoopcast.sources.tables import Tables
 from tests.support import assert_same_rows
 
@@ -117,9 +117,12 @@ def test_no_task_of_a_running_total_gets_a_whole_hot_season(games):
 
 
 def test_a_loop_keeps_only_its_last_two_steps(spark):
-    store, folders = step_store(spark), set()
-    state = spark.range(1)
-    for _ in range(4):
-        state = store(state.select((F.col("id") + 1).alias("id")))
-        folders |= {path.rpartition("/")[0] for path in state.inputFiles()}
-    assert state.collect() == [(4,)] and len(folders) == 2
+    states = [spark.range(1)]
+    with loop_state(spark) as keep:
+        for step in range(1, 3 * STEPS_PER_WRITE + 2):
+            states.append(keep(states[-1].select((F.col("id") + 1).alias("id"))))
+            assert states[-1].collect() == [(step,)]
+            assert sum(state.is_cached for state in states) <= 2
+    written = [state.inputFiles()[0].rpartition("/")[0] for state in states if state.inputFiles()]
+    assert (len(written), len(set(written))) == (3, 2)
+    assert not any(state.is_cached for state in states)
