@@ -29,15 +29,18 @@ def of_league(rows: DataFrame, league: str) -> DataFrame:
     return rows.where(F.col("league") == league)
 
 
-def trainable_leagues(labelled: DataFrame) -> list[str]:
-    """The leagues with enough examples of both classes. The others are skipped with a warning."""
-    leagues = []
+def trainable_leagues(labelled: DataFrame) -> dict[str, int]:
+    """The leagues with enough examples of both classes, and how many each has in all.
+
+    The others are skipped with a warning.
+    """
+    leagues = {}
     for league, wins, losses in sorted(labelled.groupBy("league").agg(*class_counts()).collect()):
         if min(wins, losses) < FEWEST_PER_CLASS:
             log.warning("skipping league %s: only %d wins and %d losses", league, wins, losses)
         else:
             warn_if_few(league, wins + losses)
-            leagues.append(league)
+            leagues[league] = wins + losses
     return leagues
 
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from hoopcast.operators.scaling import fit_medians, fit_scaling
 
-ESTIMATE_ACCURACY = 1000
-
 # The last digits of a sum depend on the order of the rows, and must not change a rerun's trees.
 DECIMALS = 10
 
@@ -31,24 +29,12 @@ class Preparation:
         return cls(dict.fromkeys(features, 0.0))
 
     @classmethod
-    def medians(cls, league_rows: DataFrame, features: Sequence[str]) -> Preparation:
-        """Fill with the exact medians.
-
-        A feature without nulls here needs its median only for rows to come, and gets an estimate.
-        """
-
-        def summary(name: str) -> Column:
-            estimate = F.percentile_approx(F.col(name).cast("double"), 0.5, ESTIMATE_ACCURACY)
-            nulls = F.count_if(F.col(name).isNull())
-            return F.struct(estimate.alias("estimate"), nulls.alias("nulls")).alias(name)
-
-        found = league_rows.agg(*map(summary, features)).first()
-        medians = {name: found[name].estimate for name in features}
-        to_fill = [name for name in features if found[name].nulls and medians[name] is not None]
-        if to_fill:
-            exact = fit_medians(league_rows, to_fill).first()
-            medians |= {name: exact[f"{name}_median"] for name in to_fill}
-        return cls(medians)
+    def medians(cls, rows: DataFrame, features: Sequence[str]) -> dict[str, Preparation]:
+        """For each league that has any values, fill with its exact medians."""
+        return {
+            found.league: cls({name: found[f"{name}_median"] for name in features})
+            for found in fit_medians(rows, features).collect()
+        }
 
     @classmethod
     def means(cls, league_rows: DataFrame, features: Sequence[str]) -> Preparation:

@@ -1,7 +1,7 @@
 """The three kinds of win model, their settings, and the grids that tuning searches."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 from typing import ClassVar
 
@@ -9,7 +9,10 @@ from pyspark.ml import classification
 
 from hoopcast.functions.draws import DEFAULT_SEED
 
-MAX_BINS = 32
+# Trees pass over their examples hundreds of times, so by default they learn from at most so many.
+MAX_EXAMPLES = 2_000_000
+# A forest of unlimited depth has about one node per tree for every three examples.
+MAX_DEEP_FOREST_EXAMPLES = 20_000
 
 
 @dataclass(frozen=True)
@@ -20,24 +23,18 @@ class Forest:
     max_depth: int = 8
     min_split: int = 2
     seed: int = DEFAULT_SEED
+    max_examples: int = MAX_EXAMPLES
 
     model_type: ClassVar = "random_forest"
     model_class: ClassVar = classification.RandomForestClassificationModel
 
-    @staticmethod
-    def features_per_split(feature_count: int) -> int:
-        return math.isqrt(feature_count)
-
     def estimator(self, row_count: int, feature_count: int) -> classification.Classifier:
-        # MLlib limits the rows of a leaf, not those of a node that may still be split.
-        leaf_rows = self.min_split // 2
         return classification.RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minWeightFractionPerNode=(leaf_rows - 0.5) / row_count,
-            featureSubsetStrategy=str(self.features_per_split(feature_count)),
-            maxBins=MAX_BINS,
-            weightCol="weight",
+            # MLlib limits the rows of a leaf, not those of a node that may still be split.
+            minInstancesPerNode=self.min_split // 2,
+            featureSubsetStrategy=str(math.isqrt(feature_count)),
             cacheNodeIds=True,
             checkpointInterval=3,
             seed=self.seed,
@@ -52,6 +49,7 @@ class Boosting:
     learning_rate: float = 0.1
     max_depth: int = 3
     seed: int = DEFAULT_SEED
+    max_examples: int = MAX_EXAMPLES
 
     model_type: ClassVar = "gradient_boosting"
     model_class: ClassVar = classification.GBTClassificationModel
@@ -61,8 +59,6 @@ class Boosting:
             maxIter=self.rounds,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
-            maxBins=MAX_BINS,
-            weightCol="weight",
             checkpointInterval=5,
             seed=self.seed,
         )
@@ -94,7 +90,10 @@ Spec = Forest | Boosting | Logistic
 MODEL_TYPES = {kind.model_type: kind for kind in (Forest, Boosting, Logistic)}
 
 # Trees, depth (30 stands for unlimited) and fewest rows to split.
-FOREST_GRID = [Forest(*values) for values in product([100, 200], [10, 20, 30], [2, 5])]
+FOREST_GRID = [
+    Forest(*values, max_examples=MAX_DEEP_FOREST_EXAMPLES)
+    for values in product([100, 200], [10, 20, 30], [2, 5])
+]
 # Boosting rounds, learning rate and depth.
 BOOSTING_GRID = [Boosting(*values) for values in product([100, 200], [0.01, 0.1], [3, 5])]
 # Inverse strength of the penalty.
@@ -106,3 +105,11 @@ def spec_for(model_type: str, **settings) -> Spec:
     if model_type not in MODEL_TYPES:
         raise ValueError(f"unknown model type {model_type!r}; known are {', '.join(MODEL_TYPES)}")
     return MODEL_TYPES[model_type](**settings)
+
+
+def seeded_spec(model_type: str, seed: int, max_depth: int | None = None) -> Spec:
+    """A model type's default settings, with this seed and depth if it is made of trees."""
+    spec = spec_for(model_type)
+    if isinstance(spec, Logistic):
+        return spec
+    return replace(spec, seed=seed, max_depth=max_depth or spec.max_depth)

@@ -2,66 +2,83 @@
 
 import math
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import map_together
-from hoopcast.models.cells import count_cells, find_knots, fixed_layout, partitions_for
+from hoopcast.functions.draws import DEFAULT_SEED, uniform
 from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Logistic, Spec
 from hoopcast.models.win_model import WinModel
 from hoopcast.operators.labels import class_counts
-from hoopcast.sources.storage import materialize
 
 ROWS_PER_PARTITION = 40_000
+IDENTIFYING_COLUMNS = ("id", "row_no")
 
 
 def fit_model(examples: DataFrame, spec: Spec, preparation: Preparation) -> WinModel:
     """Learn `result` from the prepared features. Refuses examples of a single class."""
-    return fit_models(examples, [spec], preparation)[spec]
+    return Trainer(examples, preparation).fit(spec)
 
 
 def fit_models(
     examples: DataFrame, specs: Sequence[Spec], preparation: Preparation
 ) -> dict[Spec, WinModel]:
-    """Fit several models side by side, reducing the examples for them only once."""
-    rows = examples.where(F.col("result").isNotNull()).select(*preparation.inputs(), "result")
-    wins, losses = rows.agg(*class_counts()).first()
-    if not (wins and losses):
-        raise ValueError(f"training needs both classes, but has {wins} wins and {losses} losses")
-    row_count = wins + losses
-
-    features = preparation.features
-    with_trees = not all(isinstance(spec, Logistic) for spec in specs)
-    cells = _weighted_cells(rows, features) if with_trees else None
-
-    def fit(spec: Spec) -> WinModel:
-        data = _vectors(rows, features, row_count) if isinstance(spec, Logistic) else cells
-        classifier = spec.estimator(row_count, len(features)).fit(data)
-        return WinModel(spec, preparation, classifier)
-
-    return map_together(examples.sparkSession, fit, specs)
-
-
-def _vectors(rows: DataFrame, features: Sequence[str], row_count: int) -> DataFrame:
-    vectors = rows.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("result").alias("label")
-    )
-    return vectors.coalesce(math.ceil(row_count / ROWS_PER_PARTITION))
-
-
-def _weighted_cells(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One weighted row per cell and class."""
-    knots = find_knots(rows, features)
-    cells = materialize(count_cells(rows, knots))
-
-    values = F.array(*(F.lit(knots[feature])[F.col(feature)] for feature in features))
-    by_class = F.posexplode(F.array("losses", "wins")).alias("label", "weight")
-    return (
-        fixed_layout(cells, partitions_for(cells.count()), features)
-        .select(array_to_vector(values).alias("features"), by_class)
-        .where(F.col("weight") > 0)
-        .checkpoint()
-    )
+    """Fit several models side by side, laying the examples out for them only once."""
+    return map_together(examples.sparkSession, Trainer(examples, preparation).fit, specs)
+
+
+class Trainer:
+    """Fits models to the examples that have a `result`.
+
+    They are counted and checked for both classes, unless the caller has done so and gives their
+    `row_count`. A logistic model learns from all of them. Trees do so up to their `max_examples`;
+    beyond that, so many are drawn by a hash of `id` or `row_no`, or else of the whole row.
+    """
+
+    def __init__(self, examples: DataFrame, preparation: Preparation, row_count: int | None = None):
+        self._examples, self._preparation = examples.where(F.col("result").isNotNull()), preparation
+        self._row_count = row_count or self._checked_count()
+        self._tree_tables, self._lock = {}, Lock()
+
+    def fit(self, spec: Spec) -> WinModel:
+        if isinstance(spec, Logistic):
+            row_count = self._row_count
+            table = labelled_vectors(self._examples, self._preparation)
+            table = table.coalesce(math.ceil(row_count / ROWS_PER_PARTITION))
+        else:
+            row_count = min(self._row_count, spec.max_examples)
+            table = self._tree_table(row_count)
+        estimator = spec.estimator(row_count, len(self._preparation.features))
+        return WinModel(spec, self._preparation, estimator.fit(table))
+
+    def _checked_count(self) -> int:
+        wins, losses = self._examples.agg(*class_counts()).first()
+        if not (wins and losses):
+            raise ValueError(f"training needs both classes, not {wins} wins and {losses} losses")
+        return wins + losses
+
+    def _tree_table(self, row_count: int) -> DataFrame:
+        """Examples in the same partitions and order in every run, since MLlib's draws follow it."""
+        columns = self._examples.columns
+        identity = [name for name in IDENTIFYING_COLUMNS if name in columns] or columns
+        ticket = uniform("examples", DEFAULT_SEED, *identity)
+        with self._lock:
+            if row_count not in self._tree_tables:
+                drawn = (
+                    self._examples.where(ticket < row_count / self._row_count)
+                    .repartition(math.ceil(row_count / ROWS_PER_PARTITION), *identity)
+                    .sortWithinPartitions(*identity, "result", *self._preparation.features)
+                )
+                table = labelled_vectors(drawn, self._preparation)
+                self._tree_tables[row_count] = table.checkpoint()
+            return self._tree_tables[row_count]
+
+
+def labelled_vectors(examples: DataFrame, preparation: Preparation) -> DataFrame:
+    """The examples as MLlib takes them."""
+    features = array_to_vector(F.array(*preparation.inputs())).alias("features")
+    return examples.select(features, F.col("result").alias("label"))

@@ -24,7 +24,7 @@ class WinModel:
     preparation: Preparation
     classifier: ProbabilisticClassificationModel
     trained_at: str = field(default_factory=lambda: datetime.now(UTC).isoformat(timespec="seconds"))
-    metrics: dict[str, float] = field(default_factory=dict)
+    metrics: dict[str, object] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, into: str = "pred") -> DataFrame:
         """Add the probability that team 1 wins."""

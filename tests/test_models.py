@@ -9,9 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast import limits
-from hoopcast.models import boosting_folds, forest_folds, leagues
-from hoopcast.models.cells import MAX_KNOTS, count_cells, find_knots
+from hoopcast.models import leagues
 from hoopcast.models.cross_validation import CrossValidation
 from hoopcast.models.grouped_logistic import _Search, fit_groups
 from hoopcast.models.preparation import Preparation
@@ -127,23 +125,30 @@ def test_a_damaged_model_is_reported_and_spares_the_other_league(models, out, ca
     assert "model for league M" in caplog.text
 
 
-def test_cells_count_every_row_on_a_bounded_grid(spark):
-    rows = spark.range(50_000).select(
-        F.randn(1).alias("wide"),
-        F.when(F.col("id") % 4 == 0, F.rand(2)).otherwise(0.5).alias("mostly_filled"),
-        (F.col("id") % 2).alias("result"),
-    )
-    knots = find_knots(rows, ["wide", "mostly_filled"])
-    assert all(MAX_KNOTS - 5 <= len(values) <= MAX_KNOTS for values in knots.values())
+def test_a_forest_gives_back_the_win_rates_of_its_examples(spark):
+    favoured, usual = F.col("id") % 2, F.col("id") % 20 >= 2
+    result = F.when(usual, favoured).otherwise(1 - favoured)
+    rows = spark.range(20_000).select(favoured.alias("favoured"), result.alias("result"))
+    scored = fit_model(rows, Forest(), Preparation.zeros(["favoured"])).score(rows)
+    rates = dict(scored.groupBy("favoured").avg("pred").collect())
+    assert rates == pytest.approx({0: 0.1, 1: 0.9}, abs=0.02)
+
+
+@pytest.mark.parametrize("spec", SPECS[:2], ids=lambda spec: spec.model_type)
+def test_trees_use_a_feature_whose_spread_is_small_beside_its_size(spark, spec):
+    year = 2018 + F.col("id") % 8
+    rows = spark.range(2000).select(year.alias("year"), (year > 2021).cast("int").alias("result"))
+    scored = frame(fit_model(rows, spec, Preparation.zeros(["year"])).score(rows))
+    assert pairwise_auc(scored.result, scored.pred) > 0.99
 
-    cells = frame(count_cells(rows, knots))
-    assert len(cells) <= MAX_KNOTS**2
-    assert cells.wins.sum() == cells.losses.sum() == 25_000
 
+def test_trees_learn_from_no_more_than_their_bound(examples):
+    def rows_learned(bound):
+        forest = fit_model(examples, Forest(2, max_examples=bound), Preparation.zeros(FEATURES))
+        return forest.classifier.summary.predictions.count()
 
-def test_a_value_midway_between_knots_goes_left_as_in_a_tree(spark):
-    rows = spark.createDataFrame([(3.0, 1), (3.1, 0)], "x double, result int")
-    assert sorted(count_cells(rows, {"x": [2.0, 4.0]}).collect()) == [(0, 1, 0), (1, 0, 1)]
+    assert rows_learned(500) == pytest.approx(500, rel=0.15)
+    assert rows_learned(5000) == 3000
 
 
 def test_groups_are_fitted_apart_even_if_separable_or_badly_scaled(spark, table):
@@ -188,7 +193,7 @@ class TestCrossValidation:
         rows = (tallies.wins + tallies.losses).groupby(fits)
         assert rows.sum().tolist() == [1000] * 9 + [2000] * 9
 
-    @pytest.mark.parametrize(("spec_no", "tolerance"), [(0, 0.01), (1, 1e-3), (2, 1e-7)])
+    @pytest.mark.parametrize(("spec_no", "tolerance"), [(0, 1e-12), (1, 1e-12), (2, 1e-7)])
     def test_agrees_with_the_model_that_mllib_fits(
         self, tallies, models, examples, spec_no, tolerance
     ):
@@ -225,32 +230,9 @@ class TestCrossValidation:
         before = tallies.query("fold == 1 and split == 'test'")
         assert_same_rows(after[["spec_no", "pred"]], before[["spec_no", "pred"]])
 
-    @pytest.mark.parametrize("max_depth", [2, 5])
-    def test_large_nodes_are_split_until_they_fit_a_task(
-        self, spark, table, tallies, max_depth, monkeypatch
-    ):
-        finish = forest_folds._Subtrees.shares
-
-        def finish_if_small(subtrees, cells, scored):
-            if len(cells) > 150:
-                raise MemoryError(f"a task got {len(cells)} cells")
-            return finish(subtrees, cells, scored)
-
-        monkeypatch.setattr(forest_folds._Subtrees, "shares", finish_if_small)
-        session = spark.newSession()
-        session.conf.set(limits.TASK_CELLS.setting, 150)
-        validation = CrossValidation(session.createDataFrame(pa.table(table)), FEATURES, folds=3)
-        divided = frame(validation.predictions([replace(SPECS[0], max_depth=max_depth)]))
-
-        cell = ["fold", "wins", "losses"]
-        assert_same_rows(divided[cell], tallies.query("spec_no == 0 and split == 'test'")[cell])
-        assert self.mean_loss(divided) < 0.35
-
-    def test_boosting_gives_the_same_however_cells_are_partitioned(
-        self, examples, tallies, monkeypatch
-    ):
-        monkeypatch.setattr(boosting_folds, "FEWEST_PARTITIONS", 7)
-        monkeypatch.setattr(boosting_folds, "MAX_FAN_IN", 3)
-        divided = frame(CrossValidation(examples, FEATURES, folds=3).predictions([SPECS[1]]))
-        expected = self.mean_loss(tallies.query("spec_no == 1 and split == 'test'"))
-        assert self.mean_loss(divided) == pytest.approx(expected, abs=1e-9)
+    def test_tree_losses_are_those_of_their_predictions_in_any_layout(self, examples, tallies):
+        losses = CrossValidation(examples.repartition(7), FEATURES, folds=3).log_losses(SPECS[:2])
+        for spec_no, spec in enumerate(SPECS[:2]):
+            folds = tallies.query("spec_no == @spec_no and split == 'test'").groupby("fold")
+            expected = np.mean([self.mean_loss(fold) for _, fold in folds])
+            assert losses[spec] == pytest.approx(expected, abs=1e-9)
