@@ -12,21 +12,32 @@ NULL_WORDS = ["", "NA", "nan"]
 
 # A field in double quotes, or one that doesn't start with a quote. Possessive quantifiers keep the
 # match linear on very long lines.
-_FIELD = r' *+"[^"]*+(?:""[^"]*+)*+" *+|(?! *")[^,]*+'
+STRICT_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
+# The same, where spaces may stand around the quotes.
+PADDED_FIELD = r' *+"[^"]*+(?:""[^"]*+)*+" *+|(?! *")[^,]*+'
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, field: str = PADDED_FIELD) -> Column:
     """The line's fields as written, or null if the line is null or its quotes are broken."""
     terminated = F.concat(F.regexp_replace(line, r"\r\z", ""), F.lit(","))
     return F.when(
-        terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1),
+        terminated.rlike(rf"\A(?:(?:{field}),)++\z"),
+        F.regexp_extract_all(terminated, F.lit(f"({field}),"), 1),
     )
 
 
 def field_text(field: Column) -> Column:
     """A field's value without enclosing quotes and outer spaces; null if it means "missing"."""
-    bare = F.trim(field)
-    inside = F.replace(bare.substr(F.lit(2), F.length(bare) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(bare.startswith('"'), F.trim(inside)).otherwise(bare)
+    text = F.trim(_unquoted(F.trim(field)))
     return F.when(~text.isin(NULL_WORDS), text)
+
+
+def exact_text(field: Column) -> Column:
+    """A field's value without enclosing quotes, spaces kept; null if it means "missing"."""
+    text = _unquoted(field)
+    return F.when(~text.isin(NULL_WORDS), text)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

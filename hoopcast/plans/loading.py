@@ -7,16 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hoopcast.concurrency import map_together, run_together
-from hoopcast.functions.common import sums
+from hoopcast.functions.common import or_zero
 from hoopcast.operators.rows import union_all
 from hoopcast.schemas import LEAGUES
 from hoopcast.sources import bundles, deliveries, season_files
 from hoopcast.sources.catalog import DATASETS, DatasetCatalog
 from hoopcast.sources.snapshots import Snapshot
 from hoopcast.sources.storage import Folder, materialize
-from hoopcast.sources.tables import Tables, small_table
+from hoopcast.sources.tables import Tables, small_table, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -30,27 +31,43 @@ REQUEST_TIMES = (
 
 
 def import_season_files(
-    spark: SparkSession, csv_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Turn a folder of season CSV files into the input tables that all other jobs read.
+    """Turn season CSV files into the input tables that all other jobs read.
 
-    `out_dir` then serves as their data folder; tables for which there is no file are empty. Gives
-    each file's rows, and how many of its values didn't fit their column's type and became null.
+    `data_dir` holds the files, or the lines of many such folders as `season_file_lines`. `out_dir`
+    then serves as a data folder; tables for which there is no file are empty. Malformed lines, and
+    all lines of a file that lacks a key column, go to `quarantine/`. One row per file: its
+    `refusal`, if any, its rows and quarantined lines, and its values that were unreadable.
     """
-    source, out = Folder(spark, str(csv_dir)), Folder.output(spark, out_dir)
-    found = season_files.files_in(source)
-    if not found:
-        raise FileNotFoundError(f"no season files at {source.path}")
-    if missing := [name for name in season_files.FILES if name not in found]:
-        log.warning("going on without %s", ", ".join(missing))
+    lines = season_files.read_lines(Folder(spark, str(data_dir)))
+    checked = materialize(season_files.check_lines(use_all_cores(lines, "line_id")), "table_name")
+    out = Folder.output(spark, out_dir)
+    source = [*season_files.FILE, "table_name", "refusal"]
+    line = [*source, "line_id", "line", "reason"]
+    fed_tables = {kind.table_name for kind in season_files.FILES.values()}
 
     def convert(table: str) -> DataFrame:
-        rows = (out / f"{table}.parquet").write_table(season_files.read_table(source, table))
-        return rows.select(F.lit(table).alias("table_name"), "source_file", "unreadable_values")
-
-    imported = union_all(map_together(spark, convert, season_files.SCHEMAS).values())
-    return imported.groupBy("table_name", "source_file").agg(
-        F.count("*").alias("row_count"), *sums("unreadable_values")
+        rows = season_files.typed_rows(checked, table)
+        columns = StructType.fromDDL(season_files.SCHEMAS[table]).names
+        good = rows.where(F.col("reason").isNull())
+        good = good.select(*columns, *season_files.FILE, "unreadable_values")
+        stored = (out / f"{table}.parquet").write_table(good)
+        stored = stored.drop(*columns).withColumn("table_name", F.lit(table))
+        if table not in season_files.UNIQUE_KEYS:
+            return stored
+        return union_all([stored, rows.where(F.col("reason").isNotNull()).select(line)])
+
+    for table in season_files.SCHEMAS.keys() - fed_tables:
+        (out / f"{table}.parquet").write_table(small_table(spark, [], season_files.SCHEMAS[table]))
+    unused = checked.where(F.col("reason").isNotNull()).select(line)
+    outcomes = union_all([unused, *map_together(spark, convert, fed_tables).values()])
+    set_aside = F.col("reason") != "header"
+    (out / "quarantine").write_table(outcomes.where(set_aside).select(line))
+    return outcomes.groupBy(source).agg(
+        F.count("unreadable_values").alias("row_count"),
+        F.count_if(set_aside).alias("quarantined_lines"),
+        or_zero(F.sum("unreadable_values")).alias("unreadable_values"),
     )
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import run_together
+from hoopcast.functions.common import present
 from hoopcast.operators import cities, games, momentum, scaling, schedule, team_stats
+from hoopcast.operators.rows import union_all
 from hoopcast.plans import inputs
 from hoopcast.schemas import TEAM_SEASON
 from hoopcast.sources import deliveries
@@ -142,13 +144,16 @@ def scale_continuous_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def games_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count games and scoring per city, from the delivered city and game-city files.
+    """Count games and scoring per city, from delivered or imported city and game-city files.
 
     Of several lines on a game or a city, the last counts. An unlisted city has no name or state.
     """
     tables = Tables(spark, data_dir)
-    hosts, names = (
-        deliveries.accepted(deliveries.parse_lines(tables["csv_lines"], kind))
-        for kind in (deliveries.GAME_CITY_FILES, deliveries.CITY_FILES)
-    )
+
+    def lines(kind: deliveries.FileKind) -> DataFrame:
+        delivered = deliveries.accepted(deliveries.parse_lines(tables["csv_lines"], kind))
+        imported = tables.imported(kind.dataset).withColumnRenamed("row_no", "line_id")
+        return union_all([delivered, imported.where(present("city_id"))])
+
+    hosts, names = lines(deliveries.GAME_CITY_FILES), lines(deliveries.CITY_FILES)
     return cities.games_by_city(tables["regular_results"], hosts, names)

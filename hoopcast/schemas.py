@@ -55,6 +55,16 @@ TABLES = {
     "seasons": "season int, league string, day_zero date",
 }
 
+# Tables that only a data folder imported from season files has.
+IMPORTED_TABLES = {
+    "game_cities": (
+        "row_no bigint, league string, season int, day_num int, w_team_id bigint, "
+        "l_team_id bigint, city_id bigint"
+    ),
+    "cities": "row_no bigint, city_id bigint, city string, state string",
+    "conferences": "row_no bigint, conf_abbrev string, description string",
+}
+
 # A matchup's features: team 1's statistic minus team 2's.
 FEATURE_TYPES = {
     "win_pct_diff": "double",

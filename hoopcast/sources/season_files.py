@@ -1,49 +1,63 @@
 """Season files: the headered CSV files in which results, seeds and teams are commonly published.
 
-Columns are found by their header, so their order is free and those that a file lacks are null. Each
-name may be a single file or a folder of parts.
+Files are parsed as a table of lines, so that every line is either imported or set aside with its
+reason. Columns are found by their header in any order and case, and those a file lacks are null.
 """
 
-from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructType
 
-from hoopcast.functions.csv_fields import NULL_WORDS
-from hoopcast.operators.rows import union_all
-from hoopcast.schemas import LEAGUES, TABLES
+from hoopcast.functions.common import present
+from hoopcast.functions.csv_fields import STRICT_FIELD, exact_text, split_fields
+from hoopcast.operators.rows import union_all, with_columns_once
+from hoopcast.operators.skew import Lookup
+from hoopcast.schemas import IMPORTED_TABLES, LEAGUES, TABLES
 from hoopcast.sources.storage import Folder
 from hoopcast.sources.tables import small_table
 
-# File names, the table that each feeds, and the values that its name stands for. The first group
-# exists once per league, with the league's letter in front.
+
+class FileKind(NamedTuple):
+    """The table that a file feeds, the headers it must have, and what its name stands for."""
+
+    table_name: str
+    key_headers: list[str]
+    league: str | None = None
+    phase: str | None = None
+    stage: int | None = None
+
+
+_GAME, _TEAM_SEASON = ["season", "wteamid", "lteamid"], ["season", "teamid"]
+
+# The first group of files exists once per league, with the league's letter in front of the name.
 LEAGUE_FILES = {
-    "RegularSeasonCompactResults.csv": ("regular_results", {}),
-    "RegularSeasonDetailedResults.csv": ("box_scores", {"phase": "regular"}),
-    "NCAATourneyCompactResults.csv": ("tourney_results", {}),
-    "NCAATourneyDetailedResults.csv": ("box_scores", {"phase": "tourney"}),
-    "NCAATourneySeeds.csv": ("tourney_seeds", {"tourney_id": 1}),
-    "NCAATourneySlots.csv": ("tourney_slots", {"tourney_id": 1}),
-    "Teams.csv": ("teams", {}),
-    "TeamConferences.csv": ("team_conferences", {}),
-    "GameCities.csv": ("game_cities", {}),
-    "Seasons.csv": ("seasons", {}),
+    "RegularSeasonCompactResults.csv": FileKind("regular_results", _GAME),
+    "RegularSeasonDetailedResults.csv": FileKind("box_scores", _GAME, phase="regular"),
+    "NCAATourneyCompactResults.csv": FileKind("tourney_results", _GAME),
+    "NCAATourneyDetailedResults.csv": FileKind("box_scores", _GAME, phase="tourney"),
+    "NCAATourneySeeds.csv": FileKind("tourney_seeds", _TEAM_SEASON),
+    "NCAATourneySlots.csv": FileKind("tourney_slots", ["season", "slot"]),
+    "Teams.csv": FileKind("teams", ["teamid"]),
+    "TeamConferences.csv": FileKind("team_conferences", _TEAM_SEASON),
+    "GameCities.csv": FileKind("game_cities", _GAME),
+    "Seasons.csv": FileKind("seasons", ["season"]),
 }
 SHARED_FILES = {
-    "MMasseyOrdinals.csv": ("rankings", {}),
-    "SampleSubmissionStage1.csv": ("submission_template", {"stage": 1}),
-    "SampleSubmissionStage2.csv": ("submission_template", {"stage": 2}),
-    "Cities.csv": ("cities", {}),
-    "Conferences.csv": ("conferences", {}),
+    "MMasseyOrdinals.csv": FileKind("rankings", _TEAM_SEASON),
+    "SampleSubmissionStage1.csv": FileKind("submission_template", ["id"], stage=1),
+    "SampleSubmissionStage2.csv": FileKind("submission_template", ["id"], stage=2),
+    "Cities.csv": FileKind("cities", ["cityid"]),
+    "Conferences.csv": FileKind("conferences", ["confabbrev"]),
 }
 FILES = {
-    league + name: (table, {"league": league, **values})
-    for name, (table, values) in LEAGUE_FILES.items()
+    league + name: kind._replace(league=league)
+    for name, kind in LEAGUE_FILES.items()
     for league in LEAGUES
 } | SHARED_FILES
 
-# A column's header is its name without underscores, in any case. These are the exceptions.
+# A column's header is its name without underscores. These are the exceptions.
 HEADERS = {
     "seed_code": "Seed",
     "first_season": "FirstD1Season",
@@ -56,82 +70,137 @@ HEADERS = {
     "l_turnovers": "LTO",
 }
 
-SCHEMAS = TABLES | {
-    "game_cities": (
-        "league string, season int, day_num int, w_team_id bigint, l_team_id bigint, city_id bigint"
-    ),
-    "cities": "city_id bigint, city string, state string",
-    "conferences": "conf_abbrev string, description string",
-}
-
-# A row number is made of the file's number, the part's number and a place within the part.
-PLACE_BITS = 40
-PART_BITS = 20
-
+SCHEMAS = TABLES | IMPORTED_TABLES
+# Jobs rely on these tables having each key once.
+UNIQUE_KEYS = {"teams": ["team_id"], "submission_template": ["id"], "seasons": ["league", "season"]}
 
-def header_of(column: str) -> str:
-    return HEADERS.get(column, column.title().replace("_", ""))
+LINES_TABLE = "season_file_lines"
+LINES = "line_id bigint, folder string, file_name string, line string, received_at timestamp"
+FILE = ["folder", "file_name"]
+_KINDS = "table_name string, key_headers array<string>, league string, phase string, stage int"
 
-
-def files_in(folder: Folder) -> list[str]:
-    """The season files that the folder holds."""
-    return [name for name in FILES if (folder / name).exists()]
+# A line's id is made of the file's number, the part's number and a place within the part.
+PLACE_BITS = 38
+PART_BITS = 20
 
 
-def read_table(folder: Folder, table: str) -> DataFrame:
-    """A table's rows from all its files, each with its `source_file` and `unreadable_values`.
+def read_lines(source: Folder) -> DataFrame:
+    """The folder's table of `LINES` if it has one, and else the lines of its season files.
 
-    A value that doesn't fit its column's type becomes null. `row_no` follows the order of the
-    lines, and `loaded_at` is the time at which the file was last changed.
+    A season file may be a folder of parts, each with a header; `part` tells them apart.
     """
-    schema = SCHEMAS[table]
-    files = [small_table(folder.spark, [], f"{schema}, unreadable_values int, source_file string")]
-    for file_no, name in enumerate(name for name in FILES if FILES[name][0] == table):
-        if (folder / name).exists():
-            rows = _typed(_lines(folder / name, file_no), schema, FILES[name][1])
-            files.append(rows.withColumn("source_file", F.lit(name)))
-    return union_all(files)
-
-
-def _lines(file: Folder, file_no: int) -> DataFrame:
-    """The file's fields as text under their headers, with `row_no` and `loaded_at`."""
-    text = file.spark.read.csv(file.path, header=True, escape='"', enforceSchema=False)
-    parts = sorted(path.rpartition("/")[2] for path in text.inputFiles())
-    part_nos = enumerate(parts, start=file_no << PART_BITS)
-    numbered = F.broadcast(small_table(file.spark, part_nos, "part_no bigint, part string"))
-
+    stored = source / f"{LINES_TABLE}.parquet"
+    if stored.exists():
+        return stored.read_table(StructType.fromDDL(LINES)).withColumn("part", F.lit(""))
+
+    texts, parts = [], []
+    for file_no, name in enumerate(FILES):
+        if (source / name).exists():
+            text = source.spark.read.text((source / name).path)
+            own = sorted(path.rpartition("/")[2] for path in text.inputFiles())
+            parts += [(name, *part) for part in enumerate(own, start=file_no << PART_BITS)]
+            texts.append(_placed_lines(text, name))
+    if not texts:
+        raise FileNotFoundError(f"no season files at {source.path}")
+
+    numbered = small_table(source.spark, parts, "file_name string, part_no bigint, part string")
+    lines = union_all(texts).join(F.broadcast(numbered), ["file_name", "part"], "left")
+    line_id = F.shiftleft("part_no", PLACE_BITS) + F.col("place")
+    return lines.withColumns({"line_id": line_id, "folder": F.lit("")}).drop("part_no", "place")
+
+
+def _placed_lines(text: DataFrame, file_name: str) -> DataFrame:
     # A line takes at least a byte, so counting on from a split's first byte stays within the split.
     lines_before = F.monotonically_increasing_id() % 2**33
-    placed = text.select(
-        "*",
+    return text.select(
+        F.lit(file_name).alias("file_name"),
         F.col("_metadata.file_name").alias("part"),
         (F.col("_metadata.file_block_start") + lines_before).alias("place"),
-        F.col("_metadata.file_modification_time").alias("loaded_at"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
     )
-    row_no = F.shiftleft("part_no", PLACE_BITS) + F.col("place")
-    return placed.join(numbered, "part", "left").withColumn("row_no", row_no)
-
-
-def _typed(lines: DataFrame, schema: str, fixed: Mapping[str, str | int]) -> DataFrame:
-    headers = {header.lower() for header in lines.columns}
-    columns, unreadable = [], F.lit(0)
-    for field in StructType.fromDDL(schema):
-        header = header_of(field.name)
-        if field.name in ("row_no", "loaded_at"):
-            value = F.col(field.name)
-        elif field.name in fixed or header.lower() not in headers:
-            value = F.lit(fixed.get(field.name)).cast(field.dataType)
-        else:
-            value = _value(F.col(header), field.dataType)
-            unreadable += F.when(value.isNull() & ~F.trim(header).isin(NULL_WORDS), 1).otherwise(0)
-        columns.append(value.alias(field.name))
-    return lines.select(*columns, unreadable.alias("unreadable_values"))
+
+
+def check_lines(lines: DataFrame) -> DataFrame:
+    """Each line with its file's kind, `headers` and `refusal`, and its own `fields` and `reason`.
+
+    The `reason` why a line is no row is `header` for a file's first line, and null for a good one.
+    """
+    rows = Lookup(_headers(lines), [*FILE, "part"]).join(lines, spread_by=["line_id"])
+    rows = with_columns_once(rows, fields=split_fields(F.col("line"), STRICT_FIELD))
+    first_header = F.get("headers", 0)
+    reason = (
+        F.when(F.col("line_id") == F.col("header_id"), "header")
+        .when(F.col("refusal").isNotNull(), F.col("refusal"))
+        .when(F.coalesce("line", F.lit("")).isin("", "\r"), "empty_line")
+        .when(
+            F.contains(F.lower("line"), first_header) & (_names(F.col("line")) == F.col("headers")),
+            "repeated_header",
+        )
+        .when(F.col("fields").isNull(), "broken_quotes")
+        .when(F.size("fields") != F.size("headers"), "field_count")
+    )
+    return rows.withColumn("reason", reason).drop("part", "header_id")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    kinds = ((name, *kind) for name, kind in FILES.items())
+    kinds = small_table(lines.sparkSession, kinds, f"file_name string, {_KINDS}")
+    first_lines = lines.groupBy(*FILE, "part").agg(
+        F.min("line_id").alias("header_id"), _names(F.min_by("line", "line_id")).alias("headers")
+    )
+    refusal = (
+        F.when(F.col("table_name").isNull(), "unknown_file")
+        .when(F.col("headers").isNull(), "unreadable_header")
+        .when(F.size(F.array_except("key_headers", "headers")) > 0, "missing_key_column")
+    )
+    known = first_lines.join(F.broadcast(kinds), "file_name", "left")
+    return known.withColumn("refusal", refusal).drop("key_headers")
+
+
+def _names(line: Column) -> Column:
+    fields = split_fields(F.regexp_replace(F.lower(line), r"\A\ufeff", ""), STRICT_FIELD)
+    return F.transform(fields, lambda field: F.trim(exact_text(field)))
+
+
+def typed_rows(checked: DataFrame, table: str) -> DataFrame:
+    """A table's good lines with its columns, and their number of `unreadable_values`.
+
+    A value that doesn't fit its column's type becomes null. A line's id serves as its `row_no`. A
+    tournament without an id gets a negative one, the same for all of its folder. In a table with a
+    unique key, a line without the key, or with that of an earlier line, gets a `reason`.
+    """
+    given = {"row_no": "line_id", "loaded_at": "received_at"}
+    given |= {name: name for name in ("league", "phase", "stage")}
+    fields = [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in given]
+
+    def text(column: str) -> Column:
+        header = HEADERS.get(column, column.replace("_", "")).lower()
+        return exact_text(F.get("fields", (F.array_position("headers", header) - 1).cast("int")))
+
+    rows = checked.where((F.col("table_name") == table) & F.col("reason").isNull())
+    rows = with_columns_once(rows, texts=F.struct(*(text(f.name).alias(f.name) for f in fields)))
+    rows = rows.withColumns({f.name: _value(F.col("texts")[f.name], f.dataType) for f in fields})
+    lost = (F.col(f.name).isNull() & F.col("texts")[f.name].isNotNull() for f in fields)
+    rows = rows.withColumn("unreadable_values", sum(value.cast("int") for value in lost))
+    rows = rows.withColumns({name: F.col(source) for name, source in given.items()})
+
+    if "tourney_id" in rows.columns:
+        of_folder = -1 - F.shiftrightunsigned(F.xxhash64("folder"), 1)
+        rows = rows.withColumn("tourney_id", F.coalesce("tourney_id", of_folder))
+    if key := UNIQUE_KEYS.get(table):
+        firsts = Lookup(rows.groupBy(key).agg(F.min("line_id").alias("first_id")), key)
+        missing = F.when(~present(*key), "missing_key")
+        reason = missing.when(F.col("line_id") > F.col("first_id"), "repeated_key")
+        rows = firsts.join(rows, spread_by=["line_id"], how="left").withColumn("reason", reason)
+    return rows
 
 
 def _value(text: Column, data_type: DataType) -> Column:
     if data_type == StringType():
-        return F.when(~text.isin(NULL_WORDS), text)
+        return text
+    bare, form = F.trim(text), r"-?[0-9]+"
     if data_type == DateType():
-        iso_date = F.regexp_replace(text, r"\A([0-9]+)/([0-9]+)/([0-9]{4})\z", "$3-$1-$2")
-        return iso_date.try_cast(data_type)
-    return text.try_cast(data_type)
+        bare = F.regexp_replace(bare, r"\A([0-9]+)/([0-9]+)/([0-9]{4})\z", "$3-$1-$2")
+        form = r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( 00:00:00)?"
+    return F.when(bare.rlike(rf"\A{form}\z"), bare.try_cast(data_type))

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoopcast.schemas import TABLES
+from hoopcast.schemas import IMPORTED_TABLES, TABLES
 from hoopcast.sources.storage import Folder
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -27,6 +28,25 @@ class Tables:
         """The table with the columns that its files really have, for checking them."""
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
 
+    def imported(self, name: str) -> DataFrame:
+        """One of the tables that only an import makes; without it, no rows."""
+        folder = Folder(self.spark, f"{self.data_dir}/{name}.parquet")
+        if not folder.exists():
+            return small_table(self.spark, [], IMPORTED_TABLES[name])
+        return folder.read_table(StructType.fromDDL(IMPORTED_TABLES[name]))
+
+    def files(self, name: str) -> dict[str, list[int]]:
+        """The size and time of change of each of the table's files, to notice when they change."""
+        listed = self.spark.read.format("binaryFile").load(f"{self.data_dir}/{name}.parquet")
+        stamps = listed.select("path", "length", F.unix_millis("modificationTime"))
+        return {path: stamp for path, *stamp in sorted(stamps.collect())}
+
+    def from_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """The rows that some of the table's `files` hold."""
+        if not paths:
+            return small_table(self.spark, [], TABLES[name])
+        return self.spark.read.schema(TABLES[name]).parquet(*paths)
+
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, with a backlog cut into batches of bounded size."""
         if not Folder(self.spark, f"{self.data_dir}/{name}.parquet").exists():

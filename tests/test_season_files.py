@@ -1,11 +1,17 @@
-"""Importing season CSV files. All files are made up for the tests."""
+"""Importing season CSV files. The files written here are made up for the tests."""
 
+import csv
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hoopcast.jobs import JOBS
+from hoopcast.schemas import TABLES
+from hoopcast.sources import season_files
 from hoopcast.sources.tables import Tables
+from tests.support import assert_same_rows, by_sql, frame
 
 FILES = {
     "MRegularSeasonCompactResults.csv": (
@@ -13,15 +19,27 @@ FILES = {
         "2020,30,1101,80,1102,70,H,0\n"
         "2020,10,1102,65,1101,60,NA,nan\n"
         "2020,12,1103,sixty,1101,50,A,\n"
+        "2020,13,1101,80\n"
+        "2020,14,1101,80,1102,70,H,0,9\n"
+        '2020,15,1101,80,1102,70,"H,0\n'
+        "\n"
+        "Season,DayNum,WTeamID,WScore,LTeamID,LScore,WLoc,NumOT\n"
+    ),
+    "WRegularSeasonCompactResults.csv": '\ufefflteamid,"Season",WTeamID\r\n3102," 2020",3101\r\n',
+    "MRegularSeasonDetailedResults.csv": (
+        "Season,WTeamID,LTeamID,WFGM3,WOR,WAst,LTO\n2020,1101,1102,7,9,4,11\n"
     ),
-    "WRegularSeasonCompactResults.csv": "LTeamID,Season,WTeamID\r\n3102,2020,3101\r\n",
-    "MRegularSeasonDetailedResults.csv": "Season,WTeamID,WFGM3,WOR,WAst,LTO\n2020,1101,7,9,4,11\n",
-    "MNCAATourneyDetailedResults.csv": "Season,WTeamID\n2020,1102\n",
+    "MNCAATourneyDetailedResults.csv": "Season,WTeamID,LTeamID\n2020,1102,1101\n",
     "MNCAATourneySeeds.csv": "Season,Seed,TeamID\n2020,W01,1101\n2020,X16a,1102\n",
+    "WNCAATourneySeeds.csv": "Season,Seed\n2020,W01\n",
     "MNCAATourneySlots.csv": "Season,Slot,StrongSeed,WeakSeed\n",
-    "MTeams.csv": 'TeamID,TeamName,FirstD1Season\n1101,"North, ""Old""",1985\n1102,Zoë,\n',
+    "MTeams.csv": (
+        'TeamID,TeamName,FirstD1Season\n1101,"North, ""Old""",1985\n1102,Zoë,\n'
+        "1101,Again,\n,None,\n"
+    ),
     "MSeasons.csv": "Season,DayZero,RegionW\n2020,11/4/2019,East\n2021,2020-11-02 00:00:00,East\n",
     "SampleSubmissionStage1.csv": "ID,Pred\n2020_1101_1102,0.5\n",
+    "MGameCities.csv": "Season,DayNum,WTeamID,LTeamID,CityID\n2020,30,1101,1102,4001\n",
     "Cities.csv": "CityID,City,State\n4001,Upper Town,AB\n",
 }
 
@@ -32,7 +50,7 @@ def imported(spark, tmp_path_factory):
     for name, text in FILES.items():
         (source / name).write_text(text, encoding="utf-8")
     report = JOBS["import_season_files"](spark, str(source), str(out))
-    return Tables(spark, str(out)), {row.source_file: row for row in report.collect()}
+    return Tables(spark, str(out)), {row.file_name: row for row in report.collect()}
 
 
 def test_columns_are_found_by_header_and_bad_values_are_counted(imported):
@@ -44,10 +62,22 @@ def test_columns_are_found_by_header_and_bad_values_are_counted(imported):
         ("M", 2020, 12, 1103, None, 1101, 50, "A", None),
         ("W", 2020, None, 3101, None, 3102, None, None, None),
     ]
-    assert report["MRegularSeasonCompactResults.csv"][2:] == (3, 1)
+    assert report["MRegularSeasonCompactResults.csv"][-3:] == (3, 5, 1)
+    assert report["MNCAATourneySlots.csv"][-3:] == (0, 0, 0)
     assert sum(row.unreadable_values for row in report.values()) == 1
 
 
+def test_ragged_lines_repeated_keys_and_files_without_a_key_column_are_set_aside(imported):
+    tables, report = imported
+    quarantine = tables.spark.read.parquet(f"{tables.data_dir}/quarantine").orderBy("line_id")
+    assert [row.reason for row in quarantine.collect()] == [
+        *("field_count", "field_count", "broken_quotes", "empty_line", "repeated_header"),
+        *("missing_key_column", "repeated_key", "missing_key"),
+    ]
+    assert [name for name, row in report.items() if row.refusal] == ["WNCAATourneySeeds.csv"]
+    assert tables["tourney_seeds"].where("league = 'W'").isEmpty()
+
+
 def test_dates_quotes_and_short_headers_are_understood(imported):
     tables, _ = imported
     days = [row.day_zero for row in tables["seasons"].orderBy("season").collect()]
@@ -59,17 +89,21 @@ def test_dates_quotes_and_short_headers_are_understood(imported):
 
 
 def test_imported_tables_feed_the_other_jobs_in_file_order(spark, imported):
-    (matchup,) = JOBS["label_matchups"](spark, imported[0].data_dir).collect()
+    data_dir = imported[0].data_dir
+    (matchup,) = JOBS["label_matchups"](spark, data_dir).collect()
     assert (matchup.point_diff_diff, matchup.seed_number_diff, matchup.result) == (5, -15, 0)
+    cities = JOBS["games_by_city"](spark, data_dir)
+    assert cities.collect() == [(4001, "Upper Town", "AB", 1, 0, 150)]
 
 
 def test_row_numbers_follow_the_lines_across_splits_and_parts(spark, tmp_path, out):
     parts = tmp_path / "in" / "MRegularSeasonCompactResults.csv"
     parts.mkdir(parents=True)
     for name, days in {"a 1.csv": range(10), "b.csv": range(10, 900)}.items():
-        (parts / name).write_text("DayNum\n" + "".join(f"{day}\n" for day in days))
+        lines = "".join(f"{day},,,\n" for day in days)
+        (parts / name).write_text(f"DayNum,Season,WTeamID,LTeamID\n{lines}")
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
 
     JOBS["import_season_files"](session, str(parts.parent), out.path)
     rows = Tables(spark, out.path)["regular_results"].orderBy("row_no").collect()
@@ -80,3 +114,38 @@ def test_row_numbers_follow_the_lines_across_splits_and_parts(spark, tmp_path, o
 def test_a_folder_without_season_files_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no season files"):
         JOBS["import_season_files"](spark, str(tmp_path))
+
+
+def write_season_files(data_dir: str, folder: Path) -> None:
+    in_name = ("league", "phase", "stage")
+    for name, kind in season_files.FILES.items():
+        if kind.table_name in TABLES:
+            table = pq.read_table(f"{data_dir}/{kind.table_name}.parquet")
+            columns = [c for c in table.column_names if c not in (*in_name, "row_no", "loaded_at")]
+            with (folder / name).open("w", encoding="utf-8", newline="") as file:
+                writer = csv.writer(file)
+                writer.writerow(season_files.HEADERS.get(c, c.replace("_", "")) for c in columns)
+                for row in sorted(table.to_pylist(), key=lambda row: row.get("row_no", 0)):
+                    if all(row.get(part) == getattr(kind, part) for part in in_name):
+                        writer.writerow(map(row.get, columns))
+
+
+def test_the_round_trip_keeps_games_and_tournaments_apart(spark, medium_dir, tmp_path, out):
+    write_season_files(medium_dir, tmp_path)
+    JOBS["import_season_files"](spark, str(tmp_path), out.path)
+    for name in ("label_matchups", "recent_form", "shooting_efficiency", "ranking_accuracy"):
+        assert_same_rows(by_sql(out.path, name), by_sql(medium_dir, name))
+    for name in ("tournament_pairs", "bracket_advancement"):
+        assert_same_rows(JOBS[name](spark, out.path), JOBS[name](spark, medium_dir))
+
+
+def test_every_stored_line_is_a_header_a_row_or_quarantined(spark, sample_dir, out):
+    report = frame(JOBS["import_season_files"](spark, sample_dir, out.path))
+    lines = pq.read_table(f"{sample_dir}/season_file_lines.parquet").to_pandas()
+    counted = report.assign(size=1 + report.row_count + report.quarantined_lines)
+    expected = lines.groupby(season_files.FILE, as_index=False).size()
+    assert_same_rows(counted[expected.columns], expected)
+
+    seeds = frame(Tables(spark, out.path).as_stored("tourney_seeds"))
+    assert seeds.folder.nunique() > 1
+    assert seeds.groupby(["league", "season", "tourney_id"]).folder.nunique().max() == 1
