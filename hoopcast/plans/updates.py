@@ -15,6 +15,7 @@ from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder
 from hoopcast.sources.tables import Tables
 
+RESULTS = "regular_results"
 FIRST_LOAD_UNTIL = datetime(2025, 1, 1, tzinfo=UTC)
 
 
@@ -69,39 +70,50 @@ def refresh_team_seasons(
 ) -> DataFrame:
     """Add the results that arrived since the last load to the stored team-season totals.
 
-    The table `totals/` starts from the rows loaded before `first_load_until`. It records the last
-    hour of arrival that it covers, and only later rows are read, so none is ever added twice. Run
-    the job once an hour's rows are complete.
+    The table `totals/` starts from the rows loaded before `first_load_until`. Each commit records
+    the files that it covers, so the rows of a new file count once, whenever they were loaded, and
+    older games aren't read again. If a covered file has changed or gone, as after a new import, all
+    rows are counted and the totals corrected by the difference.
     """
-    results = Tables(spark, data_dir)["regular_results"]
-    folder = Folder.output(spark, out_dir) / "totals"
+    tables, folder = Tables(spark, data_dir), Folder.output(spark, out_dir) / "totals"
     totals = KeyedTable(folder, _added_up, SEASON, max_pending=0)
-    loaded_at = F.col("loaded_at")
+    files = tables.files(RESULTS)
+    results, loaded_at = tables.from_files(RESULTS, list(files)), F.col("loaded_at")
 
-    def add(rows: DataFrame) -> None:
-        span = F.min(loaded_at).alias("first_loaded_at"), F.max(loaded_at).alias("last_loaded_at")
-        totals.upsert(season_totals(rows, *span))
+    def store(changes: DataFrame, load: int, until: str | None = None) -> None:
+        changes = changes.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+        totals.upsert(changes, note={"load": load, "files": files, "until": until})
 
     if not totals.exists():
-        add(results.where(loaded_at < first_load_until))
-    covered = totals.read().agg(F.max(F.unix_micros("last_loaded_at"))).first()[0]
-    if covered is None:
-        add(results)
-        action = F.lit("inserted")
+        first_load = season_totals(results.where(loaded_at < first_load_until))
+        store(first_load, 0, first_load_until.isoformat())
+    covered = totals.note()
+    if any(files.get(path) != stamp for path, stamp in covered["files"].items()):
+        changes = _difference(season_totals(results), totals.read())
     else:
-        covered_until = F.timestamp_micros(F.lit(covered))
-        add(results.where(loaded_at > covered_until))
-        action = (
-            F.when(F.col("first_loaded_at") > covered_until, "inserted")
-            .when(F.col("last_loaded_at") > covered_until, "updated")
-            .otherwise("kept")
-        )
+        fresh = tables.from_files(RESULTS, sorted(files.keys() - covered["files"].keys()))
+        if covered["until"]:
+            left_out = loaded_at >= datetime.fromisoformat(covered["until"])
+            fresh = fresh.union(tables.from_files(RESULTS, list(covered["files"])).where(left_out))
+        changes = season_totals(fresh)
+    load = covered["load"] + 1
+    store(changes, load)
+
+    action = (
+        F.when(F.col("first_load") == load, "inserted")
+        .when(F.col("last_load") == load, "updated")
+        .otherwise("kept")
+    )
     return totals.read().select(*TEAM_SEASON, *TOTALS, action.alias("merge_action"))
 
 
+def _difference(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """What must be added to each team's stored totals, where that is anything."""
+    negated = stored.select(*TEAM_SEASON, *((-F.col(name)).alias(name) for name in TOTALS))
+    gaps = wanted.unionByName(negated).groupBy(TEAM_SEASON).agg(*sums(*TOTALS))
+    return gaps.where(F.greatest(*map(F.abs, TOTALS)) > 0)
+
+
 def _added_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(TEAM_SEASON).agg(
-        *sums(*TOTALS),
-        F.min("first_loaded_at").alias("first_loaded_at"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-    )
+    loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+    return totals.groupBy(TEAM_SEASON).agg(*sums(*TOTALS), *loads).where("wins + losses > 0")

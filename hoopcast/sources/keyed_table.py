@@ -3,11 +3,14 @@
 An upsert writes only its own rows, into a new folder. Compaction later rewrites just the partitions
 that have several folders; until then they are merged as they are read. A small commit document,
 written last, names the folders in use, so readers never see unfinished work. There is one writer.
+It removes the folders that it wrote itself once a committed compaction has replaced them.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -30,6 +33,8 @@ class KeyedTable:
     merge: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str] = ()
     max_pending: int = 8
+    # The partitions still stored of each write that this object has made.
+    _own: dict[str, set[str]] = field(default_factory=dict, init=False, compare=False)
 
     def exists(self) -> bool:
         return bool(self._commits.glob("*.json", last=1))
@@ -37,32 +42,53 @@ class KeyedTable:
     def has_batch(self, batch: int) -> bool:
         return bool(self._commits.glob(f"*-batch-{batch}.json"))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def note(self) -> Any:
+        """What the latest upsert that had a note recorded, in the same commit as its rows."""
+        return (self._last_commit() or {}).get("note")
+
+    def read(self, touched_by: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or only of those partitions that given rows fall in."""
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        schema = StructType.fromJson(commit["schema"])
-        pending = _with_more_writes_than(1, commit["layout"])
-        settled = {name: writes for name, writes in commit["layout"].items() if name not in pending}
+        schema, layout = StructType.fromJson(commit["schema"]), commit["layout"]
+        if touched_by is not None:
+            values = touched_by.select(*self.partition_by).distinct().collect()
+            wanted = {"/".join(map("{}={}".format, self.partition_by, row)) for row in values}
+            layout = {name: writes for name, writes in layout.items() if unquote(name) in wanted}
+
+        pending = _with_more_writes_than(1, layout)
+        settled = {name: writes for name, writes in layout.items() if name not in pending}
         rows = self._scan(settled, schema)
         return rows.unionByName(self.merge(self._scan(pending, schema))) if pending else rows
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> None:
+    def upsert(self, changes: DataFrame, batch: int | None = None, note: Any = None) -> None:
         """Merge in `changes`, which hold one row per key. A numbered batch is applied only once."""
         if batch is None or not self.has_batch(batch):
             layout = self._layout()
             for partition, writes in self._write(changes).items():
                 layout[partition] = layout.get(partition, []) + writes
-            self._commit("upsert" if batch is None else f"batch-{batch}", layout, changes.schema)
+            label = "upsert" if batch is None else f"batch-{batch}"
+            self._commit(label, layout, changes.schema, note)
         self._compact(changes.schema)
 
     def _compact(self, schema: StructType) -> None:
         layout = self._layout()
         due = _with_more_writes_than(1 + self.max_pending, layout)
         if due:
+            untouched = {name: writes for name, writes in layout.items() if name not in due}
             rewritten = self._write(self.merge(self._scan(due, schema)))
-            self._commit("compaction", layout | rewritten, schema)
+            self._commit("compaction", untouched | rewritten, schema)
+            self._discard_own(due)
+
+    def _discard_own(self, replaced: Layout) -> None:
+        for write, stored in list(self._own.items()):
+            gone = {name for name in stored if write in replaced.get(name, [])}
+            stored -= gone
+            for name in gone if stored else [""]:
+                (self.folder / "data" / write / name).discard()
+            if not stored:
+                del self._own[write]
 
     @property
     def _commits(self) -> Folder:
@@ -76,21 +102,23 @@ class KeyedTable:
         commit = self._last_commit()
         return commit["layout"] if commit else {}
 
-    def _commit(self, label: str, layout: Layout, schema: StructType) -> None:
-        previous = self._last_commit()
-        number = previous["number"] + 1 if previous else 0
-        commit = {"number": number, "layout": layout, "schema": schema.jsonValue()}
+    def _commit(self, label: str, layout: Layout, schema: StructType, note: Any = None) -> None:
+        previous = self._last_commit() or {"number": -1}
+        number, note = previous["number"] + 1, note or previous.get("note")
+        commit = {"number": number, "layout": layout, "schema": schema.jsonValue(), "note": note}
         self._commits.commit_json(f"{number:010d}-{label}.json", commit)
 
     def _write(self, rows: DataFrame) -> Layout:
         write = f"write=w{uuid.uuid4().hex}"
         target = self.folder / "data" / write
-        if not self.partition_by:
+        if self.partition_by:
+            target.write_table(rows.hint("rebalance", *self.partition_by), *self.partition_by)
+            partitions = target.glob("/".join(f"{column}=*" for column in self.partition_by))
+        else:
             target.write_table(rows)
-            return {"": [write]}
-        target.write_table(rows.hint("rebalance", *self.partition_by), *self.partition_by)
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        return {partition: [write] for partition in target.glob(pattern)}
+            partitions = [""]
+        self._own[write] = set(partitions)
+        return {partition: [write] for partition in partitions}
 
     def _scan(self, layout: Layout, schema: StructType) -> DataFrame:
         data = self.folder / "data"

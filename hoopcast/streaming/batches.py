@@ -1,14 +1,13 @@
 """Running a stream batch by batch, and keeping what each batch brought."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopcast.schemas import SEASON
-from hoopcast.sources.storage import Folder
+from hoopcast.sources.storage import Folder, scratch_scope
 from hoopcast.sources.tables import small_table
 
 BEFORE_FIRST_BATCH = -1
@@ -23,9 +22,10 @@ def drain(
     """Pass each batch that is waiting, with its number, to `handle`; then stop.
 
     After a failure the last batch comes again with the same rows and number, so `handle` must have
-    no effect the second time. Progress is kept in `checkpoint/`.
+    no effect the second time. Progress is kept in `checkpoint/`. A batch's intermediate results are
+    removed when it ends.
     """
-    checkpoint = out / "checkpoint"
+    checkpoint, handle = out / "checkpoint", scratch_scope()(handle)
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode)
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path).awaitTermination()
     if not checkpoint.glob("commits/*", last=1):
@@ -38,20 +38,12 @@ class BatchLog:
     """An append-only Parquet table with a folder per batch, which a repeated batch replaces."""
 
     folder: Folder
-    partition_by: Sequence[str] = ()
 
     def put(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return the stored rows."""
-        return (self.folder / f"batch={batch}").write_table(rows, *self.partition_by)
+        return (self.folder / f"batch={batch}").write_table(rows)
 
     def read(self, schema: StructType, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those before the given one."""
         rows = self.folder.read_table(StructType(list(schema)).add("batch", "long"))
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
-
-
-def in_seasons_of(rows: DataFrame) -> Column:
-    """A filter that lets a scan skip the leagues and seasons in which `rows` has nothing."""
-    seasons = rows.select(SEASON).distinct().collect()
-    leagues, years = {row.league for row in seasons}, {row.season for row in seasons}
-    return F.col("league").isin(leagues) & F.col("season").isin(years)

@@ -15,7 +15,7 @@ from hoopcast.schemas import SEASON, TEAM_SEASON
 from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder, materialize
 from hoopcast.sources.tables import Tables, small_table
-from hoopcast.streaming.batches import BatchLog, drain, in_seasons_of
+from hoopcast.streaming.batches import BatchLog, drain
 
 FEATURES = ["margin_lead", "record_lead", "home_lead"]
 HISTORY = ["games", "wins", "margins"]
@@ -45,7 +45,7 @@ def stream_online_model(
     def predict_then_learn(sides: DataFrame, batch: int) -> None:
         if records.has_batch(batch):
             return
-        earlier = records.read().where(in_seasons_of(sides)) if records.exists() else None
+        earlier = records.read(touched_by=sides) if records.exists() else None
         games = materialize(_described_games(sides, earlier))
 
         known = models.read_json(f"after-batch-{batch - 1}.json") if batch > 0 else {}

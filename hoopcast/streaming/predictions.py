@@ -27,11 +27,11 @@ def stream_forecast_scoreboard(
     """Keep the forecasters' Brier score and log loss current as tournament results come in.
 
     Every result scores each forecaster's last valid word on that pair. The totals per league,
-    season and forecaster are kept in `scoreboard/`.
+    season and forecaster are kept in `scoreboard/`. A batch reads only its own seasons' forecasts.
     """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
     forecasts = final_forecasts(use_all_cores(tables["forecasts"], "row_no"))
-    published = materialize(forecasts.select("forecaster", "season", *PAIR, "pred"))
+    published = materialize(forecasts.select("forecaster", "season", *PAIR, "pred"), "season")
 
     def added_up(lines: DataFrame) -> DataFrame:
         return lines.groupBy(BOARD_LINE).agg(*sums("games", "squared_error", "loss"))
@@ -40,7 +40,9 @@ def stream_forecast_scoreboard(
 
     def score(games: DataFrame, batch: int) -> None:
         outcomes = games.groupBy(SEASON_PAIR).agg(*labels.class_counts())
-        gains = outcomes.join(published, ["season", *PAIR]).groupBy(BOARD_LINE)
+        seasons = [row.season for row in games.select("season").distinct().collect()]
+        relevant = published.where(F.col("season").isin(seasons))
+        gains = outcomes.join(relevant, ["season", *PAIR]).groupBy(BOARD_LINE)
         totals = gains.agg(
             evaluation.row_count().alias("games"),
             evaluation.summed_squared_error().alias("squared_error"),

@@ -22,7 +22,7 @@ from hoopcast.sources import deliveries
 from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder, materialize
 from hoopcast.sources.tables import Tables
-from hoopcast.streaming.batches import BatchLog, drain, in_seasons_of
+from hoopcast.streaming.batches import BatchLog, drain
 
 WEEK = ["league", "week_start"]
 WEEK_TOTALS = ["games", "w_points", "margins", "late_games"]
@@ -87,19 +87,25 @@ def stream_weekly_scoring(
 ) -> DataFrame:
     """Follow scoring and late reporting by week of play in `weeks/`, counting a resent game once.
 
-    A game is late if every report of it came more than three days after it was played.
+    A game is late if every report of it came more than three days after it was played. Known games
+    are kept by week in `games/`, and a batch reads only the weeks that it touches.
     """
     tables, out = Tables(spark, data_dir), Folder.output(spark, out_dir)
-    seen = BatchLog(out / "games", SEASON)
-    weeks = KeyedTable(out / "weeks", lambda rows: rows.groupBy(WEEK).agg(*sums(*WEEK_TOTALS)))
     game = [*REPORTED_GAME, *SCORES, "week_start"]
 
+    def once_each(reports: DataFrame) -> DataFrame:
+        return reports.groupBy(game).agg(F.bool_and("late").alias("late"))
+
+    seen = KeyedTable(out / "games", once_each, ["week_start"])
+    weeks = KeyedTable(out / "weeks", lambda rows: rows.groupBy(WEEK).agg(*sums(*WEEK_TOTALS)))
+
     def revise(reports: DataFrame, batch: int) -> None:
-        games = seen.put(reports.groupBy(game).agg(F.bool_and("late").alias("late")), batch)
-        earlier = seen.read(games.schema, before=batch).where(in_seasons_of(games))
-        resent = earlier.join(games, game, "left_semi").groupBy(game)
-        games = games.join(resent.agg(F.bool_and("late").alias("was_late")), game, "left")
-        weeks.upsert(_week_changes(games), batch)
+        games = materialize(once_each(reports))
+        earlier = seen.read(touched_by=games) if seen.exists() else games.limit(0)
+        compared = games.join(earlier.withColumnRenamed("late", "was_late"), game, "left")
+        # In this order, a repeated batch never finds its own games among the earlier ones.
+        weeks.upsert(_week_changes(compared), batch)
+        seen.upsert(games, batch)
 
     feed = (
         tables.stream("regular_results")

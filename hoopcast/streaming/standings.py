@@ -1,5 +1,7 @@
 """Streams that keep figures of teams current."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,9 @@ from hoopcast.schemas import SEASON, TEAM_SEASON
 from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder, materialize
 from hoopcast.sources.tables import Tables
-from hoopcast.streaming.batches import BatchLog, drain, in_seasons_of
+from hoopcast.streaming.batches import drain
+
+TEAM_BUCKETS = 8
 
 
 def stream_team_standings(
@@ -33,32 +37,43 @@ def stream_team_standings(
     return standings.read().select(*TEAM_SEASON, "wins", "losses", *team_stats.RATES, "updated_at")
 
 
-def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_momentum(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, team_buckets: int = TEAM_BUCKETS
+) -> DataFrame:
     """Track each team's momentum, with its season high and low, in `momentum/`.
 
     Games that follow a team's last known game extend its stored row. Only a team with a late game
-    has its season gone through again, from the games kept in `games/`.
+    has its season gone through again. For that, `games/` holds each season in `team_buckets` parts,
+    of which just the team's own is read. The first start fixes their number.
     """
     out = Folder.output(spark, out_dir)
-    seen = BatchLog(out / "games", SEASON)
+    seen = KeyedTable(out / "games", lambda games: games, [*SEASON, "bucket"])
     table = KeyedTable(out / "momentum", _with_most_games, SEASON)
+    team_buckets = seen.note() or team_buckets
+    bucket = F.pmod(F.hash("team_id"), F.lit(team_buckets))
 
     def update(rows: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
-            return
-        games = seen.put(rows, batch)
-        changes = momentum_range(games)
-        if table.exists():
-            touched = in_seasons_of(games)
-            all_games = seen.read(games.schema).where(touched)
-            changes = _revised(changes, table.read().where(touched), all_games)
-        table.upsert(changes, batch)
+        games = materialize(rows)
+
+        def seasons_of(teams: DataFrame) -> DataFrame:
+            earlier = seen.read(touched_by=teams.withColumn("bucket", bucket))
+            return earlier.drop("bucket").unionByName(games)
+
+        # In this order, a repeated batch never finds its own games among the earlier ones.
+        if not table.has_batch(batch):
+            changes = momentum_range(games)
+            if seen.exists():
+                changes = _revised(changes, table.read(touched_by=games), seasons_of)
+            table.upsert(changes, batch)
+        seen.upsert(games.withColumn("bucket", bucket), batch, note=team_buckets)
 
     drain(game_sequence(Tables(spark, data_dir).stream("regular_results")), update, out)
     return table.read().drop("first_game", "last_game")
 
 
-def _revised(fresh: DataFrame, stored: DataFrame, all_games: DataFrame) -> DataFrame:
+def _revised(
+    fresh: DataFrame, stored: DataFrame, seasons_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The whole season's row of every team in `fresh`, which covers the new games alone."""
     figures = F.struct(stored.drop(*TEAM_SEASON).columns)
     before = stored.select(*TEAM_SEASON, figures.alias("before"))
@@ -78,6 +93,7 @@ def _revised(fresh: DataFrame, stored: DataFrame, all_games: DataFrame) -> DataF
         }
     )
     late_teams = Lookup(joined.where(is_late).select(TEAM_SEASON), TEAM_SEASON)
+    all_games = seasons_of(late_teams.rows)
     replayed = momentum_range(late_teams.join(all_games, spread_by=["row_no"], how="left_semi"))
     return replayed.unionByName(extended.drop("before"))
 

@@ -1,6 +1,8 @@
 """Streams give the result of the whole table, however rows are batched and wherever they stop."""
 
 import random
+from concurrent.futures import wait
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -9,14 +11,17 @@ import pytest
 
 from hoopcast.definitions import DEFINED
 from hoopcast.jobs import JOBS
-from hoopcast.schemas import TABLES
+from hoopcast.sources import tables as table_sources
+from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder
 from tests.awkward import awkward_tables
 from tests.support import (
-    arrow_table,
+    FEEDS,
+    Arrivals,
     assert_same_rows,
     by_sql,
     frame,
+    game,
     log_loss,
     pairwise_auc,
     started,
@@ -24,22 +29,6 @@ from tests.support import (
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 WITH_DEFINITION = [name for name in STREAMS if name in DEFINED]
-FEEDS = ["regular_results", "tourney_results", "box_scores", "csv_lines"]
-
-
-class Arrivals:
-    """A data folder whose feeds start without files."""
-
-    def __init__(self, folder: Path, tables: dict, feeds=FEEDS):
-        self.path = str(folder)
-        for name in TABLES:
-            (folder / f"{name}.parquet").mkdir(parents=True)
-            if name not in feeds:
-                self.add(name, tables.get(name, []))
-
-    def add(self, name: str, rows: list[dict]) -> None:
-        files = Path(self.path, f"{name}.parquet")
-        pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
 
 
 def thirds(rows: list) -> list[list]:
@@ -107,6 +96,37 @@ def test_momentum_extends_stored_rows_and_survives_a_failed_batch(spark, tmp_pat
     assert_same_rows(job(), by_sql(arrivals.path, "stream_momentum"))
 
 
+@pytest.mark.parametrize("name", ["stream_weekly_scoring", "stream_momentum"])
+def test_late_batches_read_only_their_partition_and_leave_few_files(
+    in_three_deliveries, spark, tmp_path, out, monkeypatch, name
+):
+    wait(in_three_deliveries.values())
+    seasons = [{"season": 2020, "league": "M", "day_zero": date(2019, 11, 4)}]
+    arrivals = Arrivals(tmp_path / "in", {"seasons": seasons})
+    arrivals.add("regular_results", [game(n, n % 30, n % 29, day_num=n) for n in range(100)])
+    for late in range(11):
+        arrivals.add("regular_results", [game(100 + late, 1, 1, day_num=2, w_score=late)])
+
+    scanned, scratch, scan, new_scratch = [], [], KeyedTable._scan, Folder.scratch
+
+    def watched_scan(table, layout, schema):
+        scanned.extend(layout if table.folder.path.endswith("games") else [])
+        return scan(table, layout, schema)
+
+    def watched_scratch(session):
+        scratch.append(new_scratch(session))
+        return scratch[-1]
+
+    monkeypatch.setattr(KeyedTable, "_scan", watched_scan)
+    monkeypatch.setattr(Folder, "scratch", watched_scratch)
+    monkeypatch.setattr(table_sources, "BYTES_PER_BATCH", 1)
+    assert_same_rows(JOBS[name](spark, arrivals.path, out.path), by_sql(arrivals.path, name))
+
+    assert len(set(scanned)) == 1 and len(scanned) >= 11
+    assert scratch and not any(folder.exists() for folder in scratch)
+    assert len(out.glob("games/data/write=*")) == 4
+
+
 def test_requests_are_scored_by_the_model_of_the_first_start(spark, tmp_path, out):
     tables = awkward_tables()
     requests = tables["submission_template"]
