@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hoopcast.__main__ import main
@@ -10,7 +11,8 @@ from hoopcast.models import leagues
 from hoopcast.plans import stages
 from hoopcast.sources.feature_files import FeatureFiles
 from hoopcast.sources.submissions import read_submission
-from tests.support import assert_same_rows, by_sql, frame
+from tests.awkward import awkward_tables
+from tests.support import arrow_table, assert_same_rows, by_sql, frame, write_tables
 
 
 def kept(report):
@@ -33,6 +35,15 @@ def test_a_restart_keeps_finished_stages_and_redoes_the_rest(spark, sample_dir,
     assert len(kept(stages.run_stages(spark, sample_dir, out.path))) == 4
 
 
+def test_changed_inputs_redo_every_stage(spark, tmp_path, out):
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path / "in", tables)
+    stages.run_stages(spark, data_dir, out.path)
+    fewer = arrow_table("regular_results", tables["regular_results"][1:])
+    pq.write_table(fewer, Path(data_dir, "regular_results.parquet"))
+    assert kept(stages.run_stages(spark, data_dir, out.path)) == set()
+
+
 def test_empty_tables_give_empty_stages(spark, empty_dir):
     assert [row.row_count for row in stages.run_stages(spark, empty_dir).collect()] == [0] * 8
 
