@@ -3,38 +3,61 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from hoopcast.jobs import JOBS
+from hoopcast.models.specs import MODEL_TYPES
+from hoopcast.schemas import LEAGUES
 from hoopcast.session import build_session, local_settings
 from hoopcast.sources.storage import Folder
 
-# The options that only some jobs have, by the name of the job's parameter.
-JOB_OPTIONS = {"features_dir": "--features", "train": "--no-training", "stop_after": "--stop-after"}
+SHOWN_CHARS = 100
 
+# The options that not all jobs have: the job's parameter, the option, its meaning and its form.
+JOB_OPTIONS = {
+    "data_dir": ("--data", "folder of the input tables", {}),
+    "features_dir": ("--features", "use these feature files, and their labels if any", {}),
+    "models_dir": ("--models", "the models/ folder of an earlier job", {}),
+    "model_type": ("--model-type", "the kind of model", {"choices": MODEL_TYPES}),
+    "test_share": ("--test-share", "share of the examples to hold out", {"type": float}),
+    "folds": ("--folds", "number of cross-validation folds", {"type": int}),
+    "seed": ("--seed", "seed of the random choices", {"type": int}),
+    "max_depth": ("--max-depth", "levels of a tree, at most 30", {"type": int}),
+    "league": ("--league", "league of the listed teams", {"choices": LEAGUES}),
+    "season": ("--season", "season in which the listed teams meet", {"type": int}),
+    "team_ids": ("--teams", "ids of the teams to pair", {"type": int, "nargs": "+"}),
+    "train": ("--no-training", "use only the models saved in --out", {"action": "store_false"}),
+    "stop_after": ("--stop-after", "stop once this stage is finished", {}),
+    "tokenizer_path": ("--tokenizer", "file of the tokenizer to use", {}),
+}
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in JOB_OPTIONS}
-    for name in given.keys() - parameters.keys():
-        parser.error(f"{options.job} has no option {JOB_OPTIONS[name]}")
+    for name, (option, *_) in JOB_OPTIONS.items():
+        if name in given and name not in parameters:
+            parser.error(f"{options.job} has no option {option}")
+        required = name in parameters and parameters[name].default is inspect.Parameter.empty
+        if required and name not in given:
+            parser.error(f"{options.job} needs {option}")
     if "out_dir" in parameters:
         given["out_dir"] = options.out
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hoopcast").setLevel(logging.INFO)
     spark = build_session(local_settings(options.local) if options.local else None)
-    result = job(spark, options.data, **given)
+    result = job(spark, **given)
     if options.out:
         result = (Folder(spark, options.out) / "results" / options.job).write_table(result)
-    result.show(options.show, truncate=False)
+    result.show(options.show, truncate=SHOWN_CHARS)
 
 
-def _parser() -> argparse.ArgumentParser:
-    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in JOBS.items()}
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs.items()}
     summaries = (f"  {name}\n      {purpose}" for name, purpose in purposes.items())
     parser = argparse.ArgumentParser(
         prog="hoopcast",
@@ -42,20 +65,16 @@ def _parser() -> argparse.ArgumentParser:
         epilog="\n".join(["jobs:", *summaries]),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("--data", required=True, help="folder of the input tables")
+    parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--out", help="folder for the job's files, and for its result as Parquet")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
-    group = parser.add_argument_group("options of some jobs", argument_default=argparse.SUPPRESS)
-
-    def job_option(parameter: str, **settings) -> None:
-        group.add_argument(JOB_OPTIONS[parameter], dest=parameter, **settings)
-
-    job_option("features_dir", metavar="DIR", help="train on these feature files")
-    job_option("train", action="store_false", help="use only the models saved in --out")
-    job_option("stop_after", metavar="STAGE", help="stop once this stage is finished")
+    taken = {name for job in jobs.values() for name in inspect.signature(job).parameters}
+    group = parser.add_argument_group("options of the jobs", argument_default=argparse.SUPPRESS)
+    for name, (option, meaning, form) in JOB_OPTIONS.items():
+        if name in taken:
+            group.add_argument(option, dest=name, help=meaning, **form)
     return parser
 
 

@@ -17,6 +17,7 @@ from hoopcast.plans import (
     ratings,
     stages,
     submissions,
+    supplied,
     teams,
     tournaments,
     training,
@@ -39,6 +40,7 @@ JOB_MODULES = (
     tuning,
     profiles,
     submissions,
+    supplied,
     stages,
     forecasts,
     results,

@@ -1,24 +1,25 @@
 """Steps that several jobs share. Each stores or reports something in the job's output folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import map_together, run_together
-from hoopcast.functions.ids import canonical_id
+from hoopcast.functions.ids import canonical_id, matchup_id
 from hoopcast.functions.probability import complement_if
 from hoopcast.models import leagues
 from hoopcast.models.leagues import of_league
 from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Forest, Logistic
-from hoopcast.models.training import fit_model
+from hoopcast.models.training import Trainer, fit_model
 from hoopcast.models.win_model import WinModel
 from hoopcast.operators import evaluation, forecasts, labels, splits, tournaments
 from hoopcast.operators.matchups import ID_PARTS
+from hoopcast.operators.rows import union_all
 from hoopcast.plans import inputs
-from hoopcast.schemas import FEATURES, feature_columns
+from hoopcast.schemas import FEATURES, PAIR, feature_columns, require_columns
 from hoopcast.sources.feature_files import FeatureFiles
 from hoopcast.sources.reports import report
 from hoopcast.sources.storage import Folder, materialize
@@ -40,26 +41,65 @@ def store_features(tables: Tables, out: Folder) -> DataFrame:
 
 
 def label_feature_files(tables: Tables, out: Folder, features_dir: str | None) -> DataFrame:
-    """The rows of the feature files with their `result`. Without a folder, the files are built."""
+    """The rows of the feature files with their `result`. Without a folder, the files are built.
+
+    A file's own `result` is kept. Only a file without that column is labelled from the games.
+    """
     if features_dir is None:
-        features = store_features(tables, out)
+        files = [store_features(tables, out)]
     else:
-        features = FeatureFiles(Folder(tables.spark, str(features_dir))).read_all()
-    return labels.with_results(features.drop("result"), inputs.outcomes(tables))
+        files = FeatureFiles(Folder(tables.spark, str(features_dir))).read_each().values()
+    if tables.data_dir is None:
+        for rows in files:
+            require_columns(rows.columns, ["result"], "without games to label it, a feature file")
+    return union_all(
+        rows if "result" in rows.columns else labels.with_results(rows, inputs.outcomes(tables))
+        for rows in files
+    )
 
 
 def complete_labels(labelled: DataFrame, out: Folder) -> DataFrame:
     """Give every matchup a `result`, with both classes in each league, and report their origins."""
-    with_coins = materialize(labels.with_coin_fallback(labelled), "league")
-    completed = labels.guard_single_class(with_coins)
-    report(out, "labels", labels.label_origins(completed))
+    completed = materialize(labels.with_coin_fallback(labelled), "league")
+    origins = report(out, "labels", labels.label_origins(completed))
+    if not all(line["wins"] and line["losses"] for line in origins):
+        completed = labels.guard_single_class(completed)
+        report(out, "labels", labels.label_origins(completed))
     return completed
 
 
+def with_folds(labelled: DataFrame, folds: int, test_share: float, seed: int) -> DataFrame:
+    """The rows with their `fold`, 0 for those held out, stored for the many passes of training."""
+    if folds < 2 or not 0 < test_share < 1:
+        raise ValueError("cross-validation needs two folds or more, and a test share within 0 to 1")
+    dealt = splits.stratified_folds(materialize(labelled), folds, test_share, seed)
+    return materialize(dealt, "league")
+
+
 def match_pairings(teams: DataFrame, features: DataFrame, out: Folder) -> DataFrame:
     """Store all tournament pairings with their features, and report those that have none."""
-    matched = tournaments.pairing_features(tournaments.pairings(teams), features)
-    pairs = (out / "pairings").write_table(matched)
+    return _with_features(tournaments.pairings(teams), features, out).drop("season")
+
+
+def predict_team_lists(
+    lists: DataFrame, features: DataFrame, models: Mapping[str, WinModel], out: Folder
+) -> DataFrame:
+    """The chance of the lower team id in every pair of a list that has features and a model.
+
+    `lists` has `team_id` and the columns that name a list, league and season among them. Rows with
+    a null are skipped, and a repeated team counts once. Raises `ValueError` if no team is left.
+    """
+    teams, keys = materialize(lists.dropna().distinct()), lists.drop("team_id").columns
+    if teams.isEmpty():
+        raise ValueError("the list of teams is empty")
+    pairs = tournaments.pairs_within(teams, keys).withColumn("id", matchup_id("season", *PAIR))
+    matched = _with_features(pairs, features, out).where(F.col("feature_id").isNotNull())
+    pred = complement_if(F.col("flipped"), F.col("pred")).alias("pred")
+    return leagues.score_leagues(matched, models).select(*keys, "id", "feature_id", pred)
+
+
+def _with_features(pairs: DataFrame, features: DataFrame, out: Folder) -> DataFrame:
+    pairs = (out / "pairings").write_table(tournaments.pairing_features(pairs, features))
     missing = F.count_if(F.col("feature_id").isNull()).alias("without_features")
     report(out, "pairings", pairs.groupBy("league").agg(F.count("*").alias("pairs"), missing))
     return pairs
@@ -79,18 +119,32 @@ def report_holdout(scored: DataFrame, out: Folder) -> dict[str, dict]:
 
 def fit_logistic_models(labelled: DataFrame) -> dict[str, WinModel]:
     """Per league, a logistic model of all played matchups, standardised over all matchups."""
+    sizes = leagues.trainable_leagues(labelled)
 
     def fit(league: str) -> WinModel:
         rows = of_league(labelled, league)
-        return fit_model(rows, Logistic(), Preparation.standardized(rows, FEATURES))
+        preparation = Preparation.standardized(rows, FEATURES)
+        return Trainer(rows, preparation, sizes[league]).fit(Logistic())
 
-    return map_together(labelled.sparkSession, fit, leagues.trainable_leagues(labelled))
+    return map_together(labelled.sparkSession, fit, sizes)
 
 
-def train_and_publish(completed: DataFrame, out: Folder) -> DataFrame:
+def train_and_publish(
+    completed: DataFrame,
+    out: Folder,
+    forest: Forest = SUBMISSION_FOREST,
+    test_share: float = splits.TEST_SHARE,
+) -> DataFrame:
     """From completely labelled matchups to saved forests, reports and the submission files."""
-    rows, features = splits.stratified_split(completed), feature_columns(completed.columns)
-    trained, stand_ins = _submission_forests(rows, features, out)
+    features = feature_columns(completed.columns)
+    rows, medians, sizes = run_together(
+        out.spark,
+        lambda: splits.stratified_split(completed, test_share, forest.seed),
+        lambda: Preparation.medians(completed, features),
+        lambda: completed.groupBy("league").count().collect(),
+    )
+    wanted = sorted(league for league, size in sizes if size >= FEWEST_SUBMISSION_ROWS)
+    trained, stand_ins = _submission_forests(rows, wanted, medians, forest, out)
     models = trained | stand_ins
 
     scored = leagues.score_leagues(rows, models).drop(*features)
@@ -109,28 +163,38 @@ def train_and_publish(completed: DataFrame, out: Folder) -> DataFrame:
         lambda: report(out, "top_features", leagues.ranked_importances(models, TOP_FEATURES)),
         lambda: report(out, "predictions", forecasts.prediction_counts(submission)),
         lambda: write_league_submissions(submission, out, id_column="submission_id"),
+        lambda: _report_repeated_ids(submission, out),
     )
     return submission
 
 
+def _report_repeated_ids(submission: DataFrame, out: Folder) -> None:
+    """A pair that is requested in both orders is written twice, under one id."""
+    repeated = submission.groupBy("submission_id").count().where(F.col("count") > 1).count()
+    report(out, "repeated_ids", [{"repeated_ids": repeated}])
+    if repeated:
+        log.warning("%d ids occur more than once in the submission", repeated)
+
+
 def _submission_forests(
-    rows: DataFrame, features: Sequence[str], out: Folder
+    rows: DataFrame,
+    wanted: Sequence[str],
+    medians: Mapping[str, Preparation],
+    forest: Forest,
+    out: Folder,
 ) -> tuple[dict[str, WinModel], dict[str, WinModel]]:
     """Each league's new forest, and the saved ones of the leagues whose training failed."""
     errors = {}
 
     def train(league: str) -> WinModel | None:
         try:
-            league_rows = of_league(rows, league)
-            preparation = Preparation.medians(league_rows, features)
-            return fit_model(in_split(league_rows, "train"), SUBMISSION_FOREST, preparation)
+            return fit_model(in_split(of_league(rows, league), "train"), forest, medians[league])
         except leagues.FAILURES as error:
             log.exception("training failed for league %s", league)
             errors[league] = error
             return None
 
-    sizes = rows.groupBy("league").count().where(F.col("count") >= FEWEST_SUBMISSION_ROWS)
-    attempts = map_together(out.spark, train, sorted(row.league for row in sizes.collect()))
+    attempts = map_together(out.spark, train, wanted)
     trained = {league: model for league, model in attempts.items() if model}
     stand_ins = leagues.load_models(out, Forest.model_type, errors)
     if errors and not (trained or stand_ins):

@@ -1,9 +1,12 @@
 """Jobs that end in a submission: the probability of a win for every requested matchup."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.concurrency import map_together, run_together
+from hoopcast.functions.draws import DEFAULT_SEED
 from hoopcast.functions.ids import matchup_id
 from hoopcast.functions.probability import complement_if, margin_win_chance, predicted_class
 from hoopcast.models import leagues
@@ -27,7 +30,13 @@ CLASS_DECIMALS = 6
 
 
 def train_and_submit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_dir: str | None = None,
+    test_share: float = splits.TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+    max_depth: int = Forest.max_depth,
 ) -> DataFrame:
     """Label, impute, split, train and evaluate a forest per league, and write the submission.
 
@@ -38,11 +47,18 @@ def train_and_submit(
     """
     out = Folder.output(spark, out_dir)
     labelled = steps.label_feature_files(Tables(spark, data_dir), out, features_dir)
-    return steps.train_and_publish(steps.complete_labels(labelled, out), out)
+    forest = replace(steps.SUBMISSION_FOREST, seed=seed, max_depth=max_depth)
+    return steps.train_and_publish(steps.complete_labels(labelled, out), out, forest, test_share)
 
 
 def predict_submission(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, features_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    features_dir: str | None = None,
+    test_share: float = splits.TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+    max_depth: int = Forest.max_depth,
 ) -> DataFrame:
     """Impute, scale and train a forest per league on played matchups, and score all matchups.
 
@@ -52,12 +68,12 @@ def predict_submission(
     """
     out = Folder.output(spark, out_dir)
     labelled = steps.label_feature_files(Tables(spark, data_dir), out, features_dir)
-    rows = materialize(splits.random_split(labelled), "league")
+    rows = materialize(splits.random_split(labelled, test_share, seed), "league")
 
     def train(league: str) -> WinModel:
         training = steps.in_split(of_league(rows, league), "train")
         preparation = Preparation.standardized(training, feature_columns(labelled.columns))
-        return fit_model(training, Forest(), preparation)
+        return fit_model(training, Forest(seed=seed, max_depth=max_depth), preparation)
 
     models = map_together(spark, train, leagues.trainable_leagues(rows))
     scored = leagues.score_leagues(rows, models).select("league", "id", "result", "split", "pred")
@@ -113,10 +129,10 @@ def submit_from_saved_models(
     """
     out = Folder.output(spark, out_dir)
     labelled = inputs.stored_labelled(Tables(spark, data_dir))
+    medians = Preparation.medians(labelled, FEATURES) if train else {}
 
     def fit(league: str) -> WinModel:
-        rows = of_league(labelled, league)
-        return fit_model(rows, steps.SUBMISSION_FOREST, Preparation.medians(rows, FEATURES))
+        return fit_model(of_league(labelled, league), steps.SUBMISSION_FOREST, medians[league])
 
     trained = map_together(spark, fit, leagues.trainable_leagues(labelled) if train else [])
     leagues.save_models(trained, out)

@@ -30,18 +30,23 @@ def write_csv(rows: DataFrame, folder: Folder, *partition_by: str) -> None:
     writer.csv(folder.path, mode="overwrite")
 
 
-def read_csv(folder: Folder, schema: StructType | str) -> DataFrame:
-    """Read a folder with a declared schema. A wrong header or value fails the read."""
-    reader = _reader(folder).options(nullValue=_NULL_WHILE_READING, enforceSchema=False)
-    return reader.csv(folder.path, schema=schema, mode="FAILFAST")
+def read_csv(folder: Folder, schema: StructType | str, line_breaks: bool = True) -> DataFrame:
+    """Read a folder with a declared schema. A wrong header or value fails the read.
+
+    Without `line_breaks` in values, large files are split over several tasks.
+    """
+    reader = _reader(folder, line_breaks).options(nullValue=_NULL_WHILE_READING)
+    return reader.csv(folder.path, schema=schema, mode="FAILFAST", enforceSchema=False)
 
 
 def csv_header(folder: Folder) -> list[str]:
     """The column names that the folder's files start with."""
-    return _reader(folder).csv(folder.path).columns
+    return _reader(folder, line_breaks=False).csv(folder.path).columns
 
 
-def _reader(folder: Folder):
+def _reader(folder: Folder, line_breaks: bool):
     if not folder.exists():
         raise FileNotFoundError(f"no CSV data at {folder.path}")
-    return folder.spark.read.options(**_DIALECT, multiLine=True)
+    # Left to itself, the reader also accepts lines that end with a carriage return.
+    dialect = {key: value for key, value in _DIALECT.items() if line_breaks or key != "lineSep"}
+    return folder.spark.read.options(**dialect, multiLine=line_breaks)

@@ -7,8 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopcast.functions.ids import matchup_id
 from hoopcast.operators.rows import union_all
-from hoopcast.schemas import FEATURE_TYPES, LEAGUES, NON_FEATURE_TYPES, require_columns
+from hoopcast.schemas import (
+    FEATURE_TYPES,
+    LEAGUES,
+    NON_FEATURE_TYPES,
+    feature_columns,
+    require_columns,
+)
 from hoopcast.sources.csv_folders import csv_header, read_csv, write_csv
 from hoopcast.sources.storage import Folder
 from hoopcast.sources.tables import small_table
@@ -34,31 +41,45 @@ class FeatureFiles:
     def read(self, league: str, required: Sequence[str] = MATCHUP_COLUMNS) -> DataFrame:
         """A league's rows. Columns of unknown names are features, and are read as doubles.
 
-        Raises `FileNotFoundError` if the files are missing or hold no rows, and `ValueError` if
-        they lack a required column.
+        Rows without an `id` column get their matchup's. Raises `FileNotFoundError` if the files are
+        missing or hold no rows, and `ValueError` if they lack a required column or any feature.
         """
         files = self.folder / f"league={league}"
         columns = csv_header(files) if files.glob("*.csv", last=1) else []
         if not columns:
             raise FileNotFoundError(f"no feature files at {files.path}")
         require_columns(columns, required, files.path)
-        rows = read_csv(files, _schema(columns))
+        rows = read_csv(files, _schema(columns), line_breaks=False)
         if rows.isEmpty():
             raise FileNotFoundError(f"no feature rows at {files.path}")
-        return rows.select(F.lit(league).alias("league"), "*")
+        if not feature_columns(columns):
+            raise ValueError(f"{files.path} has no feature columns")
+        if "id" not in columns:
+            rows = rows.select(matchup_id(*MATCHUP_COLUMNS).alias("id"), "*")
+        return rows.drop("league").select(F.lit(league).alias("league"), "*")
 
-    def read_all(self, required: Sequence[str] = MATCHUP_COLUMNS) -> DataFrame:
-        """The rows of every league that has any; other leagues are skipped with a warning."""
-        if not self.folder.exists():
-            raise FileNotFoundError(f"no feature files at {self.folder.path}")
-        leagues = []
+    def read_each(self, required: Sequence[str] = MATCHUP_COLUMNS) -> dict[str, DataFrame]:
+        """The rows of every league that has any; other leagues are skipped with a warning.
+
+        Raises `FileNotFoundError` if no league has rows.
+        """
+        leagues = {}
         for league in LEAGUES:
             try:
-                leagues.append(self.read(league, required))
+                leagues[league] = self.read(league, required)
             except FileNotFoundError as error:
                 log.warning("skipping league %s: %s", league, error)
-        if leagues:
-            return union_all(leagues)
+        if not leagues:
+            raise FileNotFoundError(f"no feature files with rows at {self.folder.path}")
+        return leagues
+
+    def read_all(self, required: Sequence[str] = MATCHUP_COLUMNS) -> DataFrame:
+        """All leagues' rows in one table, which is empty if the folder is."""
+        try:
+            return union_all(self.read_each(required).values())
+        except FileNotFoundError:
+            if not self.folder.exists():
+                raise
         columns = ["league", "id", "stage", *required, *FEATURE_TYPES]
         return small_table(self.folder.spark, [], _schema(columns))
 
