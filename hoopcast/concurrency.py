@@ -16,9 +16,10 @@ MAX_THREADS = 8
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions in threads that keep the caller's job group and context, in order."""
+    """Run the actions in threads that keep the caller's job group and context; results in order."""
     with ThreadPoolExecutor(MAX_THREADS) as pool:
-        targets = map(inheritable_thread_target(spark), actions)
+        # Each call copies the properties, which threads must not share.
+        targets = [inheritable_thread_target(spark)(action) for action in actions]
         running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 

@@ -1,11 +1,13 @@
 """What keeps jobs fast on large tables: lean scans, balanced tasks and bounded scratch space."""
 
 import re
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from hoopcast import limits
+from hoopcast.concurrency import map_together
 from hoopcast.operators import momentum, team_stats
 from hoopcast.operators.skew import Lookup, hot_keys, many_to_many_join, repeated_join
 from hoopcast.schemas import TEAM_IDS
@@ -126,3 +128,16 @@ def test_a_loop_keeps_only_its_last_two_steps(spark):
     written = [state.inputFiles()[0].rpartition("/")[0] for state in states if state.inputFiles()]
     assert (len(written), len(set(written))) == (3, 2)
     assert not any(state.is_cached for state in states)
+
+
+def test_actions_side_by_side_inherit_properties_but_do_not_share_them(spark):
+    context, both_set = spark.sparkContext, Barrier(2)
+
+    def rename(name):
+        inherited = context.getLocalProperty("owner")
+        context.setLocalProperty("owner", name)
+        both_set.wait()
+        return inherited, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    assert map_together(spark, rename, "ab") == {"a": ("caller", "a"), "b": ("caller", "b")}
