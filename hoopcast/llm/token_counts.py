@@ -4,39 +4,32 @@ Long texts are cut at safe boundaries, and the pieces are encoded in batches of
 bytes. A task's memory thus depends neither on how long its texts are nor on how many there are.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.blocks import split_by_bytes, sum_runs
-from hoopcast.llm.tokenizer import BATCH_BYTES, TokenizerFile, balanced_batches
+from hoopcast.llm.tokenizer import TokenizerFile, balanced_batches
 
 PIECE_BYTES = 1 << 13
 
 
-def token_count(
-    text: Column,
-    tokenizer: TokenizerFile,
-    piece_bytes: int = PIECE_BYTES,
-    batch_bytes: int = BATCH_BYTES,
-) -> Column:
+def token_count(spark: SparkSession, text: Column, tokenizer: TokenizerFile) -> Column:
     """The number of tokens of a text, without begin or end tokens; 0 if it is null or empty."""
+    in_task = tokenizer.broadcast(spark)
 
-    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = tokenizer.load()
+    def count(texts: pa.Array) -> pa.Array:
+        blocks = (_lengths(in_task(), texts[rows]) for rows in split_by_bytes(texts))
+        return pa.array(np.concatenate(list(blocks)))
 
-        def of_block(texts: pa.Array) -> np.ndarray:
-            pieces, bounds = tokenizer.cut(texts, piece_bytes)
-            lengths = [library.lengths(batch) for batch in balanced_batches(pieces, batch_bytes)]
-            return sum_runs(np.concatenate(lengths), bounds)
+    return F.arrow_udf(count, "long")(text.cast("string"))
 
-        for texts in columns:
-            yield pa.array(np.concatenate([of_block(texts[at]) for at in split_by_bytes(texts)]))
 
-    return F.arrow_udf(count, "long")(text.cast("string"))
+def _lengths(tokenizer: TokenizerFile, texts: pa.Array) -> np.ndarray:
+    pieces, bounds = tokenizer.cut(texts, PIECE_BYTES)
+    lengths = [tokenizer.library.lengths(batch) for batch in balanced_batches(pieces)]
+    return sum_runs(np.concatenate(lengths), bounds)
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, limit: int = 512) -> DataFrame:
@@ -48,6 +41,6 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, limit: int = 512) ->
     counted = docs.select(
         "doc_id",
         F.octet_length(text).cast("long").alias("n_bytes"),
-        token_count(text, tokenizer).alias("n_tokens"),
+        token_count(docs.sparkSession, text, tokenizer).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -9,7 +9,8 @@ for this when it is read, and one that fails all checks gets its texts whole.
 import os
 import re
 from array import array
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from enum import Enum
 from itertools import chain, filterfalse
 from pathlib import Path
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from pyspark.sql import SparkSession
 
 from hoopcast.llm.blocks import as_binaries, bytes_of, first_of_equals, split_by_bytes
 
@@ -29,7 +31,10 @@ REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED = 64
 SPACE, LINE_BREAK, COMMA, FULL_STOP = b" \n,."
 
-PROBE = " It's 12 345 words, (in all)!\n\n Two  spaces,\ttabs.\nA\n'll x.'s y...,   and é ß 東 京 . 'll end "
+PROBE = (
+    " It's 12 345 words, (in all)!\n\n Two  spaces,\ttabs.\nA\n'll x.'s y..., \xa0 and é ß 東 京 . "
+    "'ll end "
+)
 # How vocabularies spell a space and a line break, and entries that reach over a boundary.
 SPACES, LINE_BREAKS = " Ġ▁", "\nĊ"
 SPANS_A_SPACE = re.compile(f"[!-~][{SPACES}]")
@@ -47,11 +52,10 @@ class Cutting(Enum):
 
 @dataclass(frozen=True)
 class TokenizerFile:
-    """A `.json` file of tokenizers or a `.model` file of sentencepiece. It travels with tasks."""
+    """A `.json` file of tokenizers or a `.model` file of sentencepiece, loaded and checked."""
 
-    suffix: str
-    content: bytes
-    cutting: Cutting = Cutting.NEVER
+    library: "_Tokenizers | _SentencePiece"
+    cutting: Cutting
 
     @classmethod
     def read(cls, path: str | os.PathLike | None = None) -> "TokenizerFile":
@@ -59,22 +63,27 @@ class TokenizerFile:
         path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
         if path.suffix not in LIBRARIES:
             raise ValueError(f"{path.name} is not a {' or '.join(LIBRARIES)} tokenizer file")
-        whole = cls(path.suffix, path.read_bytes())
-        library = whole.load()
+        library = LIBRARIES[path.suffix].read(str(path))
         vocabulary = library.vocabulary()
         if any(map(SPANS_A_SPACE.search, vocabulary)):
-            return whole
+            return cls(library, Cutting.NEVER)
         finest = [] if any(map(SPANS_PUNCTUATION.search, vocabulary)) else [Cutting.PUNCTUATION]
 
         probe = PROBE + "".join(f"a {special} b{special} " for special in library.specials())
         for cutting in (*finest, Cutting.KEEP_SPACE, Cutting.DROP_SPACE):
-            pieces, _ = replace(whole, cutting=cutting).cut(pa.array([probe]))
+            pieces, _ = cls(library, cutting).cut(pa.array([probe]))
             if [list(chain(*library.ids(pieces.to_pylist())))] == library.ids([probe]):
-                return replace(whole, cutting=cutting)
-        return whole
+                return cls(library, cutting)
+        return cls(library, Cutting.NEVER)
 
-    def load(self) -> "_Tokenizers | _SentencePiece":
-        return LIBRARIES[self.suffix](self.content)
+    def broadcast(self, spark: SparkSession) -> Callable[[], "TokenizerFile"]:
+        """A function that gives tasks this tokenizer. Executors need no copy of the file.
+
+        A worker loads it once for all its tasks. Each further load would leave some memory behind.
+        """
+        kind, cutting = type(self.library), self.cutting
+        model = spark.sparkContext.broadcast(self.library.model)
+        return lambda: TokenizerFile(kind(model.value), cutting)
 
     def cut(self, texts: pa.Array, piece_bytes: int = 1) -> tuple[pa.Array, np.ndarray]:
         """Cut at the first safe boundary after every `piece_bytes`. A null text is empty.
@@ -127,7 +136,7 @@ class WordwiseEncoder:
     """Encodes texts by cutting them at every safe boundary and encoding each new word once."""
 
     def __init__(self, tokenizer: TokenizerFile):
-        self._tokenizer, self._library = tokenizer, tokenizer.load()
+        self._tokenizer, self._library = tokenizer, tokenizer.library
         self._known: dict[str, bytes] = {}
         vocabulary = self._library.vocabulary()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -175,18 +184,23 @@ def _as_list(values: pa.Array) -> list:
 
 
 class _Tokenizers:
-    def __init__(self, content: bytes):
+    def __init__(self, model: tokenizers.Tokenizer):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._model = tokenizers.Tokenizer.from_buffer(content)
-        self._model.no_truncation()
-        self._model.no_padding()
+        self.model = model
+
+    @classmethod
+    def read(cls, path: str) -> "_Tokenizers":
+        model = tokenizers.Tokenizer.from_file(path)
+        model.no_truncation()
+        model.no_padding()
+        return cls(model)
 
     def vocabulary(self) -> dict[str, int]:
-        return self._model.get_vocab()
+        return self.model.get_vocab()
 
     def specials(self) -> list[str]:
-        return [token.content for token in self._model.get_added_tokens_decoder().values()]
+        return [token.content for token in self.model.get_added_tokens_decoder().values()]
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._encode(texts)]
@@ -195,21 +209,25 @@ class _Tokenizers:
         return list(map(len, self._encode(texts)))
 
     def _encode(self, texts: list[str]) -> list[tokenizers.Encoding]:
-        return self._model.encode_batch_fast(texts, add_special_tokens=False)
+        return self.model.encode_batch_fast(texts, add_special_tokens=False)
 
 
 class _SentencePiece:
-    def __init__(self, content: bytes):
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
+    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+        self.model = model
+
+    @classmethod
+    def read(cls, path: str) -> "_SentencePiece":
+        return cls(sentencepiece.SentencePieceProcessor(model_file=path))
 
     def vocabulary(self) -> dict[str, int]:
-        return {self._model.id_to_piece(number): number for number in range(len(self._model))}
+        return {self.model.id_to_piece(number): number for number in range(len(self.model))}
 
     def specials(self) -> list[str]:
         return []
 
     def ids(self, texts: list[str]) -> list[list[int]]:
-        return self._model.encode(texts, num_threads=1)
+        return self.model.encode(texts, num_threads=1)
 
     def lengths(self, texts: list[str]) -> list[int]:
         return list(map(len, self.ids(texts)))

@@ -57,7 +57,7 @@ def test_cutting_at_every_safe_boundary_changes_no_token(name, texts):
 
 
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(tmp_path):
-    model = tokenizers.Tokenizer.from_buffer(tokenizer().content)
+    model = tokenizers.Tokenizer.from_str(tokenizer().library.model.to_str())
     model.add_tokens(["free throw"])
     model.save(str(tmp_path / "phrases.json"))
     assert TokenizerFile.read(tmp_path / "phrases.json").cutting is Cutting.NEVER
