@@ -5,6 +5,9 @@ first four drop documents and return the columns that they were given, extra one
 table passes through as an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,26 @@ from hoopcast.llm.tokenizer import TokenizerFile
 from hoopcast.sources.storage import Folder
 from hoopcast.sources.tables import Tables
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session sets a size of its own, let it send 8 MB of text to Python at a time.
+
+    Executors and their workers each hold several copies of a batch, by default of up to 64 MB.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "8m"))
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the given labels, and set `lang` to the one that is recognised.
 
@@ -28,6 +50,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return fit_language_model(docs).keep_identified(docs)
 
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, very short, repetitive, or odd for their language and source.
 
@@ -36,6 +59,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return QualityFilter().keep(docs)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
 
@@ -44,11 +68,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return JaccardJoin(docs, width=5, percent=80).keep_one_per_class()
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds at least half of a benchmark item. Null and empty texts stay."""
     return Decontaminator(Tables(spark, sf_dir).as_stored("benchmark")).keep_clean(docs)
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the tokens of all rows into sequences of 2,048; one row per piece, with its token ids.
 
