@@ -4,12 +4,13 @@ An element's density is its characters per tag, lowered the more of them are lin
 the densities of an element's children add up to most. The lowest density on the path from there to
 the body is the page's threshold: other subtrees that reach it may join the content, and lists of
 links that don't are cut from it. What the markup itself declares to be a menu, advert or the like
-is set aside first, and a declared article is taken as a whole.
+is set aside first. Where it declares an article, the search keeps within that, and all of it stays.
 """
 
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ SURROUNDING_WORDS = frozenset(
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 LIST_TAGS = frozenset("div ol section table ul".split())
+# Elements that can hold a whole text. Paragraphs, lists and the like are only parts of one.
+CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 
 # A further subtree joins the content if its density sum is at least this share of the largest.
 RIVAL_SHARE = 0.5
@@ -97,17 +100,16 @@ class Densities:
     def content(self) -> list[bool]:
         """For every element, whether its own text belongs to the main text."""
         best = self._best_of_subtrees()
-        declared = self._declared("article") or self._declared("main")
+        declared = self._articles() or self._declared("main")
         core = self._densest([best[number] for number in declared or [0]])
-        path = [core]
-        while path[-1]:
-            path.append(self.elements[path[-1]].parent)
+        path = list(self._path(core))
         threshold = min(self.density[number] for number in path)
 
         if declared:
             roots = {min(set(declared).intersection(path))}
         else:
-            roots = self._with_rivals(core, best, threshold) | self._headline_of(core, path)
+            roots = self._with_rivals(core, best, threshold) | {self._container(core)}
+            roots |= self._headline_of(core, path)
         content = [0 in roots]
         for number, element in enumerate(self.elements[1:], start=1):
             inherits = content[element.parent] and not self._is_link_list(number, threshold)
@@ -135,6 +137,25 @@ class Densities:
     def _densest(self, numbers: list[int]) -> int:
         return max(sorted(numbers), key=self.density_sum.__getitem__)
 
+    def _path(self, number: int) -> Iterator[int]:
+        """The element and all that it lies in, up to the body."""
+        yield number
+        while number:
+            number = self.elements[number].parent
+            yield number
+
+    def _container(self, number: int) -> int:
+        """Much inline markup gives a paragraph a larger sum than the text that it is part of."""
+        holders = (at for at in self._path(number) if self.elements[at].tag in CONTAINER_TAGS)
+        return next(holders)
+
+    def _articles(self) -> list[int]:
+        """The declared articles, unless they are teasers: several, with the headline elsewhere."""
+        articles, headlines = self._declared("article"), self._declared("h1")
+        if len(articles) > 1 and headlines and set(articles).isdisjoint(self._path(headlines[-1])):
+            return []
+        return articles
+
     def _declared(self, kind: str) -> list[int]:
         return [
             number

@@ -40,6 +40,23 @@ def test_an_article_in_two_boxes_is_found_whole():
     assert main_text(page).split("\n\n") == [ONE, TWO, ONE, THREE, FOUR, THREE]
 
 
+def test_a_paragraph_full_of_markup_brings_its_neighbours():
+    page = f"""<div>{LINKS}</div><div><p>Before.<p>{ONE} <b>a</b> <i>b</i> <u>c</u> {TWO}
+        <ul><li>After.</ul></div><div>All rights reserved.</div>"""
+    assert main_text(page) == f"Before.\n\n{ONE} a b c {TWO}\n\nAfter."
+
+
+def test_teasers_that_call_themselves_articles_lose_to_the_dense_text():
+    teasers = "<article><h2><a href=x>Other story</a></h2><p>Read on.</p></article>" * 3
+    page = f"<div><h1>Title</h1><p>{ONE}<p>{TWO}</div><div>{teasers}</div>"
+    assert main_text(page) == f"Title\n\n{ONE}\n\n{TWO}"
+
+
+def test_density_finds_the_sample_articles_when_they_are_not_declared(medium_dir):
+    for page in stored(medium_dir, "pages").html:
+        assert main_text(re.sub(r"(</?)article>", r"\1div>", page)) == main_text(page)
+
+
 def test_declared_surroundings_go_however_long_they_are():
     page = f"""<head><title>Tab</title><style>p {{}}</style></head>
         <form class="has-sidebar"><header><h1>Site</h1></header><nav>{ONE}</nav>
