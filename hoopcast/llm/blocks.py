@@ -60,6 +60,21 @@ def merge_over_tasks(
 
     They are merged shard by shard in a shuffle, so only the one final array is collected.
     """
+    merged = np.zeros(shape, dtype)
+    for start, cells in merged_shards(rows, tally, shape, dtype, merge).collect():
+        merged.ravel()[start : start + CELLS_PER_SHARD] = np.frombuffer(cells, dtype)
+    return merged
+
+
+def merged_shards(
+    rows: DataFrame,
+    tally: Callable[[Iterator[pa.RecordBatch], np.ndarray], None],
+    shape: tuple[int, ...],
+    dtype: type = np.int64,
+    merge: np.ufunc = np.add,
+    cells_per_shard: int = CELLS_PER_SHARD,
+) -> DataFrame:
+    """The tasks' merged array as a table of the `cells` from each `start` on, unless all are 0."""
 
     def as_batches(shards: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         starts = [start for start, shard in shards.items() if shard.any()]
@@ -70,8 +85,8 @@ def merge_over_tasks(
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(shape, dtype)
         tally(batches, own)
-        starts = range(0, own.size, CELLS_PER_SHARD)
-        yield from as_batches({at: own.ravel()[at : at + CELLS_PER_SHARD] for at in starts})
+        starts = range(0, own.size, cells_per_shard)
+        yield from as_batches({at: own.ravel()[at : at + cells_per_shard] for at in starts})
 
     def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = {}
@@ -82,11 +97,7 @@ def merge_over_tasks(
         yield from as_batches(shards)
 
     schema = "start long, cells binary"
-    shards = rows.mapInArrow(of_task, schema).repartition("start").mapInArrow(of_shards, schema)
-    merged = np.zeros(shape, dtype)
-    for start, cells in shards.collect():
-        merged.ravel()[start : start + CELLS_PER_SHARD] = np.frombuffer(cells, dtype)
-    return merged
+    return rows.mapInArrow(of_task, schema).repartition("start").mapInArrow(of_shards, schema)
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

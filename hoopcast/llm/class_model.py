@@ -3,18 +3,22 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Tokens are the words of a text, with A-Z lower-cased, and then one end token. The vocabulary is a
-table of every training token and its count, however large. Classes come from exchange clustering of
-units: each frequent word is a unit, and words too rare to be placed by their own neighbours share
-one with the others of the same ending. Every bigram of the corpus is counted, and every word has a
-class, seen or not. Transitions are smoothed by Witten-Bell interpolation and emissions additively,
-with one unseen word per class.
+table of every training token and its count, however large. Classes come from exchange clustering:
+
+1. The frequent words form the classes, moving in turn until none gains. All other words move with
+   them in units, one for each ending.
+2. Further words then leave these units. Tasks move each of them by its own neighbours, all at once
+   against the same counts (Uszkoreit and Brants, 2008). Only rare words stay with their ending.
+
+Every bigram of the corpus is counted, and every word has a class, seen or not. Transitions are
+smoothed by Witten-Bell interpolation and emissions additively, with one unseen word per class.
 
 A null or empty text is just the end token. Repeated rows and rows without an id are each learned
 from and scored. A model of no documents knows no token and finds all classes equally likely.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -25,19 +29,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopcast.llm.blocks import bounds_of, merge_over_tasks, over_texts, sum_runs, text_blocks
-from hoopcast.llm.exchange import class_bigrams, exchange_classes
+from hoopcast.llm.blocks import (
+    bounds_of,
+    merge_over_tasks,
+    merged_shards,
+    over_texts,
+    sum_runs,
+    text_blocks,
+)
+from hoopcast.llm.exchange import class_bigrams, exchange_classes, move
 from hoopcast.operators.skew import balanced_join
 from hoopcast.sources.storage import materialize
 
 END = ""
 ENDING_CHARS = 3
+# The neighbours of a rarer word tell less about it than its ending does.
+LEAST_COUNT_TO_MOVE = 10
+WORDS_PER_SHARD = 64
 # The larger a block, the fewer times a word is looked up.
 BLOCK_BYTES = 1 << 21
 # The word counts of this much text are added up before they leave Python.
 COUNTED_BYTES = 1 << 23
 SUMS = "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
 
+# Gives the number of each word's unit or class.
+Grouping = Callable[[pa.Array], np.ndarray]
+
 
 class Units(NamedTuple):
     """What is clustered: the end and frequent `words`, the others by `endings`, and the rest."""
@@ -65,7 +82,7 @@ class Classes(NamedTuple):
     log_totals: np.ndarray
 
     def of(self, words: pa.Array) -> np.ndarray:
-        return self.of_unit[self.units.of(words)]
+        return _classes_of(self.units, self.of_unit, words)
 
 
 @dataclass(frozen=True)
@@ -128,11 +145,12 @@ def fit_class_model(
     max_sweeps: int = 8,
     smoothing: float = 1.0,
     shipped_words: int = 250_000,
+    further_words: int = 30_000,
 ) -> ClassModel:
-    """Learn from the `text` of all rows, in two passes: one counts words and one bigrams.
+    """Learn from the `text` of all rows, in four passes; without `further_words`, in two.
 
-    `frequent_words` and `endings` set the number of units. `shipped_words` bounds the part of the
-    vocabulary that is sent to tasks, and doesn't affect scores.
+    `frequent_words`, `further_words` and `endings` set the number of units. `shipped_words` bounds
+    the part of the vocabulary that is sent to tasks, and doesn't affect scores.
     """
     texts = docs.select(F.col("text").cast("string"))
     counts = texts.mapInArrow(_count_words, "word string, count long")
@@ -140,10 +158,23 @@ def fit_class_model(
     tokens, distinct, common_count = _totals(vocabulary, shipped_words)
     units, words_per_unit = _choose_units(vocabulary, frequent_words, endings, distinct)
 
-    bigrams = merge_over_tasks(texts, partial(_count_bigrams, units), (units.size, units.size))
+    bigrams = _bigrams(texts, units.of, units.size)
     of_unit = exchange_classes(bigrams, classes, max_sweeps)
     pairs = class_bigrams(bigrams, of_unit, classes + 1)
     words_per_class = np.bincount(of_unit, words_per_unit, classes + 1)
+
+    often = vocabulary.where(F.col("count") >= LEAST_COUNT_TO_MOVE)
+    further = _commonest(often, frequent_words + further_words)[frequent_words:]
+    if further:
+        further = pa.array(further)
+        old = of_unit[units.of(further)]
+        new = _move_words(texts, further, partial(_classes_of, units, of_unit), pairs)
+        np.subtract.at(words_per_class, old, 1)
+        np.add.at(words_per_class, new, 1)
+        of_unit = np.insert(of_unit, len(units.words), new)
+        units = Units(pa.concat_arrays([units.words, further]), units.endings)
+        pairs = _bigrams(texts, partial(_classes_of, units, of_unit), classes + 1)
+
     log_totals = np.log10(pairs.sum(axis=0) + smoothing * (words_per_class + 1))
     fitted = Classes(units, of_unit, np.log10(_witten_bell(pairs)), log_totals)
     return ClassModel(vocabulary, fitted, smoothing, tokens, distinct, common_count)
@@ -165,8 +196,7 @@ def _choose_units(
     vocabulary: DataFrame, frequent_words: int, endings: int, distinct: int
 ) -> tuple[Units, list[int]]:
     """The units, and how many words of the vocabulary each one has."""
-    ranked = vocabulary.where(F.col("word") != END).orderBy(F.desc("count"), "word")
-    words = [END, *(row.word for row in ranked.limit(frequent_words).collect())]
+    words = [END, *_commonest(vocabulary, frequent_words)]
     listed = vocabulary.sparkSession.createDataFrame(pa.table({"word": words}))
     by_ending = (
         vocabulary.join(F.broadcast(listed), "word", "left_anti")
@@ -179,6 +209,50 @@ def _choose_units(
     return units, [*sizes, distinct - sum(sizes)]
 
 
+def _commonest(vocabulary: DataFrame, count: int) -> list[str]:
+    ranked = vocabulary.where(F.col("word") != END).orderBy(F.desc("count"), "word")
+    return [row.word for row in ranked.limit(count).collect()]
+
+
+def _classes_of(units: Units, of_unit: np.ndarray, words: pa.Array) -> np.ndarray:
+    return of_unit[units.of(words)]
+
+
+def _move_words(
+    texts: DataFrame, moving: pa.Array, classes_of: Grouping, pairs: np.ndarray
+) -> np.ndarray:
+    """The best class for each of the `moving` words, if all other words stay where they are."""
+    size, old = len(pairs), classes_of(moving)
+    # A word's row counts the classes after it, those before it, and how often it follows itself.
+    width = 2 * size + 1
+
+    def tally(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
+            words, codes, _ = _tokens(block["text"])
+            class_of = classes_of(words)
+            number = pc.index_in(words, moving).fill_null(-1).to_numpy().astype(np.intp)[codes]
+            at = np.flatnonzero(number >= 0)
+            row, following = number[at] * width, codes[at + 1]
+            np.add.at(counts.ravel(), row + class_of[following], 1)
+            np.add.at(counts.ravel(), row + size + class_of[codes[at - 1]], 1)
+            np.add.at(counts.ravel(), row[following == codes[at]] + 2 * size, 1)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            rows = np.frombuffer(shard["cells"], np.int64).reshape(-1, width)
+            numbers = shard["start"] // width + np.arange(len(rows))
+            best = [
+                move(pairs.copy(), own, row[:size], row[size:-1], row[-1])
+                for own, row in zip(old[numbers], rows)
+            ]
+            yield pa.record_batch({"number": numbers, "best": best})
+
+    shape, cells = (len(moving), width), WORDS_PER_SHARD * width
+    neighbours = merged_shards(texts, tally, shape, cells_per_shard=cells)
+    chosen = neighbours.mapInArrow(choose, "number long, best long").toArrow()
+    return chosen.sort_by("number")["best"].to_numpy()
+
+
 def _witten_bell(pairs: np.ndarray) -> np.ndarray:
     overall = (pairs.sum(axis=0) + 1) / (pairs.sum() + len(pairs))
     followers = np.maximum(np.count_nonzero(pairs, axis=1), 1)[:, None]
@@ -204,12 +278,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from merged.rename_columns(["word", "count"]).to_batches()
 
 
-def _count_bigrams(units: Units, batches: Iterator[pa.RecordBatch], bigrams: np.ndarray) -> None:
-    for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
-        words, codes, _ = _tokens(block["text"])
-        unit = units.of(words)[codes]
-        # The first word of a text follows an end token, as does the first of the block when rolled.
-        np.add.at(bigrams.ravel(), np.roll(unit, 1) * units.size + unit, 1)
+def _bigrams(texts: DataFrame, groups_of: Grouping, size: int) -> np.ndarray:
+    """How often a word of each of `size` groups follows one of each other."""
+
+    def tally(batches: Iterator[pa.RecordBatch], bigrams: np.ndarray) -> None:
+        for block in text_blocks(batches, max_bytes=BLOCK_BYTES):
+            words, codes, _ = _tokens(block["text"])
+            group = groups_of(words)[codes]
+            # A text's first word follows an end token, as does the first of the block when rolled.
+            np.add.at(bigrams.ravel(), np.roll(group, 1) * size + group, 1)
+
+    return merge_over_tasks(texts, tally, (size, size))
 
 
 def _sums(classes: Classes, common: pa.Table, smoothing: float, texts: pa.Array) -> dict:

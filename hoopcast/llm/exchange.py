@@ -20,10 +20,12 @@ def exchange_classes(bigrams: np.ndarray, classes: int, max_sweeps: int) -> np.n
     pairs = class_bigrams(bigrams, class_of, classes + 1)
 
     for _ in range(max_sweeps):
-        before = class_of.copy()
+        previous = class_of.copy()
         for unit in movable:
-            _move(unit, bigrams, class_of, pairs)
-        if (class_of == before).all():
+            after = np.bincount(class_of, bigrams[unit], len(pairs))
+            before = np.bincount(class_of, bigrams[:, unit], len(pairs))
+            class_of[unit] = move(pairs, class_of[unit], after, before, bigrams[unit, unit])
+        if (class_of == previous).all():
             break
     return class_of
 
@@ -36,12 +38,13 @@ def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, size: int) -> np.nd
     return pairs
 
 
-def _move(unit: int, bigrams: np.ndarray, class_of: np.ndarray, pairs: np.ndarray) -> None:
-    """Take the unit out of its class, and put it where it adds most to the likelihood."""
-    old, doubled = class_of[unit], bigrams[unit, unit]
-    after = np.bincount(class_of, bigrams[unit], len(pairs))
-    before = np.bincount(class_of, bigrams[:, unit], len(pairs))
-    count = after.sum()
+def move(pairs: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, doubled: int) -> int:
+    """Move a unit from class `old` to the one where it adds most to the likelihood, and name that.
+
+    `after` and `before` count the classes of its neighbours, and `doubled` how often it follows
+    itself. The class `pairs` are updated.
+    """
+    count, after, before = after.sum(), after.copy(), before.copy()
     after[old] -= doubled
     before[old] -= doubled
 
@@ -60,8 +63,9 @@ def _move(unit: int, bigrams: np.ndarray, class_of: np.ndarray, pairs: np.ndarra
     gains -= 2 * (_n_log_n(totals + count) - _n_log_n(totals))
 
     best = 1 + int(gains[1:].argmax())
-    class_of[unit] = best if gains[best] > gains[old] else old
-    shift(class_of[unit], +1)
+    new = best if gains[best] > gains[old] else int(old)
+    shift(new, +1)
+    return new
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:

@@ -52,6 +52,21 @@ def test_words_that_play_the_same_part_share_a_class(spark):
     assert right.perplexity < 4 and wrong.perplexity > 100
 
 
+def test_further_words_leave_their_ending_for_the_class_of_their_part(spark):
+    draw = random.Random(1)
+    kinds = [[kind[0], *(f"{kind[0]}{number}ing" for number in range(50))] for kind in KINDS]
+    weights = [200] + [1] * 50
+    texts = [" ".join(draw.choices(kind, weights)[0] for kind in kinds * 100) for _ in range(100)]
+    docs = documents(spark, texts).repartition(3)
+
+    def classes(**settings) -> list[list[str]]:
+        words = fit_class_model(docs, classes=3, frequent_words=3, **settings).word_classes()
+        return sorted(words.toPandas().groupby("class_id").word.apply(sorted))
+
+    assert sorted(map(len, classes(further_words=0))) == [1, 1, 1, 151]
+    assert classes() == sorted([[END], *map(sorted, kinds)])
+
+
 @pytest.mark.parametrize("shipped_words", [0, 5, 1000])
 def test_scores_follow_from_the_classes_whatever_is_joined(strained_spark, shipped_words):
     training = [*map(sentences, range(20)), *ODD_TEXTS]
