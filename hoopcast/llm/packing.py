@@ -18,15 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopcast.llm.blocks import as_binaries, text_blocks
-from hoopcast.llm.tokenizer import TokenizerFile, WordwiseEncoder
+from hoopcast.llm.tokenizer import ENCODING_BLOCK_BYTES, TokenizerFile, WordwiseEncoder
 from hoopcast.sources.storage import materialize
 from hoopcast.sources.tables import small_table
 
 SEQUENCE_LENGTH = 2048
 # Ids are stored as unsigned little-endian 32-bit integers, end to end.
 ID = np.dtype("<u4")
-# The larger a block, the more of its words are repeats that need no lookup of their own.
-ENCODING_BLOCK_BYTES = 1 << 21
 ENCODED = "before long, doc_tokens long, token_ids binary"
 
 

@@ -2,15 +2,18 @@
 
 Long texts are cut at safe boundaries, and the pieces are encoded in batches of about equal size in
 bytes. A task's memory thus depends neither on how long its texts are nor on how many there are.
+Within a task, a word that was encoded before is looked up instead.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.blocks import split_by_bytes, sum_runs
-from hoopcast.llm.tokenizer import TokenizerFile, balanced_batches
+from hoopcast.llm.tokenizer import ENCODING_BLOCK_BYTES, TokenizerFile, WordwiseEncoder
 
 PIECE_BYTES = 1 << 13
 
@@ -19,17 +22,23 @@ def token_count(spark: SparkSession, text: Column, tokenizer: TokenizerFile) ->
     """The number of tokens of a text, without begin or end tokens; 0 if it is null or empty."""
     in_task = tokenizer.broadcast(spark)
 
-    def count(texts: pa.Array) -> pa.Array:
-        blocks = (_lengths(in_task(), texts[rows]) for rows in split_by_bytes(texts))
-        return pa.array(np.concatenate(list(blocks)))
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = WordwiseEncoder(in_task())
+        for texts in batches:
+            blocks = split_by_bytes(texts, ENCODING_BLOCK_BYTES)
+            yield pa.array(np.concatenate([_lengths(encoder, texts[rows]) for rows in blocks]))
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(count, "long")(text.cast("string"))
 
 
-def _lengths(tokenizer: TokenizerFile, texts: pa.Array) -> np.ndarray:
-    pieces, bounds = tokenizer.cut(texts, PIECE_BYTES)
-    lengths = [tokenizer.library.lengths(batch) for batch in balanced_batches(pieces)]
-    return sum_runs(np.concatenate(lengths), bounds)
+def _lengths(encoder: WordwiseEncoder, texts: pa.Array) -> np.ndarray:
+    """Several texts always fit in a batch. One that came alone may be far longer than that."""
+    if len(texts) > 1:
+        return encoder.lengths(texts)
+    pieces, bounds = encoder.tokenizer.cut(texts, PIECE_BYTES)
+    batches = split_by_bytes(pieces, ENCODING_BLOCK_BYTES)
+    return sum_runs(np.concatenate([encoder.lengths(pieces[rows]) for rows in batches]), bounds)
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, limit: int = 512) -> DataFrame:

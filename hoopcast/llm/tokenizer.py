@@ -22,9 +22,11 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from hoopcast.llm.blocks import as_binaries, bytes_of, first_of_equals, split_by_bytes
+from hoopcast.llm.blocks import as_binaries, bytes_of, first_of_equals, split_by_bytes, sum_runs
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# The larger a block, the more of its words are repeats that need no lookup of their own.
+ENCODING_BLOCK_BYTES = 1 << 21
 BATCH_BYTES = 1 << 17
 JOINED_BYTES = 1 << 12
 REMEMBERED_WORDS = 600_000
@@ -136,7 +138,7 @@ class WordwiseEncoder:
     """Encodes texts by cutting them at every safe boundary and encoding each new word once."""
 
     def __init__(self, tokenizer: TokenizerFile):
-        self._tokenizer, self._library = tokenizer, tokenizer.library
+        self.tokenizer, self._library = tokenizer, tokenizer.library
         self._known: dict[str, bytes] = {}
         vocabulary = self._library.vocabulary()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -144,10 +146,20 @@ class WordwiseEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's."""
-        pieces, piece_bounds = self._tokenizer.cut(texts)
+        ids, words, word_bounds = self._words(texts)
+        data, bounds = bytes_of(ids.take(words))
+        return data.view(np.uint32), bounds[word_bounds] // 4
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """How many ids each text has, without laying them out."""
+        ids, words, word_bounds = self._words(texts)
+        return sum_runs(pc.binary_length(ids).take(words).to_numpy(), word_bounds) // 4
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+        """The ids of the distinct words, each word's place among them, and each text's bounds."""
+        pieces, bounds = self.tokenizer.cut(texts)
         coded = pieces.dictionary_encode()
-        data, bounds = bytes_of(self._ids_of(_as_list(coded.dictionary)).take(coded.indices))
-        return data.view(np.uint32), bounds[piece_bounds] // 4
+        return self._ids_of(_as_list(coded.dictionary)), coded.indices, bounds
 
     def _ids_of(self, words: list[str]) -> pa.Array:
         known = self._known
@@ -170,7 +182,7 @@ class WordwiseEncoder:
 
     def _encode_joined(self, words: list[str]) -> list[bytes] | None:
         """Encode plain words as one text, which is twice as fast, if its ids can be told apart."""
-        if self._tokenizer.cutting not in (Cutting.PUNCTUATION, Cutting.KEEP_SPACE):
+        if self.tokenizer.cutting not in (Cutting.PUNCTUATION, Cutting.KEEP_SPACE):
             return None
         ids = np.array(self._library.ids(["".join(words)])[0], np.uint32)
         starts = np.flatnonzero(self._opens_word[ids])
@@ -203,13 +215,8 @@ class _Tokenizers:
         return [token.content for token in self.model.get_added_tokens_decoder().values()]
 
     def ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._encode(texts)]
-
-    def lengths(self, texts: list[str]) -> list[int]:
-        return list(map(len, self._encode(texts)))
-
-    def _encode(self, texts: list[str]) -> list[tokenizers.Encoding]:
-        return self.model.encode_batch_fast(texts, add_special_tokens=False)
+        encodings = self.model.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
 
 class _SentencePiece:
@@ -229,8 +236,5 @@ class _SentencePiece:
     def ids(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
-    def lengths(self, texts: list[str]) -> list[int]:
-        return list(map(len, self.ids(texts)))
-
 
 LIBRARIES = {".json": _Tokenizers, ".model": _SentencePiece}

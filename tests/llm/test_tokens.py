@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hoopcast.llm import jobs, packing, token_counts
-from hoopcast.llm.tokenizer import Cutting, TokenizerFile, WordwiseEncoder
+from hoopcast.llm.tokenizer import ENCODING_BLOCK_BYTES, Cutting, TokenizerFile, WordwiseEncoder
 from hoopcast.sources.tables import small_table
 from tests.llm.texts import DOCUMENTS, ODD_TEXTS, documents, prose, stored, with_clashing_columns
 
@@ -54,6 +54,7 @@ def test_cutting_at_every_safe_boundary_changes_no_token(name, texts):
     assert tokenizer(name).cutting is not Cutting.NEVER
     ids, bounds = encoder(name).encode(pa.array(texts, pa.string()))
     assert list(map(list, np.split(ids, bounds[1:-1]))) == list(map(library(name), texts))
+    assert encoder(name).lengths(pa.array(texts, pa.string())).tolist() == np.diff(bounds).tolist()
 
 
 def test_a_tokenizer_whose_tokens_span_spaces_gets_whole_texts(tmp_path):
@@ -82,6 +83,12 @@ def test_counts_are_those_of_the_library(spark, name):
     assert list(map(tuple, found)) == [(*row, row[2] > 2) for row in counts]
 
 
+def test_a_text_longer_than_a_batch_is_counted_in_pieces(spark):
+    text = TEXTS[-1] * (ENCODING_BLOCK_BYTES // len(TEXTS[-1]) + 1)
+    found = token_counts.count_tokens(documents(spark, ["short", text]).coalesce(1), tokenizer())
+    assert [row.n_tokens for row in found.collect()] == [1, len(library()(text))]
+
+
 def test_sequences_hold_all_tokens_in_order_whatever_the_partitions(spark):
     rows = [(None, "no id", None, None)] * 2 + [(n, text, "en", "") for n, text in enumerate(TEXTS)]
     docs = small_table(spark, rows, DOCUMENTS).repartitionByRange(5, "doc_id")
