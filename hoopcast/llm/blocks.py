@@ -13,6 +13,7 @@ BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 10_000
 CELLS_PER_SHARD = 4096
 SHARDS_PER_BATCH = 32
+SHARDS = "start long, cells binary"
 
 
 def split_by_bytes(
@@ -60,44 +61,52 @@ def merge_over_tasks(
 
     They are merged shard by shard in a shuffle, so only the one final array is collected.
     """
+
+    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _shard_batches(merge_shards(batches, dtype, merge))
+
+    shards = tally_in_shards(rows, tally, shape, dtype).mapInArrow(of_shards, SHARDS)
     merged = np.zeros(shape, dtype)
-    for start, cells in merged_shards(rows, tally, shape, dtype, merge).collect():
+    for start, cells in shards.collect():
         merged.ravel()[start : start + CELLS_PER_SHARD] = np.frombuffer(cells, dtype)
     return merged
 
 
-def merged_shards(
+def tally_in_shards(
     rows: DataFrame,
     tally: Callable[[Iterator[pa.RecordBatch], np.ndarray], None],
     shape: tuple[int, ...],
     dtype: type = np.int64,
-    merge: np.ufunc = np.add,
     cells_per_shard: int = CELLS_PER_SHARD,
 ) -> DataFrame:
-    """The tasks' merged array as a table of the `cells` from each `start` on, unless all are 0."""
-
-    def as_batches(shards: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        starts = [start for start, shard in shards.items() if shard.any()]
-        for first in range(0, len(starts), SHARDS_PER_BATCH):
-            some = starts[first : first + SHARDS_PER_BATCH]
-            yield pa.record_batch({"start": some, "cells": [shards[at].tobytes() for at in some]})
+    """Every task's array, cut into shards of `cells`. Those with one `start` share a partition."""
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = np.zeros(shape, dtype)
         tally(batches, own)
         starts = range(0, own.size, cells_per_shard)
-        yield from as_batches({at: own.ravel()[at : at + cells_per_shard] for at in starts})
+        yield from _shard_batches({at: own.ravel()[at : at + cells_per_shard] for at in starts})
 
-    def of_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = {}
-        for batch in batches:
-            for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
-                shard = np.frombuffer(cells.as_py(), dtype)
-                shards[start] = merge(shards[start], shard) if start in shards else shard
-        yield from as_batches(shards)
-
-    schema = "start long, cells binary"
-    return rows.mapInArrow(of_task, schema).repartition("start").mapInArrow(of_shards, schema)
+    return rows.mapInArrow(of_task, SHARDS).repartition("start")
+
+
+def merge_shards(
+    batches: Iterator[pa.RecordBatch], dtype: type = np.int64, merge: np.ufunc = np.add
+) -> dict[int, np.ndarray]:
+    """A partition's shards, merged into one for each start. Shards of only zeros are absent."""
+    shards = {}
+    for batch in batches:
+        for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
+            shard = np.frombuffer(cells.as_py(), dtype)
+            shards[start] = merge(shards[start], shard) if start in shards else shard
+    return shards
+
+
+def _shard_batches(shards: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    starts = [start for start, shard in shards.items() if shard.any()]
+    for first in range(0, len(starts), SHARDS_PER_BATCH):
+        some = starts[first : first + SHARDS_PER_BATCH]
+        yield pa.record_batch({"start": some, "cells": [shards[at].tobytes() for at in some]})
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -32,9 +32,10 @@ from pyspark.sql import functions as F
 from hoopcast.llm.blocks import (
     bounds_of,
     merge_over_tasks,
-    merged_shards,
+    merge_shards,
     over_texts,
     sum_runs,
+    tally_in_shards,
     text_blocks,
 )
 from hoopcast.llm.exchange import class_bigrams, exchange_classes, move
@@ -238,9 +239,9 @@ def _move_words(
             np.add.at(counts.ravel(), row[following == codes[at]] + 2 * size, 1)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch.to_pylist()):
-            rows = np.frombuffer(shard["cells"], np.int64).reshape(-1, width)
-            numbers = shard["start"] // width + np.arange(len(rows))
+        for start, cells in merge_shards(batches).items():
+            rows = cells.reshape(-1, width)
+            numbers = start // width + np.arange(len(rows))
             best = [
                 move(pairs.copy(), own, row[:size], row[size:-1], row[-1])
                 for own, row in zip(old[numbers], rows)
@@ -248,7 +249,7 @@ def _move_words(
             yield pa.record_batch({"number": numbers, "best": best})
 
     shape, cells = (len(moving), width), WORDS_PER_SHARD * width
-    neighbours = merged_shards(texts, tally, shape, cells_per_shard=cells)
+    neighbours = tally_in_shards(texts, tally, shape, cells_per_shard=cells)
     chosen = neighbours.mapInArrow(choose, "number long, best long").toArrow()
     return chosen.sort_by("number")["best"].to_numpy()
 
