@@ -143,7 +143,7 @@ def as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def as_binaries(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary value per run of the array's bytes."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopcast.llm.blocks import as_binaries, text_blocks
-from hoopcast.llm.tokenizer import ENCODING_BLOCK_BYTES, TokenizerFile, WordwiseEncoder
+from hoopcast.llm.tokenizer import ENCODING_BLOCK_BYTES, TokenizerFile
 from hoopcast.sources.storage import materialize
 from hoopcast.sources.tables import small_table
 
@@ -83,10 +83,10 @@ def assemble(pieces: DataFrame, pad_id: int, length: int = SEQUENCE_LENGTH) -> D
 
 def _encode(docs: DataFrame, tokenizer: TokenizerFile, end_id: int) -> DataFrame:
     """Each document's ids, its `partition`, and how many tokens come `before` it there."""
-    in_task = tokenizer.broadcast(docs.sparkSession)
+    in_task = tokenizer.encoder_in_tasks(docs.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, so_far = WordwiseEncoder(in_task()), 0
+        encoder, so_far = in_task(), 0
         for block in text_blocks(batches, max_bytes=ENCODING_BLOCK_BYTES):
             ids, bounds = encoder.encode(block["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype(ID, copy=False)

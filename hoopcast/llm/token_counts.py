@@ -2,7 +2,7 @@
 
 Long texts are cut at safe boundaries, and the pieces are encoded in batches of about equal size in
 bytes. A task's memory thus depends neither on how long its texts are nor on how many there are.
-Within a task, a word that was encoded before is looked up instead.
+A word that the same worker has encoded before is looked up instead.
 """
 
 from collections.abc import Iterator
@@ -20,10 +20,10 @@ PIECE_BYTES = 1 << 13
 
 def token_count(spark: SparkSession, text: Column, tokenizer: TokenizerFile) -> Column:
     """The number of tokens of a text, without begin or end tokens; 0 if it is null or empty."""
-    in_task = tokenizer.broadcast(spark)
+    in_task = tokenizer.encoder_in_tasks(spark)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = WordwiseEncoder(in_task())
+        encoder = in_task()
         for texts in batches:
             blocks = split_by_bytes(texts, ENCODING_BLOCK_BYTES)
             yield pa.array(np.concatenate([_lengths(encoder, texts[rows]) for rows in blocks]))

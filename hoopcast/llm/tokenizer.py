@@ -12,7 +12,7 @@ from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import Enum
-from itertools import chain, filterfalse
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,14 +23,13 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from hoopcast.llm.blocks import as_binaries, bytes_of, first_of_equals, split_by_bytes, sum_runs
+from hoopcast.llm.word_memo import WordMemo, unsplit
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The larger a block, the more of its words are repeats that need no lookup of their own.
 ENCODING_BLOCK_BYTES = 1 << 21
 BATCH_BYTES = 1 << 17
 JOINED_BYTES = 1 << 12
-REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED = 64
 SPACE, LINE_BREAK, COMMA, FULL_STOP = b" \n,."
 
 PROBE = (
@@ -78,14 +77,22 @@ class TokenizerFile:
                 return cls(library, cutting)
         return cls(library, Cutting.NEVER)
 
-    def broadcast(self, spark: SparkSession) -> Callable[[], "TokenizerFile"]:
-        """A function that gives tasks this tokenizer. Executors need no copy of the file.
+    def encoder_in_tasks(self, spark: SparkSession) -> Callable[[], "WordwiseEncoder"]:
+        """A function that gives tasks an encoder. Executors need no copy of the file.
 
-        A worker loads it once for all its tasks. Each further load would leave some memory behind.
+        A worker keeps a broadcast value from one task of a job to the next. The encoder is stored
+        in it, so the tokenizer is loaded once, and later tasks know the words of earlier ones.
         """
         kind, cutting = type(self.library), self.cutting
-        model = spark.sparkContext.broadcast(self.library.model)
-        return lambda: TokenizerFile(kind(model.value), cutting)
+        shared = spark.sparkContext.broadcast({"model": self.library.model})
+
+        def encoder() -> WordwiseEncoder:
+            held = shared.value
+            if "encoder" not in held:
+                held["encoder"] = WordwiseEncoder(TokenizerFile(kind(held["model"]), cutting))
+            return held["encoder"]
+
+        return encoder
 
     def cut(self, texts: pa.Array, piece_bytes: int = 1) -> tuple[pa.Array, np.ndarray]:
         """Cut at the first safe boundary after every `piece_bytes`. A null text is empty.
@@ -130,7 +137,7 @@ def _safe_boundaries(data: np.ndarray, bounds: np.ndarray, cutting: Cutting) ->
 
 def balanced_batches(pieces: pa.Array, batch_bytes: int = BATCH_BYTES) -> list[list[str]]:
     """The pieces as lists of about equal size in bytes, which bounds a tokenizer's memory."""
-    strings = _as_list(pieces)
+    strings = pieces.to_numpy(zero_copy_only=False).tolist()
     return [strings[rows] for rows in split_by_bytes(pieces, batch_bytes)]
 
 
@@ -139,7 +146,7 @@ class WordwiseEncoder:
 
     def __init__(self, tokenizer: TokenizerFile):
         self.tokenizer, self._library = tokenizer, tokenizer.library
-        self._known: dict[str, bytes] = {}
+        self._memo = WordMemo()
         vocabulary = self._library.vocabulary()
         self._opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens_word[[vocabulary[token] for token in vocabulary if token[0] in SPACES]] = True
@@ -159,40 +166,26 @@ class WordwiseEncoder:
         """The ids of the distinct words, each word's place among them, and each text's bounds."""
         pieces, bounds = self.tokenizer.cut(texts)
         coded = pieces.dictionary_encode()
-        return self._ids_of(_as_list(coded.dictionary)), coded.indices, bounds
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = pa.array(list(filterfalse(known.__contains__, words)), pa.large_string())
-        plain = pc.match_substring_regex(new, r"\A \p{L}+\z")
-        for batch in balanced_batches(new.filter(plain), JOINED_BYTES):
-            known.update(zip(batch, self._encode_joined(batch) or self._encode_each(batch)))
-        for batch in balanced_batches(new.filter(pc.invert(plain))):
-            known.update(zip(batch, self._encode_each(batch)))
-
-        ids = pa.array(list(map(known.get, words)), pa.large_binary())
-        for word in _as_list(new.filter(pc.greater(pc.binary_length(new), LONGEST_REMEMBERED))):
-            del known[word]
-        return ids
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._library.ids(words)]
-
-    def _encode_joined(self, words: list[str]) -> list[bytes] | None:
-        """Encode plain words as one text, which is twice as fast, if its ids can be told apart."""
-        if self.tokenizer.cutting not in (Cutting.PUNCTUATION, Cutting.KEEP_SPACE):
-            return None
-        ids = np.array(self._library.ids(["".join(words)])[0], np.uint32)
-        starts = np.flatnonzero(self._opens_word[ids])
-        if len(starts) != len(words):
-            return None
-        return _as_list(as_binaries(ids, ids.itemsize * np.append(starts, len(ids))))
+        return self._memo.values(coded.dictionary, self._encode_new), coded.indices, bounds
 
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, r"\A \p{L}+\z").to_numpy(zero_copy_only=False)
+        joined = map(self._encode_joined, balanced_batches(words.filter(plain), JOINED_BYTES))
+        others = map(self._encode_each, balanced_batches(words.filter(~plain)))
+        return unsplit(plain, [*joined, *others])
 
-def _as_list(values: pa.Array) -> list:
-    return values.to_numpy(zero_copy_only=False).tolist()
+    def _encode_each(self, words: list[str]) -> pa.Array:
+        packed = [array("I", ids).tobytes() for ids in self._library.ids(words)]
+        return pa.array(packed, pa.large_binary())
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """Encode plain words as one text, which is twice as fast, if its ids can be told apart."""
+        if self.tokenizer.cutting in (Cutting.PUNCTUATION, Cutting.KEEP_SPACE):
+            ids = np.array(self._library.ids(["".join(words)])[0], np.uint32)
+            starts = np.flatnonzero(self._opens_word[ids])
+            if len(starts) == len(words):
+                return as_binaries(ids, ids.itemsize * np.append(starts, len(ids)))
+        return self._encode_each(words)
 
 
 class _Tokenizers:

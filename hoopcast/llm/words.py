@@ -98,6 +98,10 @@ class TextBlock:
         """The runs of anything but ASCII white space."""
         return self.runs(self.flags(NOT_SPACE))
 
+    def text_hashes(self) -> np.ndarray:
+        """A hash of each whole text."""
+        return self._hash(self.bounds[:-1], np.diff(self.bounds) - 1)
+
     def _hash(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         eights = np.ndarray(len(self.data), "<u8", self._padded, strides=(1,))
         hashes = mix(eights[starts] & LOW_BYTES[np.minimum(lengths, 8)])
