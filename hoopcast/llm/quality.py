@@ -75,6 +75,9 @@ class QualityFilter:
     short texts scatter more, so for a text below its group's median length the fence moves out by
     the square root of the shortfall. A group needs `fewest_documents` for thresholds of its own; in
     a corpus with fewer than that, only the base rule applies.
+
+    Documents are judged by their own sketches, unless others are given, such as those of a whole
+    corpus for one day's additions.
     """
 
     rules: Sequence[Rule] = RULES
@@ -82,18 +85,40 @@ class QualityFilter:
     fence: float = 3.0
     fewest_documents: int = 50
 
-    def judge(self, docs: DataFrame) -> DataFrame:
+    def sketch(self, docs: DataFrame) -> DataFrame:
+        """The sketches of each `group`. A union of such tables stands for all their documents."""
+        return self._sketch(self._measured(docs, F.col("doc_id")))
+
+    def thresholds(self, sketches: DataFrame) -> DataFrame:
+        """Per `group` and `rule`, the `lowest` and `highest` signal for a text of usual length.
+
+        Wider groups are the beginnings of narrower ones, and the empty one is the whole corpus.
+        Groups of too few `documents` are left out. A rule with one side has no `lowest`.
+        """
+        limits = (
+            F.struct(F.lit(rule.name).alias("rule"), *self._limits(rule, scatter=F.lit(1.0)))
+            for rule in self.rules
+        )
+        scoped = sketches.withColumn("scope", F.explode(F.array(*self._scopes())))
+        norms = self._norms(quantile_sketch.merge(scoped, ["scope"]))
+        return norms.withColumnRenamed("own", "norms").select(
+            F.from_json("scope", "array<string>").alias("group"),
+            F.col("norms")["n_words"]["count"].alias("documents"),
+            F.inline(F.array(*limits)),
+        )
+
+    def judge(self, docs: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
         """Per row: `doc_id`, its counts, `base_failed`, `kept` and the names of `failed_rules`."""
         measured = materialize(self._measured(docs, F.col("doc_id")))
-        judged = self._judged(measured)
+        judged = self._judged(measured, sketches)
         return judged.select(
             "doc_id", *BASE_COUNTS, "base_failed", "kept", "failed_rules", *MORE_COUNTS
         )
 
-    def keep(self, docs: DataFrame) -> DataFrame:
+    def keep(self, docs: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
         """The rows that pass, unchanged. Texts are measured twice rather than stored."""
         measured = self._measured(docs, F.struct("*").alias("row"))
-        return self._judged(measured).where("kept").select("row.*")
+        return self._judged(measured, sketches).where("kept").select("row.*")
 
     def _measured(self, docs: DataFrame, carried: Column) -> DataFrame:
         group = F.array(*(F.col(name).cast("string") for name in self.group_by))
@@ -103,14 +128,19 @@ class QualityFilter:
         base_failed = (F.col("n_words") < FEWEST_WORDS) | repetitive
         return rows.select("*", "n.*").drop("n").withColumn("base_failed", base_failed)
 
-    def _judged(self, measured: DataFrame) -> DataFrame:
+    def _sketch(self, measured: DataFrame) -> DataFrame:
         signals = {rule.name: rule.signal for rule in self.rules} | {"n_words": F.col("n_words")}
-        usable = measured.where(~F.col("base_failed"))
-        sketches = materialize(quantile_sketch.sketch(usable, ["group"], signals))
+        return quantile_sketch.sketch(measured.where(~F.col("base_failed")), ["group"], signals)
+
+    def _scopes(self) -> list[Column]:
+        """What a `group` belongs to, from the whole corpus down to itself."""
+        depths = range(len(self.group_by) + 1)
+        return [F.to_json(F.slice("group", 1, depth)).alias("scope") for depth in depths]
 
+    def _judged(self, measured: DataFrame, sketches: DataFrame | None) -> DataFrame:
+        sketches = materialize(self._sketch(measured) if sketches is None else sketches)
         rows = measured.withColumn("norms", F.lit(None))
-        for depth in range(len(self.group_by) + 1):
-            scope = F.to_json(F.slice("group", 1, depth)).alias("scope")
+        for scope in self._scopes():
             norms = Lookup(self._norms(quantile_sketch.merge(sketches, [scope])), ["scope"])
             rows = norms.join(rows.select("*", scope), spread_by=measured.columns[:1], how="left")
             rows = rows.withColumn("norms", F.coalesce("own", "norms")).drop("scope", "own")
@@ -122,17 +152,21 @@ class QualityFilter:
     def _norms(self, sketches: DataFrame) -> DataFrame:
         """For each scope that is large enough, a map from signal to its quartiles."""
         quartiles = quantile_sketch.quantiles(sketches, ["scope"], QUARTILES)
-        entries = F.collect_list(F.struct("signal", F.struct(*QUARTILES)))
+        entries = F.collect_list(F.struct("signal", F.struct("count", *QUARTILES)))
         large = quartiles.where(F.col("count") >= self.fewest_documents)
         return large.groupBy("scope").agg(F.map_from_entries(entries).alias("own"))
 
-    def _breaks(self, rule: Rule) -> Column:
-        norm, usual_words = F.col("norms")[rule.name], F.col("norms")["n_words"]["median"]
-        scatter = F.sqrt(F.greatest(F.try_divide(usual_words, "n_words"), F.lit(1.0)))
+    def _limits(self, rule: Rule, scatter: Column) -> tuple[Column, Column]:
+        norm = F.col("norms")[rule.name]
         spread = F.greatest(norm["upper"] - norm["lower"], F.lit(rule.least_spread))
         leeway = self.fence * spread * scatter
-        too_high = rule.signal > norm["upper"] + leeway
-        return too_high | (rule.signal < norm["lower"] - leeway) if rule.two_sided else too_high
+        lowest = F.when(F.lit(rule.two_sided), norm["lower"] - leeway)
+        return lowest.alias("lowest"), (norm["upper"] + leeway).alias("highest")
+
+    def _breaks(self, rule: Rule) -> Column:
+        shortfall = F.try_divide(F.col("norms")["n_words"]["median"], "n_words")
+        lowest, highest = self._limits(rule, F.sqrt(F.greatest(shortfall, F.lit(1.0))))
+        return (rule.signal < lowest) | (rule.signal > highest)
 
 
 def measure(texts: pa.Array) -> dict[str, np.ndarray]:
