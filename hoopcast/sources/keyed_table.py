@@ -3,7 +3,8 @@
 An upsert writes only its own rows, into a new folder. Compaction later rewrites just the partitions
 that have several folders; until then they are merged as they are read. A small commit document,
 written last, names the folders in use, so readers never see unfinished work. There is one writer.
-It removes the folders that it wrote itself once a committed compaction has replaced them.
+It removes the folders that it wrote itself once a committed compaction has replaced them, and all
+but the latest of its own commit documents.
 """
 
 import uuid
@@ -20,6 +21,8 @@ from hoopcast.sources.tables import small_table
 
 # For each partition, such as "league=M/season=2025", the writes that hold its rows.
 Layout = dict[str, list[str]]
+# So many commit documents of each kind stay, for readers that have just listed them.
+KEPT_COMMITS = 4
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,16 @@ class KeyedTable:
     max_pending: int = 8
     # The partitions still stored of each write that this object has made.
     _own: dict[str, set[str]] = field(default_factory=dict, init=False, compare=False)
+    # The commit documents still stored that this object has written, by kind, oldest first.
+    _own_commits: dict[str, list[str]] = field(default_factory=dict, init=False, compare=False)
 
     def exists(self) -> bool:
         return bool(self._commits.glob("*.json", last=1))
 
     def has_batch(self, batch: int) -> bool:
-        return bool(self._commits.glob(f"*-batch-{batch}.json"))
+        """Batches come in order, so all up to the last one committed have been applied."""
+        latest = self._commits.glob("*-batch-*.json", last=1)
+        return any(batch <= int(name.removesuffix(".json").split("-", 2)[2]) for name in latest)
 
     def note(self) -> Any:
         """What the latest upsert that had a note recorded, in the same commit as its rows."""
@@ -106,7 +113,13 @@ class KeyedTable:
         previous = self._last_commit() or {"number": -1}
         number, note = previous["number"] + 1, note or previous.get("note")
         commit = {"number": number, "layout": layout, "schema": schema.jsonValue(), "note": note}
-        self._commits.commit_json(f"{number:010d}-{label}.json", commit)
+        name = f"{number:010d}-{label}.json"
+        self._commits.commit_json(name, commit)
+
+        of_kind = self._own_commits.setdefault(label.partition("-")[0], [])
+        of_kind.append(name)
+        if len(of_kind) > KEPT_COMMITS:
+            (self._commits / of_kind.pop(0)).discard()
 
     def _write(self, rows: DataFrame) -> Layout:
         write = f"write=w{uuid.uuid4().hex}"

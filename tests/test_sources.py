@@ -13,7 +13,7 @@ from hoopcast.schemas import feature_columns
 from hoopcast.sources import bundles
 from hoopcast.sources.catalog import DatasetCatalog
 from hoopcast.sources.feature_files import LABELLED_COLUMNS, FeatureFiles
-from hoopcast.sources.keyed_table import KeyedTable
+from hoopcast.sources.keyed_table import KEPT_COMMITS, KeyedTable
 from hoopcast.sources.snapshots import Snapshot
 from hoopcast.sources.storage import Folder
 from hoopcast.sources.submissions import read_submission
@@ -193,6 +193,18 @@ class TestKeyedTable:
         kept = before & set(table.read().inputFiles())
         assert kept == {name for name in before if "part=b" in name}
 
+    def test_keeps_few_commits_of_its_own_and_all_of_an_earlier_run(self, table, add):
+        add(-1, ("a", 1, 1))
+        row = small_table(table.folder.spark, [("a", 1, 1)], "part string, key int, n bigint")
+        later_run = KeyedTable(table.folder, table.merge, table.partition_by, max_pending=100)
+        batches = range(KEPT_COMMITS + 3)
+        for batch in (-1, *batches, 0):
+            later_run.upsert(row, batch)
+        commits = (table.folder / "commits").glob("*.json")
+        assert len(commits) == 1 + KEPT_COMMITS and commits[0].endswith("batch--1.json")
+        assert table.read().collect() == [("a", 1, 1 + len(batches))]
+        assert table.has_batch(0) and not table.has_batch(len(batches))
+
     def test_ignores_a_write_that_was_never_committed(self, table, add, monkeypatch):
         add(0, ("a", 1, 1))
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
