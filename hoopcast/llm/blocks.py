@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Small enough for the arrays derived from a block to stay in the processor's cache.
@@ -14,6 +14,15 @@ BLOCK_ROWS = 10_000
 CELLS_PER_SHARD = 4096
 SHARDS_PER_BATCH = 32
 SHARDS = "start long, cells binary"
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size of its own, let it send 8 MB of text to Python at a time.
+
+    Executors and their workers each hold several copies of a batch, by default of up to 64 MB.
+    """
+    spark.conf.set(ARROW_BATCH_BYTES, spark.conf.get(ARROW_BATCH_BYTES, "8m"))
 
 
 def split_by_bytes(

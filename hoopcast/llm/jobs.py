@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm import html_text, packing, threads, token_counts, warc
+from hoopcast.llm.blocks import prefer_small_batches
 from hoopcast.llm.class_model import fit_class_model
 from hoopcast.llm.decontamination import Decontaminator
 from hoopcast.llm.jaccard import JaccardJoin
@@ -81,6 +82,7 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The others are `held_out`. The higher a document's `perplexity`, the less ordinary its text.
     """
+    prefer_small_batches(spark)
     docs, held_out = _documents(spark, data_dir), _held_out(one_in=7)
     model = fit_class_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
