@@ -1,6 +1,7 @@
 """The iterative jobs against direct computations, with and without hot keys being split."""
 
 import math
+import random
 from collections import defaultdict
 from functools import partial
 
@@ -8,13 +9,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hoopcast import limits
 from hoopcast.jobs import JOBS
 from hoopcast.operators import brackets
 from hoopcast.plans import inputs
 from hoopcast.schemas import TEAM_IDS
 from hoopcast.sources.tables import Tables
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, by_sql, game, started, write_tables
+from tests.support import assert_same_rows, by_sql, game, shuffled, started, write_tables
 
 KEY = ["league", "season", "team_id"]
 
@@ -110,6 +112,21 @@ def test_job_equals_the_direct_computation(runs, results, name, way):
     assert_same_rows(runs[name, way].result(), DIRECT[name](results))
 
 
+@pytest.mark.parametrize("name", ["elo_ratings"])
+def test_the_steps_of_a_rating_do_not_shuffle_the_games_again(spark, tmp_path, name):
+    """Opponents come from all of a season's blocks, and one team loses a third of the games."""
+    any_team = partial(random.Random(1).randint, 1, 400)
+    results = [
+        game(n, any_team(), any_team() if n % 3 else 0, day_num=n % 20, w_score=n % 99)
+        for n in range(3000)
+    ]
+    data_dir, session = write_tables(tmp_path, {"regular_results": results}), spark.newSession()
+    session.conf.set(limits.HOT_KEY_ROWS.setting, 300)
+    expected = DIRECT[name](results)
+    rows, _ = shuffled(spark, lambda: assert_same_rows(JOBS[name](session, data_dir), expected))
+    assert 0 < rows < len(results)
+
+
 @pytest.mark.parametrize("name", [*DIRECT, "bracket_advancement"])
 def test_no_games_give_no_rows(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).isEmpty()
