@@ -112,7 +112,7 @@ def test_job_equals_the_direct_computation(runs, results, name, way):
     assert_same_rows(runs[name, way].result(), DIRECT[name](results))
 
 
-@pytest.mark.parametrize("name", ["elo_ratings"])
+@pytest.mark.parametrize("name", ["elo_ratings", "margin_ratings"])
 def test_the_steps_of_a_rating_do_not_shuffle_the_games_again(spark, tmp_path, name):
     """Opponents come from all of a season's blocks, and one team loses a third of the games."""
     any_team = partial(random.Random(1).randint, 1, 400)
