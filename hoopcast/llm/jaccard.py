@@ -6,14 +6,16 @@
 3. Tasks index their cells' count vectors in an R-tree and join it with itself (`count_tree`).
 4. The surviving pairs are verified on the whole texts.
 
-Classes need only enough links to connect them. A first round therefore takes just each set's most
-promising partner. The second searches all cells in full, but skips pairs that are connected by
-then. A large group of near copies thus costs about as many checks as it has members.
+Classes need only enough links to connect them. Scouting therefore takes just each set's most
+promising partner, and then its most promising one outside the island that this has put it in. The
+sweep searches all cells in full, but skips pairs that are connected by then. A large group of near
+copies thus costs about as many checks as it has members.
 
 A null or wordless text has an empty set and is linked with nothing; nor is a row without `doc_id`.
 Rows that share a `doc_id` are versions of one document, which has the links of them all.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopcast.functions.common import or_zero
 from hoopcast.llm.blocks import first_of_equals, over_texts
 from hoopcast.llm.count_tree import Points, candidate_pairs
 from hoopcast.llm.shingles import PROFILE, Shingler, count_vectors
@@ -33,7 +36,7 @@ SET = ["size", "sum", "mixed_sum"]
 CELL = ["bucket", "low_block", "high_block"]
 PAIR = ["left_id", "right_id"]
 
-# The first round looks at a few buckets of each set, in small blocks. It only saves work.
+# Scouting looks at a few buckets of each set, in small blocks. It only saves work.
 SCOUTED_BUCKETS = 3
 SCOUTED_BLOCK = 128
 
@@ -83,7 +86,7 @@ class JaccardJoin:
 
     def classes(self) -> DataFrame:
         """Per row: `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach."""
-        scouted = connected_components(self._scout().select(PAIR))
+        scouted = self._scouted_components()
         swept = self._sweep(_with_component(self._entries, scouted))
         copies = self.membership().where(F.col("doc_id") != F.col("representative_id"))
         components = connected_components(scouted.union(swept.select(PAIR)).union(copies))
@@ -136,18 +139,39 @@ class JaccardJoin:
         in_reach = routed.where("reach >= least_size AND size <= most_reach")
         return in_reach.select("bucket", "members", "doc_id", "row", "size", "reach")
 
-    def _scout(self) -> DataFrame:
-        """Some of the links, at a cost in proportion to the number of sets."""
-        turn = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("reach")))
-        entries = self._entries.withColumn("turn", turn).where(F.col("turn") <= SCOUTED_BUCKETS)
+    def _scouted_components(self) -> DataFrame:
+        """Parts of the classes, found without a full search.
+
+        Best partners leave a large group in islands, and a sweep would pair all their members. So
+        the largest buckets with several islands are scouted again, while that halves those pairs.
+        """
+        alone = self._entries.withColumn("component", F.col("doc_id"))
+        components, pairs_before = connected_components(self._scout(alone, "reach")), math.inf
+        while True:
+            entries, count = _with_component(self._entries, components), F.col("count")
+            across = (F.pow(F.sum(count), 2) - F.sum(F.pow(count, 2))) / 2
+            buckets = entries.groupBy("bucket", "component").count().groupBy("bucket")
+            buckets = buckets.agg(across.alias("pairs"), F.sum(count).alias("sets"))
+            crowded = Lookup(buckets.where("pairs > sets"), ["bucket"])
+            pairs = crowded.rows.agg(or_zero(F.sum("pairs"))).first()[0]
+            if not 0 < pairs <= pairs_before / 2:
+                return components
+            links = self._scout(crowded.join(entries, spread_by=["row"]), "members")
+            components, pairs_before = connected_components(components.union(links)), pairs
+
+    def _scout(self, entries: DataFrame, greatest: str) -> DataFrame:
+        """Some links between components, at a cost in proportion to the number of sets.
+
+        Each set looks in those of its buckets in which the column named by `greatest` is greatest.
+        """
+        turn = F.row_number().over(Window.partitionBy("row").orderBy(F.desc(greatest), "bucket"))
+        entries = entries.withColumn("turn", turn).where(F.col("turn") <= SCOUTED_BUCKETS)
         # Dealing a large bucket twice, in different ways, ties its blocks to each other.
         blocks = F.ceil(F.col("members") / SCOUTED_BLOCK)
         entries = entries.withColumn("deal", F.explode(_below(F.least(blocks, F.lit(2)))))
         block = F.col("deal") * blocks + F.pmod(F.xxhash64("bucket", "doc_id", "deal"), blocks)
-        cells = entries.withColumns(
-            dict.fromkeys(["block", "low_block", "high_block"], block)
-        ).withColumn("component", F.col("doc_id"))
-        return self._verify(self._search(cells, best_only=True))
+        cells = entries.withColumns(dict.fromkeys(["block", "low_block", "high_block"], block))
+        return self._verify(self._search(cells, best_only=True)).select(PAIR)
 
     def _sweep(self, entries: DataFrame) -> DataFrame:
         """All links between entries of different components.

@@ -123,6 +123,22 @@ def test_a_large_group_of_near_copies_needs_few_checks(spark, monkeypatch):
     assert sum(checked) < 3 * len(copies)
 
 
+def test_islands_within_a_group_of_near_copies_need_few_checks(spark, monkeypatch):
+    checked, verify = [], JaccardJoin._verify
+
+    def counting(join, pairs):
+        checked.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(jaccard.JaccardJoin, "_verify", counting)
+    # Texts come in twos that share their rarest shingles, and so first find only each other.
+    endings = [[f"twin{n // 2}{letter}" for letter in "abcd"] + [f"copy{n}"] for n in range(600)]
+    copies = [" ".join([*prose(1, 100), *ending]) for ending in endings]
+    classes = JaccardJoin(documents(spark, copies)).classes()
+    assert classes.groupBy("component_id").count().collect() == [(0, 600)]
+    assert sum(checked) < 5 * len(copies)
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = " ".join(prose(1, 100)), " ".join(prose(2, 100))
     staying = [(1, text, None, None), (4, other, "en", "web"), (None, text, "en", "web")]
