@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from hoopcast import limits
 from hoopcast.concurrency import map_together
-from hoopcast.operators import momentum, team_stats
+from hoopcast.operators import labels, matchups, momentum, schedule, team_stats
 from hoopcast.operators.skew import Lookup, hot_keys, many_to_many_join, repeated_join
+from hoopcast.plans import inputs, preparation
 from hoopcast.schemas import TEAM_IDS
 from hoopcast.sources.storage import STEPS_PER_WRITE, loop_state
 from hoopcast.sources.tables import Tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 GAMES = 60_000
 TEAMS = 2_000
@@ -118,6 +119,21 @@ def test_no_task_of_a_running_total_gets_a_whole_hot_season(games):
     assert sizes.sum() == sequence.count() and sizes.max() < GAMES / 8
 
 
+def test_matchup_ids_are_restored_as_written_rather_than_shuffled(cluster):
+    figures = (F.col("id").alias(name) for name in ["team_id", *matchups.REQUIRED_STATS])
+    season = F.lit("M").alias("league"), F.lit(2020).alias("season")
+    stats = matchups.season_stats_lookup(cluster.range(1000, 2000).select(*season, *figures))
+    template = cluster.range(5000).selectExpr(
+        "concat(if(id % 50 = 0, '0', ''), '2020_', 1000 + id div 5, '_', 1000 + id * 7 % 997) id",
+        "1 stage",
+    )
+    features = matchups.matchup_features(template, stats)
+    carrying = matchups.with_differences(matchups.by_league(template), stats, ["id"])
+    carrying = carrying.select(features.columns)
+    assert shuffled(cluster, features.toArrow)[1] < 0.9 * shuffled(cluster, carrying.toArrow)[1]
+    assert_same_rows(features, carrying)
+
+
 def test_a_loop_keeps_only_its_last_two_steps(spark):
     states = [spark.range(1)]
     with loop_state(spark) as keep:
