@@ -42,6 +42,7 @@ def standardize_features(
     Every varying feature ends with mean 0 and population deviation 1, and filled values become 0.
     """
     features = inputs.features(Tables(spark, data_dir))
+    features = materialize(features.select("league", "id", *FEATURES))
     return _standardized(features, features, Folder.output(spark, out_dir))
 
 

@@ -134,6 +134,11 @@ def test_matchup_ids_are_restored_as_written_rather_than_shuffled(cluster):
     assert_same_rows(features, carrying)
 
 
+def test_standardising_does_not_build_the_features_a_second_time(spark, awkward_dir):
+    standardized = preparation.standardize_features(spark, awkward_dir)
+    assert not any("submission_template" in path for path in standardized.inputFiles())
+
+
 def test_a_loop_keeps_only_its_last_two_steps(spark):
     states = [spark.range(1)]
     with loop_state(spark) as keep:
