@@ -119,6 +119,15 @@ def test_no_task_of_a_running_total_gets_a_whole_hot_season(games):
     assert sizes.sum() == sequence.count() and sizes.max() < GAMES / 8
 
 
+def test_conference_strength_shuffles_only_the_teams_and_margin_of_a_game(cluster, games, capsys):
+    members = cluster.range(TEAMS).selectExpr(
+        "'M' league", "2020 season", "id team_id", "string(id % 9) conf_abbrev"
+    )
+    plan = plan_of(schedule.conference_strength(members, games), capsys)
+    carried = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert "margin" in carried and "row_no" not in carried and "score" not in carried
+
+
 def test_matchup_ids_are_restored_as_written_rather_than_shuffled(cluster):
     figures = (F.col("id").alias(name) for name in ["team_id", *matchups.REQUIRED_STATS])
     season = F.lit("M").alias("league"), F.lit(2020).alias("season")
