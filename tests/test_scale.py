@@ -119,6 +119,12 @@ def test_no_task_of_a_running_total_gets_a_whole_hot_season(games):
     assert sizes.sum() == sequence.count() and sizes.max() < GAMES / 8
 
 
+def test_schedule_strength_counts_pairs_once_and_only_after_their_shuffle(games, capsys):
+    plan = plan_of(schedule.strength_of_schedule(games), capsys)
+    groupings = re.findall(r"^Keys \[\d+\]: (.*)", plan, re.MULTILINE)
+    assert groupings and not any("opponent_id" in keys for keys in groupings)
+
+
 def test_conference_strength_shuffles_only_the_teams_and_margin_of_a_game(cluster, games, capsys):
     members = cluster.range(TEAMS).selectExpr(
         "'M' league", "2020 season", "id team_id", "string(id % 9) conf_abbrev"
