@@ -10,7 +10,7 @@ from hoopcast.operators import evaluation, labels, matchups
 from hoopcast.operators.forecasts import final_forecasts
 from hoopcast.operators.games import known_games, with_pair
 from hoopcast.plans import inputs, steps
-from hoopcast.schemas import PAIR, SEASON, SEASON_PAIR
+from hoopcast.schemas import FEATURES, PAIR, SEASON, SEASON_PAIR
 from hoopcast.sources.keyed_table import KeyedTable
 from hoopcast.sources.storage import Folder, materialize
 from hoopcast.sources.submissions import read_submission, write_submission
@@ -99,8 +99,8 @@ def stream_score_matchups(
 def _prepare_scoring(tables: Tables, out: Folder) -> None:
     team_seasons = (out / "team_seasons").write_table(inputs.team_seasons(tables))
     stats = matchups.season_stats_lookup(team_seasons)
-    features = matchups.matchup_features(inputs.template(tables), stats)
-    labelled = materialize(labels.with_results(features, inputs.outcomes(tables)), "league")
+    labelled = matchups.labelled_features(inputs.template(tables), stats, inputs.outcomes(tables))
+    labelled = materialize(labelled.select("league", *FEATURES, "result"), "league")
     models = steps.fit_logistic_models(labelled)
     leagues.save_models(models, out)
     out.commit_json(PREPARED, {"leagues": sorted(models)})

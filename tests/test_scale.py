@@ -149,6 +149,15 @@ def test_matchup_ids_are_restored_as_written_rather_than_shuffled(cluster):
     assert_same_rows(features, carrying)
 
 
+def test_labelling_shuffles_no_features(spark, strained_spark, awkward_dir, capsys):
+    labelled = inputs.labelled(Tables(strained_spark, awkward_dir))
+    carried = re.findall(r"\) Exchange\nInput (.*)", plan_of(labelled, capsys))
+    assert carried and not any("win_pct_diff" in columns for columns in carried)
+    tables = Tables(spark, awkward_dir)
+    features = inputs.features(tables).drop("stage")
+    assert_same_rows(labelled, labels.with_results(features, inputs.outcomes(tables)))
+
+
 def test_standardising_does_not_build_the_features_a_second_time(spark, awkward_dir):
     standardized = preparation.standardize_features(spark, awkward_dir)
     assert not any("submission_template" in path for path in standardized.inputFiles())
