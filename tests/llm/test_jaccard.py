@@ -123,7 +123,8 @@ def test_a_large_group_of_near_copies_needs_few_checks(spark, monkeypatch):
     assert sum(checked) < 3 * len(copies)
 
 
-def test_islands_within_a_group_of_near_copies_need_few_checks(spark, monkeypatch):
+@pytest.mark.parametrize("size", [120, 600])
+def test_islands_within_a_group_of_near_copies_need_few_checks(spark, monkeypatch, size):
     checked, verify = [], JaccardJoin._verify
 
     def counting(join, pairs):
@@ -131,11 +132,12 @@ def test_islands_within_a_group_of_near_copies_need_few_checks(spark, monkeypatc
         return verify(join, pairs)
 
     monkeypatch.setattr(jaccard.JaccardJoin, "_verify", counting)
-    # Texts come in twos that share their rarest shingles, and so first find only each other.
-    endings = [[f"twin{n // 2}{letter}" for letter in "abcd"] + [f"copy{n}"] for n in range(600)]
-    copies = [" ".join([*prose(1, 100), *ending]) for ending in endings]
-    classes = JaccardJoin(documents(spark, copies)).classes()
-    assert classes.groupBy("component_id").count().collect() == [(0, 600)]
+    # Texts come in fours that pairwise share their rarest words, and so first find only each other.
+    common, marks = [f"word{n}" for n in range(100)], ["abc", "ade", "bdf", "cef"]
+    endings = [[f"island{n // 4}{mark}" for mark in marks[n % 4]] for n in range(size)]
+    copies = [" ".join([*common, *ending]) for ending in endings]
+    classes = JaccardJoin(documents(spark, copies), width=1).classes()
+    assert classes.groupBy("component_id").count().collect() == [(0, size)]
     assert sum(checked) < 5 * len(copies)
 
 
