@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.operators import matchups
+from hoopcast.operators import matchups, momentum
 from hoopcast.operators.packed_stats import pack, unpack
 from hoopcast.operators.rows import first_per_key
 from hoopcast.plans import inputs
 from hoopcast.schemas import LEAGUES, SEASON
 from hoopcast.sources.tables import Tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, shuffled
 
 
 @pytest.fixture
@@ -62,3 +62,18 @@ def test_a_request_finds_its_league_without_shuffling_differences(tables, shuffl
     offered = parsed.withColumn("league", F.explode(F.lit(list(LEAGUES))))
     known = first_per_key(matchups.with_differences(offered, stats, ["id"]), ["id"], SEASON)
     assert_same_rows(found, template.join(known, "id", "left").select(found.columns), tolerance=0)
+
+
+def test_recent_form_shuffles_ordinary_teams_only_once(strained_spark):
+    def shuffled_rows(teams):
+        sequence = strained_spark.range(100 + 10 * teams).selectExpr(
+            "'M' league",
+            "2020 season",
+            "if(id < 100, 0, id div 10) team_id",
+            "int(id % 10) day_num",
+            "id row_no",
+            "int(id % 2) win_flag",
+        )
+        return shuffled(strained_spark, momentum.recent_form(sequence).toArrow)[0]
+
+    assert shuffled_rows(200) - shuffled_rows(100) == 1000
