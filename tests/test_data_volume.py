@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.operators import matchups, momentum
+from hoopcast.operators import matchups, momentum, schedule
 from hoopcast.operators.packed_stats import pack, unpack
 from hoopcast.operators.rows import first_per_key
 from hoopcast.plans import inputs
 from hoopcast.schemas import LEAGUES, SEASON
 from hoopcast.sources.tables import Tables
-from tests.support import assert_same_rows, shuffled
+from tests.support import assert_same_rows, by_sql, shuffled
 
 
 @pytest.fixture
@@ -77,3 +77,11 @@ def test_recent_form_shuffles_ordinary_teams_only_once(strained_spark):
         return shuffled(strained_spark, momentum.recent_form(sequence).toArrow)[0]
 
     assert shuffled_rows(200) - shuffled_rows(100) == 1000
+
+
+def test_schedule_strength_shuffles_each_counted_pair_once(tables, shuffles):
+    strength = schedule.strength_of_schedule(tables["regular_results"])
+    carried = shuffles(strength)
+    assert sum("won_by_low" in columns for columns in carried) == 1
+    assert not any("opponent_id" in columns for columns in carried)
+    assert_same_rows(strength, by_sql(tables.data_dir, "strength_of_schedule"))
