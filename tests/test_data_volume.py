@@ -85,3 +85,10 @@ def test_schedule_strength_shuffles_each_counted_pair_once(tables, shuffles):
     assert sum("won_by_low" in columns for columns in carried) == 1
     assert not any("opponent_id" in columns for columns in carried)
     assert_same_rows(strength, by_sql(tables.data_dir, "strength_of_schedule"))
+
+
+def test_requests_are_shuffled_without_rates_or_a_second_pair_of_ids(tables, shuffles):
+    labelled = inputs.labelled(tables)
+    carried = set().union(*(columns for columns in shuffles(labelled) if "id" in columns))
+    assert "team2_id" in carried and not carried & {"team1_win_pct", "low_team_id"}
+    assert_same_rows(labelled, by_sql(tables.data_dir, "label_matchups"))
