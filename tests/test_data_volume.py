@@ -92,3 +92,11 @@ def test_requests_are_shuffled_without_rates_or_a_second_pair_of_ids(tables, shu
     carried = set().union(*(columns for columns in shuffles(labelled) if "id" in columns))
     assert "team2_id" in carried and not carried & {"team1_win_pct", "low_team_id"}
     assert_same_rows(labelled, by_sql(tables.data_dir, "label_matchups"))
+
+
+def test_a_further_statistic_is_compared_without_a_further_shuffle(tables, shuffles):
+    team_seasons = inputs.team_seasons(tables).withColumn("twice", 2 * F.col("games_played"))
+    stats = matchups.season_stats_lookup(team_seasons, "twice")
+    features = matchups.matchup_features(inputs.template(tables), stats)
+    assert len(shuffles(features)) == len(shuffles(inputs.features(tables)))
+    assert features.agg(F.expr("every(twice_diff <=> 2 * games_played_diff)")).first()[0]
