@@ -55,15 +55,16 @@ def validate_tables(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def validate_feature_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gzip: bool = True
 ) -> DataFrame:
     """Write labelled feature files, read them back with their checks, and profile each feature.
 
     One row per league and feature, with its nulls and range. Every column that doesn't name or
-    label a matchup counts as a feature. `too_small` marks a league with under 100 rows.
+    label a matchup counts as a feature. `too_small` marks a league with under 100 rows. The files
+    are compressed unless `gzip` is off.
     """
     files = feature_files.FeatureFiles(Folder.output(spark, out_dir) / "labelled_features")
-    files.write(inputs.labelled(Tables(spark, data_dir)))
+    files.write(inputs.labelled(Tables(spark, data_dir)), gzip)
     rows = files.read_all(feature_files.LABELLED_COLUMNS)
 
     profile = materialize(feature_profile(rows, feature_columns(rows.columns)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopcast.operators import matchups, momentum, schedule
 from hoopcast.operators.packed_stats import pack, unpack
 from hoopcast.operators.rows import first_per_key
-from hoopcast.plans import inputs
+from hoopcast.plans import inputs, quality
 from hoopcast.schemas import LEAGUES, SEASON
 from hoopcast.sources.tables import Tables
 from tests.support import assert_same_rows, by_sql, shuffled
@@ -100,3 +100,9 @@ def test_a_further_statistic_is_compared_without_a_further_shuffle(tables, shuff
     features = matchups.matchup_features(inputs.template(tables), stats)
     assert len(shuffles(features)) == len(shuffles(inputs.features(tables)))
     assert features.agg(F.expr("every(twice_diff <=> 2 * games_played_diff)")).first()[0]
+
+
+def test_validated_feature_files_are_compressed(spark, awkward_dir, out):
+    profile = quality.validate_feature_files(spark, awkward_dir, out.path)
+    assert out.glob("labelled_features/*/*.csv.gz") and not out.glob("labelled_features/*/*.csv")
+    assert_same_rows(profile, by_sql(awkward_dir, "validate_feature_files"))
