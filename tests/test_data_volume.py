@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hoopcast.operators import matchups, momentum, schedule
+from hoopcast.operators import matchups, momentum, schedule, tournaments
 from hoopcast.operators.packed_stats import pack, unpack
 from hoopcast.operators.rows import first_per_key
 from hoopcast.plans import inputs, quality
 from hoopcast.schemas import LEAGUES, SEASON
+from hoopcast.sources.storage import materialize
 from hoopcast.sources.tables import Tables
 from tests.support import assert_same_rows, by_sql, shuffled
 
@@ -106,3 +107,24 @@ def test_validated_feature_files_are_compressed(spark, awkward_dir, out):
     profile = quality.validate_feature_files(spark, awkward_dir, out.path)
     assert out.glob("labelled_features/*/*.csv.gz") and not out.glob("labelled_features/*/*.csv")
     assert_same_rows(profile, by_sql(awkward_dir, "validate_feature_files"))
+
+
+def requests(spark, prefix):
+    """Made-up requests. With a prefix of 0, their numbers don't spell their ids."""
+    numbers = "1000 + id div 5, '_', 1000 + id * 7 % 997"
+    return spark.range(5000).selectExpr(f"concat('{prefix}2020_', {numbers}) id", "1 stage")
+
+
+def test_pairings_restore_feature_ids_rather_than_shuffle_them(strained_spark):
+    pairs = strained_spark.range(1).selectExpr(
+        "'M' league", "2020 season", "1000L low_team_id", "1007L high_team_id"
+    )
+
+    def shuffled_bytes(prefix):
+        features = matchups.by_league(requests(strained_spark, prefix))
+        matched = tournaments.pairing_features(materialize(pairs), features)
+        size = shuffled(strained_spark, matched.toArrow)[1]
+        assert matched.first().feature_id == f"{prefix}2020_1000_1007"
+        return size
+
+    assert shuffled_bytes("") < 0.8 * shuffled_bytes("0")
