@@ -128,3 +128,17 @@ def test_pairings_restore_feature_ids_rather_than_shuffle_them(strained_spark):
         return size
 
     assert shuffled_bytes("") < 0.8 * shuffled_bytes("0")
+
+
+def test_rejects_restore_their_ids_rather_than_shuffle_them(strained_spark):
+    teams = strained_spark.range(1).selectExpr("'M' league", "2020 season", "id team_id")
+    played = matchups.played_leagues_lookup(teams)
+
+    def shuffled_bytes(prefix):
+        template = requests(strained_spark, prefix)
+        rejects = matchups.matchup_rejects(template, played)
+        size = shuffled(strained_spark, rejects.toArrow)[1]
+        assert_same_rows(rejects.drop("reason"), template)
+        return size
+
+    assert shuffled_bytes("") < 0.8 * shuffled_bytes("0")
