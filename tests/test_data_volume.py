@@ -1,6 +1,7 @@
 """Jobs shuffle and store no more than they need, and lose nothing by it."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from hoopcast.operators import matchups, momentum, schedule, tournaments
 from hoopcast.operators.packed_stats import pack, unpack
 from hoopcast.operators.rows import first_per_key
-from hoopcast.plans import inputs, quality
+from hoopcast.plans import inputs, quality, steps
 from hoopcast.schemas import LEAGUES, SEASON
 from hoopcast.sources.storage import materialize
 from hoopcast.sources.tables import Tables
@@ -142,3 +143,11 @@ def test_rejects_restore_their_ids_rather_than_shuffle_them(strained_spark):
         return size
 
     assert shuffled_bytes("") < 0.8 * shuffled_bytes("0")
+
+
+def test_dealing_folds_stores_the_rows_once(spark):
+    rows = spark.range(100).selectExpr("'M' league", "string(id) id", "int(id % 2) result")
+    with patch.object(steps, "materialize", side_effect=materialize) as stores:
+        dealt = steps.with_folds(rows, folds=4, test_share=0.2, seed=1)
+    assert stores.call_count == 1
+    assert dict(dealt.groupBy("fold").count().collect()) == dict.fromkeys(range(5), 20)
