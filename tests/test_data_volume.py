@@ -6,6 +6,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from hoopcast.models.preparation import Preparation
+from hoopcast.models.specs import Logistic
+from hoopcast.models.training import fit_model, labelled_vectors
 from hoopcast.operators import matchups, momentum, schedule, tournaments
 from hoopcast.operators.packed_stats import pack, unpack
 from hoopcast.operators.rows import first_per_key
@@ -151,3 +154,15 @@ def test_dealing_folds_stores_the_rows_once(spark):
         dealt = steps.with_folds(rows, folds=4, test_share=0.2, seed=1)
     assert stores.call_count == 1
     assert dict(dealt.groupBy("fold").count().collect()) == dict.fromkeys(range(5), 20)
+
+
+def test_a_logistic_model_scores_like_mllib_without_its_vectors(spark, capsys):
+    rows = spark.range(300).selectExpr("sin(id) lead", "int(sin(id) > cos(3 * id)) result")
+    model = fit_model(rows, Logistic(), Preparation.standardized(rows, ["lead"]))
+    scored = model.score(rows)
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+
+    by_mllib = model.classifier.transform(labelled_vectors(rows, model.preparation)).collect()
+    expected = [row.probability[1] for row in by_mllib]
+    assert [row.pred for row in scored.collect()] == pytest.approx(expected, abs=1e-15)
