@@ -36,7 +36,7 @@ def stream_online_model(
     Gives one row per game: `pred` is the chance of team 1, the lower id, as it stood before the
     result was known, and `games_learned` the games behind it. A backlog is taken day by day too.
     """
-    out = Folder.output(spark, out_dir)
+    out, schema = Folder.output(spark, out_dir), StructType.fromDDL(PREDICTION_SCHEMA)
     predictions, models = BatchLog(out / "predictions"), out / "model"
     records = KeyedTable(
         out / "records", lambda rows: rows.groupBy(TEAM_SEASON).agg(*sums(*HISTORY)), SEASON
@@ -51,7 +51,8 @@ def stream_online_model(
         known = models.read_json(f"after-batch-{batch - 1}.json") if batch > 0 else {}
         daily_weights, known = _learn_day_by_day(games, known)
         predicted = apply_weights(games.join(daily_weights, ["league", "day_num"]), FEATURES)
-        predictions.put(predicted.withColumn("arrived_on", F.date_from_unix_date("day_num")), batch)
+        predicted = predicted.withColumn("arrived_on", F.date_from_unix_date("day_num"))
+        predictions.put(predicted.select(schema.names), batch)
         models.write_json(f"after-batch-{batch}.json", known)
 
         # This commit ends the batch; everything above is simply written again after a stop.
@@ -68,7 +69,7 @@ def stream_online_model(
         venue().eqNullSafe("H").cast("int").alias("at_home"),
     )
     drain(feed, predict_then_learn, out)
-    return predictions.read(StructType.fromDDL(PREDICTION_SCHEMA))
+    return predictions.read(schema)
 
 
 def _history_measures() -> dict:
@@ -86,12 +87,15 @@ def _described_games(sides: DataFrame, earlier: DataFrame | None) -> DataFrame:
 
     games, balance = F.col("games") + PRIOR_GAMES, 2 * F.col("wins") - F.col("games")
     values = [F.col("margins") / games, balance / games, F.col("at_home")]
-    return sides.groupBy("row_no", *SEASON, "day_num").agg(
+    # Whole totals take less room in a shuffle than their quotients.
+    described = sides.drop("margin", "earlier").repartition("row_no")
+    described = described.groupBy("row_no", *SEASON, "day_num").agg(
         F.min("team_id").alias("team1_id"),
         F.max("team_id").alias("team2_id"),
         F.max_by("win_flag", "sign").alias("result"),
         *(F.sum(F.col("sign") * value).alias(name) for name, value in zip(FEATURES, values)),
     )
+    return described.sortWithinPartitions("league", "day_num", "row_no")
 
 
 def _learn_day_by_day(games: DataFrame, known: dict[str, list]) -> tuple[DataFrame, dict]:

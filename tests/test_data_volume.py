@@ -16,6 +16,7 @@ from hoopcast.plans import inputs, quality, steps
 from hoopcast.schemas import LEAGUES, SEASON
 from hoopcast.sources.storage import materialize
 from hoopcast.sources.tables import Tables
+from hoopcast.streaming.online import stream_online_model
 from tests.support import assert_same_rows, by_sql, shuffled
 
 
@@ -166,3 +167,8 @@ def test_a_logistic_model_scores_like_mllib_without_its_vectors(spark, capsys):
     by_mllib = model.classifier.transform(labelled_vectors(rows, model.preparation)).collect()
     expected = [row.probability[1] for row in by_mllib]
     assert [row.pred for row in scored.collect()] == pytest.approx(expected, abs=1e-15)
+
+
+def test_the_online_model_logs_only_the_columns_of_its_predictions(spark, awkward_dir, out):
+    predictions = stream_online_model(spark, awkward_dir, out.path)
+    assert spark.read.parquet((out / "predictions/batch=0").path).columns == predictions.columns
