@@ -102,6 +102,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, int]:
     """The rows and the bytes that the action's jobs write to shuffles."""
+    stages = stages_of(spark, action)
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of every stage of the action's jobs."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -111,8 +117,17 @@ def shuffled(spark: SparkSession, action: Callable[[], object]) -> tuple[int, in
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
-    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+    return [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+
+
+def with_small_tasks(spark: SparkSession, rows: int = 20) -> SparkSession:
+    """A session like this one, whose large joins give a task only so many rows."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("spark.hoopcast.") or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.hoopcast.taskRows", rows)
+    return session
 
 
 def game(row_no: int, winner: int, loser: int, **columns) -> dict:
