@@ -1,7 +1,11 @@
 """Trees that are applied in batches give MLlib's probabilities."""
 
+from unittest.mock import patch
+
+import numpy as np
 import pytest
 
+from hoopcast.models import tree_scores
 from hoopcast.models.preparation import Preparation
 from hoopcast.models.specs import Boosting, Forest
 from hoopcast.models.training import fit_model, labelled_vectors
@@ -29,3 +33,16 @@ def test_trees_score_batches_as_mllib_scores_rows(spark, capsys, spec):
     by_mllib = model.classifier.transform(labelled_vectors(rows, model.preparation)).collect()
     expected = [row.probability[1] for row in by_mllib]
     assert [row.pred for row in scored.collect()] == pytest.approx(expected, rel=0, abs=1e-15)
+
+
+def test_rows_pass_trees_of_the_usual_depth_without_walking_them(spark):
+    rows = spark.range(1003).selectExpr("sin(id) lead", "int(sin(id) > 2 * cos(id * id)) result")
+    model = fit_model(rows, Forest(trees=5), Preparation.zeros(["lead"]))
+    nodes = tree_scores._nodes(spark, model.classifier, boosted=False)
+    assert nodes.depths.max() == Forest.max_depth
+    with patch.object(tree_scores, "_walk") as walks:
+        votes = tree_scores._votes(nodes, [rows.toArrow()["lead"].combine_chunks()])
+    assert not walks.called
+
+    by_mllib = model.classifier.transform(labelled_vectors(rows, model.preparation)).collect()
+    assert np.array_equal(votes, [row.rawPrediction.toArray() for row in by_mllib])
