@@ -117,7 +117,9 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    return [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session forgets skipped stages first. They did no work.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 def with_small_tasks(spark: SparkSession, rows: int = 20) -> SparkSession:
